@@ -56,4 +56,4 @@ def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
     It is too short to compare all rows of a large table with each other, so use it with the key or with two seeds.
     Spark's hash skips nulls; hashing each column's null flag keeps (x, null) apart from (null, x).
     """
-    return F.xxhash64(F.lit(seed), *(part for name in columns for part in (F.col(name).isNull(), F.col(name))))
+    return F.expr("xxhash64({}, {})".format(seed, ", ".join(f"{name} IS NULL, {name}" for name in columns)))

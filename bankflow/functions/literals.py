@@ -1,4 +1,4 @@
-"""Small constant tables and arrays, built inside the JVM so that no Python worker has to start for them."""
+"""Constants for use in plans. They are handed to Spark as SQL text, which takes one call and no Python worker."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -9,24 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def sql_text(value: Any) -> str:
+    """A value's text as a SQL string literal, or NULL for None."""
+    return "NULL" if value is None else "'{}'".format(str(value).replace("\\", "\\\\").replace("'", "\\'"))
+
+
 def wall_clock(instant: datetime) -> Column:
     """A time without a zone. ``F.lit`` would read it in the zone of the machine."""
-    return F.lit(instant.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{instant.isoformat()}'")
 
 
 def bigint_array(numbers: Iterable[int]) -> Column:
-    """A constant array, parsed in one call rather than sent to the JVM number by number."""
     return F.expr("array({})".format(", ".join(f"{number}L" for number in numbers)))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(map(sql_text, texts))})")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A table of a few rows given by column name. Columns that a row leaves out are null."""
     unknown = {name for row in rows for name in row} - set(schema.fieldNames())
     if unknown:
         raise ValueError(f"unknown columns: {', '.join(sorted(unknown))}")
-
-    def cell(value: Any) -> Column:
-        return wall_clock(value) if isinstance(value, datetime) else F.lit(value)
-
-    records = F.array(*(F.struct(*(cell(row.get(f.name)).cast(f.dataType) for f in schema)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<{schema.simpleString()}>")))
+    records = ", ".join(f"struct({', '.join(sql_text(row.get(name)) for name in schema.fieldNames())})" for row in rows)
+    return spark.range(1, numPartitions=1).selectExpr(f"inline(array({records}) :: array<{schema.simpleString()}>)")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from bankflow.entities import Entity
+from bankflow.functions.literals import sql_text
 from bankflow.governance.policies import POLICIES, governed_for
 from bankflow.sources.warehouse import Warehouse, Zone, identifier
 
@@ -16,10 +17,9 @@ def read_as(warehouse: Warehouse, entity: Entity, role: str) -> DataFrame:
 def publish_governed_view(warehouse: Warehouse, entity: Entity, role: str) -> str:
     """Publish ``<entity>_for_<role>`` in the security zone. It follows later promotions and grants by itself."""
     policy, role = POLICIES[entity], identifier(role).lower()
-    replacement = "NULL" if policy.replacement is None else repr(policy.replacement)
     hidden = policy.masked_columns if policy.masks(role) else ()
     columns = ", ".join(
-        f"CAST({replacement} AS {column.dataType.simpleString()}) AS {column.name}"
+        f"CAST({sql_text(policy.replacement)} AS {column.dataType.simpleString()}) AS {column.name}"
         if column.name in hidden
         else column.name
         for column in entity.schema

@@ -10,13 +10,12 @@ Spark's CSV reader is not used for this. It validates only the columns that a qu
 loose forms such as ``2024-1-5``, so the rows that loaded would depend on the reader.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from bankflow.entities import DAY, FLAG, INSTANT, MONEY, WHOLE, Entity
+from bankflow.functions.literals import sql_text
 
 NULL_TEXT = "null"
 
@@ -33,6 +32,12 @@ VALUE_FORMS = {
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
+# A line's fields with their quotes, or null if the quoting is broken. Most lines need no pattern at all.
+_FIELDS = rf"""
+    CASE WHEN NOT contains(line, '"') THEN split(line, ',')
+         WHEN line || ',' RLIKE r'\A(?:(?:{_FIELD}),)*+\z' THEN regexp_extract_all(line || ',', r'\G({_FIELD}),')
+    END"""
+
 
 def header(entity: Entity) -> str:
     return ",".join(entity.file_schema.fieldNames())
@@ -42,61 +47,50 @@ def is_data_line(line: Column, entity: Entity) -> Column:
     return ~line.isin(*(skipped + ending for skipped in ("", header(entity)) for ending in ("", "\r")))
 
 
-def _split(line: Column) -> Column:
-    """A line's fields with their quotes, or null if the quoting is broken. Most lines need no pattern at all."""
-    closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"))
-    )
-
+def _text(place: int, null_text: str) -> str:
+    field = f"get(_fields, {place})"
+    spellings = ", ".join(map(sql_text, ("", '""', null_text, f'"{null_text}"')))
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ({spellings}) THEN NULL WHEN {field} LIKE '"%' THEN {unquoted} ELSE {field} END"""
 
-def _text(field: Column, null_text: str) -> Column:
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_null = field.isin("", '""', null_text, f'"{null_text}"')
-    return F.when(is_null, None).when(field.startswith('"'), unquoted).otherwise(field)
 
-
-def _typed(column: StructField) -> Column:
-    text = F.col(column.name)
-    return F.when(text.rlike(rf"\A{VALUE_FORMS[column.dataType]}\z"), text.try_cast(column.dataType.simpleString()))
+def _value(column: StructField) -> str:
+    has_form = rf"{column.name} RLIKE r'\A{VALUE_FORMS[column.dataType]}\z'"
+    return f"CASE WHEN {has_form} THEN try_cast({column.name} AS {column.dataType.simpleString()}) END"
 
 
 def check_lines(lines: DataFrame, entity: Entity, null_text: str = NULL_TEXT) -> DataFrame:
     """Parse the data lines in column ``line``. Other columns pass through.
 
     The result adds the entity's typed columns, ``reason`` (null, ``shape`` or ``value``) and ``bad_column``, the first
-    column with a bad value.
+    column with a bad value. Only rejected lines keep their text.
     """
-    line, columns = F.col("line"), entity.file_schema
-    typed = [column for column in columns if column.dataType in VALUE_FORMS]
-    well_shaped = F.array_size("_fields").eqNullSafe(len(columns))
-    first_bad = F.coalesce(*(F.when(F.col(c.name).isNotNull() & F.col(f"_{c.name}").isNull(), c.name) for c in typed))
-    verdict = F.struct(
-        *(_declared(column, entity, typed) for column in entity.schema),
-        F.when(~well_shaped, "shape").when(F.col("_bad").isNotNull(), "value").alias("reason"),
-        F.when(well_shaped, F.col("_bad")).alias("bad_column"),
+    in_file = entity.file_schema.fieldNames()
+    typed = [column for column in entity.schema if column.dataType in VALUE_FORMS]
+    absent = (f"CAST(NULL AS STRING) AS {name}" for name in entity.absent_from_files)
+    first_bad = " ".join(f"WHEN {c.name} IS NOT NULL AND _{c.name} IS NULL THEN '{c.name}'" for c in typed)
+    misshapen = f"NOT array_size(_fields) <=> {len(in_file)}"
+    verdict = (
+        f"CASE WHEN {misshapen} OR _bad IS NOT NULL THEN line END AS line",
+        *(f"_{column.name} AS {column.name}" if column in typed else column.name for column in entity.schema),
+        f"CASE WHEN {misshapen} THEN 'shape' WHEN _bad IS NOT NULL THEN 'value' END AS reason",
+        "_bad AS bad_column",
     )
     # Emitting the verdict through a generator stops filters from being pushed into the parse, which would repeat it.
     return (
-        lines.where(is_data_line(line, entity))
-        .withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
-        .withColumn("_fields", _split(line))
-        .withColumns({column.name: _text(F.get("_fields", i), null_text) for i, column in enumerate(columns)})
-        .withColumns({f"_{column.name}": _typed(column) for column in typed})
-        .withColumn("_bad", first_bad)
-        .select(*lines.columns, F.inline(F.array(verdict)))
+        lines.where(is_data_line(F.col("line"), entity))
+        .withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        .selectExpr("*", f"{_FIELDS} AS _fields")
+        .selectExpr("*", *(f"{_text(place, null_text)} AS {name}" for place, name in enumerate(in_file)), *absent)
+        .selectExpr("*", *(f"{_value(column)} AS _{column.name}" for column in typed))
+        .selectExpr("*", f"CASE WHEN {misshapen} THEN NULL {first_bad} END AS _bad")
+        .selectExpr(*(name for name in lines.columns if name != "line"), f"inline(array(struct({', '.join(verdict)})))")
     )
 
 
-def _declared(column: StructField, entity: Entity, typed: Sequence[StructField]) -> Column:
-    if column.name in entity.absent_from_files:
-        return F.lit(None).cast(column.dataType).alias(column.name)
-    return F.col(f"_{column.name}" if column in typed else column.name).alias(column.name)
-
-
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull()).drop("line", "reason", "bad_column")
+    return checked.where("reason IS NULL").drop("line", "reason", "bad_column")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull())
+    return checked.where("reason IS NOT NULL")

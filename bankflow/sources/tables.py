@@ -13,7 +13,6 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankflow.functions.literals import literal_rows
@@ -95,7 +94,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, folder: Folder, rows_per_file: int = ROWS_PER_FILE) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
+        typed = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
         clustered(typed, self.cluster_by).write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
 
     def _add(self, rows: DataFrame, label: str) -> Folder:
