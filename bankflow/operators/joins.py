@@ -16,6 +16,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
+    """The same rows, with the costly columns last and fenced off from later filters.
+
+    Spark pushes a filter, such as the null test of a join, below a projection by copying the column's expression into
+    it, so a pattern would be matched several times per row. It pushes nothing through a generator's output.
+    """
+    others = (name for name in rows.columns if name not in costly)
+    return rows.select(*others, F.inline(F.array(F.struct(*costly))))
+
+
 def exists_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``other``. Nothing is multiplied, and a null key matches nothing."""
     return skew_join(rows, other.select(key).distinct(), key, "left_semi").select(*rows.columns)

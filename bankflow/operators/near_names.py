@@ -36,10 +36,11 @@ def _deletions(named: DataFrame, other: DataFrame, side: str) -> DataFrame:
 
 
 def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every pair of rows whose ``name`` differs by at most one inserted, deleted or replaced character.
+    """Every pair of distinct rows whose ``name`` differs by at most one inserted, deleted or replaced character.
 
     The result has the other columns of both sides and ``distance``, 0 or 1. Null names match nothing.
     """
+    left, right = (materialize(rows.dropna(subset="name").distinct(), "names") for rows in (left, right))
     similar = (
         _deletions(left, right, "left_name")
         .join(_deletions(right, left, "right_name"), "key")

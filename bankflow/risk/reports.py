@@ -68,8 +68,10 @@ def riskiest_merchants(transactions: DataFrame, places: int) -> DataFrame:
     ranking = Window.partitionBy("location_country").orderBy(F.desc("high_count"), "merchant")
     return (
         transactions.where("location_country IS NOT NULL AND merchant_name IS NOT NULL")
+        .groupBy("location_country", "merchant_name")
+        .agg(F.count_if(is_high_risk(F.col("amount"))).alias("high"), F.count("*").alias("all"))
         .groupBy("location_country", merchant_key(F.col("merchant_name")).alias("merchant"))
-        .agg(F.count_if(is_high_risk(F.col("amount"))).alias("high_count"), F.count("*").alias("transaction_count"))
+        .agg(F.sum("high").alias("high_count"), F.sum("all").alias("transaction_count"))
         .where("high_count > 0")
         .withColumn("rank_no", F.row_number().over(ranking))
         .where(F.col("rank_no") <= places)

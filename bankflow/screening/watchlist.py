@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankflow.customers.links import shared_contacts
 from bankflow.functions.keys import name_key
 from bankflow.operators.graph import nearest_sources
-from bankflow.operators.joins import exists_in
+from bankflow.operators.joins import computed_once, exists_in
 from bankflow.operators.near_names import join_within_one_edit
 from bankflow.operators.skew import skew_join
 
@@ -18,7 +18,8 @@ _CUSTOMER_NODE = "customer:"
 
 def _customer_names(customers: DataFrame) -> DataFrame:
     named = customers.where("customer_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL")
-    return named.select("customer_id", name_key(F.concat("first_name", "last_name")).alias("name"))
+    name = name_key(F.concat("first_name", "last_name"))
+    return computed_once(named.select("customer_id", name.alias("name")), "name")
 
 
 def customer_matches(customers: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def customer_matches(customers: DataFrame, watchlists: DataFrame) -> DataFrame:
 def merchant_hits(transactions: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The transactions whose merchant was listed by their day, with the first listing and the worst category by then.
 
-    The listings of a name are reduced to the day on which each category first applied, so several hits multiply
-    nothing.
+    Each distinct spelling of a merchant is screened once, and the listings of a name are reduced to the day on which
+    each category first applied. So several hits multiply nothing, and the transactions meet only the listed spellings.
     """
     listed_date, day = F.col("listed_date"), F.to_date("transaction_date")
     listings = watchlists.groupBy(name_key(F.col("entity_name")).alias("name")).agg(
@@ -45,10 +46,12 @@ def merchant_hits(transactions: DataFrame, watchlists: DataFrame) -> DataFrame:
             for category in CATEGORIES_WORST_FIRST
         ),
     )
+    spellings = transactions.select("merchant_name").distinct().withColumn("name", name_key(F.col("merchant_name")))
+    listed = skew_join(computed_once(spellings, "name"), listings, "name").drop("name")
     payments = transactions.select("transaction_id", "customer_id", "transaction_date", "amount", "merchant_name")
     worst = F.coalesce(*(F.when(F.col(category) <= day, category) for category in CATEGORIES_WORST_FIRST))
     return (
-        skew_join(payments.withColumn("name", name_key(F.col("merchant_name"))), listings, "name")
+        skew_join(payments, materialize(listed, "listed-merchants"), "merchant_name")
         .where(F.col("first_listed") <= day)
         .select(*payments.columns, "first_listed", worst.alias("worst_category"))
     )
