@@ -23,8 +23,15 @@ def name_key(name: Column) -> Column:
     return unless_empty(F.lower(F.regexp_replace(name, NOT_LETTER_OR_DIGIT, "")))
 
 
+def category_key(text: Column) -> Column:
+    """A value from a list, such as a channel or a country, without stray case and outer spaces."""
+    return F.lower(F.trim(text))
+
+
 def _folded(text: Column) -> Column:
-    return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"[\u0300-\u036f]", "")
+    unaccented = F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"[\u0300-\u036f]", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(unaccented)
 
 
 def name_words(name: Column) -> Column:

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The dollar sign is escaped too, because Spark would replace "${name}" by a setting.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def sql_text(value: Any) -> str:
     """A value's text as a SQL string literal, or NULL for None."""
-    return "NULL" if value is None else "'{}'".format(str(value).replace("\\", "\\\\").replace("'", "\\'"))
+    return "NULL" if value is None else f"'{str(value).translate(_ESCAPES)}'"
 
 
 def wall_clock(instant: datetime) -> Column:
@@ -19,14 +22,21 @@ def wall_clock(instant: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{instant.isoformat()}'")
 
 
-def bigint_array(numbers: Iterable[int]) -> Column:
-    return F.expr("array({})".format(", ".join(f"{number}L" for number in numbers)))
+def number_array(numbers: Iterable[float], kind: str = "bigint") -> Column:
+    """At least one number. They travel as one string that Spark folds into a constant, which keeps the plan small."""
+    return F.expr(f"CAST(split('{','.join(map(str, numbers))}', ',') AS array<{kind}>)")
 
 
 def text_array(texts: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(map(sql_text, texts))})")
 
 
+def looked_up(key: Column, table: Mapping[str, Any], kind: str) -> Column:
+    """The value that a small table has for a text key, as the SQL type ``kind``, or null if it has none."""
+    entries = ", ".join(sql_text(item) for entry in table.items() for item in entry)
+    return F.try_element_at(F.expr(f"CAST(map({entries}) AS map<string, {kind}>)"), key)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A table of a few rows given by column name. Columns that a row leaves out are null."""
     unknown = {name for row in rows for name in row} - set(schema.fieldNames())

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from bankflow.operators.skew import row_salt
 
+# The most ranges that a single key can fill. A short salt adds little to the shuffle.
+SALTS = 1 << 16
+
 
 def clustered(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
     """The rows in sorted ranges of the given SQL expressions, ready to be written.
@@ -18,7 +21,7 @@ def clustered(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
         return rows
     keys = [F.expr(key) for key in cluster_by]
     return (
-        rows.withColumn("_salt", row_salt(rows))
+        rows.withColumn("_salt", F.pmod(row_salt(rows), F.lit(SALTS)))
         .repartitionByRange(*keys, F.col("_salt"))
         .sortWithinPartitions(*keys)
         .drop("_salt")

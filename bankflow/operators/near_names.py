@@ -9,7 +9,7 @@ names (alphabet times length), so no key grows with the tables.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import is_small, skew_join
 from bankflow.sources.scratch import materialize
 
 DIGEST_LENGTH = 64
@@ -38,12 +38,15 @@ def _deletions(named: DataFrame, other: DataFrame, side: str) -> DataFrame:
 def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of distinct rows whose ``name`` differs by at most one inserted, deleted or replaced character.
 
-    The result has the other columns of both sides and ``distance``, 0 or 1. Null names match nothing.
+    The result has the other columns of both sides and ``distance``, 0 or 1. Null names match nothing. ``right``
+    should be the smaller side.
     """
     left, right = (materialize(rows.dropna(subset="name").distinct(), "names") for rows in (left, right))
+    # The planner does not see how much the deletions multiply rows. Once stored, they are broadcast only if small.
+    right_index = materialize(_deletions(right, left, "right_name"), "name-index")
     similar = (
         _deletions(left, right, "left_name")
-        .join(_deletions(right, left, "right_name"), "key")
+        .join(right_index.hint("broadcast" if is_small(right_index) else "merge"), "key")
         .where("left_name_gap = right_name_gap OR left_name_gap = 0 OR right_name_gap = 0")
         .select("left_name", "right_name")
         .distinct()

@@ -16,10 +16,9 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bankflow.functions.literals import bigint_array
-from bankflow.operators.skew import hot_keys, row_salt
-
-SLICES = 2048
+from bankflow.functions.literals import number_array
+from bankflow.operators.skew import hot_keys, is_among, is_small, key_sample, row_salt
+from bankflow.sources.scratch import cached
 
 
 class Span(Enum):
@@ -59,12 +58,13 @@ class Timeline:
         self._key = key
         self._position = position
         self._cuts: Counter[int] = Counter()
-        hot = hot_keys(rows, [key])
-        self._is_hot = F.xxhash64(key).isin(*hot)
-        if hot:
-            shares = [step / SLICES for step in range(1, SLICES)]
-            quantiles = rows.where(self._is_hot).approxQuantile(position, shares, 1 / SLICES)
-            self._cuts.update(sorted(int(quantile) for quantile in quantiles))
+        self._is_hot = F.lit(False)
+        if is_small(rows):
+            return
+        with cached(key_sample(rows, [key], key, position)) as sample:
+            if hot := hot_keys(sample):
+                self._is_hot = is_among([key], list(hot))
+                self._cuts.update(_quantiles(sample.where(self._is_hot), position, sum(hot.values())))
 
     def running(self, rows: DataFrame, **figures: Running) -> DataFrame:
         """Add a column for each figure. It is null where its span holds no value."""
@@ -97,13 +97,12 @@ class Timeline:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number the slices in order by binary search: odd on a cut, even between cuts, 0 for ordinary keys."""
-        cuts, position, passed = bigint_array(self._cuts), F.col(self._position), F.col("_slice")
-        rows = rows.withColumn("_slice", F.when(self._is_hot, 0))
+        found = rows.withColumns({"_cuts": number_array(self._cuts), "_slice": F.when(self._is_hot, 0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
-            further = passed + (1 << bit)
-            rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed))
-        on_cut = F.get(cuts, passed - 1).eqNullSafe(position)
-        return rows.withColumn("_slice", F.coalesce(2 * passed - on_cut.cast("int"), F.lit(0)))
+            passed = f"get(_cuts, _slice + {(1 << bit) - 1}) <= {self._position}"
+            found = found.withColumn("_slice", F.expr(f"if({passed}, _slice + {1 << bit}, _slice)"))
+        on_cut = f"get(_cuts, _slice - 1) <=> {self._position}"
+        return found.withColumn("_slice", F.expr(f"coalesce(2 * _slice - int({on_cut}), 0)")).drop("_cuts")
 
     @staticmethod
     def _on_cut() -> Column:
@@ -111,7 +110,7 @@ class Timeline:
 
     def _lanes(self) -> Column:
         """A cut that stands for several quantiles holds that many slices' worth of rows."""
-        quantiles = F.get(bigint_array(self._cuts.values()), F.shiftright("_slice", 1))
+        quantiles = F.get(number_array(self._cuts.values()), F.shiftright("_slice", 1))
         return F.when(self._on_cut(), quantiles).otherwise(1).cast("int")
 
     def _seeds(self, sliced: DataFrame, figures: Mapping[str, Running]) -> DataFrame:
@@ -127,3 +126,9 @@ class Timeline:
             .withColumns({name: carried(name, figure) for name, figure in figures.items()})
             .withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes() - 1)))
         )
+
+
+def _quantiles(rows: DataFrame, column: str, slices: int) -> list[int]:
+    """Values of the column, in order, that cut the rows into about even slices."""
+    shares = number_array((step / slices for step in range(1, slices)), "double")
+    return rows.select(F.percentile_approx(column, shares, 4 * slices)).first()[0] or []

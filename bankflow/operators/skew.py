@@ -1,20 +1,20 @@
-"""Finding the keys that dominate a table, and joining without sending such a key to a single task."""
+"""Finding the keys that dominate a table, and joining without sending such a key to a single task.
+
+Hot keys are spotted in a thin sample of the key column, as Spark does to plan a sort. The sample decides only how
+the work is spread. Every row takes part in the join, and the result is the same whichever keys are found.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.functions.literals import bigint_array
-
-# A key is hot from this share of a table's rows, so a table has at most a thousand hot keys.
-HOT_SHARE = 0.001
-# Each hot key is split into pieces of about this share of the table.
-PIECE_SHARE = HOT_SHARE / 4
-
-SKETCH_SIZE = 8192
-SKETCH_LANES = 128
+SAMPLE_SHARE = 0.01
+# A key that the sample meets less often has about a thousand rows at most, which any task can take.
+MIN_SAMPLED_ROWS = 10
+PIECES_PER_TASK = 4
+MIN_PIECES = 128
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -26,60 +26,40 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def row_salt(rows: DataFrame) -> Column:
-    """A number that scatters the rows of one key, exact copies in different partitions included.
+def piece_count(spark: SparkSession) -> int:
+    """Into how many even pieces a shuffled table is cut. A key is hot if it is larger than one of them.
 
-    It does not depend on a row's position within its partition, so a task that is run again after the loss of an
-    executor sends every row where it sent it before.
+    The number follows the session's shuffle partitions, so a larger cluster takes smaller shares for hot.
     """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(MIN_PIECES, PIECES_PER_TASK * int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """The values that hold at least ``min_share`` of the rows: ``value``, ``estimated_rows`` and ``total_rows``.
+def row_salt(rows: DataFrame) -> Column:
+    """A number that scatters the rows of one key, exact copies in different partitions included.
 
-    One pass fills frequent-item sketches, and only those are shuffled. They merge in separate lanes, so that no task
-    has to merge them all. An estimate is off by less than 0.05% of all rows; ``total_rows`` is exact.
+    It does not depend on a row's position within its partition, so a task that is run again after the loss of an
+    executor sends every row where it sent it before.
     """
-    lanes = (
-        rows.select(value.alias("value"), F.pmod(F.spark_partition_id(), F.lit(SKETCH_LANES)).alias("lane"))
-        .groupBy("lane")
-        .agg(F.expr(f"approx_top_k(value, {SKETCH_SIZE}, {SKETCH_SIZE})").alias("top"), F.count("*").alias("rows"))
-    )
-    # At most SKETCH_LANES * SKETCH_SIZE entries. Each lane's row count rides on its first entry.
-    entries = lanes.select("rows", F.posexplode("top").alias("place", "entry"))
-    candidates = entries.groupBy(F.col("entry.item").alias("value")).agg(
-        F.sum("entry.count").alias("estimated_rows"),
-        F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("lane_rows"),
-    )
-    return candidates.selectExpr("value", "estimated_rows", "sum(lane_rows) OVER () AS total_rows").where(
-        F.col("estimated_rows") >= min_share * F.col("total_rows")
-    )
+    return F.expr(f"xxhash64(spark_partition_id(), {_quoted(rows.columns)})")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hashes of the hot keys, hottest first, each with its share of the rows. A small table has none."""
-    if is_small(rows):
-        return {}
-    found = frequent_values(rows, F.xxhash64(*keys), HOT_SHARE).collect()
-    found.sort(key=lambda row: -row.estimated_rows)
-    return {row.value: row.estimated_rows / row.total_rows for row in found}
+def key_sample(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
+    """A thin sample of the rows, with the hash of their keys as ``_key`` and the other given columns."""
+    return rows.sample(SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("_key"), *others)
 
 
-def _pieces(keys: Sequence[str], hot: Mapping[int, float]) -> Column:
-    if not hot:
-        return F.lit(1)
-    counts = bigint_array(math.ceil(share / PIECE_SHARE) for share in hot.values())
-    pieces = F.try_element_at(F.map_from_arrays(bigint_array(hot), counts), F.xxhash64(*keys))
-    return F.coalesce(pieces.cast("int"), F.lit(1))
+def hot_keys(sample: DataFrame) -> dict[int, int]:
+    """The hash of each hot key with the number of pieces that it fills. There are fewer hot keys than pieces."""
+    counts = sample.groupBy("_key").count()
+    pieces = F.col("count") * piece_count(sample.sparkSession) / counts.select(F.sum("count")).scalar()
+    found = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select("_key", pieces.alias("pieces")).where("pieces > 1")
+    return {key: math.ceil(pieces) for key, pieces in found.collect()}
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], split: Mapping[int, float], copy: Mapping[int, float]) -> DataFrame:
-    own_piece = F.pmod(row_salt(rows), _pieces(keys, split)).cast("int") if split else F.lit(0)
-    if not copy:
-        return rows.withColumn("_piece", own_piece)
-    every_piece = F.sequence("_piece", F.col("_piece") + _pieces(keys, copy) - 1)
-    return rows.withColumn("_piece", own_piece).withColumn("_piece", F.explode(every_piece))
+def is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether the hash of the keys is one of the given ones, by a lookup in a hash set."""
+    return F.expr("xxhash64({}) IN ({})".format(_quoted(keys), ", ".join(f"{value}L" for value in hashes)))
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -97,10 +77,10 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     if is_small(right) or is_small(left):
         return left.join(right, keys, how)
 
-    hot_left = hot_keys(left, keys)
-    hot_right = hot_keys(right, keys) if how == "inner" else {}
-    split_right = {key: share for key, share in hot_right.items() if share > hot_left.get(key, 0)}
-    split_left = {key: share for key, share in hot_left.items() if key not in split_right}
+    hot_left = hot_keys(key_sample(left, keys))
+    hot_right = hot_keys(key_sample(right, keys)) if how == "inner" else {}
+    split_right = {key: pieces for key, pieces in hot_right.items() if pieces > hot_left.get(key, 0)}
+    split_left = {key: pieces for key, pieces in hot_left.items() if key not in split_right}
     if not split_left and not split_right:
         return left.join(right, keys, how)
     return (
@@ -108,3 +88,24 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
         .join(_salted(right, keys, split=split_right, copy=split_left), [*keys, "_piece"], how)
         .drop("_piece")
     )
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], split: Mapping[int, int], copy: Mapping[int, int]) -> DataFrame:
+    """Add ``_piece``: one of its key's pieces for a row to split, each of them for a row to copy, and otherwise 0."""
+    own_piece = F.pmod(row_salt(rows), _pieces(keys, split)).cast("int") if split else F.lit(0)
+    salted = rows.withColumn("_piece", own_piece)
+    if not copy:
+        return salted
+    return salted.withColumn("_piece", F.explode(F.sequence("_piece", F.col("_piece") + _pieces(keys, copy) - 1)))
+
+
+def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """Each row's number of pieces, rounded up to a power of two so that a few set lookups cover all hot keys."""
+    by_size: dict[int, list[int]] = {}
+    for key, pieces in hot.items():
+        by_size.setdefault(1 << (pieces - 1).bit_length(), []).append(key)
+    return F.coalesce(*(F.when(is_among(keys, hashes), size) for size, hashes in by_size.items()), F.lit(1))
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

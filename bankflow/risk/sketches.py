@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.operators.skew import frequent_values
+from bankflow.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 LOG_REGISTERS = 14
 # A percentile's rank is off by at most one in this many amounts.
 RANK_ACCURACY = 4000
+# A frequent-item sketch with this many counters misjudges a count by less than 0.05% of all rows.
+COUNTERS = 8192
+# Frequent-item sketches merge in this many separate lanes, so that no task has to merge them all.
+LANES = 128
 
 
 def activity_sketches(transactions: DataFrame) -> DataFrame:
@@ -55,7 +59,18 @@ def amount_percentiles(transactions: DataFrame, percentiles: Sequence[int]) -> D
 
 
 def heavy_customers(transactions: DataFrame, min_share: float) -> DataFrame:
-    """The customers whose estimated share of the transactions is at least ``min_share``."""
-    customer = F.col("customer_id")
-    heavy = frequent_values(transactions.where(customer.isNotNull()), customer, min_share)
-    return heavy.withColumnRenamed("value", "customer_id")
+    """The customers with at least ``min_share`` of the rows: their ``estimated_rows`` and the exact ``total_rows``."""
+    lanes = (
+        transactions.where("customer_id IS NOT NULL")
+        .select("customer_id", F.pmod(F.spark_partition_id(), F.lit(LANES)).alias("lane"))
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k(customer_id, {COUNTERS}, {COUNTERS})").alias("top"), F.count("*").alias("rows"))
+    )
+    sketched = materialize(lanes, "customer-sketches")
+    return (
+        sketched.select(F.inline("top"))
+        .groupBy(F.col("item").alias("customer_id"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", sketched.select(F.sum("rows")).scalar())
+        .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
+    )
