@@ -2,50 +2,55 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from bankflow.entities import CUSTOMERS, ENTITIES, TEXT, Entity, schema_of
 from bankflow.functions.keys import fingerprint
-from bankflow.functions.literals import literal_rows
+from bankflow.functions.literals import literal_rows, text_array
 from bankflow.functions.measures import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
 from bankflow.operators.joins import union_all
 from bankflow.operators.median import exact_median
 from bankflow.session import side_by_side
 from bankflow.sources.landing import Landing
+from bankflow.sources.landing_format import IS_ACCEPTED, IS_REJECTED
 from bankflow.sources.scratch import materialize
 
 Tables = list[tuple[Entity, DataFrame]]
 
 
-def _cells(entity: Entity, rows: DataFrame) -> DataFrame:
+def _cells(entity: Entity, rows: DataFrame, first_column_no: int) -> DataFrame:
     """One row per value. Text stays text; the other types become a number that is equal only for equal values."""
 
-    def cell(name: str, kind: str) -> str:
-        text = name if kind == "string" else "CAST(NULL AS STRING)"
+    def cell(column_no: int, column: StructField) -> str:
+        if column.dataType == TEXT:
+            return f"{column_no}, {column.name}, CAST(NULL AS BIGINT)"
         # On a single value of at most 64 bits the hash is a permutation, so nothing collides.
-        number = "CAST(NULL AS BIGINT)" if kind == "string" else f"if({name} IS NULL, NULL, xxhash64({name}))"
-        return f"'{name}', {text}, {number}"
+        return f"{column_no}, CAST(NULL AS STRING), if({column.name} IS NULL, NULL, xxhash64({column.name}))"
 
-    cells = ", ".join(cell(column.name, column.dataType.simpleString()) for column in entity.schema)
-    return rows.selectExpr(
-        f"'{entity.name}' AS entity", f"stack({len(entity.schema)}, {cells}) AS (column_name, text, number)"
-    )
+    cells = ", ".join(cell(*numbered) for numbered in enumerate(entity.schema, first_column_no))
+    return rows.selectExpr(f"stack({len(entity.schema)}, {cells}) AS (column_no, text, number)")
 
 
 def column_profile(tables: Tables) -> DataFrame:
     """Per declared column its rows, nulls, exact distinct values and longest text, from one scan of each table."""
+    entities, names = zip(*((entity.name, name) for entity, _ in tables for name in entity.columns))
+    cells = union_all(_cells(entity, rows, entities.index(entity.name)) for entity, rows in tables)
+    even_if_empty = cells.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS column_no")
     is_null = F.col("text").isNull() & F.col("number").isNull()
-    values = union_all(_cells(*table) for table in tables).groupBy("entity", "column_name", "text", "number").count()
-    declared = [{"entity": entity.name, "column_name": name} for entity, _ in tables for name in entity.columns]
-    even_if_empty = literal_rows(values.sparkSession, declared, schema_of(entity=TEXT, column_name=TEXT))
     return (
-        values.unionByName(even_if_empty.withColumn("count", F.lit(0)), allowMissingColumns=True)
-        .groupBy("entity", "column_name")
+        cells.groupBy("column_no", "text", "number")
+        .count()
+        .unionByName(even_if_empty.withColumn("count", F.lit(0)), allowMissingColumns=True)
+        .groupBy("column_no")
         .agg(
+            F.get(text_array(entities), "column_no").alias("entity"),
+            F.get(text_array(names), "column_no").alias("column_name"),
             F.sum("count").alias("row_count"),
             F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
             F.max(F.length("text")).alias("max_length"),
         )
+        .drop("column_no")
     )
 
 
@@ -87,11 +92,12 @@ def landing_integrity(landing: Landing) -> DataFrame:
     """Per entity, what its landed files would load: rows, repeated keys, rows of unlanded customers and bad lines."""
 
     def keys(entity: Entity) -> DataFrame:
-        return landing.check(landing.lines(entity).select("line"), entity).selectExpr(
+        checked = landing.check(landing.lines(entity).select("line"), entity)
+        return checked.where(f"{IS_ACCEPTED} OR {IS_REJECTED}").selectExpr(
             f"'{entity.name}' AS entity",
             f"{entity.key} AS key",
             "customer_id" if "customer_id" in entity.columns else "CAST(NULL AS STRING) AS customer_id",
-            "reason IS NULL AS is_good",
+            f"{IS_ACCEPTED} AS is_good",
         )
 
     lines = materialize(union_all(side_by_side(landing.spark, keys, ENTITIES)), "landed-keys")
@@ -113,8 +119,9 @@ def landing_integrity(landing: Landing) -> DataFrame:
 
 def with_every_entity(findings: DataFrame) -> DataFrame:
     """Add an otherwise null row for each ``entity``, so that a report by entity also lists those without rows."""
-    names = literal_rows(findings.sparkSession, [{"entity": entity.name} for entity in ENTITIES], schema_of(entity=TEXT))
-    return findings.unionByName(names, allowMissingColumns=True)
+    names = [{"entity": entity.name} for entity in ENTITIES]
+    blanks = literal_rows(findings.sparkSession, names, schema_of(entity=TEXT))
+    return findings.unionByName(blanks, allowMissingColumns=True)
 
 
 def load_delays(transactions: DataFrame) -> DataFrame:

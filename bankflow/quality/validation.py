@@ -8,9 +8,8 @@ from bankflow.functions.keys import fingerprint
 from bankflow.operators.joins import exists_in
 from bankflow.operators.skew import skew_join
 from bankflow.quality.profiles import unknown_customers
-from bankflow.session import side_by_side
 from bankflow.sources.scratch import materialize
-from bankflow.sources.tables import Table
+from bankflow.sources.tables import Table, write_split
 from bankflow.sources.warehouse import Warehouse, Zone
 
 
@@ -43,23 +42,25 @@ def with_failed_rules(transactions: DataFrame, customers: DataFrame, countries:
     return marked.select(*TRANSACTIONS.columns, failed.alias("failed_rules"))
 
 
-def store_validated(warehouse: Warehouse, checked: DataFrame) -> list[Table]:
-    """Write checked transactions to two tables and return them: the valid rows, then the quarantine."""
-    parts = {
-        "valid_transactions": checked.where("failed_rules = ''").drop("failed_rules"),
-        "quarantined_transactions": checked.where("failed_rules <> ''"),
-    }
-    return side_by_side(warehouse.spark, lambda name: warehouse.store(Zone.STAGING, name, parts[name]), list(parts))
+def store_validated(warehouse: Warehouse, checked: DataFrame) -> tuple[Table, Table]:
+    """Write checked transactions to two tables in one pass and return them: the valid rows, then the quarantine."""
+    valid = warehouse.table(Zone.STAGING, "valid_transactions", TRANSACTIONS.schema)
+    quarantine = warehouse.table(Zone.STAGING, "quarantined_transactions", checked.schema)
+    with write_split(checked, F.col("failed_rules") == "", warehouse.root) as (passing, failing):
+        quarantine.replace(failing)
+        valid.replace(passing)
+    return valid, quarantine
 
 
 def reconcile(landed: DataFrame, loaded: DataFrame) -> DataFrame:
     """The ``status`` of each landed transaction line: no_key, new, resent unchanged, or changed.
 
-    Only the ids that have landed are looked at in the loaded table, and only digests of their rows are shuffled.
+    The loaded table is scanned once for the ids that have landed, and only digests of its rows are shuffled.
     """
     digest = fingerprint(TRANSACTIONS.columns).alias("digest")
     lines = materialize(landed.select("file_name", "line_no", "transaction_id", digest), "landed-digests")
-    earlier = exists_in(loaded, lines, "transaction_id").select("transaction_id", digest)
+    versions = exists_in(loaded.select("transaction_id", digest), lines, "transaction_id")
+    earlier = materialize(versions.distinct(), "earlier-digests")
     marked = _marked(_marked(lines, earlier, "is_resent"), earlier.select("transaction_id"), "is_known")
     status = (
         F.when(F.col("transaction_id").isNull(), "no_key")

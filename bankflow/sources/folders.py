@@ -16,9 +16,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -28,7 +31,7 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    @property
+    @cached_property
     def absolute(self) -> str:
         """The path with its scheme, as the catalog needs it."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -42,7 +45,10 @@ class Folder:
         """The entries that Spark would read, in order; none if the folder does not exist."""
         if not self._file_system.exists(self._hadoop_path):
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        # The listing leaves the JVM as one string, "{path,path}". A call per entry is too slow for a week of batches.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{self.absolute}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_bytes(self) -> int:

@@ -54,12 +54,13 @@ class Landing:
 
     def locate(self, text: DataFrame, entity: Entity) -> DataFrame:
         """Label a batch or streaming text scan with each line's file, part and block."""
-        return text.select(
-            _decoded(F.substring_index(_path_below(self.folder(entity)), "/", 1)).alias("file_name"),
+        located = text.select(
+            F.substring_index(_path_below(self.folder(entity)), "/", 1).alias("file_name"),
             F.col("_metadata.file_path").alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("line"),
         )
+        return located.withColumn("file_name", _decoded(F.col("file_name")))
 
     def check(self, lines: DataFrame, entity: Entity) -> DataFrame:
         return check_lines(lines, entity, self.null_text)
@@ -68,7 +69,7 @@ class Landing:
         """The good rows and the rejected lines of an entity's files, without loading anything."""
         lines = in_reading_order(self.lines(entity))
         checked = self.check(lines, entity)
-        return accepted(checked).select(*entity.columns), as_rejects(number_lines(checked, lines), entity)
+        return accepted(checked).select(*entity.columns), numbered_rejects(checked, blocks_of(lines), entity)
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
@@ -76,25 +77,26 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("place", F.monotonically_increasing_id())
 
 
-def number_lines(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` in its file, however many tasks read that file.
+def blocks_of(lines: DataFrame, **tallies: Column) -> DataFrame:
+    """One row per block of a file that a task has read, with optional aggregates over its lines.
 
-    Only the line count of each block is shuffled. That table has one row per input split, so it is no larger than
-    the scan's own plan and is safe to broadcast.
+    Adding the block's ``offset`` to a line's ``place`` gives the line's number in its file. The window covers the
+    blocks of one file, not its lines, so a file may be of any size.
     """
     in_file = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "block")
-    offsets = (
-        all_lines.groupBy("file_name", "part", "block")
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select("part", "block", (F.sum("lines").over(in_file) - F.col("last_place")).alias("offset"))
+    aggregates = {"lines": F.count("*"), "last_place": F.max("place"), **tallies}
+    return (
+        lines.groupBy("file_name", "part", "block")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumn("offset", F.sum("lines").over(in_file) - F.col("last_place"))
     )
-    numbered = some_lines.join(F.broadcast(offsets), ["part", "block"])
-    return numbered.withColumn("line_no", F.col("place") + F.col("offset")).drop("offset")
 
 
-def as_rejects(checked: DataFrame, entity: Entity) -> DataFrame:
-    """The rejected ones among checked, numbered lines, as rows of the quarantine."""
-    return rejected(checked).withColumn("entity", F.lit(entity.name)).select(*REJECTS_SCHEMA.fieldNames())
+def numbered_rejects(checked: DataFrame, blocks: DataFrame, entity: Entity) -> DataFrame:
+    """The rejected ones among checked lines in reading order, numbered with the help of their ``blocks``."""
+    placed = rejected(checked).join(blocks.select("part", "block", "offset"), ["part", "block"], "left")
+    numbered = placed.withColumns({"line_no": F.col("place") + F.col("offset"), "entity": F.lit(entity.name)})
+    return numbered.select(*REJECTS_SCHEMA.fieldNames())
 
 
 def _path_below(folder: Folder) -> Column:

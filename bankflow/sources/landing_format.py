@@ -10,8 +10,7 @@ Spark's CSV reader is not used for this. It validates only the columns that a qu
 loose forms such as ``2024-1-5``, so the rows that loaded would depend on the reader.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from bankflow.entities import DAY, FLAG, INSTANT, MONEY, WHOLE, Entity
@@ -19,6 +18,9 @@ from bankflow.functions.literals import sql_text
 
 NULL_TEXT = "null"
 
+IS_ACCEPTED = "outcome = 'accepted'"
+IS_REJECTED = "outcome = 'rejected'"
+
 # The form that a value of each type must have. Whether a date exists and a number fits is left to the cast.
 _DATE_FORM = r"(?!0000)\d{4}-\d\d-\d\d"
 VALUE_FORMS = {
@@ -43,8 +45,10 @@ def header(entity: Entity) -> str:
     return ",".join(entity.file_schema.fieldNames())
 
 
-def is_data_line(line: Column, entity: Entity) -> Column:
-    return ~line.isin(*(skipped + ending for skipped in ("", header(entity)) for ending in ("", "\r")))
+def data_line_test(entity: Entity) -> str:
+    """SQL for whether column ``line`` holds data rather than nothing or the header."""
+    skipped = (sql_text(text + ending) for text in ("", header(entity)) for ending in ("", "\r"))
+    return f"line NOT IN ({', '.join(skipped)})"
 
 
 def _text(place: int, null_text: str) -> str:
@@ -60,37 +64,42 @@ def _value(column: StructField) -> str:
 
 
 def check_lines(lines: DataFrame, entity: Entity, null_text: str = NULL_TEXT) -> DataFrame:
-    """Parse the data lines in column ``line``. Other columns pass through.
+    """Parse column ``line`` into the entity's typed columns. Other columns pass through.
 
-    The result adds the entity's typed columns, ``reason`` (null, ``shape`` or ``value``) and ``bad_column``, the first
-    column with a bad value. Only rejected lines keep their text.
+    Each line gets an ``outcome``: accepted, rejected or skipped. Only a rejected line keeps its text. It also gets a
+    ``reason``, ``shape`` or ``value``, and for a bad value the first such ``bad_column``.
     """
     in_file = entity.file_schema.fieldNames()
     typed = [column for column in entity.schema if column.dataType in VALUE_FORMS]
     absent = (f"CAST(NULL AS STRING) AS {name}" for name in entity.absent_from_files)
     first_bad = " ".join(f"WHEN {c.name} IS NOT NULL AND _{c.name} IS NULL THEN '{c.name}'" for c in typed)
-    misshapen = f"NOT array_size(_fields) <=> {len(in_file)}"
     verdict = (
-        f"CASE WHEN {misshapen} OR _bad IS NOT NULL THEN line END AS line",
+        "CASE WHEN _reason IS NOT NULL THEN line END AS line",
         *(f"_{column.name} AS {column.name}" if column in typed else column.name for column in entity.schema),
-        f"CASE WHEN {misshapen} THEN 'shape' WHEN _bad IS NOT NULL THEN 'value' END AS reason",
-        "_bad AS bad_column",
+        "CASE WHEN NOT _is_data THEN 'skipped' WHEN _reason IS NULL THEN 'accepted' ELSE 'rejected' END AS outcome",
+        "_reason AS reason",
+        "CASE WHEN _reason = 'value' THEN _bad END AS bad_column",
     )
+    reason = f"""CASE WHEN NOT _is_data THEN NULL
+                      WHEN NOT array_size(_fields) <=> {len(in_file)} THEN 'shape'
+                      WHEN _bad IS NOT NULL THEN 'value' END"""
+    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    others = [name for name in lines.columns if name != "line"]
     # Emitting the verdict through a generator stops filters from being pushed into the parse, which would repeat it.
     return (
-        lines.where(is_data_line(F.col("line"), entity))
-        .withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        lines.selectExpr(*others, f"{data_line_test(entity)} AS _is_data", f"{without_return} AS line")
         .selectExpr("*", f"{_FIELDS} AS _fields")
         .selectExpr("*", *(f"{_text(place, null_text)} AS {name}" for place, name in enumerate(in_file)), *absent)
         .selectExpr("*", *(f"{_value(column)} AS _{column.name}" for column in typed))
-        .selectExpr("*", f"CASE WHEN {misshapen} THEN NULL {first_bad} END AS _bad")
-        .selectExpr(*(name for name in lines.columns if name != "line"), f"inline(array(struct({', '.join(verdict)})))")
+        .selectExpr("*", f"CASE {first_bad} END AS _bad")
+        .selectExpr("*", f"{reason} AS _reason")
+        .selectExpr(*others, f"inline(array(struct({', '.join(verdict)})))")
     )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NULL").drop("line", "reason", "bad_column")
+    return checked.where(IS_ACCEPTED).drop("line", "outcome", "reason", "bad_column")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL")
+    return checked.where(IS_REJECTED)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from bankflow.sources.folders import Folder, OwnFolder
 
+# The folder that this process uses for each Spark application and scratch root.
+_run_folders: dict[tuple[str, str], OwnFolder] = {}
+
 
 @cache
 def _local_scratch() -> TemporaryDirectory:
@@ -26,9 +29,19 @@ def _scratch_root(spark: SparkSession) -> str:
     return Path(_local_scratch().name).as_uri()
 
 
+def _run_folder(spark: SparkSession) -> OwnFolder:
+    root = _scratch_root(spark)
+    return _run_folders.setdefault((spark.sparkContext.applicationId, root), OwnFolder(Folder(spark, root), "bankflow"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
-    return OwnFolder(Folder(spark, _scratch_root(spark)), label)
+    return OwnFolder(Folder(spark, _run_folder(spark).path), label)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove what this run has put into scratch space. Call it last: results that were not stored may rest on it."""
+    _run_folder(spark).remove()
 
 
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -9,10 +9,12 @@ An append adds a folder to the newest version. A replacement adds a version and
 must have one writer at a time, and the file system must rename folders atomically.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from bankflow.functions.literals import literal_rows
@@ -22,6 +24,44 @@ from bankflow.sources.folders import Folder, OwnFolder
 ROWS_PER_FILE = 4_000_000
 
 
+@dataclass(frozen=True)
+class Written:
+    """Rows that already lie in a hidden folder as Parquet files. A table takes them over by a rename."""
+
+    folder: Folder
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+
+
+@contextmanager
+def write_aside(rows: DataFrame, near: Folder) -> Iterator[Written]:
+    """Write the rows so that they can be read before a table takes them over.
+
+    ``near`` must be on the table's file system. What no table has taken over by the end of the block is removed.
+    """
+    with OwnFolder(near, "_aside") as folder:
+        written = Written(folder / "rows", rows.schema)
+        rows.write.parquet(written.folder.path)
+        yield written
+
+
+@contextmanager
+def write_split(rows: DataFrame, condition: Column, near: Folder) -> Iterator[tuple[Written, Written]]:
+    """Like ``write_aside``, but as two parts: the rows that meet the condition, and the rest.
+
+    One pass writes both, so two tables are fed without computing the rows twice or caching them.
+    """
+    with OwnFolder(near, "_aside") as folder:
+        writer = rows.withColumn("meets", condition.eqNullSafe(True)).write.partitionBy("meets")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
+        meeting, rest = folder / "meets=true", folder / "meets=false"
+        meeting.create()
+        rest.create()
+        yield Written(meeting, rows.schema), Written(rest, rows.schema)
+
+
 class Table:
     """A catalog table with a declared schema, stored under ``folder`` and sorted by the ``cluster_by`` expressions."""
 
@@ -53,7 +93,7 @@ class Table:
         location = self.location
         return not any((location / segment).names() for segment in location.names())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame | Written) -> None:
         """Add rows, matched to the columns by name. Repeats are kept."""
         self._add(rows, "rows")
 
@@ -61,7 +101,7 @@ class Table:
         """Add a few literal rows, given by column name."""
         self.append(literal_rows(self.spark, rows, self.schema))
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append_batch(self, rows: DataFrame | Written, batch_id: int) -> DataFrame:
         """Add a streaming batch, unless it is a replay of the last one, and return it as stored."""
         last_id = self.last_batch_id()
         if batch_id < last_id:
@@ -78,9 +118,9 @@ class Table:
         segment = _last_batch(location.names())[1]
         return self._read(location / segment) if segment else self._read(location).limit(0)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame | Written) -> None:
         """Swap the content for the given rows. If writing fails, the table stays as it was."""
-        self.rewrite(lambda _: rows)
+        self._new_version(lambda _, new: self._write(rows, new / "rows"))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], rows_per_file: int = ROWS_PER_FILE) -> None:
         """Swap the content for a function of itself. If writing fails, the table stays as it was."""
@@ -88,16 +128,25 @@ class Table:
 
     def truncate(self) -> None:
         """Empty the table. The stream that feeds it keeps its position, so the rows do not come back."""
-        self._new_version(lambda _, new: new.create())
+        self._new_version(lambda old, new: None)
+
+    def superseded_versions(self) -> list[Folder]:
+        """Earlier versions that still take up space, oldest first. They may be removed once their readers are done."""
+        return [self._folder / version for version in sorted(self._folder.names(), key=_version_number)[:-1]]
 
     def _read(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: Folder, rows_per_file: int = ROWS_PER_FILE) -> None:
+    def _write(self, rows: DataFrame | Written, folder: Folder, rows_per_file: int = ROWS_PER_FILE) -> None:
+        if isinstance(rows, Written):
+            if not self.cluster_by and set(column_types(self.schema)) <= set(column_types(rows.schema)):
+                rows.folder.move_to(folder)
+                return
+            rows = rows.read()
         typed = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
         clustered(typed, self.cluster_by).write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
 
-    def _add(self, rows: DataFrame, label: str) -> Folder:
+    def _add(self, rows: DataFrame | Written, label: str) -> Folder:
         with OwnFolder(self._folder, "_pending") as pending:
             self._write(rows, pending)
             segment = OwnFolder(self.location, label)
@@ -110,6 +159,7 @@ class Table:
         segments = old.names()
         version = OwnFolder(self._folder, f"v{_version_number(old.name) + 1:06d}")
         with OwnFolder(self._folder, "_pending") as pending:
+            pending.create()
             fill(old, pending)
             # An empty folder for the last batch lets the new version recognise a replay of it.
             if last_segment := _last_batch(segments)[1]:
@@ -132,6 +182,10 @@ class Table:
                 version.remove()
 
 
+def column_types(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
 def _version_number(version: str) -> int:
     return int(version[1:].partition("-")[0])
 

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from bankflow.entities import ENTITIES, INSTANT, ROLE_MAPPING_SCHEMA, TEXT, WHOLE, Entity, schema_of
 from bankflow.sources.folders import Folder
 from bankflow.sources.scratch import scratch_folder
-from bankflow.sources.tables import Table
+from bankflow.sources.tables import Table, column_types
 
 REJECTS_SCHEMA = schema_of(file_name=TEXT, line_no=WHOLE, entity=TEXT, line=TEXT, reason=TEXT, bad_column=TEXT)
+LOADS_SCHEMA = schema_of(file_name=TEXT, loaded_at=INSTANT, rows_loaded=WHOLE, rows_rejected=WHOLE, batch_id=WHOLE)
 RUNS_SCHEMA = schema_of(entity=TEXT, run_no=WHOLE, scheduled_time=INSTANT, state=TEXT, rows_moved=WHOLE, batch_id=WHOLE)
 
 
@@ -70,12 +71,15 @@ class Warehouse:
             return self._databases[zone]
 
     def table(self, zone: Zone, name: str, schema: StructType, cluster_by: Sequence[str] = ()) -> Table:
-        """The named table, created empty if it does not exist."""
+        """The named table, created empty if it does not exist. A table never changes its columns."""
         with self._lock:
             full_name = f"{self.database(zone)}.{identifier(name)}"
             if full_name not in self._tables:
                 self._tables[full_name] = Table(full_name, self.root / zone / name, schema, cluster_by)
-            return self._tables[full_name]
+            table = self._tables[full_name]
+        if column_types(table.schema) != column_types(schema):
+            raise ValueError(f"{full_name} has other columns: {table.schema.simpleString()}")
+        return table
 
     def raw(self, entity: Entity) -> Table:
         """Rows as they were loaded, with the time of the load and the file that they came from."""
@@ -85,14 +89,20 @@ class Warehouse:
         """The quarantine of lines that could not be loaded."""
         return self.table(Zone.RAW, f"{entity.name}_rejects", REJECTS_SCHEMA)
 
+    def loads(self, entity: Entity) -> Table:
+        """The load history: what became of the lines of each file, in a row for each block that a task has read."""
+        return self.table(Zone.RAW, f"{entity.name}_loads", LOADS_SCHEMA)
+
     def staging(self, entity: Entity) -> Table:
         """Promoted rows, clustered by the entity's key."""
         return self.table(Zone.STAGING, entity.name, entity.feed_schema, entity.cluster_by)
 
     def promotion_runs(self, entity: Entity) -> Table:
+        """The run history: one row per promotion run, skipped ones included."""
         return self.table(Zone.STAGING, f"{entity.name}_runs", RUNS_SCHEMA)
 
     def role_mapping(self) -> Table:
+        """Which role may see which customer."""
         return self.table(Zone.SECURITY, "role_mapping", ROLE_MAPPING_SCHEMA)
 
     def scan(self, zone: Zone, entity: Entity) -> DataFrame:

@@ -3,35 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.entities import ENTITIES, TEXT, WHOLE, Entity, schema_of
-from bankflow.functions.literals import literal_rows
+from bankflow.entities import ENTITIES, Entity
 from bankflow.operators.joins import union_all
+from bankflow.quality.profiles import with_every_entity
 from bankflow.session import side_by_side
-from bankflow.sources.landing import TEXT_OPTIONS, Landing, as_rejects, in_reading_order, number_lines
-from bankflow.sources.landing_format import accepted, check_lines, is_data_line
+from bankflow.sources.landing import TEXT_OPTIONS, Landing, blocks_of, in_reading_order, numbered_rejects
+from bankflow.sources.landing_format import IS_ACCEPTED, IS_REJECTED, check_lines, data_line_test
 from bankflow.sources.scratch import cached
+from bankflow.sources.tables import write_aside, write_split
 from bankflow.sources.warehouse import Warehouse
-from bankflow.streaming.jobs import IncrementalJob, file_stream
-
-# A backlog is loaded in batches of at most this size, which bounds the cache and the work that a failure undoes.
-MAX_BATCH_BYTES = 1 << 40
-
-
-def _as_raw(checked: DataFrame) -> DataFrame:
-    return accepted(checked).withColumn("loaded_at", F.localtimestamp())
+from bankflow.streaming.jobs import MAX_BATCH_BYTES, IncrementalJob, file_stream
 
 
 class Ingestion(IncrementalJob):
     """Appends the good lines of an entity's new files to its raw table and the bad ones to its quarantine.
 
-    Lines are parsed once and never shuffled. Files are recognised by path: equal content under a new name loads
-    again, and a file that is overwritten does not.
+    Each line is read, parsed and written once, and only the rejected ones are ever shuffled. Files are recognised by
+    path: equal content under a new name loads again, and a file that is overwritten does not.
     """
 
     def __init__(self, warehouse: Warehouse, landing: Landing, entity: Entity, max_batch_bytes: int = MAX_BATCH_BYTES):
         super().__init__(warehouse, f"ingest_{entity.name}")
         self.raw = warehouse.raw(entity)
         self.rejects = warehouse.rejects(entity)
+        self._loads = warehouse.loads(entity)
         self._landing = landing
         self._entity = entity
         self._max_batch_bytes = max_batch_bytes
@@ -41,14 +36,33 @@ class Ingestion(IncrementalJob):
         return self._landing.locate(reader.text(self._landing.folder(self._entity).path), self._entity)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = in_reading_order(batch)
-        with cached(self._landing.check(lines, self._entity)) as checked:
-            self.raw.append_batch(_as_raw(checked), batch_id)
-            self.rejects.append_batch(as_rejects(number_lines(checked, lines), self._entity), batch_id)
+        checked = self._landing.check(in_reading_order(batch), self._entity).withColumn("loaded_at", F.localtimestamp())
+        tallies = {
+            "batch_id": F.lit(batch_id).cast("long"),
+            "loaded_at": F.max("loaded_at"),
+            "rows_loaded": F.count_if(F.expr(IS_ACCEPTED)),
+            "rows_rejected": F.count_if(F.expr(IS_REJECTED)),
+        }
+        with (
+            write_split(checked, F.expr(IS_ACCEPTED), self.warehouse.root) as (good, others),
+            write_aside(blocks_of(good.read().union(others.read()), **tallies), self.warehouse.root) as blocks,
+        ):
+            self.rejects.append_batch(numbered_rejects(others.read(), blocks.read(), self._entity), batch_id)
+            self._loads.append_batch(blocks, batch_id)
+            self.raw.append_batch(good, batch_id)
 
     def read(self) -> DataFrame:
         return self.raw.read().select(*self._entity.columns)
 
+    def history(self) -> DataFrame:
+        """Per loaded file and batch, when it was loaded and how many of its lines were taken and rejected."""
+        return (
+            self._loads.read()
+            .where(f"batch_id <= {self.last_finished_batch()}")
+            .groupBy("file_name", "batch_id", "loaded_at")
+            .agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
+        )
+
     def waiting_lines(self) -> DataFrame:
         """The lines of the files that have landed but are not loaded yet."""
         return self._landing.lines(self._entity, self.waiting_files(self._landing.lines(self._entity)))
@@ -57,15 +71,18 @@ class Ingestion(IncrementalJob):
 def refresh_all(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Catch up on every entity's waiting files, and report the ``rows_added`` and the ``raw_rows`` afterwards."""
 
-    def refresh(entity: Entity) -> dict:
-        load = Ingestion(warehouse, landing, entity)
-        before = load.read().count()
+    def refresh(entity: Entity) -> DataFrame:
+        load, label = Ingestion(warehouse, landing, entity), f"'{entity.name}' AS entity"
+        earlier_batch = load.last_finished_batch()
         load.run()
-        after = load.read().count()
-        return {"entity": entity.name, "rows_added": after - before, "raw_rows": after}
+        added = load.history().where(F.col("batch_id") > earlier_batch).selectExpr(label, "rows_loaded")
+        return added.unionByName(load.raw.read().selectExpr(label, "true AS is_raw"), allowMissingColumns=True)
 
-    report = side_by_side(warehouse.spark, refresh, ENTITIES)
-    return literal_rows(warehouse.spark, report, schema_of(entity=TEXT, rows_added=WHOLE, raw_rows=WHOLE))
+    return (
+        with_every_entity(union_all(side_by_side(warehouse.spark, refresh, ENTITIES)))
+        .groupBy("entity")
+        .agg(F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_added"), F.count("is_raw").alias("raw_rows"))
+    )
 
 
 def load_numbered_lines(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -75,10 +92,11 @@ def load_numbered_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """
 
     def load(entity: Entity) -> None:
-        own_lines = lines.where(F.col("entity") == entity.name).select("file_name", "line_no", "line")
-        with cached(check_lines(own_lines, entity)) as checked:
-            warehouse.raw(entity).append(_as_raw(checked))
-            warehouse.rejects(entity).append(as_rejects(checked, entity))
+        data_lines = lines.where(f"entity = '{entity.name}' AND {data_line_test(entity)}")
+        stamped = data_lines.select("entity", "file_name", "line_no", "line", F.localtimestamp().alias("loaded_at"))
+        with write_split(check_lines(stamped, entity), F.expr(IS_ACCEPTED), warehouse.root) as (good, bad):
+            warehouse.rejects(entity).append(bad)
+            warehouse.raw(entity).append(good)
 
     side_by_side(warehouse.spark, load, ENTITIES)
 
@@ -91,31 +109,23 @@ def quarantined_lines(warehouse: Warehouse) -> DataFrame:
 def load_status(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Per landed file, whether it is pending and how many of its data lines were loaded or rejected.
 
-    Loaded files are counted from the tables that they went into, so only pending files are opened.
+    Loaded files are looked up in the load history, so only pending files are opened and no raw table is scanned.
     """
 
-    def outcomes(entity: Entity) -> DataFrame:
-        load = Ingestion(warehouse, landing, entity)
-        waiting = F.when(is_data_line(F.col("line"), entity), "waiting").otherwise("waiting, not data")
-        return union_all(
-            lines.select(F.lit(entity.name).alias("entity"), "file_name", outcome.alias("outcome"))
-            for lines, outcome in (
-                (load.raw.read(), F.lit("loaded")),
-                (load.rejects.read(), F.lit("rejected")),
-                (load.waiting_lines(), waiting),
-            )
-        )
+    def findings(entity: Entity) -> DataFrame:
+        load, file = Ingestion(warehouse, landing, entity), (f"'{entity.name}' AS entity", "file_name")
+        loaded = load.history().selectExpr(*file, "rows_loaded", "rows_rejected")
+        waiting = load.waiting_lines().selectExpr(*file, f"{data_line_test(entity)} AS waiting_data")
+        return loaded.unionByName(waiting, allowMissingColumns=True)
 
-    outcome = F.col("outcome")
-    lines = union_all(side_by_side(warehouse.spark, outcomes, ENTITIES))
-    files = landing.manifest().where(F.col("entity").isin(*(entity.name for entity in ENTITIES)))
+    loaded, rejected = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_loaded", "rows_rejected"))
     return (
-        lines.unionByName(files.select("entity", "file_name", F.lit("listed").alias("outcome")))
+        union_all(side_by_side(warehouse.spark, findings, ENTITIES))
         .groupBy("entity", "file_name")
         .agg(
-            F.bool_or(outcome.startswith("waiting")).alias("pending"),
-            F.count_if(outcome.isin("loaded", "rejected", "waiting")).alias("data_lines"),
-            F.count_if(outcome == "loaded").alias("rows_loaded"),
-            F.count_if(outcome == "rejected").alias("rows_rejected"),
+            (F.count("waiting_data") > 0).alias("pending"),
+            (loaded + rejected + F.count_if("waiting_data")).alias("data_lines"),
+            loaded.alias("rows_loaded"),
+            rejected.alias("rows_rejected"),
         )
     )

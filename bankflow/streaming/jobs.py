@@ -6,22 +6,22 @@ from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bankflow.entities import Entity
 from bankflow.sources.warehouse import Warehouse
 
 EVERY_MINUTE = "1 minute"
+# A backlog is taken in batches of at most this size, which bounds each shuffle and the work that a failure undoes.
+MAX_BATCH_BYTES = 1 << 40
 
 
-def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
     """A reader of every file that appears under a folder.
 
     By default Spark ignores files that look a week older than the newest, which would lose late copies.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,10 @@ class ChangeFeed:
     spark: SparkSession
     entity: Entity
     path: str
-    max_batch_bytes: int | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
     @classmethod
-    def of_raw(cls, warehouse: Warehouse, entity: Entity, max_batch_bytes: int | None = None) -> "ChangeFeed":
+    def of_raw(cls, warehouse: Warehouse, entity: Entity, max_batch_bytes: int = MAX_BATCH_BYTES) -> "ChangeFeed":
         return cls(warehouse.spark, entity, warehouse.raw(entity).location.path, max_batch_bytes)
 
     def stream(self) -> DataFrame:
@@ -85,13 +85,19 @@ class IncrementalJob(ABC):
         """Keep running in the background, looking for new input at the given interval."""
         return self._start(processingTime=every)
 
+    def last_finished_batch(self) -> int:
+        """The number of the last batch whose position was saved, or -1 before the first."""
+        return max(map(int, (self._position / "commits").names()), default=-1)
+
     def waiting_files(self, scan: DataFrame) -> list[str]:
-        """The files of a batch scan of the job's source that no finished batch has taken, as paths to read."""
-        finished = [int(batch) for batch in (self._position / "commits").names()]
-        taken = set()
-        if finished:
-            log = self.spark.read.json((self._position / "sources/*").path, "path string, batchId bigint")
-            taken = {_plain_path(row.path) for row in log.where(F.col("batchId") <= max(finished)).collect()}
+        """The files of a batch scan of the job's source that no finished batch has taken, as paths to read.
+
+        Only paths are gathered here, and no more of them than the stream itself keeps in memory while it runs.
+        """
+        taken, finished = set(), self.last_finished_batch()
+        if finished >= 0:
+            log = self.spark.read.json((self._position / "sources/0").path, "path string, batchId bigint")
+            taken = {_plain_path(row.path) for row in log.where(f"batchId <= {finished}").collect()}
         return [_without_wildcards(unquote(url)) for url in scan.inputFiles() if _plain_path(url) not in taken]
 
     def _start(self, **trigger) -> StreamingQuery:

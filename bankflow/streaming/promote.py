@@ -13,11 +13,15 @@ from bankflow.operators.joins import union_all
 from bankflow.sources.warehouse import Warehouse
 from bankflow.streaming.jobs import EVERY_MINUTE, ChangeFeed, IncrementalJob
 
+# Every run adds a file to the history. After this many, a day's worth at one a minute, they are merged.
+RUNS_BETWEEN_MERGES = 1440
+
 
 class Promotion(IncrementalJob):
     """Appends a change feed to its entity's staging table and keeps a history of its runs.
 
-    Rows are neither cleansed nor merged: a key that is delivered twice is staged twice.
+    Rows are neither cleansed nor merged: a key that is delivered twice is staged twice. A backlog that needs several
+    batches counts as that many runs.
     """
 
     def __init__(self, warehouse: Warehouse, feed: ChangeFeed):
@@ -69,15 +73,18 @@ class Promotion(IncrementalJob):
             last = self._runs.last_batch().first()
             if last and (last.scheduled_time == scheduled_time if batch_id is None else last.batch_id == batch_id):
                 return
+            run_no = max(self._runs.last_batch_id(), 0) + 1
+            if run_no % RUNS_BETWEEN_MERGES == 0:
+                self._runs.rewrite(lambda runs: runs.hint("rebalance"))
             run = {
                 "entity": self._feed.entity.name,
-                "run_no": max(self._runs.last_batch_id(), 0) + 1,
+                "run_no": run_no,
                 "scheduled_time": scheduled_time,
                 "state": "SUCCEEDED" if rows_moved else "SKIPPED",
                 "rows_moved": rows_moved,
                 "batch_id": batch_id,
             }
-            self._runs.append_batch(literal_rows(self.spark, [run], self._runs.schema), run["run_no"])
+            self._runs.append_batch(literal_rows(self.spark, [run], self._runs.schema), run_no)
 
 
 class _IdleRecorder(StreamingQueryListener):

@@ -91,9 +91,7 @@ class DistinctTransactions(IncrementalJob):
 
     def __init__(self, warehouse: Warehouse, transactions: ChangeFeed):
         super().__init__(warehouse, "distinct_transactions")
-        self._table = warehouse.table(
-            Zone.STAGING, "distinct_transactions", DISTINCT_SCHEMA, ("transaction_day", "customer_id")
-        )
+        self._table = warehouse.table(Zone.STAGING, "distinct_transactions", DISTINCT_SCHEMA)
         self._feed = transactions
 
     def stream(self) -> DataFrame:
@@ -103,17 +101,22 @@ class DistinctTransactions(IncrementalJob):
         digests = {f"digest_{seed}": fingerprint(TRANSACTIONS.columns, seed) for seed in (1, 2)}
         labelled = batch.distinct().withColumns({"transaction_day": F.to_date("transaction_date"), **digests})
         if self._table.is_blank():
-            self._table.append_batch(labelled, batch_id)
+            self._append(labelled, batch_id)
             return
         with cached(labelled) as arrived:
             # Narrowing the stored rows to the batch first means that a small batch never shuffles the table.
             seen = self._stored_on_days_of(arrived).join(arrived, list(digests), "left_semi")
-            self._table.append_batch(arrived.join(seen, list(digests), "left_anti"), batch_id)
+            self._append(arrived.join(seen, list(digests), "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*TRANSACTIONS.columns)
 
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        """Files in order of day let later batches skip the other days, and need no second shuffle."""
+        self._table.append_batch(rows.sortWithinPartitions("transaction_day"), batch_id)
+
     def _stored_on_days_of(self, arrived: DataFrame) -> DataFrame:
+        """The days are listed in the filter so that it reaches the scan. The calendar bounds their number."""
         day = F.col("transaction_day")
         days = {row.transaction_day for row in arrived.select(day).distinct().collect()}
         return self._table.read().where(day.isin(days - {None}) | (day.isNull() & F.lit(None in days)))
