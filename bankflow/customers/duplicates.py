@@ -82,7 +82,7 @@ class People:
         )
 
     def _same_person(self) -> DataFrame:
-        claims = self._claims()
+        claims = materialize(self._claims(), "identity-claims")
         undisputed = (
             claims.groupBy("claim")
             .agg(
@@ -94,17 +94,27 @@ class People:
             .select("claim", "b")
         )
         members = claims.selectExpr("claim", "customer_id AS a")
-        return skew_join(members, materialize(undisputed, "same-person"), "claim").select("a", "b").distinct()
+        return skew_join(members, undisputed, "claim").select("a", "b").distinct()
+
+    def _candidates(self) -> DataFrame:
+        """Each row once per ``contact`` that it shares with another id. Most rows share none and go no further."""
+        contacts = F.array(address_key(F.col("address")), email_key(F.col("email")), phone_key(F.col("phone_number")))
+        given = self._customers.select(
+            "customer_id", "first_name", "last_name", "date_of_birth", F.explode(contacts).alias("contact")
+        ).dropna(subset="contact")
+        # Spark would have to sort the rows to compare the ids as text; their hashes it can compare as it goes.
+        owner = F.xxhash64("customer_id")
+        shared = given.groupBy("contact").agg((F.min(owner) < F.max(owner)).alias("shared"))
+        return skew_join(given, materialize(shared.where("shared"), "shared-contacts"), "contact", "left_semi")
 
     def _claims(self) -> DataFrame:
         """Per row and contact, a digest of each set of traits that may identify it, with the ``third`` left out."""
-        contacts = F.array(address_key(F.col("address")), email_key(F.col("email")), phone_key(F.col("phone_number")))
-        traits = self._customers.select(
+        traits = self._candidates().select(
             "customer_id",
+            "contact",
             self._given.alias("given"),
             self._born.cast("string").alias("born"),
             self._surnames.alias("surnames"),
-            F.array_compact(contacts).alias("contacts"),
         )
         trait_sets = F.expr(
             """stack(4, given || '|' || surname || '|' || born, CAST(NULL AS STRING),
@@ -114,9 +124,8 @@ class People:
         )
         return (
             traits.withColumn("surname", F.explode_outer("surnames"))
-            .select("customer_id", "contacts", trait_sets.alias("traits", "third"))
+            .select("customer_id", "contact", trait_sets.alias("traits", "third"))
             .where("traits IS NOT NULL")
-            .withColumn("contact", F.explode("contacts"))
             .select("customer_id", F.unhex(F.md5(F.concat_ws("|", "traits", "contact"))).alias("claim"), "third")
         )
 

@@ -9,6 +9,7 @@ surprise in nats, and is 0 where the transaction lacks the value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankflow.functions.keys import category_key
 from bankflow.functions.measures import log_amount
 from bankflow.operators.skew import skew_join
 from bankflow.operators.versions import current_rows
@@ -27,7 +28,7 @@ FOREIGN_SHARE = 0.005
 
 
 def _plain(name: str) -> Column:
-    return F.coalesce(F.lower(F.trim(name)), F.lit(""))
+    return F.coalesce(category_key(F.col(name)), F.lit(""))
 
 
 def _tallies() -> dict[str, Column]:

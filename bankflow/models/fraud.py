@@ -1,94 +1,134 @@
-"""A model of the bank's fraud flag: logistic regression on what is known when a transaction happens."""
+"""A scorecard for the bank's fraud flag: logistic regression on what is known when a transaction happens."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from bankflow.entities import FLAG, TEXT, WHOLE, schema_of
-from bankflow.functions.literals import literal_rows
+from bankflow.entities import TEXT, WHOLE, schema_of
+from bankflow.functions.keys import category_key
+from bankflow.functions.literals import literal_rows, looked_up
 from bankflow.functions.measures import log_amount
-from bankflow.operators.skew import skew_join
 from bankflow.sources.scratch import materialize
 
-# Hashing needs no fitted vocabulary and gives values that training never saw a weight of zero.
-FEATURE_SLOTS = 1 << 14
-# The strength of the ridge penalty in observations. It steadies rare categories and fades as the data grows.
-PRIOR_WEIGHT = 8.0
+# A rarer value gets no weight of its own, which keeps the scorecard to 500 values per trait on any amount of data.
+MIN_VALUE_SHARE = 0.002
+# The strength of the ridge penalty. It steadies rare values and fades as the data grows.
+PRIOR_WEIGHT = 4.0
 TYPICAL_LOG_AMOUNT = 5.0
 HOURS_PER_DAYPART = 6
 
-_TEXT_TRAITS = ("channel", "transaction_type", "merchant_category", "currency", "location_country")
-_FEATURES = ("_size", "_no_size", "_abroad", "_daypart", "_channel", "_transaction_type", "_merchant_category")
-_HOMES_SCHEMA = schema_of(_currency=TEXT, _home=TEXT)
+MEASURES = ("log_amount", "no_amount", "abroad")
+CATEGORIES = ("daypart", "channel", "transaction_type", "merchant_category")
 
+_WEIGHTS_SCHEMA = schema_of(trait=TEXT, value=TEXT, weight=DoubleType())
+_HOMES_SCHEMA = schema_of(currency=TEXT, country=TEXT)
 
-def _traits() -> dict[str, Column]:
-    size = log_amount(F.col("amount"))
-    return {
-        "_size": F.coalesce(F.rint((size - TYPICAL_LOG_AMOUNT) * 10) / 10, F.lit(0.0)),
-        "_no_size": size.isNull().cast("double"),
-        "_daypart": F.floor(F.hour("transaction_date") / HOURS_PER_DAYPART).cast("string"),
-        **{f"_{name}": F.lower(F.trim(name)) for name in _TEXT_TRAITS},
-    }
-
-
-def _with_features(traits: DataFrame, homes: DataFrame) -> DataFrame:
-    abroad = F.when(F.col("_location_country") != F.col("_home"), 1.0).otherwise(0.0)
-    placed = skew_join(traits, homes, "_currency", "left").withColumn("_abroad", abroad)
-    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=FEATURE_SLOTS).transform(placed)
+Term = tuple[str, str | None]
+_BASE: Term = ("base", None)
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Uses the amount, time of day, channel, type, merchant category and whether the payment was made abroad.
+    """The log-odds of a flag as a sum of ``weights``: one per measure, and one per common value of each category.
 
-    Abroad means away from the country where the currency is mostly spent, which ``homes`` records.
+    A payment is abroad if it is made outside the country where its currency is mostly spent, which ``homes`` records.
+    Scoring is plain arithmetic on each row, with no join and no Python, so it also works on a stream.
     """
 
-    regression: LogisticRegressionModel
-    homes: DataFrame
+    weights: dict[Term, float]
+    homes: dict[str, str]
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> "FraudModel":
-        """Train on every labelled row.
-
-        One pass counts the rows for each combination of traits, and the optimiser iterates over those counts. One
-        made-up row of each class keeps the fit defined when the data has only one.
-        """
-        counts = transactions.where("is_flagged IS NOT NULL").withColumns(_traits()).groupBy("is_flagged", *_traits())
-        cells = materialize(counts.count(), "fraud-cells")
-        homes = materialize(
-            cells.dropna(subset=["_currency", "_location_country"])
-            .groupBy("_currency", "_location_country")
-            .agg(F.sum("count").alias("count"))
-            .groupBy("_currency")
-            .agg(F.max(F.struct("count", "_location_country"))["_location_country"].alias("_home")),
-            "currency-homes",
+        """Train on every labelled row. One pass counts each combination of traits; the fit iterates over the counts."""
+        cells = materialize(
+            transactions.where("is_flagged IS NOT NULL")
+            .groupBy(*(trait.alias(name) for name, trait in _traits().items()))
+            .agg(F.count("*").alias("rows"), F.count_if("is_flagged").alias("flags")),
+            "fraud-cells",
         )
-        both_classes = [{"is_flagged": flag, "count": 1} for flag in (False, True)]
-        prior = literal_rows(cells.sparkSession, both_classes, schema_of(is_flagged=FLAG, count=WHOLE))
-        cells = cells.unionByName(prior, allowMissingColumns=True)
-        regression = LogisticRegression(
-            weightCol="count", regParam=PRIOR_WEIGHT / cells.agg(F.sum("count")).first()[0], standardization=False
+        rows, flags = (total or 0 for total in cells.agg(F.sum("rows"), F.sum("flags")).first())
+        values, homes = _common_values(cells, MIN_VALUE_SHARE * rows)
+        terms = [*((measure, None) for measure in MEASURES), *values]
+        # Spark scales the penalty by the information in the labels, so it is divided out here.
+        information = (flags + 1) * (rows - flags + 1) / (rows + 2)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="rows", regParam=PRIOR_WEIGHT / information, tol=1e-3
         )
-        examples = _with_features(cells, homes).withColumn("label", F.col("is_flagged").cast("double"))
-        return cls(regression.fit(examples), homes)
+        fitted = regression.fit(_examples(cells, terms, homes))
+        return cls({_BASE: fitted.intercept, **dict(zip(terms, map(float, fitted.coefficients)))}, homes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
-        homes = spark.read.schema(_HOMES_SCHEMA).parquet(f"{path}/homes")
-        return cls(LogisticRegressionModel.read().session(spark).load(f"{path}/regression"), homes)
+        weights = spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{path}/weights").collect()
+        homes = spark.read.schema(_HOMES_SCHEMA).parquet(f"{path}/homes").collect()
+        return cls({(trait, value): weight for trait, value, weight in weights}, dict(homes))
 
-    def save(self, path: str) -> None:
-        """Write the model to a new folder. An earlier model is never overwritten."""
-        self.regression.save(f"{path}/regression")
-        self.homes.write.parquet(f"{path}/homes")
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as two small tables that anyone can inspect. An earlier model is never overwritten."""
+        weights = [{"trait": term[0], "value": term[1], "weight": weight} for term, weight in self.weights.items()]
+        homes = [{"currency": currency, "country": country} for currency, country in self.homes.items()]
+        literal_rows(spark, weights, _WEIGHTS_SCHEMA).write.parquet(f"{path}/weights")
+        literal_rows(spark, homes, _HOMES_SCHEMA).write.parquet(f"{path}/homes")
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``flag_probability`` to every row, whatever it lacks. The rows' own flags are not looked at."""
-        predicted = self.regression.transform(_with_features(transactions.withColumns(_traits()), self.homes))
-        return predicted.select(*transactions.columns, vector_to_array("probability")[1].alias("flag_probability"))
+        traits = _traits()
+        traits["abroad"] = _abroad(traits["currency"], traits["location_country"], self.homes)
+        log_odds = F.lit(self.weights[_BASE])
+        for measure in MEASURES:
+            log_odds += traits[measure] * self.weights[measure, None]
+        for category in CATEGORIES:
+            by_value = {value: weight for (trait, value), weight in self.weights.items() if trait == category}
+            log_odds += F.coalesce(looked_up(traits[category], by_value, "double"), F.lit(0.0))
+        return transactions.withColumn("flag_probability", 1 / (1 + F.exp(-log_odds)))
+
+
+def _traits() -> dict[str, Column]:
+    size = log_amount(F.col("amount"))
+    texts = ("channel", "transaction_type", "merchant_category", "currency", "location_country")
+    return {
+        "log_amount": F.coalesce(F.rint((size - TYPICAL_LOG_AMOUNT) * 10) / 10, F.lit(0.0)),
+        "no_amount": size.isNull().cast("double"),
+        "daypart": F.floor(F.hour("transaction_date") / HOURS_PER_DAYPART).cast("string"),
+        **{name: category_key(F.col(name)) for name in texts},
+    }
+
+
+def _abroad(currency: Column, country: Column, homes: dict[str, str]) -> Column:
+    return F.when(country != looked_up(currency, homes, "string"), 1.0).otherwise(0.0)
+
+
+def _common_values(cells: DataFrame, min_rows: float) -> tuple[list[Term], dict[str, str]]:
+    """The category values with at least ``min_rows``, and the home of each currency that is spent that often there."""
+    categories = ", ".join(f"'{name}', {name}, CAST(NULL AS STRING)" for name in CATEGORIES)
+    stacked = f"stack({len(CATEGORIES) + 1}, {categories}, 'currency', currency, location_country)"
+    common = (
+        cells.selectExpr("rows", f"{stacked} AS (trait, value, country)")
+        .where("value IS NOT NULL AND (trait <> 'currency' OR country IS NOT NULL)")
+        .groupBy("trait", "value", "country")
+        .agg(F.sum("rows").alias("rows"))
+        .where(F.col("rows") >= min_rows)
+        .collect()
+    )
+    spending = sorted((row.rows, row.value, row.country) for row in common if row.trait == "currency")
+    values = sorted((row.trait, row.value) for row in common if row.trait != "currency")
+    return values, {currency: country for _, currency, country in spending}
+
+
+def _examples(cells: DataFrame, terms: list[Term], homes: dict[str, str]) -> DataFrame:
+    """One weighted example per combination of features. A neutral one keeps the fit defined without both classes."""
+    neutral = literal_rows(cells.sparkSession, [{"rows": 2, "flags": 1}], schema_of(rows=WHOLE, flags=WHOLE))
+    pooled = (
+        cells.withColumn("abroad", _abroad(F.col("currency"), F.col("location_country"), homes))
+        .unionByName(neutral, allowMissingColumns=True)
+        .groupBy(*MEASURES, *CATEGORIES)
+        .agg(F.sum("rows").alias("rows"), (F.sum("flags") / F.sum("rows")).alias("label"))
+    )
+    features = (F.col(trait) if value is None else F.col(trait) == value for trait, value in terms)
+    vector = array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)))
+    return materialize(pooled, "fraud-examples").select("rows", "label", vector.alias("features"))

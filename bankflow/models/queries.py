@@ -19,7 +19,7 @@ def fraud_flag_model(spark: SparkSession, folder: str, train_before: datetime =
     """The later transactions with their probability of being flagged, from a saved model of the earlier ones."""
     transactions, path = Extract(spark, folder).raw(TRANSACTIONS), scratch_folder(spark, "fraud-model").path
     is_earlier = F.col("transaction_date") < wall_clock(train_before)
-    FraudModel.fit(transactions.where(is_earlier)).save(path)
+    FraudModel.fit(transactions.where(is_earlier)).save(spark, path)
     scored = FraudModel.load(spark, path).score(transactions.where(~is_earlier))
     return scored.select("transaction_id", "transaction_date", "amount", "is_flagged", "flag_probability")
 
