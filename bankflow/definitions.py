@@ -1,14 +1,44 @@
-"""Plain SQL definitions of the queries.
+"""The ready-made queries and their plain SQL definitions.
 
-A query whose result can be stated exactly has a file ``sql/<query>.sql`` beside its code. The file is written for
-DuckDB with no thought for scale: it says what the result is, and the tests hold the Spark job to it.
+A ready-made query is a public function of ``(spark, folder)`` in a package's ``queries`` module. If its result can be
+stated exactly, it has a file ``sql/<query>.sql`` beside its code. The file is written for DuckDB with no thought for
+scale: it says what the result is, and the tests hold the Spark job to it.
 """
 
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
 
+from pyspark.sql import DataFrame, SparkSession
 
-def sql_definition(query: Callable) -> str | None:
+Query = Callable[[SparkSession, str], DataFrame]
+
+PACKAGES = (
+    "customers",
+    "governance",
+    "models",
+    "plans",
+    "quality",
+    "risk",
+    "screening",
+    "sources",
+    "streaming",
+    "synthetic",
+)
+
+
+def ready_made_queries() -> dict[str, Query]:
+    modules = [import_module(f"bankflow.{package}.queries") for package in PACKAGES]
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_definition(query: Query) -> str | None:
     """The SQL that defines the result of ``query``, or None if the result is estimated, learned or random."""
     package = query.__module__.rpartition(".")[0]
     definition = files(package) / "sql" / f"{query.__name__}.sql"

@@ -91,3 +91,10 @@ def role_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers each role sees, sees alone, or is granted in vain."""
     extract = Extract(spark, folder)
     return reports.role_coverage(extract.role_mapping(), extract.raw(CUSTOMERS))
+
+
+def reidentification_risk(
+    spark: SparkSession, folder: str, traits: Sequence[str] = ("city", "gender", "date_of_birth"), safe_crowd: int = 5
+) -> DataFrame:
+    """How many customers a masked role could still recognise by their city, gender and birth date."""
+    return reports.crowd_sizes(Extract(spark, folder).raw(CUSTOMERS), traits, safe_crowd)

@@ -1,4 +1,4 @@
-"""Reports that span several governed tables, and an audit of the role mapping."""
+"""Reports that span several governed tables, and audits of the role mapping and the masks."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from bankflow.governance.policies import POLICIES, apply_masks, governed_for, grants, visible_rows
 from bankflow.operators.skew import skew_join
+from bankflow.operators.versions import current_rows
 from bankflow.risk.scoring import with_risk_level
 
 
@@ -58,3 +59,23 @@ def role_coverage(mapping: DataFrame, customers: DataFrame) -> DataFrame:
             F.count_if(roles == 1).alias("sole_customers"),
         )
     )
+
+
+def crowd_sizes(customers: DataFrame, traits: Sequence[str], safe_crowd: int) -> DataFrame:
+    """Per country, how many current customers could be recognised from ``traits`` that the masks leave visible.
+
+    A customer's crowd is everyone in the country with the same traits. A crowd of one singles the customer out.
+    """
+    crowd = F.col("count")
+    return (
+        current_rows(customers, CUSTOMERS.key)
+        .groupBy("country", *traits)
+        .count()
+        .groupBy("country")
+        .agg(
+            F.sum(crowd).alias("customer_count"),
+            F.count_if(crowd == 1).alias("singled_out"),
+            F.sum(F.when(crowd < safe_crowd, crowd).otherwise(0)).alias("in_small_crowds"),
+            F.min(crowd).alias("smallest_crowd"),
+        )
+    )

@@ -26,6 +26,8 @@ def publish_governed_view(warehouse: Warehouse, entity: Entity, role: str) -> st
     )
     query = f"SELECT {columns} FROM {warehouse.staging(entity).name}"
     if policy.mapped_customers_only:
-        granted = f"SELECT customer_id FROM {warehouse.role_mapping().name} WHERE lower(role_name) = '{role}'"
-        query += f" WHERE customer_id IN ({granted})"
+        # Grouping by both columns removes repeated grants and still lets Spark split a skewed join at run time.
+        query += f""" WHERE customer_id IN (
+            SELECT customer_id FROM {warehouse.role_mapping().name}
+            WHERE lower(role_name) = '{role}' GROUP BY role_name, customer_id)"""
     return warehouse.publish_view(Zone.SECURITY, f"{entity.name}_for_{role}", query)

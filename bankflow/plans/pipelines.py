@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bankflow.customers.cleansing import cleanse_in_place
 from bankflow.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
@@ -21,7 +22,7 @@ from bankflow.session import side_by_side
 from bankflow.sources.landing import Landing
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.ingest import Ingestion
-from bankflow.streaming.jobs import ChangeFeed
+from bankflow.streaming.jobs import EVERY_MINUTE, ChangeFeed
 from bankflow.streaming.promote import Promotion
 
 
@@ -33,14 +34,20 @@ class Pipeline:
     landing: Landing
     today: date
 
+    def ingestion(self, entity: Entity) -> Ingestion:
+        return Ingestion(self.warehouse, self.landing, entity)
+
+    def promotion(self, entity: Entity) -> Promotion:
+        return Promotion(self.warehouse, ChangeFeed.of_raw(self.warehouse, entity))
+
     def load(self, entity: Entity) -> None:
         """Landed files to the raw table, with bad lines set aside."""
-        Ingestion(self.warehouse, self.landing, entity).run()
+        self.ingestion(entity).run()
 
     def stage(self, entity: Entity) -> None:
         """Landed files to the clustered staging table. Customers are cleansed there."""
         self.load(entity)
-        Promotion(self.warehouse, ChangeFeed.of_raw(self.warehouse, entity)).run()
+        self.promotion(entity).run()
         if entity == CUSTOMERS:
             cleanse_in_place(self.warehouse.staging(CUSTOMERS), self.today)
 
@@ -61,6 +68,11 @@ class Pipeline:
         side_by_side(self.warehouse.spark, stage_and_publish, ENTITIES)
         publish_scored_transactions(self.warehouse)
 
+    def start(self, every: str = EVERY_MINUTE) -> list[StreamingQuery]:
+        """Keep all five entities loading and promoting in the background. Cleansing is left to a separate call."""
+        self.warehouse.create()
+        return [job(entity).start(every) for entity in ENTITIES for job in (self.ingestion, self.promotion)]
+
     def scored_transactions(self) -> DataFrame:
         """Stage the transactions and return them with their risk level."""
         self.stage(TRANSACTIONS)

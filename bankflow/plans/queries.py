@@ -1,11 +1,14 @@
-"""Ready-made builds of the analytics tables from an extract."""
+"""Ready-made builds of the analytics tables from an extract, and an audit of promotion."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from bankflow.plans.marts import store_customer_accounts, store_narrow_transactions
+from bankflow.plans.upkeep import compare_by_load_day
 from bankflow.sources.extract import Extract
 from bankflow.sources.warehouse import Warehouse
+from bankflow.streaming.jobs import ChangeFeed
+from bankflow.streaming.promote import Promotion
 
 
 def build_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +20,11 @@ def build_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def build_narrow_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored seven-column copy of the transactions, clustered by customer and day."""
     return store_narrow_transactions(Warehouse.scratch(spark), Extract(spark, folder).raw(TRANSACTIONS)).read()
+
+
+def promotion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof, for each day of loading, that promotion has staged every transaction once and unchanged."""
+    extract = Extract(spark, folder)
+    promotion = Promotion(Warehouse.scratch(spark), ChangeFeed(spark, TRANSACTIONS, extract.raw_path(TRANSACTIONS)))
+    promotion.run()
+    return compare_by_load_day(extract.raw(TRANSACTIONS), promotion.staging.read())

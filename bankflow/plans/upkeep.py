@@ -1,12 +1,17 @@
-"""Keeping staging tables quick to read as appends pile up."""
+"""Keeping staging tables quick to read as appends pile up, and proving them complete."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bankflow.entities import TRANSACTIONS
+from bankflow.customers.cleansing import cleanse_customers
+from bankflow.entities import CUSTOMERS, TRANSACTIONS, Entity
+from bankflow.functions.keys import fingerprint
 from bankflow.operators.layout import file_ranges
 from bankflow.sources.tables import ROWS_PER_FILE, Table
+from bankflow.sources.warehouse import Warehouse
 
 
 def recluster(table: Table, min_files: int = 4) -> None:
@@ -22,3 +27,32 @@ def recluster(table: Table, min_files: int = 4) -> None:
 def transaction_layout(table: Table) -> DataFrame:
     """The range of customers and days that each file of a transaction table covers."""
     return file_ranges(table.read(), dict(zip(("customer_id", "day"), TRANSACTIONS.cluster_by)))
+
+
+def compare_by_load_day(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per day of loading, the rows on each side and whether they are ``identical``, repeats included.
+
+    Each side is reduced to a count and a sum of row digests, so the tables are scanned once and never joined.
+    """
+
+    def digests(rows: DataFrame, sign: int) -> DataFrame:
+        digest = fingerprint(staged.columns).cast("decimal(20, 0)")
+        return rows.select(F.to_date("loaded_at").alias("load_day"), F.lit(sign).alias("sign"), digest.alias("digest"))
+
+    sign = F.col("sign")
+    return (
+        digests(raw, 1)
+        .union(digests(staged, -1))
+        .groupBy("load_day")
+        .agg(
+            F.count_if(sign > 0).alias("raw_rows"),
+            F.count_if(sign < 0).alias("staged_rows"),
+            ((F.sum(sign) == 0) & (F.sum(sign * F.col("digest")) == 0)).alias("identical"),
+        )
+    )
+
+
+def audit_staging(warehouse: Warehouse, entity: Entity, today: date) -> DataFrame:
+    """Compare an entity's staging table with its raw table. Customers are compared in their cleansed form."""
+    sides = [warehouse.raw(entity).read(), warehouse.staging(entity).read()]
+    return compare_by_load_day(*(cleanse_customers(rows, today) if entity == CUSTOMERS else rows for rows in sides))

@@ -1,5 +1,7 @@
 """Ready-made risk queries over an extract."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.entities import ACCOUNTS, CREDITS, CUSTOMERS, TRANSACTIONS
@@ -65,6 +67,16 @@ def transactions_with_credit_as_of(spark: SparkSession, folder: str) -> DataFram
     return signals.with_credit_at_the_time(raw(TRANSACTIONS), raw(CREDITS))
 
 
+def split_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums above the high-risk threshold that a customer moved in smaller parts within one day."""
+    return signals.paid_in_parts(Extract(spark, folder).raw(TRANSACTIONS))
+
+
+def impossible_travel(spark: SparkSession, folder: str, within: timedelta = timedelta(hours=2)) -> DataFrame:
+    """Transactions made in person too soon after the customer was seen in another country."""
+    return signals.too_quick_journeys(Extract(spark, folder).raw(TRANSACTIONS), within)
+
+
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active customers per country, by month and over all time, from stored monthly sketches."""
     monthly = sketches.activity_sketches(Extract(spark, folder).raw(TRANSACTIONS))

@@ -1,14 +1,20 @@
-"""Per-transaction fraud signals that look back along a customer's timeline."""
+"""Fraud signals that no single transaction shows: they come from a customer's timeline."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankflow.functions.keys import category_key
 from bankflow.functions.measures import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
 from bankflow.functions.rules import is_high_risk
 from bankflow.operators.running import Running, Span, Timeline
-from bankflow.operators.versions import with_version_as_of
+from bankflow.operators.versions import current_rows, with_version_as_of
 from bankflow.risk.scoring import with_risk_level
 
+# The channels in which the customer is there in person.
+IN_PERSON_CHANNELS = ("atm", "in-branch")
+
 
 def velocity(transactions: DataFrame) -> DataFrame:
     """Each dated transaction with its customer's activity in the 24 hours up to it, and the gap to the one before.
@@ -55,3 +61,51 @@ def with_credit_at_the_time(transactions: DataFrame, credits: DataFrame) -> Data
         "report.total_credit_used",
         F.col("report.loaded_at").alias("credit_loaded_at"),
     )
+
+
+def too_quick_journeys(transactions: DataFrame, within: timedelta) -> DataFrame:
+    """Transactions made in person ``within`` a short time of the customer's previous one in another country.
+
+    That points to a copied card. If several transactions share the previous instant, the greatest country counts.
+    """
+    visits = (
+        transactions.where(category_key(F.col("channel")).isin(*IN_PERSON_CHANNELS))
+        .withColumn("country", category_key(F.col("location_country")))
+        .where("customer_id IS NOT NULL AND transaction_date IS NOT NULL AND country <> ''")
+        .select("transaction_id", "customer_id", "transaction_date", "country")
+    )
+    timed = visits.withColumn("at", epoch_micros(F.col("transaction_date")))
+    return (
+        Timeline(timed, "customer_id", "at")
+        .running(timed, previous=Running(F.max, F.struct("at", "country"), Span.BEFORE))
+        .select(
+            *visits.columns,
+            F.col("previous.country").alias("previous_country"),
+            ((F.col("at") - F.col("previous.at")) / MICROS_PER_SECOND).alias("seconds_apart"),
+        )
+        .where(F.expr("previous_country <> country") & (F.col("seconds_apart") <= within.total_seconds()))
+    )
+
+
+def paid_in_parts(transactions: DataFrame) -> DataFrame:
+    """The days on which a customer moved a high-risk sum in parts that the amount rule lets through one by one.
+
+    Parts add up within a currency and a type of transaction. Each id counts once, in its current version, so that a
+    redelivery raises no alarm. Sums are exact, so that the order of adding cannot tip one over the threshold.
+    """
+    amount = F.col("amount")
+    versions = transactions.select(
+        "transaction_id", "customer_id", "transaction_date", "amount", "currency", "transaction_type", "loaded_at"
+    )
+    return (
+        current_rows(versions, "transaction_id")
+        .where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
+        .where((amount > 0) & ~is_high_risk(amount))
+        .groupBy("customer_id", F.to_date("transaction_date").alias("transaction_day"), "currency", "transaction_type")
+        .agg(
+            F.count("*").alias("parts"),
+            F.sum(amount.cast("decimal(10, 6)")).cast("double").alias("total_amount"),
+            F.max(amount).alias("largest_part"),
+        )
+        .where(is_high_risk(F.col("total_amount")))
+    )

@@ -9,9 +9,7 @@ from bankflow.operators.versions import current_rows
 from bankflow.quality.profiles import landing_integrity
 from bankflow.sources.extract import REPORTING_DAY, Extract
 from bankflow.sources.landing import Landing
-from bankflow.synthetic.generator import BankSize, Generator
-
-SEED = 2024
+from bankflow.synthetic.generator import SEED, BankSize, Generator
 
 
 def generate_customers(
