@@ -1,8 +1,8 @@
 """The landing folder, where CSV files arrive in one subfolder per entity.
 
 A landed file is a direct child of its entity's folder: a plain file, or a folder of parts from a distributed writer,
-which count as one file in the order of their names. Files must appear whole and must never be changed. Empty files
-and names that start with ``_`` or ``.`` are ignored, so upload under such a name and rename at the end.
+which reports count as one file. Files must appear whole and must never be changed. Empty files and names that start
+with ``_`` or ``.`` are ignored, so upload under such a name and rename at the end.
 """
 
 from collections.abc import Sequence
@@ -53,14 +53,18 @@ class Landing:
         return self.locate(self.spark.read.options(**TEXT_OPTIONS).text(paths), entity)
 
     def locate(self, text: DataFrame, entity: Entity) -> DataFrame:
-        """Label a batch or streaming text scan with each line's file, part and block."""
+        """Label a batch or streaming text scan with each line's ``file_name``, ``part`` and ``block``.
+
+        The part is the path below the entity's folder, and the block is the range of it that one task reads.
+        """
         located = text.select(
-            F.substring_index(_path_below(self.folder(entity)), "/", 1).alias("file_name"),
-            F.col("_metadata.file_path").alias("part"),
+            _path_below(self.folder(entity)).alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("line"),
         )
-        return located.withColumn("file_name", _decoded(F.col("file_name")))
+        return located.withColumn("part", _decoded(F.col("part"))).withColumn(
+            "file_name", F.substring_index("part", "/", 1)
+        )
 
     def check(self, lines: DataFrame, entity: Entity) -> DataFrame:
         return check_lines(lines, entity, self.null_text)
@@ -80,23 +84,26 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
 def blocks_of(lines: DataFrame, **tallies: Column) -> DataFrame:
     """One row per block of a file that a task has read, with optional aggregates over its lines.
 
-    Adding the block's ``offset`` to a line's ``place`` gives the line's number in its file. The window covers the
-    blocks of one file, not its lines, so a file may be of any size.
+    Adding the block's ``offset`` to a line's ``place`` gives the line's number in its part. The window covers the
+    blocks of one part, not its lines, so a file may be of any size.
     """
-    in_file = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "block")
+    in_part = Window.partitionBy("part").orderBy("block")
     aggregates = {"lines": F.count("*"), "last_place": F.max("place"), **tallies}
     return (
         lines.groupBy("file_name", "part", "block")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .withColumn("offset", F.sum("lines").over(in_file) - F.col("last_place"))
+        .withColumn("offset", F.sum("lines").over(in_part) - F.col("last_place"))
     )
 
 
 def numbered_rejects(checked: DataFrame, blocks: DataFrame, entity: Entity) -> DataFrame:
-    """The rejected ones among checked lines in reading order, numbered with the help of their ``blocks``."""
+    """The rejected ones among checked lines in reading order, numbered with the help of their ``blocks``.
+
+    A line from a folder of parts is filed under ``<folder>/<part>``, so its number says where to look for it.
+    """
     placed = rejected(checked).join(blocks.select("part", "block", "offset"), ["part", "block"], "left")
-    numbered = placed.withColumns({"line_no": F.col("place") + F.col("offset"), "entity": F.lit(entity.name)})
-    return numbered.select(*REJECTS_SCHEMA.fieldNames())
+    whereabouts = {"entity": F.lit(entity.name), "file_name": F.col("part"), "line_no": F.expr("place + offset")}
+    return placed.withColumns(whereabouts).select(*REJECTS_SCHEMA.fieldNames())
 
 
 def _path_below(folder: Folder) -> Column:
