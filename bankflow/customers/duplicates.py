@@ -1,9 +1,12 @@
 """Recognising people who are registered under several ids, and merging their records.
 
 A person is known by three traits: given name, surname and birth date. Two ids are the same person if some of their
-rows share an address, an email or a phone number, agree on two traits, and the third does not speak against it. So
-a missing name or a placeholder birth date does not hide a duplicate, while twins, or a parent and child of the same
-name, stay apart. A row that lacks a trait and could belong to either of two such people is joined to neither.
+rows share an address, an email or a phone number and agree on two traits. So a missing name, a new surname or a
+placeholder birth date does not hide a duplicate. Three cautions keep different people apart:
+
+* A different given name or birth date speaks against a match, as with twins, or a parent and child of one name.
+* A row that lacks such a trait and could belong to either of two people is joined to neither.
+* A contact that more than a household shares, such as a switchboard, counts only if all three traits agree.
 
 Rows are grouped on these keys and linked to their group's smallest id. No pairs of rows are formed.
 """
@@ -16,17 +19,19 @@ from pyspark.sql import functions as F
 from bankflow.customers.links import groups_of
 from bankflow.entities import CUSTOMERS
 from bankflow.functions.keys import address_key, email_key, name_words, phone_key
+from bankflow.functions.literals import text_array
 from bankflow.functions.rules import is_plausible_birth_date
 from bankflow.operators.skew import skew_join
 from bankflow.operators.versions import current_rows
 from bankflow.sources.scratch import materialize
 
 # Particles and suffixes that come and go from one spelling of a surname to the next.
-SURNAME_AFFIXES = ("al", "bin", "da", "de", "del", "den", "der", "di", "du", "el", "ii", "iii", "jr", "la", "le", "sr",
-                   "st", "van", "von")
+SURNAME_AFFIXES = "al bin da de del den der di du el ii iii jr la le sr st van von".split()
 
 # A birth date that is this many times as common as the average one was typed in for want of the real one.
 PLACEHOLDER_FACTOR = 5
+# A contact that more ids share is public.
+LARGEST_HOUSEHOLD = 20
 
 
 def placeholder_birth_dates(customers: DataFrame, today: date) -> list[date]:
@@ -51,7 +56,7 @@ class People:
         believable = is_plausible_birth_date(birth, today) & (birth <= today)
         self._born = F.when(believable & ~birth.isin(placeholder_birth_dates(self._customers, today)), birth)
         self._given = F.get(name_words(F.col("first_name")), 0)
-        self._surnames = F.array_except(name_words(F.col("last_name")), F.lit(list(SURNAME_AFFIXES)))
+        self._surnames = F.array_except(name_words(F.col("last_name")), text_array(SURNAME_AFFIXES))
 
     def ids(self) -> DataFrame:
         """Each ``customer_id`` with its ``person_id`` and that person's number of ids."""
@@ -102,30 +107,29 @@ class People:
         given = self._customers.select(
             "customer_id", "first_name", "last_name", "date_of_birth", F.explode(contacts).alias("contact")
         ).dropna(subset="contact")
-        # Spark would have to sort the rows to compare the ids as text; their hashes it can compare as it goes.
-        owner = F.xxhash64("customer_id")
-        shared = given.groupBy("contact").agg((F.min(owner) < F.max(owner)).alias("shared"))
-        return skew_join(given, materialize(shared.where("shared"), "shared-contacts"), "contact", "left_semi")
+        shared = given.groupBy("contact").agg(F.count_distinct("customer_id").alias("sharers")).where("sharers > 1")
+        return skew_join(given, materialize(shared, "shared-contacts"), "contact")
 
     def _claims(self) -> DataFrame:
-        """Per row and contact, a digest of each set of traits that may identify it, with the ``third`` left out."""
+        """Per row and contact, a digest of each set of traits that may identify it. A ``third`` must not differ."""
         traits = self._candidates().select(
             "customer_id",
             "contact",
+            (F.col("sharers") <= LARGEST_HOUSEHOLD).alias("is_private"),
             self._given.alias("given"),
             self._born.cast("string").alias("born"),
             self._surnames.alias("surnames"),
         )
         trait_sets = F.expr(
-            """stack(4, given || '|' || surname || '|' || born, CAST(NULL AS STRING),
-                        given || '|' || surname || '|', born,
-                        given || '||' || born, get(surnames, 0),
-                        '|' || surname || '|' || born, given)"""
+            """stack(4, given || '|' || surname || '|' || born, CAST(NULL AS STRING), true,
+                        given || '|' || surname || '|', born, is_private,
+                        given || '||' || born, NULL, is_private,
+                        '|' || surname || '|' || born, given, is_private)"""
         )
         return (
             traits.withColumn("surname", F.explode_outer("surnames"))
-            .select("customer_id", "contact", trait_sets.alias("traits", "third"))
-            .where("traits IS NOT NULL")
+            .select("customer_id", "contact", trait_sets.alias("traits", "third", "suffices"))
+            .where("suffices AND traits IS NOT NULL")
             .select("customer_id", F.unhex(F.md5(F.concat_ws("|", "traits", "contact"))).alias("claim"), "third")
         )
 

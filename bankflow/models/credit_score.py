@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankflow.functions.literals import literal_rows
 from bankflow.functions.measures import clamp, finite
 from bankflow.functions.rules import HIGHEST_CREDIT_SCORE, LOWEST_CREDIT_SCORE, valid_credit_score
 
@@ -24,8 +25,16 @@ def _features() -> Column:
 
 
 def fit_score_model(reports: DataFrame) -> LinearRegressionModel:
-    """A linear model of the reports with a valid score. Solving the normal equations takes one pass over them."""
-    examples = reports.select(valid_credit_score(F.col("credit_score")).alias("label"), _features().alias("features"))
+    """A linear model of the reports with a valid score. Solving the normal equations takes one pass over them.
+
+    One blank report with a middling score keeps the fit defined when there is nothing to learn from.
+    """
+    middling = {"credit_score": (LOWEST_CREDIT_SCORE + HIGHEST_CREDIT_SCORE) // 2}
+    examples = (
+        literal_rows(reports.sparkSession, [middling], reports.schema)
+        .union(reports)
+        .select(valid_credit_score(F.col("credit_score")).alias("label"), _features().alias("features"))
+    )
     return LinearRegression(solver="normal", regParam=0.01).fit(examples.where("label IS NOT NULL"))
 
 
