@@ -2,18 +2,24 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bankflow.entities import Entity
+from bankflow.sources.landing import Landing
+
 EXTRACT_TABLES = (
     "raw_transactions",
     "raw_customers",
@@ -26,9 +32,6 @@ EXTRACT_TABLES = (
     "countries",
 )
 
-# With broadcasting off no table counts as small, so the jobs take the routes that they take on large data.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -48,6 +51,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """No table counts as small and ten rows make a hot key, so jobs take the routes that they take on large data."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch("bankflow.operators.skew.SAMPLE_SHARE", 1.0):
+            yield
+
+
 def _arrow(rows: Iterable[Mapping | Sequence], schema: StructType) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -66,6 +77,23 @@ def add_parquet_file(folder: Path, rows: Iterable[Mapping | Sequence], schema: S
     hidden.rename(folder / hidden.name[1:])
 
 
+def land_file(landing: Landing, entity: Entity, name: str, lines: Iterable[str]) -> None:
+    path = Path(landing.root.path, entity.name, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def values_of(rows: Iterable[Mapping], columns: Sequence[str]) -> list[tuple]:
+    return [tuple(row.get(name) for name in columns) for row in rows]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = Counter(rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
     return exact, tuple(f"{value + 0.0:.6e}" for value in row if isinstance(value, float))
