@@ -31,11 +31,11 @@ def cleanse_customers(customers: DataFrame, today: date) -> DataFrame:
 def cleanse_in_place(customers: Table, today: date) -> None:
     """Replace a table's rows by their cleansed form. A table that is already clean is not rewritten.
 
-    Each row is cleansed by itself, so no join is needed and null or repeated ids are neither merged nor multiplied.
+    Each row is cleansed by itself, so nothing is shuffled and null or repeated ids are neither merged nor multiplied.
     """
     cleansed = cleansed_values(today)
     if not customers.read().where(F.struct(*cleansed) != F.struct(*cleansed.values())).isEmpty():
-        customers.rewrite(lambda rows: cleanse_customers(rows, today))
+        customers.update(cleansed)
 
 
 def repaired_birth_dates(customers: DataFrame, today: date) -> DataFrame:

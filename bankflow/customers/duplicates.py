@@ -16,12 +16,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankflow.customers.links import groups_of
+from bankflow.customers.links import groups_of, with_sharers
 from bankflow.entities import CUSTOMERS
 from bankflow.functions.keys import address_key, email_key, name_words, phone_key
 from bankflow.functions.literals import text_array
 from bankflow.functions.rules import is_plausible_birth_date
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 from bankflow.operators.versions import current_rows
 from bankflow.sources.scratch import materialize
 
@@ -99,16 +99,14 @@ class People:
             .select("claim", "b")
         )
         members = claims.selectExpr("claim", "customer_id AS a")
-        return skew_join(members, undisputed, "claim").select("a", "b").distinct()
+        return lookup_join(members, undisputed, "claim").select("a", "b").distinct()
 
     def _candidates(self) -> DataFrame:
         """Each row once per ``contact`` that it shares with another id. Most rows share none and go no further."""
         contacts = F.array(address_key(F.col("address")), email_key(F.col("email")), phone_key(F.col("phone_number")))
-        given = self._customers.select(
-            "customer_id", "first_name", "last_name", "date_of_birth", F.explode(contacts).alias("contact")
-        ).dropna(subset="contact")
-        shared = given.groupBy("contact").agg(F.count_distinct("customer_id").alias("sharers")).where("sharers > 1")
-        return skew_join(given, materialize(shared, "shared-contacts"), "contact")
+        traits = ("customer_id", "first_name", "last_name", "date_of_birth")
+        given = self._customers.select(*traits, F.explode(contacts).alias("contact"))
+        return with_sharers(given.dropna(subset="contact"))
 
     def _claims(self) -> DataFrame:
         """Per row and contact, a digest of each set of traits that may identify it. A ``third`` must not differ."""

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from bankflow.functions.keys import email_key, phone_key
 from bankflow.operators.graph import connected_components
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 from bankflow.sources.scratch import materialize
 
 
+def with_sharers(given: DataFrame) -> DataFrame:
+    """The rows whose ``contact`` several customer ids have given, with the number of those ``sharers``."""
+    shared = given.groupBy("contact").agg(F.count_distinct("customer_id").alias("sharers")).where("sharers > 1")
+    return lookup_join(given, materialize(shared, "shared-contacts"), "contact")
+
+
 def shared_contacts(customers: DataFrame) -> DataFrame:
     """One row per ``customer_id`` and ``contact`` that it shares with another id.
 
@@ -17,13 +23,9 @@ def shared_contacts(customers: DataFrame) -> DataFrame:
     """
     email = F.concat(F.lit("email:"), email_key(F.col("email")))
     phone = F.concat(F.lit("phone:"), phone_key(F.col("phone_number")))
-    given = customers.select("customer_id", F.explode(F.array(email, phone)).alias("contact")).dropna().distinct()
-    shared = (
-        given.groupBy("contact")
-        .agg(F.count("*").alias("sharers"), F.min("customer_id").alias("first_sharer"))
-        .where("sharers > 1")
-    )
-    return skew_join(given, materialize(shared, "shared-contacts"), "contact")
+    given = customers.select("customer_id", F.explode(F.array(email, phone)).alias("contact")).dropna()
+    shared = materialize(with_sharers(given).distinct(), "sharing-customers")
+    return lookup_join(shared, shared.groupBy("contact").agg(F.min("customer_id").alias("first_sharer")), "contact")
 
 
 def linked_groups(customers: DataFrame) -> DataFrame:
@@ -36,9 +38,7 @@ def groups_of(customers: DataFrame, edges: DataFrame) -> DataFrame:
     """Each distinct id with its ``group_id`` and ``group_size`` under the given edges. An unlinked id stands alone."""
     members = connected_components(edges).selectExpr("node AS customer_id", "component AS group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    linked = skew_join(members, sizes, "group_id", "left").unionByName(
-        sizes.withColumn("customer_id", F.col("group_id"))
-    )
+    linked = lookup_join(members, sizes, "group_id").unionByName(sizes.withColumn("customer_id", F.col("group_id")))
     return (
         customers.select("customer_id")
         .dropna()

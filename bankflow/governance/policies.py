@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.entities import ACCOUNTS, CREDITS, CUSTOMERS, TRANSACTIONS, WATCHLISTS
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def grants(mapping: DataFrame, roles: Sequence[str]) -> DataFrame:
 
 def visible_rows(rows: DataFrame, granted: DataFrame) -> DataFrame:
     """Each row once for every role that is granted its customer, led by ``role_name``. One join serves all roles."""
-    return skew_join(rows, granted, "customer_id").select(F.explode("roles").alias("role_name"), *rows.columns)
+    return lookup_join(rows, granted, "customer_id").select(F.explode("roles").alias("role_name"), *rows.columns)
 
 
 def apply_masks(rows: DataFrame, policy: Policy, roles: Sequence[str]) -> DataFrame:

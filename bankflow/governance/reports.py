@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from bankflow.governance.policies import POLICIES, apply_masks, governed_for, grants, visible_rows
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join, skew_join
 from bankflow.operators.versions import current_rows
 from bankflow.risk.scoring import with_risk_level
 
@@ -50,7 +50,7 @@ def role_coverage(mapping: DataFrame, customers: DataFrame) -> DataFrame:
     )
     roles = F.col("roles")
     return (
-        skew_join(pairs, known, "customer_id", "left")
+        lookup_join(pairs, known, "customer_id", "left")
         .groupBy("role_name")
         .agg(
             F.sum("mapping_rows").alias("mapping_rows"),

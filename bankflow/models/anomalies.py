@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bankflow.functions.keys import category_key
 from bankflow.functions.measures import log_amount
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 from bankflow.operators.versions import current_rows
 from bankflow.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ def _habits(observed: DataFrame, customers: DataFrame) -> DataFrame:
         .otherwise(HOME_COUNTRY_SHARE)
     )
     return (
-        skew_join(places.drop(*_tallies()), totals.join(homes, "customer_id", "left"), "customer_id", "left")
+        lookup_join(places.drop(*_tallies()), totals.join(homes, "customer_id", "left"), "customer_id")
         .withColumn("expected_share", expected_share)
         .drop("home_country", "home_city")
     )
@@ -116,8 +116,8 @@ def anomaly_scores(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         _plain("location_country").alias("country"),
         _plain("location_city").alias("city"),
     )
-    with_habits = skew_join(observed, _habits(observed, customers), ["customer_id", "country", "city"], "left")
-    compared = skew_join(with_habits, materialize(_norms(observed), "currency-norms"), "money", "left")
+    with_habits = lookup_join(observed, _habits(observed, customers), ["customer_id", "country", "city"], "left")
+    compared = lookup_join(with_habits, materialize(_norms(observed), "currency-norms"), "money", "left")
 
     place_share = _share(F.col("visits"), F.col("placed"), F.col("expected_share"))
     hour_share = _share(F.get(_dayparts(), "daypart"), _dated(), F.get("usual_dayparts", "daypart"))

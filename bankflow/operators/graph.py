@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.operators.joins import union_all
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 from bankflow.sources.scratch import Iteration, materialize
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", end)
-    return skew_join(links, lowest, end, "left")
+    return lookup_join(links, lowest, end, "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _arcs(edges: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("one"), F.max("node").alias("other"), F.count("*").alias("neighbours"))
         .where("neighbours = 2")
     )
-    return skew_join(arcs, chain_nodes, "target", "left").selectExpr(
+    return lookup_join(arcs, chain_nodes, "target", "left").selectExpr(
         "node", "target AS via", "target", "if(node = one, other, one) AS onward", "target AS lowest", "length"
     )
 
@@ -108,7 +108,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     iteration = Iteration("distances")
     reached, improved = iteration.save(start, F.col("improved"))
     while improved:
-        offers = skew_join(arcs, reached.where("improved"), "node").selectExpr(
+        offers = lookup_join(arcs, reached.where("improved"), "node").selectExpr(
             "target AS node", "distance + length AS distance", "source", "improved"
         )
         best = (

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 
 # The most copies of a row that are made in one step, which bounds the size of the arrays involved.
 COPIES_PER_RUN = 10_000
@@ -28,7 +28,7 @@ def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
 
 def exists_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``other``. Nothing is multiplied, and a null key matches nothing."""
-    return skew_join(rows, other.select(key).distinct(), key, "left_semi").select(*rows.columns)
+    return lookup_join(rows, other.select(key).distinct(), key, "left_semi").select(*rows.columns)
 
 
 def repeat_rows(rows: DataFrame, times: Column, spread: bool = False) -> DataFrame:
@@ -50,7 +50,7 @@ def join_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     The changes are only counted, so no pair of rows is ever shuffled.
     """
     matches = changes.groupBy(key).agg(F.count("*").alias("_matches"))
-    return repeat_rows(skew_join(rows, matches, key, "left"), F.col("_matches")).select(*rows.columns)
+    return repeat_rows(lookup_join(rows, matches, key, "left"), F.col("_matches")).select(*rows.columns)
 
 
 def change_fanout(rows: DataFrame, is_change: Column, key: str) -> DataFrame:
@@ -77,10 +77,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     matched = F.col("_offers").isNotNull()
     ambiguous = F.raise_error(F.concat(F.lit(f"several source rows match the target row with {key} "), F.col(key)))
     merged = (
-        skew_join(target, offers, key, "left")
+        lookup_join(target, offers, key, "left")
         .where(F.when(F.col("_offers") > 1, ambiguous).otherwise(True))
         .withColumns({name: F.when(matched, F.col(f"_offer.{name}")).otherwise(F.col(name)) for name in values})
         .select(*target.columns, F.when(matched, "updated").otherwise("kept").alias("action"))
     )
-    inserted = skew_join(source.select(*target.columns), target.select(key).distinct(), key, "left_anti")
+    inserted = lookup_join(source.select(*target.columns), target.select(key).distinct(), key, "left_anti")
     return merged.unionByName(inserted.withColumn("action", F.lit("inserted")))

@@ -19,13 +19,13 @@ def clustered(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
     """
     if not cluster_by:
         return rows
-    keys = [F.expr(key) for key in cluster_by]
-    return (
-        rows.withColumn("_salt", F.pmod(row_salt(rows), F.lit(SALTS)))
-        .repartitionByRange(*keys, F.col("_salt"))
-        .sortWithinPartitions(*keys)
-        .drop("_salt")
-    )
+    salted = rows.withColumn("_salt", F.pmod(row_salt(rows), F.lit(SALTS)))
+    return in_key_order(salted.repartitionByRange(*map(F.expr, cluster_by), "_salt").drop("_salt"), cluster_by)
+
+
+def in_key_order(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """The rows sorted within their present partitions."""
+    return rows.sortWithinPartitions(*map(F.expr, cluster_by)) if cluster_by else rows
 
 
 def file_ranges(stored: DataFrame, keys: Mapping[str, str]) -> DataFrame:

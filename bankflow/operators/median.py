@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.operators.running import Running, Timeline
-from bankflow.operators.skew import is_small, skew_join
+from bankflow.operators.skew import is_small, lookup_join
 from bankflow.sources.scratch import materialize
 
 # Bins are about 1% wide, so the whole bigint range needs fewer than 9,000 of them.
@@ -22,7 +22,7 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
         return values.groupBy(key).agg(F.median(value).alias("median"))
 
     binned = values.withColumn("bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT))
-    near_middle = skew_join(binned, materialize(_middle_bins(binned, key), "median-bins"), [key, "bin"])
+    near_middle = lookup_join(binned, materialize(_middle_bins(binned, key), "median-bins"), [key, "bin"])
     counted = materialize(near_middle.groupBy(key, "total", "skipped", value).count(), "median-values")
     ranked = Timeline(counted, key, value).running(counted, reached=Running(F.sum, F.col("count")))
     lower, upper = (

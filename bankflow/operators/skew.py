@@ -16,6 +16,9 @@ MIN_SAMPLED_ROWS = 10
 PIECES_PER_TASK = 4
 MIN_PIECES = 128
 
+# The hash of each hot key with the number of pieces that its rows fill.
+Pieces = Mapping[int, int]
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast limit.
@@ -49,8 +52,8 @@ def key_sample(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
     return rows.sample(SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("_key"), *others)
 
 
-def hot_keys(sample: DataFrame) -> dict[int, int]:
-    """The hash of each hot key with the number of pieces that it fills. There are fewer hot keys than pieces."""
+def hot_keys(sample: DataFrame) -> Pieces:
+    """The keys of a sample that fill more than one piece. There are fewer of them than there are pieces."""
     counts = sample.groupBy("_key").count()
     pieces = F.col("count") * piece_count(sample.sparkSession) / counts.select(F.sum("count")).scalar()
     found = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select("_key", pieces.alias("pieces")).where("pieces > 1")
@@ -62,25 +65,34 @@ def is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.expr("xxhash64({}) IN ({})".format(_quoted(keys), ", ".join(f"{value}L" for value in hashes)))
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """The same rows as ``left.join(right, on, how)``, with hot keys spread over many tasks.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """The same rows as ``rows.join(lookup, on, how)`` for a lookup with few rows per key, with hot keys spread out.
 
     If a side is small, the join is left to Spark. Otherwise the rows of each hot key are split into pieces and the
-    other side's rows for that key are copied to every piece. Adaptive execution cannot do this when a side has just
-    been aggregated by the join key, which is the usual shape of a lookup.
-
-    An inner join may have hot keys on both sides. The left, semi and anti joins expect few right rows per key.
+    lookup's rows for that key are copied to every piece. Adaptive execution cannot do this when the lookup has just
+    been aggregated by the join key, as most are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     keys = [on] if isinstance(on, str) else list(on)
+    if is_small(lookup) or is_small(rows):
+        return rows.join(lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how, split_left=hot_keys(key_sample(rows, keys)), split_right={})
+
+
+def skew_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that may have hot keys on both sides. Each is split on the side where it is hotter."""
     if is_small(right) or is_small(left):
-        return left.join(right, keys, how)
+        return left.join(right, key)
+    hot_left, hot_right = (hot_keys(key_sample(side, [key])) for side in (left, right))
+    split_right = {value: pieces for value, pieces in hot_right.items() if pieces > hot_left.get(value, 0)}
+    split_left = {value: pieces for value, pieces in hot_left.items() if value not in split_right}
+    return _salted_join(left, right, [key], "inner", split_left, split_right)
+
 
-    hot_left = hot_keys(key_sample(left, keys))
-    hot_right = hot_keys(key_sample(right, keys)) if how == "inner" else {}
-    split_right = {key: pieces for key, pieces in hot_right.items() if pieces > hot_left.get(key, 0)}
-    split_left = {key: pieces for key, pieces in hot_left.items() if key not in split_right}
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, split_left: Pieces, split_right: Pieces
+) -> DataFrame:
     if not split_left and not split_right:
         return left.join(right, keys, how)
     return (
@@ -90,7 +102,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     )
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], split: Mapping[int, int], copy: Mapping[int, int]) -> DataFrame:
+def _salted(rows: DataFrame, keys: Sequence[str], split: Pieces, copy: Pieces) -> DataFrame:
     """Add ``_piece``: one of its key's pieces for a row to split, each of them for a row to copy, and otherwise 0."""
     own_piece = F.pmod(row_salt(rows), _pieces(keys, split)).cast("int") if split else F.lit(0)
     salted = rows.withColumn("_piece", own_piece)
@@ -99,7 +111,7 @@ def _salted(rows: DataFrame, keys: Sequence[str], split: Mapping[int, int], copy
     return salted.withColumn("_piece", F.explode(F.sequence("_piece", F.col("_piece") + _pieces(keys, copy) - 1)))
 
 
-def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+def _pieces(keys: Sequence[str], hot: Pieces) -> Column:
     """Each row's number of pieces, rounded up to a power of two so that a few set lookups cover all hot keys."""
     by_size: dict[int, list[int]] = {}
     for key, pieces in hot.items():

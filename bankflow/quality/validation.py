@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankflow.entities import TRANSACTIONS
 from bankflow.functions.keys import fingerprint
 from bankflow.operators.joins import exists_in
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 from bankflow.quality.profiles import unknown_customers
 from bankflow.sources.scratch import materialize
 from bankflow.sources.tables import Table, write_split
@@ -15,7 +15,7 @@ from bankflow.sources.warehouse import Warehouse, Zone
 
 def _marked(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
     """Add the boolean column ``mark``: whether the row matches one of the keys in all their columns."""
-    looked_up = skew_join(rows, keys.distinct().withColumn(mark, F.lit(True)), keys.columns, "left")
+    looked_up = lookup_join(rows, keys.distinct().withColumn(mark, F.lit(True)), keys.columns, "left")
     return looked_up.withColumn(mark, F.col(mark).isNotNull())
 
 

@@ -3,18 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from bankflow.functions.literals import number_array
 from bankflow.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 LOG_REGISTERS = 14
-# A percentile's rank is off by at most one in this many amounts.
-RANK_ACCURACY = 4000
+# A KLL quantile sketch of this size misjudges a rank by less than 0.04% of all amounts, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 8192
 # A frequent-item sketch with this many counters misjudges a count by less than 0.05% of all rows.
 COUNTERS = 8192
-# Frequent-item sketches merge in this many separate lanes, so that no task has to merge them all.
+# Large sketches are first merged in this many separate lanes, so that no task has to merge one from every other task.
 LANES = 128
 
 
@@ -41,16 +42,22 @@ def amount_percentiles(transactions: DataFrame, percentiles: Sequence[int]) -> D
     NaN ranks above every number. The sketch cannot order it, so it stands in as infinity and is put back by rank.
     """
     amount, is_number = F.col("amount"), ~F.isnan("amount")
-    estimates = F.percentile_approx(F.nanvl(amount, F.lit(math.inf)), [p / 100 for p in percentiles], RANK_ACCURACY)
+    lanes = _by_lane(transactions.select("currency", "amount").where(amount.isNotNull()), "currency").agg(
+        F.count("*").alias("amounts"),
+        F.count_if(is_number).alias("numbers"),
+        F.max(F.when(is_number, amount)).alias("largest"),
+        F.kll_sketch_agg_double(F.nanvl(amount, F.lit(math.inf)), QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    ranks = number_array((percentile / 100 for percentile in percentiles), "double")
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE), ranks)
     among_numbers = F.col("amount_count") * F.col("percentile") <= F.col("numbers") * 100
     return (
-        transactions.where(amount.isNotNull())
-        .groupBy("currency")
+        lanes.groupBy("currency")
         .agg(
-            F.count("*").alias("amount_count"),
-            F.count_if(is_number).alias("numbers"),
-            F.max(F.when(is_number, amount)).alias("largest"),
-            F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"),
+            F.sum("amounts").alias("amount_count"),
+            F.sum("numbers").alias("numbers"),
+            F.max("largest").alias("largest"),
+            F.map_from_arrays(number_array(percentiles, "int"), estimates).alias("estimates"),
         )
         .select("*", F.explode("estimates").alias("percentile", "estimate"))
         .withColumn("amount", F.when(among_numbers, F.least("estimate", "largest")).otherwise(math.nan))
@@ -60,11 +67,8 @@ def amount_percentiles(transactions: DataFrame, percentiles: Sequence[int]) -> D
 
 def heavy_customers(transactions: DataFrame, min_share: float) -> DataFrame:
     """The customers with at least ``min_share`` of the rows: their ``estimated_rows`` and the exact ``total_rows``."""
-    lanes = (
-        transactions.where("customer_id IS NOT NULL")
-        .select("customer_id", F.pmod(F.spark_partition_id(), F.lit(LANES)).alias("lane"))
-        .groupBy("lane")
-        .agg(F.expr(f"approx_top_k(customer_id, {COUNTERS}, {COUNTERS})").alias("top"), F.count("*").alias("rows"))
+    lanes = _by_lane(transactions.select("customer_id").where("customer_id IS NOT NULL")).agg(
+        F.expr(f"approx_top_k(customer_id, {COUNTERS}, {COUNTERS})").alias("top"), F.count("*").alias("rows")
     )
     sketched = materialize(lanes, "customer-sketches")
     return (
@@ -74,3 +78,7 @@ def heavy_customers(transactions: DataFrame, min_share: float) -> DataFrame:
         .withColumn("total_rows", sketched.select(F.sum("rows")).scalar())
         .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
     )
+
+
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(LANES))).groupBy(*keys, "lane")

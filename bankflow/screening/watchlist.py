@@ -8,7 +8,7 @@ from bankflow.functions.keys import name_key
 from bankflow.operators.graph import nearest_sources
 from bankflow.operators.joins import computed_once, exists_in
 from bankflow.operators.near_names import join_within_one_edit
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 from bankflow.sources.scratch import materialize
 
 CATEGORIES_WORST_FIRST = ("High", "Medium", "Low")
@@ -48,11 +48,11 @@ def merchant_hits(transactions: DataFrame, watchlists: DataFrame) -> DataFrame:
         ),
     )
     spellings = transactions.select("merchant_name").distinct().withColumn("name", name_key(F.col("merchant_name")))
-    listed = skew_join(computed_once(spellings, "name"), listings, "name").drop("name")
+    listed = lookup_join(computed_once(spellings, "name"), listings, "name").drop("name")
     payments = transactions.select("transaction_id", "customer_id", "transaction_date", "amount", "merchant_name")
     worst = F.coalesce(*(F.when(F.col(category) <= day, category) for category in CATEGORIES_WORST_FIRST))
     return (
-        skew_join(payments, materialize(listed, "listed-merchants"), "merchant_name")
+        lookup_join(payments, materialize(listed, "listed-merchants"), "merchant_name")
         .where(F.col("first_listed") <= day)
         .select(*payments.columns, "first_listed", worst.alias("worst_category"))
     )

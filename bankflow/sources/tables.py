@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from bankflow.functions.literals import literal_rows
-from bankflow.operators.layout import clustered
+from bankflow.operators.layout import clustered, in_key_order
 from bankflow.sources.folders import Folder, OwnFolder
 
 ROWS_PER_FILE = 4_000_000
@@ -43,7 +43,7 @@ def write_aside(rows: DataFrame, near: Folder) -> Iterator[Written]:
     """
     with OwnFolder(near, "_aside") as folder:
         written = Written(folder / "rows", rows.schema)
-        rows.write.parquet(written.folder.path)
+        _save(rows, written.folder)
         yield written
 
 
@@ -54,8 +54,7 @@ def write_split(rows: DataFrame, condition: Column, near: Folder) -> Iterator[tu
     One pass writes both, so two tables are fed without computing the rows twice or caching them.
     """
     with OwnFolder(near, "_aside") as folder:
-        writer = rows.withColumn("meets", condition.eqNullSafe(True)).write.partitionBy("meets")
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
+        _save(rows.withColumn("meets", condition.eqNullSafe(True)), folder, split_by="meets")
         meeting, rest = folder / "meets=true", folder / "meets=false"
         meeting.create()
         rest.create()
@@ -126,6 +125,18 @@ class Table:
         """Swap the content for a function of itself. If writing fails, the table stays as it was."""
         self._new_version(lambda old, new: self._write(change(self._read(old)), new / "rows", rows_per_file))
 
+    def update(self, values: Mapping[str, Column]) -> None:
+        """Set columns in every row. If writing fails, the table stays as it was.
+
+        The columns must not be part of the cluster key. Each file then keeps its range, and nothing is shuffled.
+        """
+
+        def fill(old: Folder, new: Folder) -> None:
+            rows = self._typed(self._read(old).withColumns(values))
+            _save(in_key_order(rows, self.cluster_by), new / "rows")
+
+        self._new_version(fill)
+
     def truncate(self) -> None:
         """Empty the table. The stream that feeds it keeps its position, so the rows do not come back."""
         self._new_version(lambda old, new: None)
@@ -143,8 +154,10 @@ class Table:
                 rows.folder.move_to(folder)
                 return
             rows = rows.read()
-        typed = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
-        clustered(typed, self.cluster_by).write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+        _save(clustered(self._typed(rows), self.cluster_by), folder, rows_per_file)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in column_types(self.schema)))
 
     def _add(self, rows: DataFrame | Written, label: str) -> Folder:
         with OwnFolder(self._folder, "_pending") as pending:
@@ -182,6 +195,10 @@ class Table:
                 version.remove()
 
 
+def _save(rows: DataFrame, folder: Folder, rows_per_file: int = ROWS_PER_FILE, split_by: str | None = None) -> None:
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path, partitionBy=split_by)
+
+
 def column_types(schema: StructType) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in schema]
 

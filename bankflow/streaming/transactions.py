@@ -7,7 +7,7 @@ from bankflow.entities import DAY, FLAG, INSTANT, MONEY, TEXT, TRANSACTIONS, WHO
 from bankflow.functions.keys import fingerprint
 from bankflow.functions.measures import start_of_hour
 from bankflow.functions.rules import is_high_risk
-from bankflow.operators.skew import skew_join
+from bankflow.operators.skew import lookup_join
 from bankflow.operators.versions import current_rows
 from bankflow.risk.scoring import with_risk_level
 from bankflow.sources.scratch import cached, materialize
@@ -48,7 +48,7 @@ class RiskAlerts(IncrementalJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append_batch(skew_join(batch, self._customers, "customer_id", "left"), batch_id)
+        self._table.append_batch(lookup_join(batch, self._customers, "customer_id", "left"), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -29,8 +29,9 @@ INSTANTS = [start + step for start in (*CLOCK_CHANGES, *BOUNDARIES) for step in
 DAYS = [date(2023, 11, 5), date(2024, 2, 29), date(2024, 5, 1), date(2024, 12, 31)]
 BIRTH_DATES = [date(1900, 1, 1), date(1923, 12, 31), date(1924, 1, 1), date(1980, 2, 29), date(2025, 1, 1), *DAYS]
 SUMS = [-250.25, -0.0, 0.0, 0.5, 499.49, 499.5, 500.0, 900.0, 1000.0, 1000.49, 1000.5, 5000.0, 12345678.5]
+LINE_BREAKS = ["two\nlines", "\n\n", "return\r", "both\r\nkinds"]
 # The last two sort differently by code point and by UTF-16 unit.
-TEXTS = ["", " ", "null", "NULL", "#1", "a,b", 'say "hi"', '"', "back\\slash\\", "tab\t", "two\nlines", "ｚ", "😀"]
+TEXTS = ["", " ", "null", "NULL", "#1", "a,b", 'say "hi"', '"', '""', 'back\\"\\', "tab\t", *LINE_BREAKS, "ｚ", "😀"]
 COUNTRIES = [("Ardavia", "ARD", ["Belmouth", "Eskford"]), ("Hövland", "HVL", ["Fjørvik"])]
 ROLES = ["sales_team", "SALES_TEAM", "sales_team ", "marketing_team", "Customer_Service", "branch_001", ""]
 SHOPS = ["Café Lum", "CAFÉ  LUM ", "Caf Lum", "Evermart", "ever-mart", "Дом", "Long " * 300]

@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bankflow.operators.joins import COPIES_PER_RUN, exists_in, join_changes, merge_upsert, repeat_rows
-from bankflow.operators.skew import MIN_PIECES, hot_keys, is_small, key_sample, skew_join
+from bankflow.operators.skew import MIN_PIECES, hot_keys, is_small, key_sample, lookup_join, skew_join
 from tests.support import assert_rows, frame, largest_partition_share, physical_plan, settings
 
 PAIRS = "key string, value string"
@@ -15,24 +15,43 @@ def third_on_one_key(spark, count, hot_key="0"):
     return spark.range(count, numPartitions=4).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_join_equals_the_plain_join(spark, large, how):
+@pytest.fixture
+def skewed_sides(spark):
     left_keys = ["left-hot"] * 60 + ["both"] * 30 + [None] * 20 + ["right-hot", "rare", "only-left"]
     right_keys = ["right-hot"] * 50 + ["both"] * 12 + [None] * 15 + ["left-hot", "left-hot", "rare", "only-right"]
-    left = frame(spark, [(key, number % 7) for number, key in enumerate(left_keys)], "key string, a int")
-    right = frame(spark, [(key, number % 5) for number, key in enumerate(right_keys)], "key string, b int")
-    joined = skew_join(left, right, "key", how)
+    return (
+        frame(spark, [(key, number % 7) for number, key in enumerate(left_keys)], "key string, a int"),
+        frame(spark, [(key, number % 5) for number, key in enumerate(right_keys)], "key string, b int"),
+    )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_join_equals_the_plain_join(large, skewed_sides, how):
+    left, right = skewed_sides
+    joined = lookup_join(left, right, "key", how)
     assert "_piece" in physical_plan(joined)
     assert_rows(joined, left.join(right, "key", how))
 
 
+def test_skew_join_equals_the_plain_join(large, skewed_sides):
+    left, right = skewed_sides
+    assert_rows(skew_join(left, right, "key"), left.join(right, "key"))
+
+
+def test_skew_join_spreads_a_hot_key_of_each_side(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        left, right = third_on_one_key(spark, 90_000, "1"), third_on_one_key(spark, 90_000, "2").toDF("key", "other")
+        assert largest_partition_share(left.join(right, "key")) > 0.25
+        assert largest_partition_share(skew_join(left, right, "key")) < 0.12
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_skew_join_spreads_a_key_with_a_third_of_the_rows(spark, hot_key):
+def test_lookup_join_spreads_a_key_with_a_third_of_the_rows(spark, hot_key):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
         rows = third_on_one_key(spark, 90_000, hot_key)
         lookup = rows.groupBy("key").count()
         assert largest_partition_share(rows.join(lookup, "key", "left")) > 1 / 3
-        assert largest_partition_share(skew_join(rows, lookup, "key", "left")) < 0.12
+        assert largest_partition_share(lookup_join(rows, lookup, "key", "left")) < 0.12
 
 
 def test_a_larger_cluster_takes_smaller_shares_for_hot(spark, large):
@@ -44,14 +63,14 @@ def test_a_larger_cluster_takes_smaller_shares_for_hot(spark, large):
 
 def test_a_small_side_is_broadcast_only_within_the_limit(spark):
     rows, lookup = third_on_one_key(spark, 10_000), third_on_one_key(spark, 1000).drop("id")
-    assert is_small(lookup) and "BroadcastHashJoin" in physical_plan(skew_join(rows, lookup, "key"))
+    assert is_small(lookup) and "BroadcastHashJoin" in physical_plan(lookup_join(rows, lookup, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert not is_small(lookup) and "Broadcast" not in physical_plan(skew_join(rows, lookup, "key"))
+        assert not is_small(lookup) and "Broadcast" not in physical_plan(lookup_join(rows, lookup, "key"))
 
 
-def test_skew_join_refuses_joins_that_copying_would_break(spark):
+def test_lookup_join_refuses_joins_that_copying_would_break(spark):
     with pytest.raises(ValueError, match="full"):
-        skew_join(spark.range(1), spark.range(1), "id", "full")
+        lookup_join(spark.range(1), spark.range(1), "id", "full")
 
 
 def test_exists_in_multiplies_nothing_and_never_matches_null(spark):

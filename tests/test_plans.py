@@ -25,7 +25,7 @@ SHUFFLES = {
     "transaction_velocity": 1,
     "transactions_with_credit_as_of": 1,
     "impossible_travel": 1,
-    "approx_amount_quantiles": 1,
+    "approx_amount_quantiles": 2,
 }
 COLUMNS_READ = {
     "score_whole_units": ["transaction_id", "amount"],

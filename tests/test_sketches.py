@@ -63,3 +63,11 @@ def test_heavy_customers_near_the_threshold_among_more_customers_than_counters(s
     rows = spark.range(300_000, numPartitions=3).selectExpr(f"{customer} AS customer_id")
     exact = {"just in": 1500, "just out": 1180, **{number: 1 for number in range(300_000 - 2680)}}
     assert_heavy_customers(sketches.heavy_customers(rows, 0.0045).collect(), exact)
+
+
+def test_percentiles_of_far_more_amounts_than_a_sketch_holds(spark):
+    count = 2_000_000
+    shuffled = f"double(id * 7919 % {count}) AS amount"
+    rows = spark.range(count, numPartitions=20).selectExpr("'ARD' AS currency", shuffled)
+    for row in sketches.amount_percentiles(rows, range(1, 100)).collect():
+        assert row.amount == pytest.approx(count * row.percentile / 100, abs=count / 1000)
