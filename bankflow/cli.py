@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.customers.cleansing import cleanse_in_place
 from bankflow.definitions import ready_made_queries
-from bankflow.entities import COUNTRIES_SCHEMA, CUSTOMERS, ENTITIES, ROLE_MAPPING_SCHEMA
+from bankflow.entities import ACCOUNTS, COUNTRIES_SCHEMA, CUSTOMERS, ENTITIES, ROLE_MAPPING_SCHEMA, TRANSACTIONS
+from bankflow.functions.rules import register_rules
 from bankflow.governance.views import read_as
-from bankflow.plans import upkeep
-from bankflow.plans.pipelines import Pipeline, row_counts
+from bankflow.plans import marts, upkeep
+from bankflow.plans.pipelines import Pipeline, publish, row_counts
 from bankflow.session import build_session
 from bankflow.sources.landing import Landing
 from bankflow.sources.scratch import clear_scratch
-from bankflow.sources.warehouse import Warehouse
-from bankflow.streaming.ingest import load_status, quarantined_lines
+from bankflow.sources.warehouse import Warehouse, Zone
+from bankflow.streaming.ingest import load_status, quarantined_lines, refresh_all
 from bankflow.streaming.jobs import EVERY_MINUTE
-from bankflow.streaming.promote import run_history
+from bankflow.streaming.promote import Promotion, run_history
 from bankflow.synthetic.generator import SEED, BankSize, Generator, invented_countries
 
 ENTITY_BY_NAME = {entity.name: entity for entity in ENTITIES}
@@ -56,6 +57,28 @@ def watch(spark: SparkSession, args: Namespace) -> None:
             job.stop()
 
 
+def load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the waiting files of every entity into the raw tables, and go no further."""
+    return refresh_all(_warehouse(spark, args), Landing(spark, args.landing)).orderBy("entity")
+
+
+def pending(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the raw rows that wait to be promoted."""
+    return Promotion.of_raw(_warehouse(spark, args), ENTITY_BY_NAME[args.entity]).pending()
+
+
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Move an entity's new raw rows to staging, unchanged."""
+    Promotion.of_raw(_warehouse(spark, args), ENTITY_BY_NAME[args.entity]).run()
+
+
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the customer-account table and the narrow transaction table from the raw zone."""
+    warehouse = _warehouse(spark, args)
+    marts.store_customer_accounts(warehouse, warehouse.scan(Zone.RAW, CUSTOMERS), warehouse.scan(Zone.RAW, ACCOUNTS))
+    marts.store_narrow_transactions(warehouse, warehouse.scan(Zone.RAW, TRANSACTIONS))
+
+
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show which landed files have loaded and how many of their lines were rejected."""
     return load_status(_warehouse(spark, args), Landing(spark, args.landing)).orderBy("entity", "file_name")
@@ -105,6 +128,17 @@ def read(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_as(_warehouse(spark, args), ENTITY_BY_NAME[args.entity], args.role)
 
 
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a SELECT over the warehouse's tables and views, with the business rules callable by name."""
+    warehouse = _warehouse(spark, args)
+    warehouse.create()
+    marts.customer_accounts_table(warehouse)
+    marts.narrow_transactions_table(warehouse)
+    publish(warehouse, args.roles)
+    register_rules(spark)
+    return spark.sql(args.statement)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on an extract."""
     return ready_made_queries()[args.query](spark, args.extract)
@@ -148,6 +182,10 @@ def build_parser() -> ArgumentParser:
     running.add_argument("--role-mapping", metavar="PARQUET", help="replace the stored grants by this table")
     running.add_argument("--replace", action="store_true", help="empty all tables first")
     add(watch, warehouse, landing, today).add_argument("--every", default=EVERY_MINUTE, metavar="INTERVAL")
+    add(load, warehouse, landing, result)
+    add(pending, entity, warehouse, result)
+    add(promote, entity, warehouse)
+    add(build, warehouse)
     add(status, warehouse, landing, result)
     add(rejects, warehouse, result)
     add(history, warehouse, result)
@@ -157,6 +195,9 @@ def build_parser() -> ArgumentParser:
     add(truncate, entity, warehouse)
     add(grant, warehouse, role).add_argument("customer_ids", nargs="+")
     add(read, entity, warehouse, role, result)
+    asking = add(sql, warehouse, result)
+    asking.add_argument("statement")
+    asking.add_argument("--roles", nargs="+", default=[], help="roles whose views the statement needs")
     querying = add(query, result)
     querying.add_argument("query", choices=sorted(ready_made_queries()), metavar="query", help="one of %(choices)s")
     querying.add_argument("--extract", required=True, metavar="FOLDER", help="folder of Parquet input tables")

@@ -12,8 +12,9 @@ Rows are grouped on these keys and linked to their group's smallest id. No pairs
 """
 
 from datetime import date
+from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.customers.links import groups_of, with_sharers
@@ -35,16 +36,15 @@ LARGEST_HOUSEHOLD = 20
 
 
 def placeholder_birth_dates(customers: DataFrame, today: date) -> list[date]:
-    """Plausible birth dates that too many customers have. At most a fifth of a century's days can qualify."""
-    people = F.col("people")
-    common = (
+    """Plausible birth dates that too many customers have. One count is fetched for each day of a century at most."""
+    people = dict(
         customers.where(is_plausible_birth_date(F.col("date_of_birth"), today))
         .groupBy("date_of_birth")
-        .agg(F.count_distinct("customer_id").alias("people"))
-        .withColumn("usual", F.avg(people).over(Window.partitionBy()))
-        .where(people >= PLACEHOLDER_FACTOR * F.col("usual"))
+        .agg(F.count_distinct("customer_id"))
+        .collect()
     )
-    return [row.date_of_birth for row in common.collect()]
+    usual = fmean(people.values() or [0])
+    return sorted(day for day, count in people.items() if count >= PLACEHOLDER_FACTOR * usual)
 
 
 class People:

@@ -27,8 +27,9 @@ HOME_COUNTRY_SHARE = 0.1
 FOREIGN_SHARE = 0.005
 
 
-def _plain(name: str) -> Column:
-    return F.coalesce(category_key(F.col(name)), F.lit(""))
+def _code(name: str) -> Column:
+    """A number for a currency, country or city, which is cheaper to shuffle than its name; 0 if it is missing."""
+    return F.when(F.trim(name) != "", F.xxhash64(category_key(F.col(name)))).otherwise(0)
 
 
 def _tallies() -> dict[str, Column]:
@@ -37,7 +38,7 @@ def _tallies() -> dict[str, Column]:
         "sized": F.count(size),
         "size_sum": F.sum(size),
         "size_squares": F.sum(size * size),
-        "placed": F.count_if(F.col("country") != ""),
+        "placed": F.count_if(F.col("country") != 0),
         **{f"daypart_{part}": F.count_if(F.col("daypart") == part) for part in range(DAYPARTS)},
     }
 
@@ -72,12 +73,12 @@ def _habits(observed: DataFrame, customers: DataFrame) -> DataFrame:
         tallied.agg(F.count("*").alias("visits"), *(tally.alias(name) for name, tally in _tallies().items())), "places"
     )
     homes = current_rows(customers, "customer_id").select(
-        "customer_id", _plain("country").alias("home_country"), _plain("city").alias("home_city")
+        "customer_id", _code("country").alias("home_country"), _code("city").alias("home_city")
     )
     totals = places.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in _tallies()))
     expected_share = (
-        F.when(F.expr("home_country <> '' AND country <> home_country"), FOREIGN_SHARE)
-        .when(F.expr("city IN ('', home_city)"), HOME_CITY_SHARE)
+        F.when(F.expr("home_country <> 0 AND country <> home_country"), FOREIGN_SHARE)
+        .when(F.expr("city IN (0, home_city)"), HOME_CITY_SHARE)
         .otherwise(HOME_COUNTRY_SHARE)
     )
     return (
@@ -112,9 +113,9 @@ def anomaly_scores(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         *shown,
         log_amount(F.abs("amount")).alias("size"),
         (F.hour("transaction_date") * DAYPARTS / 24).cast("int").alias("daypart"),
-        _plain("currency").alias("money"),
-        _plain("location_country").alias("country"),
-        _plain("location_city").alias("city"),
+        _code("currency").alias("money"),
+        _code("location_country").alias("country"),
+        _code("location_city").alias("city"),
     )
     with_habits = lookup_join(observed, _habits(observed, customers), ["customer_id", "country", "city"], "left")
     compared = lookup_join(with_habits, materialize(_norms(observed), "currency-norms"), "money", "left")
@@ -123,7 +124,7 @@ def anomaly_scores(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     hour_share = _share(F.get(_dayparts(), "daypart"), _dated(), F.get("usual_dayparts", "daypart"))
     surprises = {
         "amount_surprise": _amount_surprise(),
-        "place_surprise": F.when(F.col("country") != "", -F.log(place_share)),
+        "place_surprise": F.when(F.col("country") != 0, -F.log(place_share)),
         "hour_surprise": -F.log(hour_share * DAYPARTS),
     }
     scored = compared.select(*shown, *(F.greatest(value, F.lit(0.0)).alias(name) for name, value in surprises.items()))

@@ -24,8 +24,10 @@ def clustered(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
 
 
 def in_key_order(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-    """The rows sorted within their present partitions."""
-    return rows.sortWithinPartitions(*map(F.expr, cluster_by)) if cluster_by else rows
+    """The rows sorted within their present partitions. Each key is computed once, not for every comparison."""
+    names = [key if key in rows.columns else f"_key_{place}" for place, key in enumerate(cluster_by)]
+    computed = {name: F.expr(key) for name, key in zip(names, cluster_by) if name != key}
+    return rows.withColumns(computed).sortWithinPartitions(*names).select(*rows.columns) if names else rows
 
 
 def file_ranges(stored: DataFrame, keys: Mapping[str, str]) -> DataFrame:

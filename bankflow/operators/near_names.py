@@ -4,24 +4,19 @@ Each name is indexed under itself and under every way to delete one character (B
 Similarity Search in Large Dictionaries", 2007). Two different names are one edit apart exactly if one is a deletion
 of the other, or if deleting the same position from both makes them equal. A key can come from only so many distinct
 names (alphabet times length), so no key grows with the tables.
+
+The index holds hashes, so its entries are small however long a name is. The names themselves are compared at the end.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.operators.skew import is_small, skew_join
 from bankflow.sources.scratch import materialize
 
-DIGEST_LENGTH = 64
-
-
-def _compact(text: Column) -> Column:
-    """The text, or its digest if that is shorter. A long name has many deletions, each almost as long as itself."""
-    return F.when(F.length(text) < DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
-
 
-def _deletions(named: DataFrame, other: DataFrame, side: str) -> DataFrame:
-    """The index keys of the names that are not too long to match anything. Gap 0 is the name itself."""
+def _index(named: DataFrame, other: DataFrame, side: str) -> DataFrame:
+    """The index entries of the names that are not too long to match anything. Gap 0 is the name itself."""
     name, gap = F.col("name"), F.col("gap")
     longest_other = other.select(F.max(F.length(name))).scalar()
     without_gap = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, F.lit(1)))
@@ -29,9 +24,9 @@ def _deletions(named: DataFrame, other: DataFrame, side: str) -> DataFrame:
         named.select(name)
         .where(F.length(name) <= longest_other + 1)
         .distinct()
-        .withColumn(side, _compact(name))
+        .withColumn(side, F.xxhash64(name))
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select(side, gap.alias(f"{side}_gap"), _compact(without_gap).alias("key"))
+        .select(side, gap.alias(f"{side}_gap"), F.xxhash64(without_gap).alias("key"))
     )
 
 
@@ -43,16 +38,17 @@ def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     left, right = (materialize(rows.dropna(subset="name").distinct(), "names") for rows in (left, right))
     # The planner does not see how much the deletions multiply rows. Once stored, they are broadcast only if small.
-    right_index = materialize(_deletions(right, left, "right_name"), "name-index")
+    right_index = materialize(_index(right, left, "_right"), "name-index")
     similar = (
-        _deletions(left, right, "left_name")
+        _index(left, right, "_left")
         .join(right_index.hint("broadcast" if is_small(right_index) else "merge"), "key")
-        .where("left_name_gap = right_name_gap OR left_name_gap = 0 OR right_name_gap = 0")
-        .select("left_name", "right_name")
+        .where("_left_gap = _right_gap OR _left_gap = 0 OR _right_gap = 0")
+        .select("_left", "_right")
         .distinct()
     )
     pairs = materialize(similar, "similar-names")
-    for side, rows in (("left_name", left), ("right_name", right)):
-        pairs = skew_join(pairs, rows.withColumn(side, _compact(F.col("name"))).drop("name"), side)
-    distance = (F.col("left_name") != F.col("right_name")).cast("int")
-    return pairs.withColumn("distance", distance).drop("left_name", "right_name")
+    for side, rows in (("_left", left), ("_right", right)):
+        hashed = rows.withColumn(side, F.xxhash64("name")).withColumnRenamed("name", f"{side}_name")
+        pairs = skew_join(pairs, hashed, side).drop(side)
+    distance = F.levenshtein("_left_name", "_right_name", threshold=1)
+    return pairs.withColumn("distance", distance).where("distance >= 0").drop("_left_name", "_right_name")

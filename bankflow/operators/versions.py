@@ -1,5 +1,7 @@
 """Reading an insert-only feed as versions of records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,16 @@ from bankflow.operators.running import Running, Span, Timeline
 _BEFORE_ALL_TIME = -(1 << 62)
 
 
-def version_of(rows: DataFrame, key: str) -> Column:
-    """A row as a struct that orders the versions of a key: by ``loaded_at``, then by value, nulls lowest.
+def version_order(columns: Sequence[str], key: str) -> list[str]:
+    """The columns that order the versions of a key: ``loaded_at``, then the values, with nulls lowest.
 
     Breaking ties by value makes the choice independent of the order in which rows are stored or arrive.
     """
-    return F.struct("loaded_at", *(name for name in rows.columns if name not in (key, "loaded_at")))
+    return ["loaded_at", *(name for name in columns if name not in (key, "loaded_at"))]
+
+
+def version_of(rows: DataFrame, key: str) -> Column:
+    return F.struct(*version_order(rows.columns, key))
 
 
 def current_rows(rows: DataFrame, key: str, **figures: Column) -> DataFrame:

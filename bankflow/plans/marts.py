@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from bankflow.entities import CUSTOMERS, TRANSACTIONS
+from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS, schema_of
 from bankflow.functions.rules import register_rules
 from bankflow.operators.skew import skew_join
 from bankflow.sources.tables import Table
@@ -22,7 +22,21 @@ CUSTOMER_DETAILS = (
 ACCOUNT_DETAILS = ("account_id", "account_type", "currency", "credit_limit")
 NARROW_COLUMNS = (*TRANSACTIONS.columns[:6], "merchant_name")
 
-CUSTOMER_ACCOUNTS_ORDER = ("customer_id", "account_type")
+CUSTOMER_ACCOUNTS_SCHEMA = schema_of(
+    *(CUSTOMERS.schema[name] for name in ("customer_id", *CUSTOMER_DETAILS)),
+    *(ACCOUNTS.schema[name] for name in ACCOUNT_DETAILS),
+)
+
+
+def customer_accounts_table(warehouse: Warehouse, name: str = "customer_accounts") -> Table:
+    """Customers with their accounts, clustered for lookups by customer and account type."""
+    return warehouse.table(Zone.ANALYTICS, name, CUSTOMER_ACCOUNTS_SCHEMA, ("customer_id", "account_type"))
+
+
+def narrow_transactions_table(warehouse: Warehouse) -> Table:
+    """A slim copy of the transactions, clustered for queries by customer and day."""
+    schema = schema_of(*(TRANSACTIONS.schema[name] for name in NARROW_COLUMNS))
+    return warehouse.table(Zone.ANALYTICS, "narrow_transactions", schema, TRANSACTIONS.cluster_by)
 
 
 def customer_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -35,15 +49,17 @@ def customer_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def store_customer_accounts(warehouse: Warehouse, customers: DataFrame, accounts: DataFrame) -> Table:
-    """Create or replace the joined table, clustered for lookups by customer and account type."""
-    joined = customer_accounts(customers, accounts)
-    return warehouse.store(Zone.ANALYTICS, "customer_accounts", joined, CUSTOMER_ACCOUNTS_ORDER)
+    """Create or replace the joined table."""
+    table = customer_accounts_table(warehouse)
+    table.replace(customer_accounts(customers, accounts))
+    return table
 
 
 def store_narrow_transactions(warehouse: Warehouse, transactions: DataFrame) -> Table:
-    """Create or replace a slim copy of the transactions, clustered for queries by customer and day."""
-    narrow = transactions.select(*NARROW_COLUMNS)
-    return warehouse.store(Zone.ANALYTICS, "narrow_transactions", narrow, TRANSACTIONS.cluster_by)
+    """Create or replace the slim copy. Only its columns are read and shuffled."""
+    table = narrow_transactions_table(warehouse)
+    table.replace(transactions)
+    return table
 
 
 def publish_shared_customers(warehouse: Warehouse) -> str:

@@ -6,23 +6,24 @@ Every step takes only what it has not taken before, so a pipeline that stopped i
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankflow.customers.cleansing import cleanse_in_place
+from bankflow.customers.cleansing import cleanse_in_place, cleansed_values
 from bankflow.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from bankflow.governance.policies import POLICIES, governed_for
 from bankflow.governance.views import publish_governed_view, read_as
 from bankflow.operators.joins import union_all
-from bankflow.plans.marts import publish_scored_transactions, publish_shared_customers, store_customer_accounts
+from bankflow.plans import marts
 from bankflow.quality.profiles import with_every_entity
 from bankflow.session import side_by_side
 from bankflow.sources.landing import Landing
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.ingest import Ingestion
-from bankflow.streaming.jobs import EVERY_MINUTE, ChangeFeed
+from bankflow.streaming.jobs import EVERY_MINUTE
 from bankflow.streaming.promote import Promotion
 
 
@@ -34,20 +35,14 @@ class Pipeline:
     landing: Landing
     today: date
 
-    def ingestion(self, entity: Entity) -> Ingestion:
-        return Ingestion(self.warehouse, self.landing, entity)
-
-    def promotion(self, entity: Entity) -> Promotion:
-        return Promotion(self.warehouse, ChangeFeed.of_raw(self.warehouse, entity))
-
     def load(self, entity: Entity) -> None:
         """Landed files to the raw table, with bad lines set aside."""
-        self.ingestion(entity).run()
+        Ingestion(self.warehouse, self.landing, entity).run()
 
     def stage(self, entity: Entity) -> None:
         """Landed files to the clustered staging table. Customers are cleansed there."""
         self.load(entity)
-        self.promotion(entity).run()
+        Promotion.of_raw(self.warehouse, entity).run()
         if entity == CUSTOMERS:
             cleanse_in_place(self.warehouse.staging(CUSTOMERS), self.today)
 
@@ -59,24 +54,24 @@ class Pipeline:
         self.warehouse.create(replace)
         if role_mapping is not None:
             self.warehouse.role_mapping().replace(role_mapping)
-
-        def stage_and_publish(entity: Entity) -> None:
-            self.stage(entity)
-            for role in roles:
-                publish_governed_view(self.warehouse, entity, role)
-
-        side_by_side(self.warehouse.spark, stage_and_publish, ENTITIES)
-        publish_scored_transactions(self.warehouse)
+        side_by_side(self.warehouse.spark, self.stage, ENTITIES)
+        publish(self.warehouse, roles)
 
     def start(self, every: str = EVERY_MINUTE) -> list[StreamingQuery]:
-        """Keep all five entities loading and promoting in the background. Cleansing is left to a separate call."""
+        """Keep all five entities loading and promoting in the background.
+
+        A table cannot be rewritten while it is being appended to, so customers are cleansed on their way into staging.
+        """
         self.warehouse.create()
-        return [job(entity).start(every) for entity in ENTITIES for job in (self.ingestion, self.promotion)]
+        corrections = {CUSTOMERS: cleansed_values(self.today)}
+        loads = [Ingestion(self.warehouse, self.landing, entity) for entity in ENTITIES]
+        promotions = [Promotion.of_raw(self.warehouse, entity, corrections.get(entity)) for entity in ENTITIES]
+        return [job.start(every) for job in (*loads, *promotions)]
 
     def scored_transactions(self) -> DataFrame:
         """Stage the transactions and return them with their risk level."""
         self.stage(TRANSACTIONS)
-        return self.warehouse.spark.table(publish_scored_transactions(self.warehouse))
+        return self.warehouse.spark.table(marts.publish_scored_transactions(self.warehouse))
 
     def governed_customers(self, roles: Sequence[str]) -> DataFrame:
         """Stage and cleanse the customers and return what each role may read of them."""
@@ -87,9 +82,17 @@ class Pipeline:
     def customer_accounts(self) -> DataFrame:
         """The short route past staging: load customers and accounts, store their join and share the customers."""
         side_by_side(self.warehouse.spark, self.load, (CUSTOMERS, ACCOUNTS))
-        publish_shared_customers(self.warehouse)
+        marts.publish_shared_customers(self.warehouse)
         customers, accounts = (self.warehouse.scan(Zone.RAW, entity) for entity in (CUSTOMERS, ACCOUNTS))
-        return store_customer_accounts(self.warehouse, customers, accounts).read()
+        return marts.store_customer_accounts(self.warehouse, customers, accounts).read()
+
+
+def publish(warehouse: Warehouse, roles: Sequence[str]) -> None:
+    """Create or replace the views: scored transactions, shared customers, and every entity as each role sees it."""
+    marts.publish_scored_transactions(warehouse)
+    marts.publish_shared_customers(warehouse)
+    for entity, role in product(ENTITIES, roles):
+        publish_governed_view(warehouse, entity, role)
 
 
 def row_counts(warehouse: Warehouse, role: str) -> DataFrame:

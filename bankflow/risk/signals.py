@@ -33,7 +33,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
     events = entering.withColumn("step", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumns(
         {
             "at": F.when(step == 1, at).otherwise(at + MICROS_PER_DAY),
-            "transaction_id": F.when(step == 1, F.col("transaction_id")),
+            **{name: F.when(step == 1, F.col(name)) for name in ("transaction_id", "transaction_date")},
         }
     )
     counted = Timeline(entering, "customer_id", "at").running(

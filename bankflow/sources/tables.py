@@ -70,7 +70,7 @@ class Table:
         self.schema = schema
         self.cluster_by = tuple(cluster_by)
         self._folder = folder
-        self._own_versions: list[tuple[OwnFolder, list[str]]] = []
+        self._own_versions: list[tuple[OwnFolder, set[str]]] = []
         if not folder.names():
             (folder / "v000000").create()
         if not self.spark.catalog.tableExists(name):
@@ -164,6 +164,8 @@ class Table:
             self._write(rows, pending)
             segment = OwnFolder(self.location, label)
             pending.move_to(segment)
+        if self._own_versions:
+            self._own_versions[-1][1].add(segment.name)
         self.spark.catalog.refreshTable(self.name)
         return segment
 
@@ -188,10 +190,10 @@ class Table:
 
     def _retire_own_versions(self, newest: OwnFolder) -> None:
         """Remove superseded versions that this run wrote whole. The one before the newest stays for its readers."""
-        self._own_versions.append((newest, newest.names()))
+        self._own_versions.append((newest, set(newest.names())))
         if len(self._own_versions) > 2:
-            version, as_written = self._own_versions.pop(0)
-            if version.names() == as_written:
+            version, own_segments = self._own_versions.pop(0)
+            if own_segments.issuperset(version.names()):
                 version.remove()
 
 

@@ -1,21 +1,21 @@
-"""A table with the current row of each key that takes updates without being rewritten for each of them."""
+"""A table with the current row of each key that takes updates without being read or rewritten for each of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from bankflow.operators.joins import exists_in, union_all
-from bankflow.operators.versions import current_rows
+from bankflow.operators.versions import current_rows, version_order
 from bankflow.sources.warehouse import Warehouse, Zone
 
 # The recent rows are folded into the base once they reach this share of its size.
-FOLD_SHARE = 0.25
+FOLD_SHARE = 0.1
 
 
 class CurrentTable:
-    """A large base table and a small one of recently changed keys, which takes precedence.
+    """A large base table with one row per key, and a small one to which later versions are appended.
 
-    A merge shuffles and writes only the recent keys. Merging the same rows again, or in another order, changes
-    nothing, and readers see one row per key after every single write, so a job may fail at any point.
+    A merge costs as much as its own rows, plus its part in an occasional fold. Merging the same rows again, or in
+    another order, changes nothing, and readers see one row per key after every single write, so a job may fail at any
+    point.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str):
@@ -25,23 +25,31 @@ class CurrentTable:
 
     @property
     def sql(self) -> str:
-        """The current rows as a query for views."""
-        base, recent = self._base.name, self._recent.name
-        return f"SELECT * FROM {base} LEFT ANTI JOIN {recent} USING ({self._key}) UNION ALL SELECT * FROM {recent}"
+        """The current rows as a query for views. Versions are compared only for the keys that have recent ones."""
+        base, recent, key, columns = self._base.name, self._recent.name, self._key, self._base.schema.names
+        return f"""
+            SELECT {", ".join(columns)} FROM {base} LEFT ANTI JOIN {recent} USING ({key})
+            UNION ALL
+            SELECT {", ".join(name if name == key else f"latest.{name}" for name in columns)}
+            FROM (
+                SELECT {key}, max(struct({", ".join(version_order(columns, key))})) AS latest
+                FROM (SELECT * FROM {base} WHERE {key} IN (SELECT {key} FROM {recent}) UNION ALL TABLE {recent})
+                GROUP BY {key}
+            )"""
 
     def read(self) -> DataFrame:
-        return self._base.spark.sql(self.sql)
+        return self._base.read() if self._recent.is_blank() else self._base.spark.sql(self.sql)
 
     def is_blank(self) -> bool:
         return self._base.is_blank()
 
     def merge(self, rows: DataFrame) -> None:
         """Take in new versions. An older version never overwrites a newer one."""
+        latest = current_rows(rows, self._key)
         if self.is_blank():
-            self._base.replace(current_rows(rows, self._key))
+            self._base.replace(latest)
             return
-        contested = exists_in(self._base.read(), rows, self._key)
-        self._recent.rewrite(lambda recent: current_rows(union_all([recent, contested, rows]), self._key))
+        self._recent.append(latest)
         if self._recent.location.size_bytes() > FOLD_SHARE * self._base.location.size_bytes():
             self._base.replace(self.read())
             self._recent.truncate()

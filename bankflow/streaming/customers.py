@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from bankflow.customers.cleansing import cleansed_values
 from bankflow.entities import ACCOUNTS, CUSTOMERS, MONEY, TEXT, WHOLE, schema_of
-from bankflow.plans.marts import ACCOUNT_DETAILS, CUSTOMER_ACCOUNTS_ORDER, CUSTOMER_DETAILS, customer_accounts
+from bankflow.plans.marts import (
+    ACCOUNT_DETAILS,
+    CUSTOMER_ACCOUNTS_SCHEMA,
+    CUSTOMER_DETAILS,
+    customer_accounts,
+    customer_accounts_table,
+)
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.current_table import CurrentTable
 from bankflow.streaming.jobs import ChangeFeed, IncrementalJob
 
-CUSTOMER_ACCOUNTS_SCHEMA = schema_of(
-    *(CUSTOMERS.schema[name] for name in ("customer_id", *CUSTOMER_DETAILS)),
-    *(ACCOUNTS.schema[name] for name in ACCOUNT_DETAILS),
-)
 BALANCES_SCHEMA = schema_of(
     currency=TEXT, account_type=TEXT, account_status=TEXT, account_count=WHOLE, total_balance=MONEY
 )
@@ -61,9 +63,7 @@ class LiveCustomerAccounts(IncrementalJob):
 
     def __init__(self, warehouse: Warehouse, customers: ChangeFeed, accounts: ChangeFeed):
         super().__init__(warehouse, "live_customer_accounts")
-        self._pairs = warehouse.table(
-            Zone.ANALYTICS, "live_customer_accounts", CUSTOMER_ACCOUNTS_SCHEMA, CUSTOMER_ACCOUNTS_ORDER
-        )
+        self._pairs = customer_accounts_table(warehouse, "live_customer_accounts")
         self._seen = warehouse.table(
             Zone.STAGING, "customer_account_sides", schema_of(*CUSTOMER_ACCOUNTS_SCHEMA, side=TEXT, batch_id=WHOLE)
         )
@@ -90,8 +90,8 @@ class LiveCustomerAccounts(IncrementalJob):
 class AccountBalances(IncrementalJob):
     """Keeps the number and balance of current accounts per currency, type and status.
 
-    The totals are summed afresh from the current accounts, which takes a narrow scan. Subtracting replaced balances
-    instead would let rounding errors pile up, and could never take back a NaN.
+    The totals are summed afresh from the current accounts, which takes a scan. Subtracting replaced balances instead
+    would let rounding errors pile up, and could never take back a NaN.
     """
 
     def __init__(self, warehouse: Warehouse, accounts: ChangeFeed):

@@ -9,7 +9,6 @@ from bankflow.quality.profiles import with_every_entity
 from bankflow.session import side_by_side
 from bankflow.sources.landing import TEXT_OPTIONS, Landing, blocks_of, in_reading_order, numbered_rejects
 from bankflow.sources.landing_format import IS_ACCEPTED, IS_REJECTED, check_lines, data_line_test
-from bankflow.sources.scratch import cached
 from bankflow.sources.tables import write_aside, write_split
 from bankflow.sources.warehouse import Warehouse
 from bankflow.streaming.jobs import MAX_BATCH_BYTES, IncrementalJob, file_stream

@@ -1,13 +1,15 @@
 """Promotion: moving newly loaded rows from the raw zone to clustered staging tables, each row once."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from threading import Lock
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from bankflow.entities import ENTITIES
+from bankflow.entities import ENTITIES, Entity
 from bankflow.functions.literals import literal_rows
 from bankflow.operators.joins import union_all
 from bankflow.sources.warehouse import Warehouse
@@ -20,21 +22,27 @@ RUNS_BETWEEN_MERGES = 1440
 class Promotion(IncrementalJob):
     """Appends a change feed to its entity's staging table and keeps a history of its runs.
 
-    Rows are neither cleansed nor merged: a key that is delivered twice is staged twice. A backlog that needs several
-    batches counts as that many runs.
+    Rows are not merged: a key that is delivered twice is staged twice. They stay unchanged, except for the columns
+    that ``corrections`` gives new values for. A backlog that needs several batches counts as that many runs.
     """
 
-    def __init__(self, warehouse: Warehouse, feed: ChangeFeed):
+    def __init__(self, warehouse: Warehouse, feed: ChangeFeed, corrections: Mapping[str, Column] | None = None):
         super().__init__(warehouse, f"promote_{feed.entity.name}")
         self.staging = warehouse.staging(feed.entity)
         self._runs = warehouse.promotion_runs(feed.entity)
         self._feed = feed
+        self._corrections = dict(corrections or {})
         self._scheduled_time: datetime | None = None
         self._batches = 0
         self._recording = Lock()
 
+    @classmethod
+    def of_raw(cls, warehouse: Warehouse, entity: Entity, corrections: Mapping[str, Column] | None = None) -> Self:
+        """The promotion of the warehouse's own raw table."""
+        return cls(warehouse, ChangeFeed.of_raw(warehouse, entity), corrections)
+
     def stream(self) -> DataFrame:
-        return self._feed.stream()
+        return self._feed.stream().withColumns(self._corrections)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         scheduled_time = self._scheduled_time or datetime.now()

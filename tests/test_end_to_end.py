@@ -63,6 +63,23 @@ def test_a_day_in_the_life_of_the_warehouse(spark, bankflow, warehouse, landing)
     assert_rows(bankflow(f"audit credits {house} {today}").drop("load_day"), [(40, 0, False)])
 
 
+def test_the_steps_one_by_one_and_sql_from_a_fresh_catalog(bankflow, warehouse, landing):
+    house = f"--warehouse {warehouse.root.path} --name {warehouse.name}"
+    for entity, line in ((CUSTOMERS, CUSTOMER_LINE), (ACCOUNTS, ACCOUNT_LINE), (TRANSACTIONS, TRANSACTION_LINE)):
+        land_file(landing, entity, "a.csv", [line])
+    assert sum(row.rows_added for row in bankflow(f"load {house} --landing '{landing.root.path}'").collect()) == 3
+    assert bankflow(f"pending transactions {house}").count() == 1
+    bankflow(f"promote transactions {house}")
+    assert bankflow(f"pending transactions {house}").isEmpty()
+    bankflow(f"build {house}")
+
+    statement = f"""SELECT clean_first_name(first_name), account_id, risk_level
+        FROM {warehouse.name}_2_analytics.customer_accounts
+        JOIN {warehouse.name}_2_analytics.narrow_transactions USING (customer_id)
+        JOIN {warehouse.name}_2_analytics.scored_transactions USING (transaction_id)"""
+    assert_rows(bankflow(f"sql '{statement}' {house}_2"), [("AnaLu", "a1", "HIGH")])
+
+
 def test_ready_made_queries_run_by_name_and_print_their_result(spark, odd_extract, capsys):
     execute(spark, build_parser().parse_args(["query", "cleansing_impact", "--extract", odd_extract]))
     assert "first_names_emptied" in capsys.readouterr().out
@@ -90,15 +107,15 @@ def test_replacing_the_tables_keeps_loaded_files_loaded(warehouse, landing):
     assert_rows(pipeline.scored_transactions().select("transaction_id", "risk_level"), [("t2", "MEDIUM")])
 
 
-def test_a_standing_pipeline_stages_files_as_they_land(warehouse, landing):
+def test_a_standing_pipeline_stages_and_cleanses_files_as_they_land(warehouse, landing):
     standing = Pipeline(warehouse, landing, TODAY).start("200 milliseconds")
     try:
-        land_file(landing, TRANSACTIONS, "_uploading", [TRANSACTION_LINE])
-        folder = landing.folder(TRANSACTIONS)
+        land_file(landing, CUSTOMERS, "_uploading", [CUSTOMER_LINE])
+        folder = landing.folder(CUSTOMERS)
         (folder / "_uploading").move_to(folder / "a.csv")
         for job in standing * 2:
             job.processAllAvailable()
     finally:
         for job in standing:
             job.stop()
-    assert_rows(warehouse.scan(Zone.STAGING, TRANSACTIONS).select("transaction_id"), [("t1",)])
+    assert_rows(warehouse.scan(Zone.STAGING, CUSTOMERS).select("first_name"), [("AnaLu",)])

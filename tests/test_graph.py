@@ -8,7 +8,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from bankflow.operators.graph import connected_components, nearest_sources
-from bankflow.operators.near_names import DIGEST_LENGTH, join_within_one_edit
+from bankflow.operators.near_names import join_within_one_edit
 from tests.support import assert_rows, frame
 
 
@@ -60,7 +60,7 @@ def test_graphs_without_edges(spark):
 
 def test_names_within_one_edit_equal_a_comparison_of_all_pairs(spark):
     short = ["".join(letters) for length in range(1, 5) for letters in product("abc", repeat=length)]
-    long = ["x" * length + end for length in (DIGEST_LENGTH - 2, 2000) for end in ("", "a", "b", "ab", "ba", "abc")]
+    long = ["x" * length + end for length in (62, 2000) for end in ("", "a", "b", "ab", "ba", "abc")]
     names = [*short, *long, "ab", None]
     left = frame(spark, enumerate(names), "left_id int, name string")
     right = frame(spark, enumerate(names[::2] + long), "right_id int, name string")

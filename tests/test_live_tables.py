@@ -70,7 +70,7 @@ def test_three_unordered_batches_with_a_crash_give_the_batch_result(spark, wareh
 def test_a_small_merge_leaves_the_base_table_alone(spark, warehouse):
     schema = schema_of(key=TEXT, value=TEXT, loaded_at=INSTANT)
     early, start, late = (datetime(2024, 1, day) for day in (1, 2, 3))
-    rows = [(f"k{number}", f"first {number}", start) for number in range(3000)]
+    rows = [(f"k{number}", f"first {number}", start) for number in range(10_000)]
     table = CurrentTable(warehouse, "things", schema, "key")
     table.merge(frame(spark, rows, schema))
     base = warehouse.table(Zone.STAGING, "things_base", schema)
@@ -78,5 +78,6 @@ def test_a_small_merge_leaves_the_base_table_alone(spark, warehouse):
 
     updates = [("k0", None, late), ("new", "added", early)]
     table.merge(frame(spark, [*updates, ("k1", "outdated", early), (None, "no key", late)], schema))
+    table.merge(frame(spark, [("k0", "overtaken", start), updates[1]], schema))
     assert_rows(table.read(), updates + rows[1:])
     assert set(base.read().inputFiles()) == files

@@ -14,7 +14,7 @@ from bankflow.models.anomalies import anomaly_scores
 from bankflow.models.credit_score import fit_score_model, with_estimated_score
 from bankflow.models.fraud import FraudModel
 from bankflow.sources.extract import Extract
-from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, sample_extract
+from tests.support import assert_matches_sql, frame, physical_plan, sample_extract
 
 SAMPLES = ["sf0.01", "sf0.1"]
 PAYMENT_HABITS = """

@@ -30,7 +30,7 @@ def deliver(spark, warehouse):
 
 
 def promotion_of(warehouse):
-    return Promotion(warehouse, ChangeFeed.of_raw(warehouse, TRANSACTIONS))
+    return Promotion.of_raw(warehouse, TRANSACTIONS)
 
 
 def declared(rows):
