@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from bankflow.sources.folders import Folder, OwnFolder
 
+# How the folders and catalog databases of scratch warehouses start.
+SCRATCH_WAREHOUSE = "scratch"
+
 # The folder that this process uses for each Spark application and scratch root.
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 
@@ -41,7 +44,11 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove what this run has put into scratch space. Call it last: results that were not stored may rest on it."""
-    _run_folder(spark).remove()
+    folder = _run_folder(spark)
+    for database in spark.catalog.listDatabases(f"{SCRATCH_WAREHOUSE}_*"):
+        if f"/{folder.name}/" in database.locationUri:
+            spark.sql(f"DROP DATABASE {database.name} CASCADE")
+    folder.remove()
 
 
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:

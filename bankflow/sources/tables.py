@@ -128,7 +128,7 @@ class Table:
     def update(self, values: Mapping[str, Column]) -> None:
         """Set columns in every row. If writing fails, the table stays as it was.
 
-        The columns must not be part of the cluster key. Each file then keeps its range, and nothing is shuffled.
+        This is for columns outside the cluster key. Nothing is shuffled, so rows that lay together stay together.
         """
 
         def fill(old: Folder, new: Folder) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from bankflow.entities import ENTITIES, INSTANT, ROLE_MAPPING_SCHEMA, TEXT, WHOLE, Entity, schema_of
 from bankflow.sources.folders import Folder
-from bankflow.sources.scratch import scratch_folder
+from bankflow.sources.scratch import SCRATCH_WAREHOUSE, scratch_folder
 from bankflow.sources.tables import Table, column_types
 
 REJECTS_SCHEMA = schema_of(file_name=TEXT, line_no=WHOLE, entity=TEXT, line=TEXT, reason=TEXT, bad_column=TEXT)
@@ -50,7 +50,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch space."""
-        folder = scratch_folder(spark, "scratch")
+        folder = scratch_folder(spark, SCRATCH_WAREHOUSE)
         return cls(spark, folder.path, folder.name.replace("-", "_"))
 
     def create(self, replace: bool = False) -> None:

@@ -1,5 +1,7 @@
 """Tables that follow the transaction feed: alerts, hourly counts and a copy without redeliveries."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from bankflow.functions.rules import is_high_risk
 from bankflow.operators.skew import lookup_join
 from bankflow.operators.versions import current_rows
 from bankflow.risk.scoring import with_risk_level
-from bankflow.sources.scratch import cached, materialize
+from bankflow.sources.scratch import materialize
+from bankflow.sources.tables import write_aside
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.jobs import ChangeFeed, IncrementalJob
 
@@ -27,6 +30,9 @@ ALERTS_SCHEMA = schema_of(
 HOURLY_RISK_SCHEMA = schema_of(hour_start=INSTANT, risk_level=TEXT, transaction_count=WHOLE, flagged_count=WHOLE)
 DISTINCT_SCHEMA = schema_of(*TRANSACTIONS.schema, transaction_day=DAY, digest_1=WHOLE, digest_2=WHOLE)
 
+# Every batch writes files for each partition of the state, so the small hourly state gets few on any cluster.
+HOURLY_STATE_PARTITIONS = 8
+
 
 class RiskAlerts(IncrementalJob):
     """Appends an alert for every high-risk or flagged transaction, with its customer's country and income bracket.
@@ -66,7 +72,9 @@ class HourlyRisk(IncrementalJob):
     def __init__(self, warehouse: Warehouse, transactions: ChangeFeed):
         super().__init__(warehouse, "hourly_risk")
         self._table = warehouse.table(Zone.ANALYTICS, "hourly_risk", HOURLY_RISK_SCHEMA)
-        self._feed = transactions
+        own_session = self.spark.newSession()
+        own_session.conf.set("spark.sql.shuffle.partitions", HOURLY_STATE_PARTITIONS)
+        self._feed = replace(transactions, spark=own_session)
 
     def stream(self) -> DataFrame:
         return (
@@ -103,7 +111,8 @@ class DistinctTransactions(IncrementalJob):
         if self._table.is_blank():
             self._append(labelled, batch_id)
             return
-        with cached(labelled) as arrived:
+        with write_aside(labelled, self.warehouse.root) as written:
+            arrived = written.read()
             # Narrowing the stored rows to the batch first means that a small batch never shuffles the table.
             seen = self._stored_on_days_of(arrived).join(arrived, list(digests), "left_semi")
             self._append(arrived.join(seen, list(digests), "left_anti"), batch_id)

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bankflow.entities import ENTITIES, TEXT, WHOLE, schema_of
+from bankflow.operators.layout import file_ranges
 from bankflow.sources.folders import Folder
 from bankflow.sources.scratch import clear_scratch, materialize, scratch_folder, temporary_table
 from bankflow.sources.tables import write_split
@@ -48,6 +49,16 @@ def test_a_table_can_be_rewritten_from_itself(table):
     assert_holds(table, [("a", 2)])
 
 
+def test_an_update_keeps_the_ranges_of_the_files(spark, table):
+    rows = spark.range(100).selectExpr("string(id * 37 % 100) AS key", "id AS value")
+    table.rewrite(lambda _: rows, rows_per_file=25)
+    ranges = file_ranges(table.read(), {"key": "key"}).collect()
+    table.update({"value": -F.col("value")})
+    assert len(ranges) == 4
+    assert_rows(file_ranges(table.read(), {"key": "key"}), ranges)
+    assert_holds(table, rows.selectExpr("key", "-value"))
+
+
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, table, write):
     table.insert_values([{"key": "a", "value": 1}])
@@ -137,11 +148,13 @@ def test_a_temporary_table_is_frozen(spark):
     assert_rows(spark.table("frozen_times"), frozen)
 
 
-def test_clearing_scratch_space_spares_what_others_put_there(spark, tmp_path, monkeypatch):
+def test_clearing_scratch_space_spares_what_others_put_there(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr("bankflow.sources.scratch._scratch_root", lambda _: str(tmp_path))
     (tmp_path / "of another run").mkdir()
     assert str(tmp_path) in materialize(spark.range(3), "numbers").inputFiles()[0]
+    own_table = Warehouse.scratch(spark).role_mapping()
     clear_scratch(spark)
+    assert spark.catalog.tableExists(table.name) and not spark.catalog.tableExists(own_table.name)
     assert [entry.name for entry in tmp_path.iterdir()] == ["of another run"]
 
 
