@@ -1,12 +1,12 @@
 """The policies bound to each entity, and reading a table under them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.entities import ACCOUNTS, CREDITS, CUSTOMERS, TRANSACTIONS, WATCHLISTS
+from bankflow.entities import ACCOUNTS, CREDITS, CUSTOMERS, TRANSACTIONS, WATCHLISTS, Entity
 from bankflow.operators.skew import lookup_join
 
 
@@ -27,8 +27,10 @@ class Policy:
         return role.lower() in map(str.lower, self.masked_roles)
 
 
+Policies = Mapping[Entity, Policy]
+
 # The bank's policy for each entity.
-POLICIES = {
+POLICIES: Policies = {
     TRANSACTIONS: Policy(("amount",), ("customer_service", "marketing")),
     CUSTOMERS: Policy(
         ("first_name", "last_name", "email", "phone_number"), ("sales_team",), "MASKED", mapped_customers_only=True

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame
 
 from bankflow.entities import Entity
 from bankflow.functions.literals import sql_text
-from bankflow.governance.policies import POLICIES, governed_for
+from bankflow.governance.policies import POLICIES, Policies, governed_for
 from bankflow.sources.warehouse import Warehouse, Zone, identifier
 
 
-def read_as(warehouse: Warehouse, entity: Entity, role: str) -> DataFrame:
+def read_as(warehouse: Warehouse, entity: Entity, role: str, policies: Policies = POLICIES) -> DataFrame:
     """An entity's staged rows as the role may see them."""
     staged, mapping = warehouse.scan(Zone.STAGING, entity), warehouse.role_mapping().read()
-    return governed_for(staged, POLICIES[entity], mapping, [role]).drop("role_name")
+    return governed_for(staged, policies[entity], mapping, [role]).drop("role_name")
 
 
-def publish_governed_view(warehouse: Warehouse, entity: Entity, role: str) -> str:
+def publish_governed_view(warehouse: Warehouse, entity: Entity, role: str, policies: Policies = POLICIES) -> str:
     """Publish ``<entity>_for_<role>`` in the security zone. It follows later promotions and grants by itself."""
-    policy, role = POLICIES[entity], identifier(role).lower()
+    policy, role = policies[entity], identifier(role).lower()
+    if unknown := set(policy.masked_columns) - set(entity.columns):
+        raise ValueError(f"cannot mask unknown columns of {entity.name}: {', '.join(sorted(unknown))}")
     hidden = policy.masked_columns if policy.masks(role) else ()
     columns = ", ".join(
         f"CAST({sql_text(policy.replacement)} AS {column.dataType.simpleString()}) AS {column.name}"
@@ -30,4 +32,13 @@ def publish_governed_view(warehouse: Warehouse, entity: Entity, role: str) -> st
         query += f""" WHERE customer_id IN (
             SELECT customer_id FROM {warehouse.role_mapping().name}
             WHERE lower(role_name) = '{role}' GROUP BY role_name, customer_id)"""
-    return warehouse.publish_view(Zone.SECURITY, f"{entity.name}_for_{role}", query)
+    return warehouse.publish_view(Zone.SECURITY, _view_name(entity, role), query)
+
+
+def governed_view(warehouse: Warehouse, entity: Entity, role: str) -> str:
+    """The full name under which a role's view of an entity is published."""
+    return f"{warehouse.database(Zone.SECURITY)}.{_view_name(entity, role)}"
+
+
+def _view_name(entity: Entity, role: str) -> str:
+    return f"{entity.name}_for_{role.lower()}"

@@ -4,7 +4,7 @@ Every step takes only what it has not taken before, so a pipeline that stopped i
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from itertools import product
 
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankflow.customers.cleansing import cleanse_in_place, cleansed_values
-from bankflow.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
-from bankflow.governance.policies import POLICIES, governed_for
-from bankflow.governance.views import publish_governed_view, read_as
+from bankflow.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity, with_every_entity
+from bankflow.governance.policies import POLICIES, Policies, governed_for
+from bankflow.governance.views import governed_view, publish_governed_view
 from bankflow.operators.joins import union_all
 from bankflow.plans import marts
-from bankflow.quality.profiles import with_every_entity
 from bankflow.session import side_by_side
 from bankflow.sources.landing import Landing
 from bankflow.sources.warehouse import Warehouse, Zone
@@ -34,6 +33,7 @@ class Pipeline:
     warehouse: Warehouse
     landing: Landing
     today: date
+    policies: Policies = field(default_factory=lambda: POLICIES)
 
     def load(self, entity: Entity) -> None:
         """Landed files to the raw table, with bad lines set aside."""
@@ -55,7 +55,7 @@ class Pipeline:
         if role_mapping is not None:
             self.warehouse.role_mapping().replace(role_mapping)
         side_by_side(self.warehouse.spark, self.stage, ENTITIES)
-        publish(self.warehouse, roles)
+        publish(self.warehouse, roles, self.policies)
 
     def start(self, every: str = EVERY_MINUTE) -> list[StreamingQuery]:
         """Keep all five entities loading and promoting in the background.
@@ -77,7 +77,7 @@ class Pipeline:
         """Stage and cleanse the customers and return what each role may read of them."""
         self.stage(CUSTOMERS)
         staged, mapping = self.warehouse.scan(Zone.STAGING, CUSTOMERS), self.warehouse.role_mapping().read()
-        return governed_for(staged, POLICIES[CUSTOMERS], mapping, roles)
+        return governed_for(staged, self.policies[CUSTOMERS], mapping, roles)
 
     def customer_accounts(self) -> DataFrame:
         """The short route past staging: load customers and accounts, store their join and share the customers."""
@@ -87,21 +87,21 @@ class Pipeline:
         return marts.store_customer_accounts(self.warehouse, customers, accounts).read()
 
 
-def publish(warehouse: Warehouse, roles: Sequence[str]) -> None:
+def publish(warehouse: Warehouse, roles: Sequence[str], policies: Policies = POLICIES) -> None:
     """Create or replace the views: scored transactions, shared customers, and every entity as each role sees it."""
     marts.publish_scored_transactions(warehouse)
     marts.publish_shared_customers(warehouse)
     for entity, role in product(ENTITIES, roles):
-        publish_governed_view(warehouse, entity, role)
+        publish_governed_view(warehouse, entity, role, policies)
 
 
 def row_counts(warehouse: Warehouse, role: str) -> DataFrame:
-    """Per entity, the lines that were rejected and the rows that are raw, staged and visible to the role."""
+    """Per entity, the lines that were rejected and the rows that are raw, staged and in the role's published view."""
     stages = {
         "rejected_lines": lambda entity: warehouse.rejects(entity).read(),
         "raw_rows": lambda entity: warehouse.raw(entity).read(),
         "staged_rows": lambda entity: warehouse.staging(entity).read(),
-        "visible_rows": lambda entity: read_as(warehouse, entity, role),
+        "visible_rows": lambda entity: warehouse.spark.table(governed_view(warehouse, entity, role)),
     }
     rows = union_all(
         read(entity).selectExpr(f"'{entity.name}' AS entity", f"'{stage}' AS stage")

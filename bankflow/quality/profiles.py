@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from bankflow.entities import CUSTOMERS, ENTITIES, TEXT, Entity, schema_of
+from bankflow.entities import CUSTOMERS, ENTITIES, TEXT, Entity, with_every_entity
 from bankflow.functions.keys import fingerprint
-from bankflow.functions.literals import literal_rows, text_array
+from bankflow.functions.literals import text_array
 from bankflow.functions.measures import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
 from bankflow.operators.joins import union_all
 from bankflow.operators.median import exact_median
@@ -117,13 +117,6 @@ def landing_integrity(landing: Landing) -> DataFrame:
     )
 
 
-def with_every_entity(findings: DataFrame) -> DataFrame:
-    """Add an otherwise null row for each ``entity``, so that a report by entity also lists those without rows."""
-    names = [{"entity": entity.name} for entity in ENTITIES]
-    blanks = literal_rows(findings.sparkSession, names, schema_of(entity=TEXT))
-    return findings.unionByName(blanks, allowMissingColumns=True)
-
-
 def load_delays(transactions: DataFrame) -> DataFrame:
     """Per day of loading, how long transactions took to arrive. Late is over a day; early is before they happened."""
     delay = F.col("delay")

@@ -4,7 +4,8 @@
 * Fields are positional and nothing is trimmed. A field that starts with a double quote ends with one; inside it
   commas are data and a doubled quote is one quote. No field spans lines.
 * An empty field or the text ``null`` is null in any column.
-* A line with broken quoting, the wrong number of fields or a value outside its type's form is rejected whole.
+* A line is rejected whole if it is not UTF-8, or has broken quoting, the wrong number of fields or a value outside
+  its type's form.
 
 Spark's CSV reader is not used for this. It validates only the columns that a query happens to select and accepts
 loose forms such as ``2024-1-5``, so the rows that loaded would depend on the reader.
@@ -52,6 +53,7 @@ def data_line_test(entity: Entity) -> str:
 
 
 def _text(place: int, null_text: str) -> str:
+    """SQL for a field's text without its quotes, or null if it spells null."""
     field = f"get(_fields, {place})"
     spellings = ", ".join(map(sql_text, ("", '""', null_text, f'"{null_text}"')))
     unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
@@ -59,6 +61,7 @@ def _text(place: int, null_text: str) -> str:
 
 
 def _value(column: StructField) -> str:
+    """SQL for the typed value of a column's text, or null if the text is not a value of that type."""
     has_form = rf"{column.name} RLIKE r'\A{VALUE_FORMS[column.dataType]}\z'"
     return f"CASE WHEN {has_form} THEN try_cast({column.name} AS {column.dataType.simpleString()}) END"
 
@@ -67,34 +70,40 @@ def check_lines(lines: DataFrame, entity: Entity, null_text: str = NULL_TEXT) ->
     """Parse column ``line`` into the entity's typed columns. Other columns pass through.
 
     Each line gets an ``outcome``: accepted, rejected or skipped. Only a rejected line keeps its text. It also gets a
-    ``reason``, ``shape`` or ``value``, and for a bad value the first such ``bad_column``.
+    ``reason``, which is ``encoding``, ``shape`` or ``value``, and for a bad value the first such ``bad_column``.
     """
-    in_file = entity.file_schema.fieldNames()
-    typed = [column for column in entity.schema if column.dataType in VALUE_FORMS]
-    absent = (f"CAST(NULL AS STRING) AS {name}" for name in entity.absent_from_files)
-    first_bad = " ".join(f"WHEN {c.name} IS NOT NULL AND _{c.name} IS NULL THEN '{c.name}'" for c in typed)
+    others = [name for name in lines.columns if name != "line"]
+    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    data = lines.selectExpr(*others, f"{data_line_test(entity)} AS _is_data", f"{without_return} AS line")
+    judged = _with_reason(_with_fields(data, entity, null_text), entity)
     verdict = (
-        "CASE WHEN _reason IS NOT NULL THEN line END AS line",
-        *(f"_{column.name} AS {column.name}" if column in typed else column.name for column in entity.schema),
+        "CASE WHEN _reason IS NOT NULL THEN make_valid_utf8(line) END AS line",
+        *(f"_{c.name} AS {c.name}" if c.dataType in VALUE_FORMS else c.name for c in entity.schema),
         "CASE WHEN NOT _is_data THEN 'skipped' WHEN _reason IS NULL THEN 'accepted' ELSE 'rejected' END AS outcome",
         "_reason AS reason",
-        "CASE WHEN _reason = 'value' THEN _bad END AS bad_column",
+        "CASE WHEN _reason = 'value' THEN _bad_column END AS bad_column",
     )
-    reason = f"""CASE WHEN NOT _is_data THEN NULL
-                      WHEN NOT array_size(_fields) <=> {len(in_file)} THEN 'shape'
-                      WHEN _bad IS NOT NULL THEN 'value' END"""
-    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    others = [name for name in lines.columns if name != "line"]
     # Emitting the verdict through a generator stops filters from being pushed into the parse, which would repeat it.
-    return (
-        lines.selectExpr(*others, f"{data_line_test(entity)} AS _is_data", f"{without_return} AS line")
-        .selectExpr("*", f"{_FIELDS} AS _fields")
-        .selectExpr("*", *(f"{_text(place, null_text)} AS {name}" for place, name in enumerate(in_file)), *absent)
-        .selectExpr("*", *(f"{_value(column)} AS _{column.name}" for column in typed))
-        .selectExpr("*", f"CASE {first_bad} END AS _bad")
-        .selectExpr("*", f"{reason} AS _reason")
-        .selectExpr(*others, f"inline(array(struct({', '.join(verdict)})))")
-    )
+    return judged.selectExpr(*others, f"inline(array(struct({', '.join(verdict)})))")
+
+
+def _with_fields(lines: DataFrame, entity: Entity, null_text: str) -> DataFrame:
+    """Add each column's text under its name and, unless it is a text column, its value as ``_<name>``."""
+    texts = (f"{_text(place, null_text)} AS {name}" for place, name in enumerate(entity.file_schema.names))
+    absent = (f"CAST(NULL AS STRING) AS {name}" for name in entity.absent_from_files)
+    values = (f"{_value(column)} AS _{column.name}" for column in entity.schema if column.dataType in VALUE_FORMS)
+    return lines.selectExpr("*", f"{_FIELDS} AS _fields").selectExpr("*", *texts, *absent).selectExpr("*", *values)
+
+
+def _with_reason(parsed: DataFrame, entity: Entity) -> DataFrame:
+    """Add the first column that has a text but no value, and the reason for rejecting the line, if any."""
+    typed = (column.name for column in entity.schema if column.dataType in VALUE_FORMS)
+    bad_values = " ".join(f"WHEN {name} IS NOT NULL AND _{name} IS NULL THEN '{name}'" for name in typed)
+    reason = f"""CASE WHEN NOT _is_data THEN NULL
+                      WHEN NOT is_valid_utf8(line) THEN 'encoding'
+                      WHEN NOT array_size(_fields) <=> {len(entity.file_schema)} THEN 'shape'
+                      WHEN _bad_column IS NOT NULL THEN 'value' END"""
+    return parsed.selectExpr("*", f"CASE {bad_values} END AS _bad_column").selectExpr("*", f"{reason} AS _reason")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

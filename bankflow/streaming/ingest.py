@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.entities import ENTITIES, Entity
+from bankflow.entities import ENTITIES, Entity, with_every_entity
 from bankflow.operators.joins import union_all
-from bankflow.quality.profiles import with_every_entity
 from bankflow.session import side_by_side
 from bankflow.sources.landing import TEXT_OPTIONS, Landing, blocks_of, in_reading_order, numbered_rejects
 from bankflow.sources.landing_format import IS_ACCEPTED, IS_REJECTED, check_lines, data_line_test

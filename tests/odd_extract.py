@@ -116,7 +116,7 @@ def write_odd_extract(folder: Path, scale: int = 1) -> str:
 
 
 def _landing_lines() -> list[tuple]:
-    files = [("stray", "note.txt", 9, ["not for loading"]), ("credits", "_only a header", 13, [header(CREDITS)])]
+    files = [("stray", "note.txt", 9, ["not for loading"]), ("credits", "_only a header.gz", 13, [header(CREDITS)])]
     for entity in ENTITIES:
         files.append((entity.name, f"{entity.name} 100% [a].csv", 11, odd_lines(entity, 60)))
         files.append((entity.name, f"{entity.name}+ü.csv", 12, odd_lines(entity, 30, seed=1)))

@@ -3,7 +3,7 @@
 import pytest
 
 from bankflow.entities import CUSTOMERS, ENTITIES, ROLE_MAPPING_SCHEMA
-from bankflow.governance.policies import POLICIES, governed_for, masked_for
+from bankflow.governance.policies import POLICIES, Policy, governed_for, masked_for
 from bankflow.governance.queries import mask_transactions
 from bankflow.governance.views import publish_governed_view, read_as
 from bankflow.sources.extract import Extract
@@ -62,3 +62,13 @@ def test_views_show_what_jobs_read_and_follow_later_rows_and_grants(spark, wareh
     for role, view in views.items():
         assert spark.table(view).dtypes == extract.declared(entity).dtypes and not spark.table(view).isEmpty()
         assert_rows(spark.table(view), read_as(warehouse, entity, role))
+
+
+def test_other_policies_can_be_bound_but_a_misspelt_column_is_refused(spark, warehouse):
+    warehouse.staging(CUSTOMERS).insert_values([{"customer_id": "c1", "address": "1 Elm Lane"}])
+    policies = {CUSTOMERS: Policy(("address",), ("audit",), "it's hidden")}
+    view = spark.table(publish_governed_view(warehouse, CUSTOMERS, "audit", policies))
+    for seen in (view, read_as(warehouse, CUSTOMERS, "audit", policies)):
+        assert_rows(seen.select("customer_id", "address"), [("c1", "it's hidden")])
+    with pytest.raises(ValueError, match="unknown columns of customers: adress"):
+        publish_governed_view(warehouse, CUSTOMERS, "audit", {CUSTOMERS: Policy(("adress",), ("audit",))})

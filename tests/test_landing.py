@@ -1,6 +1,7 @@
 """The CSV dialect, line numbers, the manifest and exports. All corrupted lines are made up for the tests."""
 
 import csv
+import gzip
 import os
 from datetime import date, datetime
 from pathlib import Path
@@ -91,6 +92,14 @@ def test_rejects_keep_their_line_numbers_when_files_are_read_by_many_tasks(spark
         assert good.count() == len(names) * lines.count("c,1,1,1,1,1,1")
 
 
+def test_compressed_files_load_and_lines_in_another_encoding_are_set_aside(landing):
+    content = "e1,Düne,,,\n".encode() + "e2,Düne,,,\n".encode("latin-1") + b"e3,No line end,,,"
+    Path(landing.folder(WATCHLISTS).path, "a.csv.gz").write_bytes(gzip.compress(content))
+    good, bad = landing.read(WATCHLISTS)
+    assert_rows(good.select("entity_name"), [("Düne",), ("No line end",)])
+    assert_rows(bad.select("line_no", "line", "reason"), [(2, "e2,D\ufffdne,,,", "encoding")])
+
+
 def test_the_manifest_lists_sizes_and_times_without_parsing(spark, landing):
     landed_at = datetime(2024, 9, 1, 8, 30)
     epoch = landed_at.replace(tzinfo=ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))).timestamp()
