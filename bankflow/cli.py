@@ -1,7 +1,9 @@
 """The command line: one command for each thing that an operator of the warehouse does."""
 
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +52,14 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep loading and promoting until stopped, or until a job fails."""
     standing = _pipeline(spark, args).start(args.every)
-    try:
-        spark.streams.awaitAnyTermination()
-    finally:
-        for job in standing:
-            job.stop()
+    # Waiting in Python rather than in the JVM lets Ctrl-C stop the jobs in good order.
+    with suppress(KeyboardInterrupt):
+        while all(job.isActive for job in standing):
+            time.sleep(1)
+    for job in standing:
+        job.stop()
+    for job in standing:
+        job.awaitTermination()
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:

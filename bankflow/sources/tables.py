@@ -102,10 +102,7 @@ class Table:
 
     def append_batch(self, rows: DataFrame | Written, batch_id: int) -> DataFrame:
         """Add a streaming batch, unless it is a replay of the last one, and return it as stored."""
-        last_id = self.last_batch_id()
-        if batch_id < last_id:
-            raise ValueError(f"{self.name} already holds batch {last_id}; the position of its stream was lost or reset")
-        return self.last_batch() if batch_id == last_id else self._read(self._add(rows, f"batch-{batch_id}"))
+        return self.last_batch() if self._is_replay(batch_id) else self._read(self._add(rows, f"batch-{batch_id}"))
 
     def last_batch_id(self) -> int:
         """The number of the last streaming batch, or -1 before the first."""
@@ -125,6 +122,11 @@ class Table:
         """Swap the content for a function of itself. If writing fails, the table stays as it was."""
         self._new_version(lambda old, new: self._write(change(self._read(old)), new / "rows", rows_per_file))
 
+    def rewrite_for_batch(self, change: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Rewrite the table on behalf of a streaming batch, unless that is a replay of the last one."""
+        if not self._is_replay(batch_id):
+            self._new_version(lambda old, new: self._write(change(self._read(old)), new / f"batch-{batch_id}"))
+
     def update(self, values: Mapping[str, Column]) -> None:
         """Set columns in every row. If writing fails, the table stays as it was.
 
@@ -145,6 +147,12 @@ class Table:
         """Earlier versions that still take up space, oldest first. They may be removed once their readers are done."""
         return [self._folder / version for version in sorted(self._folder.names(), key=_version_number)[:-1]]
 
+    def _is_replay(self, batch_id: int) -> bool:
+        last_id = self.last_batch_id()
+        if batch_id < last_id:
+            raise ValueError(f"{self.name} already holds batch {last_id}; the position of its stream was lost or reset")
+        return batch_id == last_id
+
     def _read(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
 

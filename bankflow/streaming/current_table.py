@@ -1,9 +1,13 @@
 """A table with the current row of each key that takes updates without being read or rewritten for each of them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from bankflow.operators.joins import exists_in
 from bankflow.operators.versions import current_rows, version_order
+from bankflow.sources.tables import write_aside
 from bankflow.sources.warehouse import Warehouse, Zone
 
 # The recent rows are folded into the base once they reach this share of its size.
@@ -21,6 +25,7 @@ class CurrentTable:
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str):
         self._base = warehouse.table(Zone.STAGING, f"{name}_base", schema)
         self._recent = warehouse.table(Zone.STAGING, f"{name}_recent", schema)
+        self._root = warehouse.root
         self._key = key
 
     @property
@@ -43,13 +48,26 @@ class CurrentTable:
     def is_blank(self) -> bool:
         return self._base.is_blank()
 
-    def merge(self, rows: DataFrame) -> None:
-        """Take in new versions. An older version never overwrites a newer one."""
-        latest = current_rows(rows, self._key)
-        if self.is_blank():
-            self._base.replace(latest)
-            return
-        self._recent.append(latest)
+    def merge(self, rows: DataFrame, on_change: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+        """Take in new versions. An older version never overwrites a newer one.
+
+        ``on_change`` is first shown the current rows of their keys as they are before the merge and after it.
+        """
+        with write_aside(current_rows(rows, self._key), self._root) as latest:
+            if on_change:
+                on_change(*self._before_and_after(latest.read()))
+            if self.is_blank():
+                self._base.replace(latest)
+            else:
+                self._recent.append(latest)
         if self._recent.location.size_bytes() > FOLD_SHARE * self._base.location.size_bytes():
-            self._base.replace(self.read())
+            self._base.rewrite(lambda base: current_rows(base.union(self._recent.read()), self._key))
             self._recent.truncate()
+
+    def _before_and_after(self, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """This scans the table, but does not shuffle it as long as the arriving keys are few enough to broadcast."""
+        if self.is_blank():
+            return latest.limit(0), latest
+        stored = self._base.read().union(self._recent.read())
+        before = current_rows(exists_in(stored, latest, self._key), self._key)
+        return before, current_rows(before.unionByName(latest), self._key)

@@ -1,4 +1,4 @@
-"""Tables that follow the customer and account feeds: current customers, their accounts and total balances."""
+"""Tables that follow the customer feed: the current customers, and customers with their accounts."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.customers.cleansing import cleansed_values
-from bankflow.entities import ACCOUNTS, CUSTOMERS, MONEY, TEXT, WHOLE, schema_of
+from bankflow.entities import CUSTOMERS, TEXT, WHOLE, schema_of
 from bankflow.plans.marts import (
     ACCOUNT_DETAILS,
     CUSTOMER_ACCOUNTS_SCHEMA,
@@ -18,10 +18,6 @@ from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.current_table import CurrentTable
 from bankflow.streaming.jobs import ChangeFeed, IncrementalJob
 
-BALANCES_SCHEMA = schema_of(
-    currency=TEXT, account_type=TEXT, account_status=TEXT, account_count=WHOLE, total_balance=MONEY
-)
-
 
 class CurrentCustomers(IncrementalJob):
     """Starts from a table of customers and merges each batch of updates into their cleansed current rows.
@@ -85,31 +81,3 @@ class LiveCustomerAccounts(IncrementalJob):
 
     def read(self) -> DataFrame:
         return self._pairs.read()
-
-
-class AccountBalances(IncrementalJob):
-    """Keeps the number and balance of current accounts per currency, type and status.
-
-    The totals are summed afresh from the current accounts, which takes a scan. Subtracting replaced balances instead
-    would let rounding errors pile up, and could never take back a NaN.
-    """
-
-    def __init__(self, warehouse: Warehouse, accounts: ChangeFeed):
-        super().__init__(warehouse, "account_balances")
-        self._accounts = CurrentTable(warehouse, "current_accounts", ACCOUNTS.feed_schema, ACCOUNTS.key)
-        self._totals = warehouse.table(Zone.ANALYTICS, "account_balances", BALANCES_SCHEMA)
-        self._feed = accounts
-
-    def stream(self) -> DataFrame:
-        return self._feed.stream()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._accounts.merge(batch)
-        self._totals.replace(
-            self._accounts.read()
-            .groupBy("currency", "account_type", "account_status")
-            .agg(F.count("*").alias("account_count"), F.sum("current_balance").alias("total_balance"))
-        )
-
-    def read(self) -> DataFrame:
-        return self._totals.read()

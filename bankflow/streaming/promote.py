@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from threading import Lock
 from typing import Self
+from uuid import UUID
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,27 +97,33 @@ class Promotion(IncrementalJob):
 
 
 class _IdleRecorder(StreamingQueryListener):
-    """Spark starts no batch when nothing is new, so a standing promotion learns of skipped runs from this listener."""
+    """Spark starts no batch when nothing is new, so a standing promotion learns of skipped runs from this listener.
+
+    Spark reports an idle stream at most every ten seconds by default, so shorter intervals record only some of them.
+    """
 
     def __init__(self, promotion: Promotion, query: StreamingQuery):
         self._promotion = promotion
-        self._run_id = query.runId
+        self._query = query
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        if str(event.progress.runId) == self._run_id and "addBatch" not in event.progress.durationMs:
-            self._promotion.record_skipped(datetime.now())
+        if "addBatch" not in event.progress.durationMs:
+            self._record_idle_run(event.progress.runId)
 
     def onQueryIdle(self, event) -> None:
-        if str(event.runId) == self._run_id:
-            self._promotion.record_skipped(datetime.now())
+        self._record_idle_run(event.runId)
 
     def onQueryTerminated(self, event) -> None:
-        if str(event.runId) == self._run_id:
+        if str(event.runId) == self._query.runId:
             self._promotion.spark.streams.removeListener(self)
 
+    def _record_idle_run(self, run_id: UUID) -> None:
+        if str(run_id) == self._query.runId and self._query.isActive:
+            self._promotion.record_skipped(datetime.now())
+
 
 def run_history(warehouse: Warehouse) -> DataFrame:
     """Every promotion run of every entity in order of time, with its state and the rows that it moved."""

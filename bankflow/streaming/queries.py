@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bankflow.entities import ACCOUNTS, CREDITS, CUSTOMERS, TRANSACTIONS, WATCHLISTS, Entity
 from bankflow.sources.extract import REPORTING_DAY, Extract
 from bankflow.sources.warehouse import Warehouse
-from bankflow.streaming.customers import AccountBalances, CurrentCustomers, LiveCustomerAccounts
+from bankflow.streaming.balances import AccountBalances
+from bankflow.streaming.customers import CurrentCustomers, LiveCustomerAccounts
 from bankflow.streaming.ingest import load_numbered_lines, quarantined_lines
 from bankflow.streaming.jobs import ChangeFeed, IncrementalJob
 from bankflow.streaming.promote import Promotion

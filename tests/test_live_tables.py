@@ -1,5 +1,6 @@
 """Tables kept up by streams end as their batch definitions say, whatever the batching and despite a crash."""
 
+import math
 from datetime import date, datetime
 
 import pytest
@@ -9,8 +10,9 @@ from bankflow.entities import ACCOUNTS, CUSTOMERS, INSTANT, TEXT, TRANSACTIONS,
 from bankflow.sources.extract import Extract
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming import queries
+from bankflow.streaming.balances import TOTALS_SCHEMA, AccountBalances
 from bankflow.streaming.current_table import CurrentTable
-from bankflow.streaming.customers import AccountBalances, CurrentCustomers, LiveCustomerAccounts
+from bankflow.streaming.customers import CurrentCustomers, LiveCustomerAccounts
 from bankflow.streaming.jobs import ChangeFeed
 from bankflow.streaming.transactions import DistinctTransactions, HourlyRisk, RiskAlerts
 from tests.failures import run_and_crash_after
@@ -67,6 +69,27 @@ def test_three_unordered_batches_with_a_crash_give_the_batch_result(spark, wareh
         assert_matches_sql(job.read(), sql_definition(query), str(tmp_path))
 
 
+def test_balances_take_back_outliers_exactly_even_across_a_crash_between_their_tables(spark, warehouse, tmp_path):
+    job = AccountBalances(warehouse, ChangeFeed(spark, ACCOUNTS, str(tmp_path)))
+
+    def deliver(day, **accounts):
+        rows = [
+            {"account_id": key, "currency": currency, "current_balance": balance, "loaded_at": datetime(2024, 1, day)}
+            for key, (currency, balance) in accounts.items()
+        ]
+        add_parquet_file(tmp_path, rows, ACCOUNTS.feed_schema)
+
+    def totals():
+        job.run()
+        return job.read().select("currency", "account_count", "total_balance")
+
+    deliver(1, a=("ARD", 0.1), b=("ARD", math.nan), c=("HVL", 1e300), d=("HVL", 0.25), e=("NVR", -math.inf))
+    assert_rows(totals(), [("ARD", 2, math.nan), ("HVL", 2, 1e300), ("NVR", 1, -math.inf)])
+    deliver(2, a=("ARD", None), b=("HVL", 0.5), c=("HVL", -1.0), e=("ARD", None))
+    run_and_crash_after(job, warehouse.table(Zone.ANALYTICS, "balance_totals", TOTALS_SCHEMA), "rewrite_for_batch")
+    assert_rows(totals(), [("ARD", 2, None), ("HVL", 3, -0.25)])
+
+
 def test_a_small_merge_leaves_the_base_table_alone(spark, warehouse):
     schema = schema_of(key=TEXT, value=TEXT, loaded_at=INSTANT)
     early, start, late = (datetime(2024, 1, day) for day in (1, 2, 3))
