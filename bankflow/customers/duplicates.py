@@ -17,7 +17,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.customers.links import groups_of, with_sharers
+from bankflow.customers.links import group_members, groups_of, with_sharers
 from bankflow.entities import CUSTOMERS
 from bankflow.functions.keys import address_key, email_key, name_words, phone_key
 from bankflow.functions.literals import text_array
@@ -26,6 +26,9 @@ from bankflow.operators.skew import lookup_join
 from bankflow.operators.versions import current_rows
 from bankflow.sources.scratch import materialize
 
+DETAILS = CUSTOMERS.columns[1:]
+PLACE = ("address", "city", "country")
+
 # Particles and suffixes that come and go from one spelling of a surname to the next.
 SURNAME_AFFIXES = "al bin da de del den der di du el ii iii jr la le sr st van von".split()
 
@@ -69,21 +72,27 @@ class People:
 
         Each field takes its latest usable value, the place moves as a whole, and ``customer_since`` is the earliest.
         """
+        current = current_rows(self._customers, "customer_id")
+        members = materialize(group_members(self._same_person()), "duplicate-ids")
+        alone = current.join(members, "customer_id", "left_anti").selectExpr(
+            "customer_id AS person_id", *DETAILS, "1L AS id_count"
+        )
+        return alone.unionByName(self._merged(current.join(members, "customer_id")))
+
+    def _merged(self, duplicates: DataFrame) -> DataFrame:
         usable = {"first_name": self._given, "last_name": F.get(self._surnames, 0), "date_of_birth": self._born}
-        place = ("address", "city", "country")
-        single = [name for name in CUSTOMERS.columns if name not in ("customer_id", "customer_since", *place)]
-        known_parts = sum(F.col(name).isNotNull().cast("int") for name in place)
+        single = [name for name in DETAILS if name not in ("customer_since", *PLACE)]
+        known_parts = sum(F.col(name).isNotNull().cast("int") for name in PLACE)
         return (
-            current_rows(self._customers, "customer_id")
-            .join(self.ids(), "customer_id")
-            .groupBy("person_id", "id_count")
+            duplicates.groupBy(F.col("group_id").alias("person_id"))
             .agg(
                 *(_best(F.col(name), usable.get(name, F.col(name)).isNotNull()).alias(name) for name in single),
-                _best(F.struct(*place), known_parts).alias("place"),
+                _best(F.struct(*PLACE), known_parts).alias("place"),
                 F.min("customer_since").alias("customer_since"),
+                F.count("*").alias("id_count"),
             )
             .select("*", "place.*")
-            .select("person_id", *CUSTOMERS.columns[1:], "id_count")
+            .drop("place")
         )
 
     def _same_person(self) -> DataFrame:

@@ -34,16 +34,20 @@ def linked_groups(customers: DataFrame) -> DataFrame:
     return groups_of(customers, edges)
 
 
-def groups_of(customers: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each distinct id with its ``group_id`` and ``group_size`` under the given edges. An unlinked id stands alone."""
+def group_members(edges: DataFrame) -> DataFrame:
+    """Each ``customer_id`` that the edges link to another, with its ``group_id`` and ``group_size``."""
     members = connected_components(edges).selectExpr("node AS customer_id", "component AS group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    linked = lookup_join(members, sizes, "group_id").unionByName(sizes.withColumn("customer_id", F.col("group_id")))
+    return lookup_join(members, sizes, "group_id").unionByName(sizes.withColumn("customer_id", F.col("group_id")))
+
+
+def groups_of(customers: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct id with its ``group_id`` and ``group_size`` under the given edges. An unlinked id stands alone."""
     return (
         customers.select("customer_id")
         .dropna()
         .distinct()
-        .join(linked, "customer_id", "left")
+        .join(group_members(edges), "customer_id", "left")
         .selectExpr(
             "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
         )

@@ -21,6 +21,8 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 class Landing:
+    """The files under ``root``, in which ``null_text`` spells a missing value."""
+
     def __init__(self, spark: SparkSession, root: str, null_text: str = NULL_TEXT):
         self.spark = spark
         self.root = Folder(spark, root)
