@@ -47,6 +47,18 @@ class Running:
     span: Span = Span.UP_TO
 
 
+@dataclass(frozen=True)
+class Trailing:
+    """Sums of ``values`` over the rows less than ``length`` before the current one, up to and including its ties.
+
+    Spark adds up a sliding frame afresh for every row. Here each sum is the difference of two running sums, so the
+    work is linear however many rows a frame holds.
+    """
+
+    length: int
+    values: Mapping[str, Column]
+
+
 class Timeline:
     """The order of rows within each ``key`` by ``position``, a bigint column without nulls.
 
@@ -66,33 +78,54 @@ class Timeline:
                 self._is_hot = is_among([key], list(hot))
                 self._cuts.update(_quantiles(sample.where(self._is_hot), position, sum(hot.values())))
 
-    def running(self, rows: DataFrame, **figures: Running) -> DataFrame:
-        """Add a column for each figure. It is null where its span holds no value."""
+    def running(self, rows: DataFrame, trailing: Trailing | None = None, **figures: Running) -> DataFrame:
+        """Add a column for each figure, null where its span holds no value, and one for each trailing sum."""
+        if trailing:
+            figures |= {name: Running(F.sum, F.zeroifnull(value)) for name, value in trailing.values.items()}
         valued = rows.withColumns({name: figure.value for name, figure in figures.items()})
         if not self._cuts:
-            return self._accumulate(valued, [self._key], figures)
+            return self._accumulate(valued, [self._key], figures, trailing)
 
-        sliced = self._with_slice(valued)
+        valued = valued.withColumn("_is_row", F.lit(True))
+        sliced = self._with_slice(self._with_echoes(valued, figures, trailing) if trailing else valued)
         members = sliced.withColumns(
             {
-                "_lane": F.pmod(row_salt(rows), self._lanes()).cast("int"),
+                "_lane": F.when(self._on_cut(), F.pmod(row_salt(rows), self._lanes())).otherwise(0).cast("int"),
                 **{name: F.when(~self._on_cut(), F.col(name)) for name in figures},
             }
         )
         # A seed has no position, which sorts it ahead of its slice in both directions.
         seeded = members.unionByName(self._seeds(sliced, figures), allowMissingColumns=True)
         return (
-            self._accumulate(seeded, [self._key, "_slice", "_lane"], figures)
-            .where(F.col(self._position).isNotNull())
-            .drop("_slice", "_lane")
+            self._accumulate(seeded, [self._key, "_slice", "_lane"], figures, trailing)
+            .where("_is_row")
+            .drop("_is_row", "_slice", "_lane")
         )
 
-    def _accumulate(self, rows: DataFrame, partition: list[str], figures: Mapping[str, Running]) -> DataFrame:
-        return rows.withColumns(
-            {
-                name: figure.combine(name).over(figure.span.window(partition, self._position))
-                for name, figure in figures.items()
-            }
+    def _accumulate(
+        self, rows: DataFrame, partition: list[str], figures: Mapping[str, Running], trailing: Trailing | None
+    ) -> DataFrame:
+        results = {
+            name: figure.combine(name).over(figure.span.window(partition, self._position))
+            for name, figure in figures.items()
+        }
+        if trailing:
+            in_order = Window.partitionBy(*partition).orderBy(self._position)
+            expired = in_order.rangeBetween(Window.unboundedPreceding, -trailing.length)
+            for name in trailing.values:
+                results[name] -= F.when(self._is_hot, 0).otherwise(F.coalesce(F.sum(name).over(expired), F.lit(0)))
+        return rows.withColumns(results)
+
+    def _with_echoes(self, valued: DataFrame, figures: Mapping[str, Running], trailing: Trailing) -> DataFrame:
+        """A hot key's row may expire in a later slice, so it gets an echo there that takes its values back out."""
+        is_row = F.col("_is_row")
+        echo = {
+            self._position: F.col(self._position) + trailing.length,
+            **{name: -F.col(name) if name in trailing.values else F.lit(None) for name in figures},
+        }
+        copies = F.explode(F.when(self._is_hot, F.lit([True, False])).otherwise(F.lit([True])))
+        return valued.withColumn("_is_row", copies).withColumns(
+            {name: F.when(is_row, F.col(name)).otherwise(value) for name, value in echo.items()}
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:

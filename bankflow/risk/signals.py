@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bankflow.functions.keys import category_key
 from bankflow.functions.measures import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
 from bankflow.functions.rules import is_high_risk
-from bankflow.operators.running import Running, Span, Timeline
+from bankflow.operators.running import Running, Span, Timeline, Trailing
 from bankflow.operators.versions import current_rows, with_version_as_of
 from bankflow.risk.scoring import with_risk_level
 
@@ -17,39 +17,15 @@ IN_PERSON_CHANNELS = ("atm", "in-branch")
 
 
 def velocity(transactions: DataFrame) -> DataFrame:
-    """Each dated transaction with its customer's activity in the 24 hours up to it, and the gap to the one before.
-
-    A transaction enters the count at its own instant and leaves it 24 hours later, which turns the sliding window
-    into a running sum. The work is linear even for a customer with millions of transactions a day.
-    """
-    entering = transactions.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL").select(
-        "transaction_id",
-        "customer_id",
-        "transaction_date",
-        epoch_micros(F.col("transaction_date")).alias("at"),
-        is_high_risk(F.col("amount")).alias("is_high"),
-    )
-    step, at = F.col("step"), F.col("at")
-    events = entering.withColumn("step", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumns(
-        {
-            "at": F.when(step == 1, at).otherwise(at + MICROS_PER_DAY),
-            **{name: F.when(step == 1, F.col(name)) for name in ("transaction_id", "transaction_date")},
-        }
-    )
-    counted = Timeline(entering, "customer_id", "at").running(
-        events,
-        count_24h=Running(F.sum, step),
-        high_24h=Running(F.sum, F.when(F.col("is_high"), step).otherwise(0)),
-        previous_at=Running(F.max, F.when(step == 1, at), Span.BEFORE),
-    )
-    return counted.where(step == 1).select(
-        "transaction_id",
-        "customer_id",
-        "transaction_date",
-        "count_24h",
-        "high_24h",
-        ((at - F.col("previous_at")) / MICROS_PER_SECOND).alias("seconds_since_previous"),
+    """Each dated transaction with its customer's activity in the 24 hours up to it, and the gap to the one before."""
+    shown, at = ("transaction_id", "customer_id", "transaction_date"), F.col("at")
+    dated = transactions.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL").select(
+        *shown, "amount", epoch_micros(F.col("transaction_date")).alias("at")
     )
+    last_day = Trailing(MICROS_PER_DAY, {"count_24h": F.lit(1), "high_24h": is_high_risk(F.col("amount")).cast("int")})
+    counted = Timeline(dated, "customer_id", "at").running(dated, last_day, previous=Running(F.max, at, Span.BEFORE))
+    gap = (at - F.col("previous")) / MICROS_PER_SECOND
+    return counted.select(*shown, *last_day.values, gap.alias("seconds_since_previous"))
 
 
 def with_credit_at_the_time(transactions: DataFrame, credits: DataFrame) -> DataFrame:

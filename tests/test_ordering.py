@@ -4,20 +4,26 @@ from collections import Counter, defaultdict
 from random import Random
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from bankflow.operators.layout import clustered
 from bankflow.operators.median import exact_median
 from bankflow.operators.numbering import with_ordinal, with_serial
-from bankflow.operators.running import Running, Span, Timeline
+from bankflow.operators.running import Running, Span, Timeline, Trailing
 from tests.support import assert_rows, frame, largest_partition_share, settings
 
 
-def test_running_figures_equal_brute_force(spark, either_size):
+def timeline_rows():
+    """Two hot keys spread over time, one that is stacked on a single position, and many ordinary ones."""
     draw = Random(1)
     keys = ["spread"] * 250 + [None] * 60 + [f"k{number % 30}" for number in range(90)]
     rows = [(key, draw.randrange(-50, 50), draw.choice([None, 1, 5, -7])) for key in keys]
-    rows += [("stacked", 3, 2)] * 150 + [("stacked", 2, 9), ("stacked", 4, None)]
+    return rows + [("stacked", 3, 2)] * 150 + [("stacked", 2, 9), ("stacked", 4, None), ("stacked", 10, 1)]
+
+
+def test_running_figures_equal_brute_force(spark, either_size):
+    rows = timeline_rows()
 
     def combined(combine, key, covers):
         values = [value for other, at, value in rows if other == key and covers(at) and value is not None]
@@ -37,6 +43,18 @@ def test_running_figures_equal_brute_force(spark, either_size):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("length", [1, 7, 60])
+def test_trailing_sums_equal_brute_force(spark, either_size, length):
+    rows = timeline_rows()
+    table = frame(spark, rows, "key string, at bigint, value bigint").repartition(5)
+    result = Timeline(table, "key", "at").running(table, Trailing(length, {"recent": F.col("value")}))
+    expected = [
+        (key, at, own, sum(value or 0 for other, then, value in rows if other == key and at - length < then <= at))
+        for key, at, own in rows
+    ]
+    assert_rows(result, expected)
+
+
 def test_running_figures_spread_a_hot_key_and_a_mass_of_ties(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
         rows = spark.range(90_000).selectExpr("if(id % 3 < 2, id % 3, id) AS key", "if(id % 3 = 0, 7, id) AS at", "id")
