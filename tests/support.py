@@ -77,6 +77,11 @@ def add_parquet_file(folder: Path, rows: Iterable[Mapping | Sequence], schema: S
     hidden.rename(folder / hidden.name[1:])
 
 
+def stored_rows(extract: str, table: str, *columns: str) -> list[tuple]:
+    """Some columns of an extract's table, read without Spark."""
+    return values_of(pq.read_table(Path(extract, f"{table}.parquet"), columns=list(columns)).to_pylist(), columns)
+
+
 def land_file(landing: Landing, entity: Entity, name: str, lines: Iterable[str]) -> None:
     path = Path(landing.root.path, entity.name, name)
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -12,7 +12,7 @@ from bankflow.customers.updates import customer_master, upsert
 from bankflow.entities import CUSTOMERS
 from bankflow.synthetic.generator import Generator, invented_countries
 from tests.odd_extract import odd_rows
-from tests.support import assert_rows, frame, run_sql
+from tests.support import assert_rows, frame, stored_rows
 
 TODAY = date(2024, 9, 1)
 BORN = date(1980, 5, 17)
@@ -91,8 +91,8 @@ def test_planted_duplicates_are_found_despite_a_switchboard_and_a_placeholder_bi
 
 
 def test_every_id_of_an_odd_extract_ends_in_exactly_one_record(spark, odd_extract):
-    every_id = "SELECT DISTINCT customer_id FROM (FROM raw_customers UNION FROM customer_updates)"
+    delivered = (stored_rows(odd_extract, table, "customer_id") for table in ("raw_customers", "customer_updates"))
     ids = customer_person_ids(spark, odd_extract)
-    assert_rows(ids.select("customer_id"), run_sql(f"{every_id} WHERE customer_id IS NOT NULL", odd_extract).fetchall())
+    assert_rows(ids.select("customer_id"), set().union(*delivered) - {(None,)})
     records = resolve_duplicate_customers(spark, odd_extract)
     assert_rows(records.select("person_id", "id_count"), ids.groupBy("person_id").count())

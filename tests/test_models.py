@@ -1,6 +1,7 @@
 """The models on held-out rows, on planted anomalies and on awkward values."""
 
 import math
+from collections import defaultdict
 from datetime import datetime
 from random import Random
 
@@ -14,16 +15,9 @@ from bankflow.models.anomalies import anomaly_scores
 from bankflow.models.credit_score import fit_score_model, with_estimated_score
 from bankflow.models.fraud import FraudModel
 from bankflow.sources.extract import Extract
-from tests.support import assert_matches_sql, frame, physical_plan, sample_extract
+from tests.support import assert_rows, frame, physical_plan, sample_extract, stored_rows
 
 SAMPLES = ["sf0.01", "sf0.1"]
-PAYMENT_HABITS = """
-SELECT customer_id, count(*) AS transaction_count, avg(ln(amount)) AS mean_log_amount,
-    count(*) FILTER (channel IN ('online', 'mobile')) / count(*) AS digital_share
-FROM raw_transactions
-WHERE customer_id IS NOT NULL AND amount > 0 AND isfinite(amount)
-GROUP BY customer_id
-"""
 
 
 def area_under_roc(flags, scores):
@@ -87,8 +81,12 @@ def test_segments_are_compact_and_all_used(spark, size):
 
 
 def test_payment_habits_of_odd_transactions(spark, odd_extract):
-    segmented = queries.customer_segments(spark, odd_extract)
-    assert_matches_sql(segmented.where("segment BETWEEN 0 AND 4").drop("segment"), PAYMENT_HABITS, odd_extract)
+    payments = defaultdict(list)
+    for customer, amount, channel in stored_rows(odd_extract, "raw_transactions", "customer_id", "amount", "channel"):
+        if customer is not None and amount is not None and 0 < amount < math.inf:
+            payments[customer].append((math.log(amount), channel in ("online", "mobile")))
+    habits = [(customer, len(own), *np.mean(own, axis=0).tolist()) for customer, own in payments.items()]
+    assert_rows(queries.customer_segments(spark, odd_extract).where("segment BETWEEN 0 AND 4").drop("segment"), habits)
 
 
 def test_planted_anomalies_stand_out_for_their_own_customer(spark):
@@ -117,4 +115,4 @@ def test_planted_anomalies_stand_out_for_their_own_customer(spark):
 def test_every_odd_transaction_gets_a_finite_anomaly_score(spark, large, odd_extract):
     scores = queries.transaction_anomaly_scores(spark, odd_extract).where("anomaly_score BETWEEN 0 AND 1000")
     shown = scores.columns[:4]
-    assert_matches_sql(scores.select(*shown), f"SELECT {', '.join(shown)} FROM raw_transactions", odd_extract)
+    assert_rows(scores.select(*shown), stored_rows(odd_extract, "raw_transactions", *shown))

@@ -1,12 +1,12 @@
 """The estimates stay within their stated errors of the exact figures."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from bankflow.risk import queries, sketches
-from tests.support import run_sql, sample_extract
+from tests.support import sample_extract, stored_rows
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -15,25 +15,23 @@ def extract(request, odd_extract):
 
 
 def test_active_customers_are_within_five_percent(spark, extract):
-    exact = run_sql(
-        """SELECT location_country, CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
-               count(DISTINCT customer_id)
-           FROM raw_transactions
-           WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
-           GROUP BY GROUPING SETS ((location_country, month_start), (location_country))""",
-        extract,
-    ).fetchall()
+    exact = defaultdict(set)
+    rows = stored_rows(extract, "raw_transactions", "customer_id", "transaction_date", "location_country")
+    for customer, at, country in rows:
+        if customer is not None and at is not None:
+            exact[country, at.date().replace(day=1)].add(customer)
+            exact[country, None].add(customer)
     estimates = queries.approx_active_customers(spark, extract).collect()
     estimated = {(country, month): customers for country, month, customers in estimates}
     assert len(estimates) == len(exact)
-    for country, month, customers in exact:
-        assert estimated[country, month] == pytest.approx(customers, rel=0.05, abs=2)
+    for group, customers in exact.items():
+        assert estimated[group] == pytest.approx(len(customers), rel=0.05, abs=2)
 
 
 def test_percentiles_are_real_amounts_within_a_thousandth_of_their_rank(spark, extract):
     amounts = defaultdict(list)
-    ordered = "SELECT currency, amount FROM raw_transactions WHERE amount IS NOT NULL ORDER BY amount"
-    for currency, amount in run_sql(ordered, extract).fetchall():
+    rows = [row for row in stored_rows(extract, "raw_transactions", "currency", "amount") if row[1] is not None]
+    for currency, amount in sorted(rows, key=lambda row: (math.isnan(row[1]), row[1])):
         amounts[currency].append(amount)
     estimates = queries.approx_amount_quantiles(spark, extract).collect()
     assert len(estimates) == 6 * len(amounts)
@@ -53,9 +51,9 @@ def assert_heavy_customers(found, exact):
 
 
 def test_heavy_customers(spark, extract):
-    counts = "SELECT customer_id, count(*) FROM raw_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id"
-    found = queries.approx_heavy_customers(spark, extract).collect()
-    assert_heavy_customers(found, dict(run_sql(counts, extract).fetchall()))
+    customers = (customer for (customer,) in stored_rows(extract, "raw_transactions", "customer_id"))
+    exact = Counter(customer for customer in customers if customer is not None)
+    assert_heavy_customers(queries.approx_heavy_customers(spark, extract).collect(), exact)
 
 
 def test_heavy_customers_near_the_threshold_among_more_customers_than_counters(spark):
