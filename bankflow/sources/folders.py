@@ -46,9 +46,11 @@ class Folder:
         if not self._file_system.exists(self._hadoop_path):
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        if not paths:
+            return []
         # The listing leaves the JVM as one string, "{path,path}". A call per entry is too slow for a week of batches.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{self.absolute}/")[1:]
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_bytes(self) -> int:

@@ -32,13 +32,14 @@ VALUE_FORMS = {
     FLAG: r"(?i:true|false)",
 }
 
+# A field and its comma. The group keeps an opening quote, as a sign that the field was quoted, but not a closing one.
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+_FIELD = r'("(?:[^"]++|"")*+(?=")|(?!")[^,]*+)"?,'
 
-# A line's fields with their quotes, or null if the quoting is broken. Most lines need no pattern at all.
+# A line's fields, or null if the quoting is broken. Most lines need no pattern at all.
 _FIELDS = rf"""
     CASE WHEN NOT contains(line, '"') THEN split(line, ',')
-         WHEN line || ',' RLIKE r'\A(?:(?:{_FIELD}),)*+\z' THEN regexp_extract_all(line || ',', r'\G({_FIELD}),')
+         WHEN line || ',' RLIKE r'\A(?:{_FIELD})*+\z' THEN regexp_extract_all(line || ',', r'\G{_FIELD}')
     END"""
 
 
@@ -55,8 +56,8 @@ def data_line_test(entity: Entity) -> str:
 def _text(place: int, null_text: str) -> str:
     """SQL for a field's text without its quotes, or null if it spells null."""
     field = f"get(_fields, {place})"
-    spellings = ", ".join(map(sql_text, ("", '""', null_text, f'"{null_text}"')))
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    spellings = ", ".join(sql_text(quote + text) for text in ("", null_text) for quote in ("", '"'))
+    unquoted = f"""replace(substring({field}, 2), '""', '"')"""
     return f"""CASE WHEN {field} IN ({spellings}) THEN NULL WHEN {field} LIKE '"%' THEN {unquoted} ELSE {field} END"""
 
 

@@ -4,6 +4,7 @@ import csv
 import gzip
 import os
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -128,3 +129,29 @@ def test_exports_suit_the_loads_and_other_csv_readers(spark, landing):
     records = list(csv.reader(path.read_text(encoding="utf-8").splitlines()))
     assert records == [header(WATCHLISTS).split(","), [*row[:3], "", "2024-01-05"]]
     assert_rows(landing.read(WATCHLISTS)[0], [(*row[:2], None, None, row[4], None)])
+
+
+def fields_by_hand(line):
+    """A line's fields as the dialect describes them, one character at a time; None if the quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted":
+            state = "closed" if character == '"' else state
+            fields[-1] += character.strip('"')
+        elif character == ",":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "quoted"
+        elif state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "plain"
+    return None if state == "quoted" else [field or None for field in fields]
+
+
+def test_every_short_mix_of_quotes_and_commas_is_split_as_by_hand(spark):
+    lines = ["".join(characters) + ",," for length in range(9) for characters in product('a,"', repeat=length)]
+    expected = [(*fields, None) for fields in map(fields_by_hand, lines) if fields and len(fields) == 5]
+    assert_rows(accepted(checked(spark, WATCHLISTS, lines)), expected)

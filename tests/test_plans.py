@@ -5,6 +5,8 @@ import re
 import pytest
 
 from bankflow.definitions import ready_made_queries
+from bankflow.entities import ENTITIES
+from bankflow.sources.landing import in_reading_order
 from tests.support import physical_plan, sample_extract, settings
 
 QUERIES = ready_made_queries()
@@ -58,3 +60,11 @@ def test_the_flag_filter_reaches_the_scan(spark):
 
 def test_rankings_are_trimmed_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit .* Partial", plan_of(spark, "top_risky_merchants"))
+
+
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
+def test_the_line_check_is_small_enough_to_be_compiled(spark, landing, entity, capsys):
+    """The JVM only interprets a method of more than 8000 bytes, which halves the speed of a load."""
+    landing.check(in_reading_order(landing.lines(entity)), entity).explain("codegen")
+    (method_bytes,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(method_bytes) < 7500
