@@ -19,6 +19,8 @@ from bankflow.sources.warehouse import REJECTS_SCHEMA
 # Only a line feed ends a line. Large files are still split among tasks.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+_BLOCK = ["file_name", "part", "block"]
+
 
 class Landing:
     """The files under ``root``, in which ``null_text`` spells a missing value."""
@@ -57,15 +59,18 @@ class Landing:
     def locate(self, text: DataFrame, entity: Entity) -> DataFrame:
         """Label a batch or streaming text scan with each line's ``file_name``, ``part`` and ``block``.
 
-        The part is the path below the entity's folder, and the block is the range of it that one task reads.
+        The part is empty for a plain file and ``/<name>`` in a folder of parts. The block is the range of it that one
+        task reads.
         """
-        located = text.select(
-            _path_below(self.folder(entity)).alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
-        return located.withColumn("part", _decoded(F.col("part"))).withColumn(
-            "file_name", F.substring_index("part", "/", 1)
+        return (
+            text.select(
+                _path_below(self.folder(entity)).alias("path"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.col("value").alias("line"),
+            )
+            .withColumn("path", _decoded(F.col("path")))
+            .withColumn("file_name", F.substring_index("path", "/", 1))
+            .selectExpr("file_name", "substr(path, length(file_name) + 1) AS part", "block", "line")
         )
 
     def check(self, lines: DataFrame, entity: Entity) -> DataFrame:
@@ -89,10 +94,10 @@ def blocks_of(lines: DataFrame, **tallies: Column) -> DataFrame:
     Adding the block's ``offset`` to a line's ``place`` gives the line's number in its part. The window covers the
     blocks of one part, not its lines, so a file may be of any size.
     """
-    in_part = Window.partitionBy("part").orderBy("block")
+    in_part = Window.partitionBy("file_name", "part").orderBy("block")
     aggregates = {"lines": F.count("*"), "last_place": F.max("place"), **tallies}
     return (
-        lines.groupBy("file_name", "part", "block")
+        lines.groupBy(*_BLOCK)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .withColumn("offset", F.sum("lines").over(in_part) - F.col("last_place"))
     )
@@ -103,9 +108,9 @@ def numbered_rejects(checked: DataFrame, blocks: DataFrame, entity: Entity) -> D
 
     A line from a folder of parts is filed under ``<folder>/<part>``, so its number says where to look for it.
     """
-    placed = rejected(checked).join(blocks.select("part", "block", "offset"), ["part", "block"], "left")
-    whereabouts = {"entity": F.lit(entity.name), "file_name": F.col("part"), "line_no": F.expr("place + offset")}
-    return placed.withColumns(whereabouts).select(*REJECTS_SCHEMA.fieldNames())
+    placed = rejected(checked).join(blocks.select(*_BLOCK, "offset"), _BLOCK, "left")
+    whereabouts = {"file_name": F.concat("file_name", "part"), "line_no": F.col("place") + F.col("offset")}
+    return placed.withColumns({"entity": F.lit(entity.name), **whereabouts}).select(*REJECTS_SCHEMA.fieldNames())
 
 
 def _path_below(folder: Folder) -> Column:
