@@ -5,10 +5,12 @@ from datetime import date
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from bankflow.cli import build_parser, execute
 from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from bankflow.plans.pipelines import Pipeline
+from bankflow.session import side_by_side
 from bankflow.sources.warehouse import Zone
 from tests.support import assert_rows, land_file
 
@@ -119,3 +121,23 @@ def test_a_standing_pipeline_stages_and_cleanses_files_as_they_land(warehouse, l
         for job in standing:
             job.stop()
     assert_rows(warehouse.scan(Zone.STAGING, CUSTOMERS).select("first_name"), [("AnaLu",)])
+
+
+def test_watching_ends_with_the_error_of_a_failed_job_and_stops_the_others(spark, bankflow, warehouse, landing):
+    raw = warehouse.raw(ACCOUNTS)
+    raw.append_batch(raw.read(), batch_id=7)
+    land_file(landing, ACCOUNTS, "a.csv", [ACCOUNT_LINE])
+    with pytest.raises(StreamingQueryException, match="the position of its stream was lost"):
+        bankflow(f"watch --warehouse {warehouse.root.path} --name {warehouse.name} --landing '{landing.root.path}'")
+    assert not spark.streams.active
+
+
+def test_one_failing_job_does_not_cut_short_those_beside_it(spark):
+    finished = []
+
+    def job(number):
+        finished.append(spark.range(6 // number).count())
+
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, job, [0, 1, 2])
+    assert sorted(finished) == [3, 6]
