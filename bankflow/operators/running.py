@@ -75,8 +75,9 @@ class Timeline:
             return
         with cached(key_sample(rows, [key], key, position)) as sample:
             if hot := hot_keys(sample):
-                self._is_hot = is_among([key], list(hot))
-                self._cuts.update(_quantiles(sample.where(self._is_hot), position, sum(hot.values())))
+                is_hot = is_among([key], list(hot))
+                if cuts := _quantiles(sample.where(is_hot), position, sum(hot.values())):
+                    self._is_hot, self._cuts = is_hot, Counter(cuts)
 
     def running(self, rows: DataFrame, trailing: Trailing | None = None, **figures: Running) -> DataFrame:
         """Add a column for each figure, null where its span holds no value, and one for each trailing sum."""

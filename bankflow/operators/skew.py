@@ -104,9 +104,9 @@ def _salted_join(
 
 def _salted(rows: DataFrame, keys: Sequence[str], split: Pieces, copy: Pieces) -> DataFrame:
     """Add ``_piece``: one of its key's pieces for a row to split, each of them for a row to copy, and otherwise 0."""
-    pieces = F.col("_piece")
+    pieces = F.col("_pieces")
     own_piece = F.when(pieces > 1, F.pmod(row_salt(rows), pieces)).otherwise(0).cast("int") if split else F.lit(0)
-    salted = rows.withColumn("_piece", _pieces(keys, split)).withColumn("_piece", own_piece)
+    salted = rows.withColumn("_pieces", _pieces(keys, split)).withColumn("_piece", own_piece).drop("_pieces")
     if not copy:
         return salted
     return salted.withColumn("_piece", F.explode(F.sequence("_piece", F.col("_piece") + _pieces(keys, copy) - 1)))

@@ -11,7 +11,7 @@ from bankflow.operators.layout import clustered
 from bankflow.operators.median import exact_median
 from bankflow.operators.numbering import with_ordinal, with_serial
 from bankflow.operators.running import Running, Span, Timeline, Trailing
-from tests.support import assert_rows, frame, largest_partition_share, settings
+from tests.support import as_if_large, assert_rows, frame, largest_partition_share, settings
 
 
 def timeline_rows():
@@ -55,6 +55,16 @@ def test_trailing_sums_equal_brute_force(spark, either_size, length):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("cuts", [[], [-1000], [3, 3, 3, 49]])
+def test_results_do_not_depend_on_the_cuts_that_the_sample_gives(spark, monkeypatch, cuts):
+    table = frame(spark, timeline_rows(), "key string, at bigint, value bigint")
+    recent = Trailing(7, {"recent": F.col("value")})
+    expected = Timeline(table, "key", "at").running(table, recent).collect()
+    monkeypatch.setattr("bankflow.operators.running._quantiles", lambda *_: cuts)
+    with as_if_large(spark):
+        assert_rows(Timeline(table, "key", "at").running(table, recent), expected)
+
+
 def test_running_figures_spread_a_hot_key_and_a_mass_of_ties(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
         rows = spark.range(90_000).selectExpr("if(id % 3 < 2, id % 3, id) AS key", "if(id % 3 = 0, 7, id) AS at", "id")
