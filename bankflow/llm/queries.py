@@ -6,10 +6,26 @@ The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm.columns import lower_ascii, or_empty, word_count
+from bankflow.llm.columns import is_held_out, lower_ascii, or_empty, word_count
+from bankflow.llm.context_mixing import train_language_model
+from bankflow.llm.decontamination import with_leaks
 from bankflow.llm.exact_dedup import CopyRule, exact_duplicates
 from bankflow.llm.jaccard_join import JaccardJoin
-from bankflow.llm.recipe import read_table, training_mix
+from bankflow.llm.licenses import with_licenses
+from bankflow.llm.main_text import extract_main_text
+from bankflow.llm.recipe import LANGUAGE_FOLDS, TOXICITY_FOLDS, read_table, toxicity_model, training_mix
+from bankflow.llm.suffix_dedup import remove_repeats
+from bankflow.llm.word_counts import UnigramModel
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability by context mixing and by word counts, both learned without the held-out tenth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", is_held_out(LANGUAGE_FOLDS).alias("held_out"), "text")
+    training = docs.where("NOT held_out")
+    scored = UnigramModel(training).score(train_language_model(training).score(docs))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +34,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return training_mix(sized, F.col("size")).usage().select("doc_id", "size", "source_size", "target", "taken")
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's license notices, with the license and coverage of the best covered, the first on a tie."""
+    scanned = with_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    coverage = F.array_max("licenses.coverage")
+    best = F.get(F.filter("licenses", lambda notice: notice.coverage == coverage), 0)
+    return scanned.select("doc_id", best.license.alias("license"), F.zeroifnull(coverage).alias("coverage"), "licenses")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the labels of the held-out fifth."""
+    score = toxicity_model(spark, folder).score("text").alias("score")
+    scored = read_table(spark, folder, "documents").select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates: a Jaccard similarity of 0.8 on five-word shingles links them."""
     return JaccardJoin(read_table(spark, folder, "documents")).components()
@@ -29,3 +65,21 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", digest)
     groups = exact_duplicates(docs, CopyRule(lower_ascii, keep_largest_id=True))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is contaminated, and by which benchmark items where."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    searched = with_leaks(docs, read_table(spark, folder, "benchmark"))
+    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated stretches of 400 bytes, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

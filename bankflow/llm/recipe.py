@@ -2,8 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from bankflow.llm.columns import is_held_out
 from bankflow.llm.fair_mixing import Mixture, cyclic_weights, mix_sources
+from bankflow.llm.toxicity import ToxicityModel, train_toxicity_model
 
+# One document in so many is held out of training, so that each model can be measured.
+LANGUAGE_FOLDS, TOXICITY_FOLDS = 10, 5
 # The weights that the sources get in turn, the size of the mix against the corpus, and how often a text may be used.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -14,6 +18,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    labels = read_table(spark, folder, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
 def training_mix(docs: DataFrame, size: Column | None = None) -> Mixture:
     weights = cyclic_weights(docs, SOURCE_WEIGHTS)
     return mix_sources(docs, weights, budget_share=MIX_SHARE, max_epochs=MAX_EPOCHS, size=size)
