@@ -20,22 +20,12 @@ from pyspark.sql.types import StructType
 from bankflow.entities import Entity
 from bankflow.sources.landing import Landing
 
-EXTRACT_TABLES = (
-    "raw_transactions",
-    "raw_customers",
-    "raw_accounts",
-    "raw_credits",
-    "raw_watchlists",
-    "customer_updates",
-    "role_mapping",
-    "landing_lines",
-    "countries",
-)
-
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def sample_extract(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample extracts sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 
@@ -121,10 +111,8 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
 
 def run_sql(sql: str, extract: str) -> duckdb.DuckDBPyRelation:
     database = duckdb.connect()
-    for table in EXTRACT_TABLES:
-        path = Path(extract, f"{table}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(extract).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database.sql(sql)
 
 
