@@ -24,7 +24,7 @@ COUNT_PRIOR = 0.3
 FIRST_STRETCH, LONGEST_STRETCH = 64, 4096
 # Steps shrink with the number of uses, and the starting values count as so many.
 WEIGHT_INERTIA, OFFSET_INERTIA = 300, 60
-WEIGHT_RATE, OFFSET_RATE = 0.6, 4.0
+WEIGHT_RATE, OFFSET_RATE = 1.0, 4.0
 _LOGIT_LIMIT = 14
 # Log-odds are stored as one byte each, in this unit, so that the tables stay in the processor's cache.
 _LOGIT_UNIT = np.float32(1 / 12)
@@ -86,7 +86,7 @@ class BitMixer:
         while done < block.sizes.max():
             length = min(max(done, FIRST_STRETCH), LONGEST_STRETCH)
             counts = np.minimum(block.sizes[block.sizes > done] - done, length)
-            places = ranges(starts[: len(counts)], counts)
+            places = ranges(starts[: len(counts)] + done, counts)
             order = np.argsort(-depths.take(places), kind="stable")
             places, pieces = places.take(order), np.repeat(np.arange(len(counts)), counts).take(order)
             widths = np.searchsorted(-depths.take(places), -np.arange(depths[places[0]], dtype=np.int8)).tolist()
