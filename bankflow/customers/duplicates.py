@@ -1,18 +1,18 @@
 """Recognising people who are registered under several ids, and merging their records.
 
-A person is known by three traits: given name, surname and birth date. Two ids are the same person if some of their
-rows share an address, an email or a phone number and agree on two traits. So a missing name, a new surname or a
-placeholder birth date does not hide a duplicate. Three cautions keep different people apart:
+A person is known by three traits: given name, surname and birth date. Ids whose rows share an address, an email or a
+phone number and agree on two traits or more are one person if that is far likelier than coincidence. One rule weighs
+every case: the fewer ids share the contact and the rarer the values are, the better the odds. So a missing name or a
+new surname does not hide a duplicate at home, while namesakes who give the same switchboard stay apart. Further:
 
-* A different given name or birth date speaks against a match, as with twins, or a parent and child of one name.
+* A different given name or birth date speaks against a match, as with twins, or a parent and child of one name. A date
+  speaks the less, the more of its holders must have typed it in for want of their real one.
 * A row that lacks such a trait and could belong to either of two people is joined to neither.
-* A contact that more than a household shares, such as a switchboard, counts only if all three traits agree.
 
 Rows are grouped on these keys and linked to their group's smallest id. No pairs of rows are formed.
 """
 
 from datetime import date
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +32,14 @@ PLACE = ("address", "city", "country")
 # Particles and suffixes that come and go from one spelling of a surname to the next.
 SURNAME_AFFIXES = "al bin da de del den der di du el ii iii jr la le sr st van von".split()
 
-# A birth date that is this many times as common as the average one was typed in for want of the real one.
-PLACEHOLDER_FACTOR = 5
-# A contact that more ids share is public.
-LARGEST_HOUSEHOLD = 20
-
-
-def placeholder_birth_dates(customers: DataFrame, today: date) -> list[date]:
-    """Plausible birth dates that too many customers have. One count is fetched for each day of a century at most."""
-    people = dict(
-        customers.where(is_plausible_birth_date(F.col("date_of_birth"), today))
-        .groupBy("date_of_birth")
-        .agg(F.count_distinct("customer_id"))
-        .collect()
-    )
-    usual = fmean(people.values() or [0])
-    return sorted(day for day, count in people.items() if count >= PLACEHOLDER_FACTOR * usual)
+# How many times likelier than coincidence a match must be.
+MIN_ODDS = 2
+# What is assumed beforehand: the share of people with a second id, and how many sharers of a contact are one family.
+DUPLICATE_SHARE = 0.01
+RELATIVES = 3
+# A value's share is taken as if there were so many more people, so that nothing looks common in a handful of rows.
+UNSEEN_PEOPLE = 100
+TRAITS = ("given", "surname", "born")
 
 
 class People:
@@ -57,9 +49,10 @@ class People:
         self._customers = customers.where(F.col("customer_id").isNotNull())
         birth = F.col("date_of_birth")
         believable = is_plausible_birth_date(birth, today) & (birth <= today)
-        self._born = F.when(believable & ~birth.isin(placeholder_birth_dates(self._customers, today)), birth)
+        self._born = F.when(believable, birth).cast("string")
         self._given = F.get(name_words(F.col("first_name")), 0)
         self._surnames = F.array_except(name_words(F.col("last_name")), text_array(SURNAME_AFFIXES))
+        self._values = self._value_statistics()
 
     def ids(self) -> DataFrame:
         """Each ``customer_id`` with its ``person_id`` and that person's number of ids."""
@@ -80,13 +73,18 @@ class People:
         return alone.unionByName(self._merged(current.join(members, "customer_id")))
 
     def _merged(self, duplicates: DataFrame) -> DataFrame:
-        usable = {"first_name": self._given, "last_name": F.get(self._surnames, 0), "date_of_birth": self._born}
+        quality = {
+            "first_name": self._given.isNotNull(),
+            "last_name": F.get(self._surnames, 0).isNotNull(),
+            "date_of_birth": -F.col("of_born.doubt"),
+        }
         single = [name for name in DETAILS if name not in ("customer_since", *PLACE)]
         known_parts = sum(F.col(name).isNotNull().cast("int") for name in PLACE)
         return (
-            duplicates.groupBy(F.col("group_id").alias("person_id"))
+            self._with_statistics(duplicates.withColumn("born", self._born), "born")
+            .groupBy(F.col("group_id").alias("person_id"))
             .agg(
-                *(_best(F.col(name), usable.get(name, F.col(name)).isNotNull()).alias(name) for name in single),
+                *(_best(F.col(name), quality.get(name, F.lit(0))).alias(name) for name in single),
                 _best(F.struct(*PLACE), known_parts).alias("place"),
                 F.min("customer_since").alias("customer_since"),
                 F.count("*").alias("id_count"),
@@ -95,20 +93,45 @@ class People:
             .drop("place")
         )
 
+    def _with_traits(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"given": self._given, "born": self._born, "surname": F.explode_outer(self._surnames)})
+
+    def _value_statistics(self) -> DataFrame:
+        """For each value of a trait, the ``chance`` that a stranger has it too, and the ``doubt`` that it is genuine.
+
+        The doubt about a date is the share of its holders beyond the most that a usual day would have by chance.
+        """
+        held = self._with_traits(self._customers).unpivot("customer_id", list(TRAITS), "trait", "value").dropna()
+        counts = materialize(held.groupBy("trait", "value").agg(F.count_distinct("customer_id").alias("ids")), "traits")
+        people = self._customers.select("customer_id").distinct().count()
+        usual = counts.where("trait = 'born'").select(F.avg("ids")).first()[0] or 0
+        excess = F.when(F.col("trait") == "born", 1 - (usual + 6 * usual**0.5) / F.col("ids"))
+        chance = ((F.col("ids") - 1) / (people + UNSEEN_PEOPLE)).alias("chance")
+        return counts.select("trait", "value", F.struct(chance, F.greatest(excess, F.lit(1e-12)).alias("doubt")))
+
+    def _with_statistics(self, rows: DataFrame, *traits: str) -> DataFrame:
+        for trait in traits:
+            values = self._values.where(F.col("trait") == trait).drop("trait").toDF(trait, f"of_{trait}")
+            rows = lookup_join(rows, values, trait, "left")
+        return rows
+
     def _same_person(self) -> DataFrame:
-        claims = materialize(self._claims(), "identity-claims")
-        undisputed = (
-            claims.groupBy("claim")
+        """A claim's odds fall by the doubt about each of its differing third traits, except the most genuine one."""
+        claims, doubt = materialize(self._claims(), "identity-claims"), F.col("doubt")
+        upheld = (
+            claims.groupBy("claim", "odds", "third", "doubt")
+            .agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
+            .groupBy("claim", "odds")
             .agg(
-                F.min("customer_id").alias("b"),
-                (F.min("customer_id") < F.max("customer_id")).alias("shared"),
-                F.min("third").eqNullSafe(F.max("third")).alias("agreed"),
+                F.min("first").alias("b"),
+                F.max("last").alias("last"),
+                F.coalesce(F.product(doubt) / F.min(doubt), F.lit(1)).alias("agreement"),
             )
-            .where("shared AND agreed")
+            .where(f"b < last AND odds * agreement >= {MIN_ODDS}")
             .select("claim", "b")
         )
         members = claims.selectExpr("claim", "customer_id AS a")
-        return lookup_join(members, undisputed, "claim").select("a", "b").distinct()
+        return lookup_join(members, upheld, "claim").select("a", "b").distinct()
 
     def _candidates(self) -> DataFrame:
         """Each row once per ``contact`` that it shares with another id. Most rows share none and go no further."""
@@ -118,26 +141,27 @@ class People:
         return with_sharers(given.dropna(subset="contact"))
 
     def _claims(self) -> DataFrame:
-        """Per row and contact, a digest of each set of traits that may identify it. A ``third`` must not differ."""
-        traits = self._candidates().select(
-            "customer_id",
-            "contact",
-            (F.col("sharers") <= LARGEST_HOUSEHOLD).alias("is_private"),
-            self._given.alias("given"),
-            self._born.cast("string").alias("born"),
-            self._surnames.alias("surnames"),
-        )
+        """Per row and contact, a digest of each set of traits that may identify it, with the ``third`` one left out.
+
+        ``odds`` sets the duplicates to be expected among the contact's other sharers against the strangers and
+        relatives to be expected with the same values.
+        """
+        traits = self._with_statistics(materialize(self._with_traits(self._candidates()), "candidates"), *TRAITS)
+        others = F.col("sharers") - 1
         trait_sets = F.expr(
-            """stack(4, given || '|' || surname || '|' || born, CAST(NULL AS STRING), true,
-                        given || '|' || surname || '|', born, is_private,
-                        given || '||' || born, NULL, is_private,
-                        '|' || surname || '|' || born, given, is_private)"""
+            """stack(4,
+                given || '|' || surname || '|' || born, namesakes * of_given.chance * of_born.chance, NULL, NULL,
+                given || '|' || surname || '|', namesakes * of_given.chance, born, of_born.doubt,
+                given || '||' || born, (sharers - 1) * of_given.chance * of_born.chance, NULL, NULL,
+                '|' || surname || '|' || born, namesakes * of_born.chance, given, of_given.doubt)"""
         )
+        claim = F.unhex(F.md5(F.concat_ws("|", "traits", "contact"))).alias("claim")
+        odds = F.try_divide(DUPLICATE_SHARE + 1 / F.col("sharers"), "coincidences").alias("odds")
         return (
-            traits.withColumn("surname", F.explode_outer("surnames"))
-            .select("customer_id", "contact", trait_sets.alias("traits", "third", "suffices"))
-            .where("suffices AND traits IS NOT NULL")
-            .select("customer_id", F.unhex(F.md5(F.concat_ws("|", "traits", "contact"))).alias("claim"), "third")
+            traits.withColumn("namesakes", F.least(others, RELATIVES + others * F.col("of_surname.chance")))
+            .select("customer_id", "contact", "sharers", trait_sets.alias("traits", "coincidences", "third", "doubt"))
+            .where("traits IS NOT NULL AND coincidences > 0")
+            .select("customer_id", claim, odds, "third", "doubt")
         )
 
 

@@ -12,10 +12,11 @@ from bankflow.entities import TEXT, WHOLE, schema_of
 from bankflow.functions.keys import category_key
 from bankflow.functions.literals import literal_rows, looked_up
 from bankflow.functions.measures import log_amount
+from bankflow.operators.skew import lookup_join
 from bankflow.sources.scratch import materialize
 
-# A rarer value gets no weight of its own, which keeps the scorecard to 500 values per trait on any amount of data.
-MIN_VALUE_SHARE = 0.002
+# A category's values are hashed to so many weights, which bounds the scorecard however many values there are.
+VALUE_BUCKETS = 256
 # The strength of the ridge penalty. It steadies rare values and fades as the data grows.
 PRIOR_WEIGHT = 4.0
 TYPICAL_LOG_AMOUNT = 5.0
@@ -25,7 +26,7 @@ MEASURES = ("log_amount", "no_amount", "abroad")
 CATEGORIES = ("daypart", "channel", "transaction_type", "merchant_category")
 
 _WEIGHTS_SCHEMA = schema_of(trait=TEXT, value=TEXT, weight=DoubleType())
-_HOMES_SCHEMA = schema_of(currency=TEXT, country=TEXT)
+_HOMES_SCHEMA = schema_of(home_currency=TEXT, home_country=TEXT)
 
 Term = tuple[str, str | None]
 _BASE: Term = ("base", None)
@@ -33,14 +34,14 @@ _BASE: Term = ("base", None)
 
 @dataclass(frozen=True)
 class FraudModel:
-    """The log-odds of a flag as a sum of ``weights``: one per measure, and one per common value of each category.
+    """The log-odds of a flag as a sum of ``weights``: one per measure, and one per hash bucket of each category.
 
-    A payment is abroad if it is made outside the country where its currency is mostly spent, which ``homes`` records.
-    Scoring is plain arithmetic on each row, with no join and no Python, so it also works on a stream.
+    A payment is abroad if it is made outside the country where its currency is mostly spent, which the table ``homes``
+    records for every currency. Scoring looks that up and is otherwise plain arithmetic on each row.
     """
 
     weights: dict[Term, float]
-    homes: dict[str, str]
+    homes: DataFrame
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> "FraudModel":
@@ -52,8 +53,9 @@ class FraudModel:
             "fraud-cells",
         )
         rows, flags = (total or 0 for total in cells.agg(F.sum("rows"), F.sum("flags")).first())
-        values, homes = _common_values(cells, MIN_VALUE_SHARE * rows)
-        terms = [*((measure, None) for measure in MEASURES), *values]
+        homes, buckets = _homes(cells), cells.select(*(F.collect_set(name) for name in CATEGORIES)).first()
+        terms = [(measure, None) for measure in MEASURES]
+        terms += [(category, bucket) for category, used in zip(CATEGORIES, buckets) for bucket in sorted(used)]
         # Spark scales the penalty by the information in the labels, so it is divided out here.
         information = (flags + 1) * (rows - flags + 1) / (rows + 2)
         regression = GeneralizedLinearRegression(
@@ -65,66 +67,57 @@ class FraudModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
         weights = spark.read.schema(_WEIGHTS_SCHEMA).parquet(f"{path}/weights").collect()
-        homes = spark.read.schema(_HOMES_SCHEMA).parquet(f"{path}/homes").collect()
-        return cls({(trait, value): weight for trait, value, weight in weights}, dict(homes))
+        homes = spark.read.schema(_HOMES_SCHEMA).parquet(f"{path}/homes")
+        return cls({(trait, value): weight for trait, value, weight in weights}, homes)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as two small tables that anyone can inspect. An earlier model is never overwritten."""
+        """Write the model as two tables. An earlier model is never overwritten."""
         weights = [{"trait": term[0], "value": term[1], "weight": weight} for term, weight in self.weights.items()]
-        homes = [{"currency": currency, "country": country} for currency, country in self.homes.items()]
         literal_rows(spark, weights, _WEIGHTS_SCHEMA).write.parquet(f"{path}/weights")
-        literal_rows(spark, homes, _HOMES_SCHEMA).write.parquet(f"{path}/homes")
+        self.homes.write.parquet(f"{path}/homes")
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``flag_probability`` to every row, whatever it lacks. The rows' own flags are not looked at."""
         traits = _traits()
-        traits["abroad"] = _abroad(traits["currency"], traits["location_country"], self.homes)
+        traits["abroad"] = _abroad(traits["location_country"])
         log_odds = F.lit(self.weights[_BASE])
         for measure in MEASURES:
             log_odds += traits[measure] * self.weights[measure, None]
         for category in CATEGORIES:
             by_value = {value: weight for (trait, value), weight in self.weights.items() if trait == category}
             log_odds += F.coalesce(looked_up(traits[category], by_value, "double"), F.lit(0.0))
-        return transactions.withColumn("flag_probability", 1 / (1 + F.exp(-log_odds)))
+        at_home = lookup_join(transactions.withColumn("home_currency", traits["currency"]), self.homes, "home_currency", "left")
+        return at_home.select(*transactions.columns, (1 / (1 + F.exp(-log_odds))).alias("flag_probability"))
 
 
 def _traits() -> dict[str, Column]:
     size = log_amount(F.col("amount"))
-    texts = ("channel", "transaction_type", "merchant_category", "currency", "location_country")
+    daypart = F.floor(F.hour("transaction_date") / HOURS_PER_DAYPART)
+    values = {"daypart": daypart, **{name: category_key(F.col(name)) for name in CATEGORIES[1:]}}
     return {
         "log_amount": F.coalesce(F.rint((size - TYPICAL_LOG_AMOUNT) * 10) / 10, F.lit(0.0)),
         "no_amount": size.isNull().cast("double"),
-        "daypart": F.floor(F.hour("transaction_date") / HOURS_PER_DAYPART).cast("string"),
-        **{name: category_key(F.col(name)) for name in texts},
+        **{name: F.pmod(F.xxhash64(value), F.lit(VALUE_BUCKETS)).cast("string") for name, value in values.items()},
+        **{name: category_key(F.col(name)) for name in ("currency", "location_country")},
     }
 
 
-def _abroad(currency: Column, country: Column, homes: dict[str, str]) -> Column:
-    return F.when(country != looked_up(currency, homes, "string"), 1.0).otherwise(0.0)
+def _abroad(country: Column) -> Column:
+    return F.when(country != F.col("home_country"), 1.0).otherwise(0.0)
 
 
-def _common_values(cells: DataFrame, min_rows: float) -> tuple[list[Term], dict[str, str]]:
-    """The category values with at least ``min_rows``, and the home of each currency that is spent that often there."""
-    categories = ", ".join(f"'{name}', {name}, CAST(NULL AS STRING)" for name in CATEGORIES)
-    stacked = f"stack({len(CATEGORIES) + 1}, {categories}, 'currency', currency, location_country)"
-    common = (
-        cells.selectExpr("rows", f"{stacked} AS (trait, value, country)")
-        .where("value IS NOT NULL AND (trait <> 'currency' OR country IS NOT NULL)")
-        .groupBy("trait", "value", "country")
-        .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") >= min_rows)
-        .collect()
-    )
-    spending = sorted((row.rows, row.value, row.country) for row in common if row.trait == "currency")
-    values = sorted((row.trait, row.value) for row in common if row.trait != "currency")
-    return values, {currency: country for _, currency, country in spending}
+def _homes(cells: DataFrame) -> DataFrame:
+    spending = cells.groupBy("currency", "location_country").agg(F.sum("rows").alias("rows")).dropna()
+    homes = spending.groupBy("currency").agg(F.max(F.struct("rows", "location_country")).location_country)
+    return materialize(homes.toDF(*_HOMES_SCHEMA.names), "currency-homes")
 
 
-def _examples(cells: DataFrame, terms: list[Term], homes: dict[str, str]) -> DataFrame:
+def _examples(cells: DataFrame, terms: list[Term], homes: DataFrame) -> DataFrame:
     """One weighted example per combination of features. A neutral one keeps the fit defined without both classes."""
     neutral = literal_rows(cells.sparkSession, [{"rows": 2, "flags": 1}], schema_of(rows=WHOLE, flags=WHOLE))
     pooled = (
-        cells.withColumn("abroad", _abroad(F.col("currency"), F.col("location_country"), homes))
+        lookup_join(cells.withColumnRenamed("currency", "home_currency"), homes, "home_currency", "left")
+        .withColumn("abroad", _abroad(F.col("location_country")))
         .unionByName(neutral, allowMissingColumns=True)
         .groupBy(*MEASURES, *CATEGORIES)
         .agg(F.sum("rows").alias("rows"), (F.sum("flags") / F.sum("rows")).alias("label"))

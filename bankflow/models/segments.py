@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from bankflow.functions.measures import log_amount
 from bankflow.session import side_by_side
-from bankflow.sources.scratch import materialize
+from bankflow.sources.scratch import cached, materialize
 
 DIGITAL_CHANNELS = ("online", "mobile")
-# Customers are pooled in cells this many to a standard deviation, so that training does not grow with their number.
-CELLS_PER_DEVIATION = 10
 # K-means can settle on a poor split, so it starts from each of these seeds and the best result is kept.
 SEEDS = (1, 2, 3)
 
@@ -37,17 +35,14 @@ def segment_customers(transactions: DataFrame, segments: int) -> DataFrame:
     if not point:
         return habits.withColumn("segment", F.lit(0))
 
-    cell = (F.floor(axis * CELLS_PER_DEVIATION) for axis in point)
-    centre = array_to_vector(F.array(*(F.avg(axis) for axis in point)))
-    pooled = habits.groupBy(*cell).agg(centre.alias("features"), F.count("*").alias("customers"))
-    cells = materialize(pooled.select("features", "customers"), "habit-cells")
-    fits = side_by_side(
-        habits.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, tol=0.01, weightCol="customers", predictionCol="segment").fit(cells),
-        SEEDS,
-    )
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(habits.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
+    located = habits.withColumn("features", array_to_vector(F.array(*point)))
+    with cached(located.select("features")) as points:
+        fits = side_by_side(
+            habits.sparkSession,
+            lambda seed: KMeans(k=segments, seed=seed, initSteps=3, tol=1e-3, predictionCol="segment").fit(points),
+            SEEDS,
+        )
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(located).drop("features")
 
 
 def _standardised(rows: DataFrame, measures: list[Column]) -> list[Column]:

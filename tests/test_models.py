@@ -14,6 +14,7 @@ from bankflow.models import queries
 from bankflow.models.anomalies import anomaly_scores
 from bankflow.models.credit_score import fit_score_model, with_estimated_score
 from bankflow.models.fraud import FraudModel
+from bankflow.models.segments import segment_customers
 from bankflow.sources.extract import Extract
 from tests.support import assert_rows, frame, physical_plan, sample_extract, stored_rows
 
@@ -39,11 +40,27 @@ def test_a_saved_fraud_model_scores_any_row_without_its_flag_or_a_shuffle(spark,
     transactions = Extract(spark, odd_extract).raw(TRANSACTIONS)
     model = FraudModel.fit(transactions)
     model.save(spark, str(tmp_path))
-    assert FraudModel.load(spark, str(tmp_path)) == model
+    loaded = FraudModel.load(spark, str(tmp_path))
+    assert loaded.weights == model.weights
+    assert_rows(loaded.homes, model.homes)
 
     scored = model.score(transactions.drop("is_flagged").replace("mobile", "never seen"))
     assert scored.where("flag_probability BETWEEN 0 AND 1").count() == transactions.count()
-    assert "Exchange" not in physical_plan(scored)
+    assert " Exchange" not in physical_plan(scored)
+
+
+def test_a_rare_currency_has_a_home_and_a_rare_channel_a_weight(spark):
+    transactions = spark.range(100_000).selectExpr(
+        "if(id < 100, 'RARE', 'USUAL') AS currency",
+        "if(id % 10 = 0, 'Elsewhere', if(id < 100, 'Tinyland', 'Ardavia')) AS location_country",
+        "if(id % 1000 = 501, 'pigeon', 'online') AS channel",
+        "id % 20 = 0 OR id % 1000 = 501 OR id % 97 = 0 AS is_flagged",
+    )
+    complete = transactions.unionByName(frame(spark, [], TRANSACTIONS.schema), allowMissingColumns=True)
+    model = FraudModel.fit(complete)
+    assert_rows(model.homes, [("rare", "tinyland"), ("usual", "ardavia")])
+    risky = model.score(complete).where("flag_probability > 0.3").select(*transactions.columns[:3]).distinct()
+    assert_rows(risky, [("RARE", "Elsewhere", "online"), ("USUAL", "Elsewhere", "online"), ("USUAL", "Ardavia", "pigeon")])
 
 
 @pytest.mark.parametrize("flag", ["false", "amount > 1000"], ids=["one class", "separable"])
@@ -80,6 +97,12 @@ def test_segments_are_compact_and_all_used(spark, size):
     assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == segments).mean() >= 0.9
 
 
+def test_an_outlier_does_not_squeeze_the_other_customers_into_one_segment(spark):
+    rows = [{"customer_id": f"c{number}", "amount": 100.0 + number} for number in range(150)]
+    payments = frame(spark, [*rows, {"customer_id": "outlier", "amount": 1e300}], TRANSACTIONS.schema)
+    assert {row.segment for row in segment_customers(payments, 5).collect()} == set(range(5))
+
+
 def test_payment_habits_of_odd_transactions(spark, odd_extract):
     payments = defaultdict(list)
     for customer, amount, channel in stored_rows(odd_extract, "raw_transactions", "customer_id", "amount", "channel"):
