@@ -38,6 +38,11 @@ def current_rows(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
     )
 
 
+def settled(rows: DataFrame, key: str) -> DataFrame:
+    """The current row of each key, and all rows without a key, since those cannot be told apart."""
+    return current_rows(rows, key).unionByName(rows.where(F.col(key).isNull()))
+
+
 def version_history(rows: DataFrame, key: str) -> DataFrame:
     """One row per period in which a key's values stood: ``version_no``, ``valid_from`` and ``valid_to``.
 

@@ -9,7 +9,7 @@ from bankflow.functions.keys import category_key
 from bankflow.functions.measures import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
 from bankflow.functions.rules import is_high_risk
 from bankflow.operators.running import Running, Span, Timeline, Trailing
-from bankflow.operators.versions import current_rows, with_version_as_of
+from bankflow.operators.versions import settled, with_version_as_of
 from bankflow.risk.scoring import with_risk_level
 
 # The channels in which the customer is there in person.
@@ -40,26 +40,33 @@ def with_credit_at_the_time(transactions: DataFrame, credits: DataFrame) -> Data
 
 
 def too_quick_journeys(transactions: DataFrame, within: timedelta) -> DataFrame:
-    """Transactions made in person ``within`` a short time of the customer's previous one in another country.
+    """Transactions made in person while the customer was in another country, or ``within`` a short time after.
 
-    That points to a copied card. If several transactions share the previous instant, the greatest country counts.
+    That points to a copied card. A transaction is compared with the others of its own instant, and then with those of
+    the customer's previous instant. Of several other countries, the greatest is named unless the transaction's own is
+    greater still; then the least. Each id counts once, in its current version, so a redelivery raises no second alarm.
     """
+    shown = ("transaction_id", "customer_id", "transaction_date")
     visits = (
-        transactions.where(category_key(F.col("channel")).isin(*IN_PERSON_CHANNELS))
-        .withColumn("country", category_key(F.col("location_country")))
+        settled(transactions.select(*shown, "channel", "location_country", "loaded_at"), "transaction_id")
+        .where(category_key(F.col("channel")).isin(*IN_PERSON_CHANNELS))
+        .select(*shown, category_key(F.col("location_country")).alias("country"))
         .where("customer_id IS NOT NULL AND transaction_date IS NOT NULL AND country <> ''")
-        .select("transaction_id", "customer_id", "transaction_date", "country")
     )
     timed = visits.withColumn("at", epoch_micros(F.col("transaction_date")))
+    # The greatest and the least country of the latest instant: if any differs from a given one, one of these does.
+    sightings = {
+        f"{span.name}_{pick.__name__}": Running(pick, F.struct((sign * F.col("at")).alias("rank"), "at", "country"), span)
+        for span in (Span.UP_TO, Span.BEFORE)
+        for pick, sign in ((F.max, 1), (F.min, -1))
+    }
+    elsewhere = F.coalesce(*(F.when(F.col(name).country != F.col("country"), F.col(name)) for name in sightings))
+    seconds_apart = ((F.col("at") - elsewhere.at) / MICROS_PER_SECOND).alias("seconds_apart")
     return (
         Timeline(timed, "customer_id", "at")
-        .running(timed, previous=Running(F.max, F.struct("at", "country"), Span.BEFORE))
-        .select(
-            *visits.columns,
-            F.col("previous.country").alias("previous_country"),
-            ((F.col("at") - F.col("previous.at")) / MICROS_PER_SECOND).alias("seconds_apart"),
-        )
-        .where(F.expr("previous_country <> country") & (F.col("seconds_apart") <= within.total_seconds()))
+        .running(timed, **sightings)
+        .select(*visits.columns, elsewhere.country.alias("previous_country"), seconds_apart)
+        .where(F.col("seconds_apart") <= within.total_seconds())
     )
 
 
@@ -67,14 +74,15 @@ def paid_in_parts(transactions: DataFrame) -> DataFrame:
     """The days on which a customer moved a high-risk sum in parts that the amount rule lets through one by one.
 
     Parts add up within a currency and a type of transaction. Each id counts once, in its current version, so that a
-    redelivery raises no alarm. Sums are exact, so that the order of adding cannot tip one over the threshold.
+    redelivery raises no alarm, and every row without an id counts. Sums are exact, so that the order of adding cannot
+    tip one over the threshold.
     """
     amount = F.col("amount")
     versions = transactions.select(
         "transaction_id", "customer_id", "transaction_date", "amount", "currency", "transaction_type", "loaded_at"
     )
     return (
-        current_rows(versions, "transaction_id")
+        settled(versions, "transaction_id")
         .where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
         .where((amount > 0) & ~is_high_risk(amount))
         .groupBy("customer_id", F.to_date("transaction_date").alias("transaction_day"), "currency", "transaction_type")

@@ -1,7 +1,6 @@
 WITH latest AS (
     SELECT * FROM raw_transactions
-    WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (
+    QUALIFY transaction_id IS NULL OR row_number() OVER (
         PARTITION BY transaction_id
         ORDER BY loaded_at DESC NULLS LAST, customer_id DESC NULLS LAST, transaction_date DESC NULLS LAST,
                  amount DESC NULLS LAST, currency DESC NULLS LAST, transaction_type DESC NULLS LAST

@@ -26,7 +26,7 @@ SHUFFLES = {
     "transaction_change_fanout": 1,
     "transaction_velocity": 1,
     "transactions_with_credit_as_of": 1,
-    "impossible_travel": 1,
+    "impossible_travel": 2,
     "approx_amount_quantiles": 2,
 }
 COLUMNS_READ = {
