@@ -4,14 +4,14 @@ Edges are rows of two columns, ``a`` and ``b``. Both algorithms run until nothin
 are, and write their state to shared scratch space after every step.
 """
 
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.operators.joins import union_all
 from bankflow.operators.skew import lookup_join
-from bankflow.sources.scratch import Iteration, materialize
+from bankflow.sources.scratch import Iteration, materialize, scratch_folder
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
@@ -97,24 +97,35 @@ def _arcs_with_shortcuts(edges: DataFrame) -> DataFrame:
     return union_all(levels).select("node", "target", "length")
 
 
+def _best(offers: DataFrame, *tie_breakers: str) -> DataFrame:
+    best = F.min(F.struct("distance", "source", *tie_breakers)).alias("best")
+    return offers.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _next_frontier(frontier: DataFrame, arcs: DataFrame, reached: DataFrame) -> DataFrame:
+    """The neighbours of the frontier to which it makes a better offer than they have had."""
+    offers = _best(lookup_join(arcs, frontier, "node").selectExpr("target AS node", "distance + length AS distance", "source"))
+    earlier = reached.join(offers, "node", "left_semi").withColumn("is_new", F.lit(False))
+    return _best(earlier.unionByName(offers.withColumn("is_new", F.lit(True))), "is_new").where("is_new").drop("is_new")
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source reaches, with the ``distance`` to the nearest ``source``, the smallest on a tie.
 
-    Edges have a positive ``length``. ``sources`` has one column, ``node``. In each step the nodes that have just
-    improved make offers to their neighbours, and every node keeps its best offer.
+    Edges have a positive ``length``. ``sources`` has one column, ``node``. In each step the frontier, the nodes that
+    have just improved, makes offers to its neighbours, and only the next frontier is written. A node no further away
+    than the whole frontier is settled. Whenever the number of steps has doubled, the arcs into such nodes are dropped.
     """
-    arcs = _arcs_with_shortcuts(edges)
-    start = sources.distinct().selectExpr("node", "0 AS distance", "node AS source", "true AS improved")
-    iteration = Iteration("distances")
-    reached, improved = iteration.save(start, F.col("improved"))
-    while improved:
-        offers = lookup_join(arcs, reached.where("improved"), "node").selectExpr(
-            "target AS node", "distance + length AS distance", "source", "improved"
-        )
-        best = (
-            offers.unionByName(reached.withColumn("improved", F.lit(False)))
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "source", "improved")).alias("best"))
-        )
-        reached, improved = iteration.save(best.select("node", "best.*"), F.col("improved"))
-    return reached.drop("improved")
+    spark, arcs = edges.sparkSession, _arcs_with_shortcuts(edges)
+    frontier = sources.distinct().selectExpr("node", "0 AS distance", "node AS source")
+    folder, reader = scratch_folder(spark, "frontiers"), spark.read.schema(frontier.schema)
+    for step in count(1):
+        frontier.write.parquet((folder / str(step)).path)
+        frontier, reached = (reader.parquet(part.path, recursiveFileLookup=True) for part in (folder / str(step), folder))
+        nearest = frontier.select(F.min("distance")).first()[0]
+        if nearest is None:
+            return _best(reached)
+        if step >= 4 and step.bit_count() == 1:
+            settled = reached.where(F.col("distance") <= nearest).selectExpr("node AS target")
+            arcs = materialize(lookup_join(arcs, settled, "target", "left_anti"), "arcs")
+        frontier = _next_frontier(frontier, arcs, reached).to(frontier.schema)

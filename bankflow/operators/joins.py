@@ -10,6 +10,7 @@ from bankflow.operators.skew import lookup_join
 
 # The most copies of a row that are made in one step, which bounds the size of the arrays involved.
 COPIES_PER_RUN = 10_000
+FEW_COPIES = 64
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -39,7 +40,8 @@ def repeat_rows(rows: DataFrame, times: Column, spread: bool = False) -> DataFra
     last = F.greatest(times, F.lit(1)) - 1
     runs = rows.withColumn("_run", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))))
     if spread:
-        runs = runs.repartition(*runs.columns)
+        # The number is given, or Spark would merge the partitions by their size before the copies are made.
+        runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *runs.columns)
     copies = F.sequence("_run", F.least(F.col("_run") + (COPIES_PER_RUN - 1), last))
     return runs.withColumn("copy_no", F.explode(copies)).drop("_run")
 
@@ -47,10 +49,13 @@ def repeat_rows(rows: DataFrame, times: Column, spread: bool = False) -> DataFra
 def join_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The left side of ``rows LEFT JOIN changes``: each row once per change of its key, and at least once.
 
-    The changes are only counted, so no pair of rows is ever shuffled.
+    The changes are only counted, so no pair of rows is ever shuffled. Rows with many copies are dealt out over all
+    tasks before they are multiplied; the rest are multiplied where they lie.
     """
     matches = changes.groupBy(key).agg(F.count("*").alias("_matches"))
-    return repeat_rows(lookup_join(rows, matches, key, "left"), F.col("_matches")).select(*rows.columns)
+    counted, times = lookup_join(rows, matches, key, "left"), F.zeroifnull("_matches")
+    few, many = counted.where(times <= FEW_COPIES), counted.where(times > FEW_COPIES)
+    return repeat_rows(few, times).union(repeat_rows(many, times, spread=True)).select(*rows.columns)
 
 
 def change_fanout(rows: DataFrame, is_change: Column, key: str) -> DataFrame:
