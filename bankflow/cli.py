@@ -9,15 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.customers.cleansing import cleanse_in_place
+from bankflow.customers.updates import merge_into_staging
 from bankflow.definitions import ready_made_queries
 from bankflow.entities import ACCOUNTS, COUNTRIES_SCHEMA, CUSTOMERS, ENTITIES, ROLE_MAPPING_SCHEMA, TRANSACTIONS
 from bankflow.functions.rules import register_rules
 from bankflow.governance.views import read_as
 from bankflow.plans import marts, upkeep
 from bankflow.plans.pipelines import Pipeline, publish, row_counts
+from bankflow.plans.repair import repair_staging
 from bankflow.session import build_session
 from bankflow.sources.landing import Landing
 from bankflow.sources.scratch import clear_scratch
+from bankflow.sources.tables import Table
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.ingest import load_status, quarantined_lines, refresh_all
 from bankflow.streaming.jobs import EVERY_MINUTE
@@ -85,7 +88,7 @@ def build(spark: SparkSession, args: Namespace) -> None:
 
 
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show which landed files have loaded and how many of their lines were rejected."""
+    """Show which landed files have loaded, wait or are damaged, and how many of their lines were rejected."""
     return load_status(_warehouse(spark, args), Landing(spark, args.landing)).orderBy("entity", "file_name")
 
 
@@ -104,6 +107,19 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.audit_staging(_warehouse(spark, args), ENTITY_BY_NAME[args.entity], args.today).orderBy("load_day")
 
 
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Promote what is pending, make a staging table equal to its raw table again, and show what was wrong."""
+    warehouse, entity = _warehouse(spark, args), ENTITY_BY_NAME[args.entity]
+    Promotion.of_raw(warehouse, entity).run()
+    return repair_staging(warehouse, entity, warehouse.raw(entity).read())
+
+
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Cleanse a delivery of customers and merge it into the staged ones."""
+    delivery = spark.read.schema(CUSTOMERS.feed_schema).parquet(args.delivery)
+    merge_into_staging(_warehouse(spark, args), delivery, args.today)
+
+
 def cleanse(spark: SparkSession, args: Namespace) -> None:
     """Cleanse the staged customers in place."""
     cleanse_in_place(_warehouse(spark, args).staging(CUSTOMERS), args.today)
@@ -113,8 +129,14 @@ def recluster(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a staging table in key order, and list its superseded versions."""
     table = _warehouse(spark, args).staging(ENTITY_BY_NAME[args.entity])
     upkeep.recluster(table)
-    for version in table.superseded_versions():
-        print(f"superseded: {version.path}")
+    _print_superseded(table)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather a raw table's small files, and list the versions that may go once every feed has caught up."""
+    table = _warehouse(spark, args).raw(ENTITY_BY_NAME[args.entity])
+    table.compact()
+    _print_superseded(table)
 
 
 def truncate(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +171,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return ready_made_queries()[args.query](spark, args.extract)
 
 
+def _print_superseded(table: Table) -> None:
+    for version in table.superseded_versions():
+        print(f"superseded: {version.path}")
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
 
@@ -185,7 +212,7 @@ def build_parser() -> ArgumentParser:
     running = add(run, warehouse, landing, today, result)
     running.add_argument("--roles", nargs="+", required=True, help="roles to publish for; the first is reported on")
     running.add_argument("--role-mapping", metavar="PARQUET", help="replace the stored grants by this table")
-    running.add_argument("--replace", action="store_true", help="empty all tables first")
+    running.add_argument("--replace", action="store_true", help="empty all tables and load every landed file again")
     add(watch, warehouse, landing, today).add_argument("--every", default=EVERY_MINUTE, metavar="INTERVAL")
     add(load, warehouse, landing, result)
     add(pending, entity, warehouse, result)
@@ -195,7 +222,11 @@ def build_parser() -> ArgumentParser:
     add(rejects, warehouse, result)
     add(history, warehouse, result)
     add(audit, entity, warehouse, today, result)
+    copied = [name for name in ENTITY_BY_NAME if name != CUSTOMERS.name]
+    add(repair, warehouse, result).add_argument("entity", choices=copied, help="not customers, which take merges")
+    add(upsert, warehouse, today).add_argument("delivery", metavar="PARQUET", help="customer rows with loaded_at")
     add(cleanse, warehouse, today)
+    add(compact, entity, warehouse)
     add(recluster, entity, warehouse)
     add(truncate, entity, warehouse)
     add(grant, warehouse, role).add_argument("customer_ids", nargs="+")

@@ -10,7 +10,7 @@ from bankflow.entities import CUSTOMERS, TRANSACTIONS
 from bankflow.functions.rules import register_rules
 from bankflow.operators.joins import exists_in
 from bankflow.operators.skew import skew_join
-from bankflow.operators.versions import version_history
+from bankflow.operators.versions import settled, version_history
 from bankflow.sources.extract import REPORTING_DAY, Extract
 from bankflow.sources.warehouse import Warehouse, Zone
 
@@ -55,7 +55,7 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored customers after the later delivery has been merged in, with what happened to each row."""
     extract, master = Extract(spark, folder), updates.customer_master(Warehouse.scratch(spark))
     updates.upsert(master, extract.raw(CUSTOMERS))
-    updates.upsert(master, updates.settled(extract.customer_updates()))
+    updates.upsert(master, settled(extract.customer_updates(), CUSTOMERS.key))
     return master.read()
 
 

@@ -1,24 +1,34 @@
 """Merging a later delivery of customers into a stored table."""
 
+from contextlib import ExitStack
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankflow.customers.cleansing import cleanse_customers
 from bankflow.entities import CUSTOMERS, TEXT, schema_of
 from bankflow.operators.joins import merge_upsert
-from bankflow.operators.versions import current_rows
-from bankflow.sources.tables import Table
+from bankflow.operators.versions import settled
+from bankflow.sources.scratch import temporary_table
+from bankflow.sources.tables import Table, joined_once
 from bankflow.sources.warehouse import Warehouse, Zone
 
 
 def customer_master(warehouse: Warehouse) -> Table:
-    """The table that deliveries are merged into. ``action`` tells what the last merge did to each row."""
+    """A table of uncleansed customers to merge deliveries into. ``action`` tells what the last merge did to each row."""
     schema = schema_of(*CUSTOMERS.schema, action=TEXT)
     return warehouse.table(Zone.STAGING, "customer_master", schema, CUSTOMERS.cluster_by)
 
 
-def settled(delivery: DataFrame) -> DataFrame:
-    """A delivery reduced to the current row of each id. Rows without an id cannot be told apart, so all stay."""
-    return current_rows(delivery, CUSTOMERS.key).unionByName(delivery.where(F.col(CUSTOMERS.key).isNull()))
+def _merge(table: Table, source: DataFrame) -> None:
+    with ExitStack() as aside:
+
+        def merged(stored: DataFrame) -> DataFrame:
+            rows = merge_upsert(stored.drop("action"), source, CUSTOMERS.key)
+            return aside.enter_context(joined_once(rows, stored, table.folder))
+
+        table.rewrite(merged)
 
 
 def upsert(master: Table, source: DataFrame) -> None:
@@ -29,4 +39,14 @@ def upsert(master: Table, source: DataFrame) -> None:
     if master.is_blank():
         master.append(source.withColumn("action", F.lit("inserted")))
     else:
-        master.rewrite(lambda stored: merge_upsert(stored.drop("action"), source, CUSTOMERS.key))
+        _merge(master, source)
+
+
+def merge_into_staging(warehouse: Warehouse, delivery: DataFrame, today: date) -> None:
+    """Cleanse a delivery's current rows and merge them into the staged customers, where every role's view shows them.
+
+    They are held in the temporary table ``cleansed_customer_updates``, where SQL can inspect them until the session
+    ends. The position of the change feed is kept, so later promotions neither undo the merge nor repeat rows.
+    """
+    cleansed = cleanse_customers(settled(delivery, CUSTOMERS.key), today)
+    _merge(warehouse.staging(CUSTOMERS), temporary_table(cleansed, "cleansed_customer_updates"))

@@ -9,6 +9,12 @@ from bankflow.operators.skew import row_salt
 
 # The most ranges that a single key can fill. A short salt adds little to the shuffle.
 SALTS = 1 << 16
+KEY_BUCKETS = 32
+
+
+def key_bucket(key: str, buckets: int = KEY_BUCKETS) -> str:
+    """SQL for the bucket of a key. A table that is split by it is searched for a few keys in a few of its folders."""
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 def clustered(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS, schema_of
 from bankflow.functions.rules import register_rules
 from bankflow.operators.skew import skew_join
-from bankflow.sources.tables import Table
+from bankflow.risk.scoring import with_risk_level
+from bankflow.sources.tables import Table, joined_once
 from bankflow.sources.warehouse import Warehouse, Zone
 
 # The columns that the customer-account table takes from each side, and those of the narrow transaction table.
@@ -51,7 +52,8 @@ def customer_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 def store_customer_accounts(warehouse: Warehouse, customers: DataFrame, accounts: DataFrame) -> Table:
     """Create or replace the joined table."""
     table = customer_accounts_table(warehouse)
-    table.replace(customer_accounts(customers, accounts))
+    with joined_once(customer_accounts(customers, accounts), accounts, warehouse.root) as pairs:
+        table.replace(pairs)
     return table
 
 
@@ -62,6 +64,11 @@ def store_narrow_transactions(warehouse: Warehouse, transactions: DataFrame) ->
     return table
 
 
+def narrow_and_scored(transactions: DataFrame) -> DataFrame:
+    """The slim copy's columns and the risk level."""
+    return with_risk_level(transactions.select(*NARROW_COLUMNS))
+
+
 def publish_shared_customers(warehouse: Warehouse) -> str:
     """Publish the declared columns of the raw customers as a view, which shows later loads without being renewed."""
     query = f"SELECT {', '.join(CUSTOMERS.columns)} FROM {warehouse.raw(CUSTOMERS).name}"

@@ -3,7 +3,7 @@
 Every step takes only what it has not taken before, so a pipeline that stopped is resumed by running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import product
@@ -40,16 +40,22 @@ class Pipeline:
         Ingestion(self.warehouse, self.landing, entity).run()
 
     def stage(self, entity: Entity) -> None:
-        """Landed files to the clustered staging table. Customers are cleansed there."""
+        """Landed files to the clustered staging table. Customers are cleansed on their way in.
+
+        Stored customers are rewritten only if some still need cleansing, as after a bare promotion or a new year.
+        """
         self.load(entity)
-        Promotion.of_raw(self.warehouse, entity).run()
+        self._promotion(entity).run()
         if entity == CUSTOMERS:
             cleanse_in_place(self.warehouse.staging(CUSTOMERS), self.today)
 
+    def _promotion(self, entity: Entity) -> Promotion:
+        return Promotion.of_raw(self.warehouse, entity, cleansed_values(self.today) if entity == CUSTOMERS else None)
+
     def run(self, roles: Sequence[str], role_mapping: DataFrame | None = None, replace: bool = False) -> None:
         """Take all five entities the whole way, and publish the scored transactions and each role's views.
 
-        A ``role_mapping`` replaces the stored one. ``replace`` first empties the tables; loaded files stay loaded.
+        A ``role_mapping`` replaces the stored one. ``replace`` builds the warehouse anew from all landed files.
         """
         self.warehouse.create(replace)
         if role_mapping is not None:
@@ -58,14 +64,10 @@ class Pipeline:
         publish(self.warehouse, roles, self.policies)
 
     def start(self, every: str = EVERY_MINUTE) -> list[StreamingQuery]:
-        """Keep all five entities loading and promoting in the background.
-
-        A table cannot be rewritten while it is being appended to, so customers are cleansed on their way into staging.
-        """
+        """Keep all five entities loading and promoting in the background."""
         self.warehouse.create()
-        corrections = {CUSTOMERS: cleansed_values(self.today)}
         loads = [Ingestion(self.warehouse, self.landing, entity) for entity in ENTITIES]
-        promotions = [Promotion.of_raw(self.warehouse, entity, corrections.get(entity)) for entity in ENTITIES]
+        promotions = [self._promotion(entity) for entity in ENTITIES]
         return [job.start(every) for job in (*loads, *promotions)]
 
     def scored_transactions(self) -> DataFrame:
@@ -97,12 +99,30 @@ def publish(warehouse: Warehouse, roles: Sequence[str], policies: Policies = POL
 
 def row_counts(warehouse: Warehouse, role: str) -> DataFrame:
     """Per entity, the lines that were rejected and the rows that are raw, staged and in the role's published view."""
-    stages = {
+    return count_per_entity(
+        **_stored_rows(warehouse),
+        visible_rows=lambda entity: warehouse.spark.table(governed_view(warehouse, entity, role)),
+    )
+
+
+def load_counts(warehouse: Warehouse) -> DataFrame:
+    """Per entity, the files that have loaded, the lines that were rejected and the rows that are raw and staged."""
+    return count_per_entity(
+        files_loaded=lambda entity: warehouse.loads(entity).read().where("reason IS NULL").dropDuplicates(["file_name"]),
+        **_stored_rows(warehouse),
+    )
+
+
+def _stored_rows(warehouse: Warehouse) -> dict[str, Callable[[Entity], DataFrame]]:
+    return {
         "rejected_lines": lambda entity: warehouse.rejects(entity).read(),
         "raw_rows": lambda entity: warehouse.raw(entity).read(),
         "staged_rows": lambda entity: warehouse.staging(entity).read(),
-        "visible_rows": lambda entity: warehouse.spark.table(governed_view(warehouse, entity, role)),
     }
+
+
+def count_per_entity(**stages: Callable[[Entity], DataFrame]) -> DataFrame:
+    """A row per entity with the number of its rows at each stage, all in one job."""
     rows = union_all(
         read(entity).selectExpr(f"'{entity.name}' AS entity", f"'{stage}' AS stage")
         for entity in ENTITIES

@@ -1,11 +1,19 @@
-"""Ready-made builds of the analytics tables from an extract, and an audit of promotion."""
+"""Ready-made builds of tables from an extract, a merge that reaches the roles, and an audit and a repair of staging."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bankflow.customers.cleansing import cleansed_values
+from bankflow.customers.updates import merge_into_staging
 from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from bankflow.governance.views import publish_governed_view
+from bankflow.operators.joins import union_all
 from bankflow.plans.marts import store_customer_accounts, store_narrow_transactions
+from bankflow.plans.repair import repair_staging
 from bankflow.plans.upkeep import compare_by_load_day
-from bankflow.sources.extract import Extract
+from bankflow.sources.extract import REPORTING_DAY, Extract
 from bankflow.sources.warehouse import Warehouse
 from bankflow.streaming.jobs import ChangeFeed
 from bankflow.streaming.promote import Promotion
@@ -28,3 +36,23 @@ def promotion_audit(spark: SparkSession, folder: str) -> DataFrame:
     promotion = Promotion(Warehouse.scratch(spark), ChangeFeed(spark, TRANSACTIONS, extract.raw_path(TRANSACTIONS)))
     promotion.run()
     return compare_by_load_day(extract.raw(TRANSACTIONS), promotion.staging.read())
+
+
+def repair_staged_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the damaged staging table had lost, doubled, changed or gained before it was mended."""
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    warehouse.staging(TRANSACTIONS).append(extract.staged_transactions())
+    return repair_staging(warehouse, TRANSACTIONS, extract.raw(TRANSACTIONS))
+
+
+def updates_to_governed_customers(spark: SparkSession, folder: str, today: date = REPORTING_DAY) -> DataFrame:
+    """The staged customers after a merge of the updates, under no role and through two views published before it."""
+    extract, warehouse = Extract(spark, folder), Warehouse.scratch(spark)
+    Promotion(warehouse, ChangeFeed(spark, CUSTOMERS, extract.raw_path(CUSTOMERS)), cleansed_values(today)).run()
+    warehouse.role_mapping().append(extract.role_mapping())
+    views = {role: publish_governed_view(warehouse, CUSTOMERS, role) for role in ("sales_team", "marketing_team")}
+    merge_into_staging(warehouse, extract.customer_updates(), today)
+    return union_all(
+        spark.table(name).select(F.lit(role).cast("string").alias("role_name"), *CUSTOMERS.columns)
+        for role, name in {None: warehouse.staging(CUSTOMERS).name, **views}.items()
+    )

@@ -6,7 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bankflow.entities import COUNTRIES_SCHEMA, CUSTOMERS, INSTANT, ROLE_MAPPING_SCHEMA, TEXT, WHOLE, Entity, schema_of
+from bankflow.entities import (
+    COUNTRIES_SCHEMA,
+    CUSTOMERS,
+    INSTANT,
+    ROLE_MAPPING_SCHEMA,
+    TEXT,
+    TRANSACTIONS,
+    WHOLE,
+    Entity,
+    schema_of,
+)
 
 # The day that the ready-made queries report on unless they are given another.
 REPORTING_DAY = date(2024, 9, 1)
@@ -37,6 +47,10 @@ class Extract:
         """A later delivery of customer rows that has not been merged yet."""
         return self._read(self.path("customer_updates"), CUSTOMERS.feed_schema)
 
+    def staged_transactions(self) -> DataFrame:
+        """A staging table that should be a copy of the raw transactions, but that faulty promotions have damaged."""
+        return self._read(self.path("staged_transactions"), TRANSACTIONS.feed_schema)
+
     def role_mapping(self) -> DataFrame:
         """Which role may see which customer."""
         return self._read(self.path("role_mapping"), ROLE_MAPPING_SCHEMA)

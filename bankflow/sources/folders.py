@@ -1,9 +1,27 @@
 """Folder operations on whichever file system Spark can reach."""
 
+import re
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def without_wildcards(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def if_any(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths to give a reader: the pattern, or none if it matches nothing, which a reader takes for an error."""
+    return [pattern] if Folder(spark, pattern).matches_anything() else []
+
+
+def listing(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path`` of every file in or under what the pattern matches. No file is opened."""
+    return spark.read.load(if_any(spark, pattern), "binaryFile", LISTING_SCHEMA, recursiveFileLookup=True).select("path")
 
 
 class Folder:
@@ -53,6 +71,9 @@ class Folder:
         names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matches_anything(self) -> bool:
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 

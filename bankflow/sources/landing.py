@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankflow.entities import Entity
-from bankflow.sources.folders import Folder
+from bankflow.sources.folders import Folder, listing, without_wildcards
 from bankflow.sources.landing_format import NULL_TEXT, accepted, check_lines, rejected
 from bankflow.sources.scratch import scratch_folder
 from bankflow.sources.warehouse import REJECTS_SCHEMA
 
 # Only a line feed ends a line. Large files are still split among tasks.
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _BLOCK = ["file_name", "part", "block"]
 
@@ -51,26 +51,29 @@ class Landing:
             _decoded(F.get(steps, in_folder.cast("int"))).alias("file_name"),
         ).agg(F.sum("length").alias("size_bytes"), F.min("modificationTime").cast("timestamp_ntz").alias("landed_at"))
 
-    def lines(self, entity: Entity, files: Sequence[str] | None = None) -> DataFrame:
-        """The lines of all the entity's files, or of those with the given paths."""
-        paths = [self.folder(entity).path] if files is None else list(files)
-        return self.locate(self.spark.read.options(**TEXT_OPTIONS).text(paths), entity)
+    def lines(self, entity: Entity, files: Sequence[str] | None = None, up_to_damage: bool = False) -> DataFrame:
+        """The lines of all the entity's files, or of the given paths. A ``block`` is what one task reads.
 
-    def locate(self, text: DataFrame, entity: Entity) -> DataFrame:
-        """Label a batch or streaming text scan with each line's ``file_name``, ``part`` and ``block``.
+        A damaged file is an error, unless the lines ``up_to_damage`` will do.
+        """
+        paths = [self.folder(entity).path] if files is None else list(map(without_wildcards, files))
+        text = self.spark.read.options(**_TEXT_OPTIONS, ignoreCorruptFiles=up_to_damage).text(paths)
+        return self.locate(text.selectExpr("_metadata.file_block_start AS block", "value AS line"), entity)
+
+    def files(self, entity: Entity) -> DataFrame:
+        """The ``file_name``, ``part`` and ``path`` of all that has landed for the entity."""
+        return self.locate(listing(self.spark, self.folder(entity).path), entity)
+
+    def locate(self, scan: DataFrame, entity: Entity) -> DataFrame:
+        """Put each row's ``file_name`` and ``part`` before the columns of a batch or streaming scan.
 
-        The part is empty for a plain file and ``/<name>`` in a folder of parts. The block is the range of it that one
-        task reads.
+        The part is empty for a plain file and ``/<name>`` in a folder of parts.
         """
         return (
-            text.select(
-                _path_below(self.folder(entity)).alias("path"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.col("value").alias("line"),
-            )
-            .withColumn("path", _decoded(F.col("path")))
-            .withColumn("file_name", F.substring_index("path", "/", 1))
-            .selectExpr("file_name", "substr(path, length(file_name) + 1) AS part", "block", "line")
+            scan.withColumn("below", _path_below(self.folder(entity)))
+            .withColumn("below", _decoded(F.col("below")))
+            .withColumn("file_name", F.substring_index("below", "/", 1))
+            .selectExpr("file_name", "substr(below, length(file_name) + 1) AS part", *scan.columns)
         )
 
     def check(self, lines: DataFrame, entity: Entity) -> DataFrame:
@@ -80,7 +83,8 @@ class Landing:
         """The good rows and the rejected lines of an entity's files, without loading anything."""
         lines = in_reading_order(self.lines(entity))
         checked = self.check(lines, entity)
-        return accepted(checked).select(*entity.columns), numbered_rejects(checked, blocks_of(lines), entity)
+        rejects = numbered_rejects(rejected(checked), blocks_of(lines), entity)
+        return accepted(checked).select(*entity.columns), rejects
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
@@ -103,12 +107,12 @@ def blocks_of(lines: DataFrame, **tallies: Column) -> DataFrame:
     )
 
 
-def numbered_rejects(checked: DataFrame, blocks: DataFrame, entity: Entity) -> DataFrame:
-    """The rejected ones among checked lines in reading order, numbered with the help of their ``blocks``.
+def numbered_rejects(lines: DataFrame, blocks: DataFrame, entity: Entity) -> DataFrame:
+    """Rejected lines in reading order, numbered with the help of the ``blocks`` of all lines.
 
     A line from a folder of parts is filed under ``<folder>/<part>``, so its number says where to look for it.
     """
-    placed = rejected(checked).join(blocks.select(*_BLOCK, "offset"), _BLOCK, "left")
+    placed = lines.join(blocks.select(*_BLOCK, "offset"), _BLOCK, "left")
     whereabouts = {"file_name": F.concat("file_name", "part"), "line_no": F.col("place") + F.col("offset")}
     return placed.withColumns({"entity": F.lit(entity.name), **whereabouts}).select(*REJECTS_SCHEMA.fieldNames())
 

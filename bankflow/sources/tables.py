@@ -9,19 +9,24 @@ An append adds a folder to the newest version. A replacement adds a version and
 must have one writer at a time, and the file system must rename folders atomically.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankflow.functions.literals import literal_rows
 from bankflow.operators.layout import clustered, in_key_order
-from bankflow.sources.folders import Folder, OwnFolder
+from bankflow.operators.skew import is_small
+from bankflow.sources.folders import Folder, OwnFolder, if_any, without_wildcards
 
 ROWS_PER_FILE = 4_000_000
+COMPACTED_FILE_BYTES = 256 << 20
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,16 @@ def write_aside(rows: DataFrame, near: Folder) -> Iterator[Written]:
         yield written
 
 
+@contextmanager
+def joined_once(rows: DataFrame, largest_input: DataFrame, near: Folder) -> Iterator[DataFrame]:
+    """The result of a join, ready to be clustered. That reads its input twice, so a large join is written down first."""
+    if is_small(largest_input):
+        yield rows
+    else:
+        with write_aside(rows, near) as written:
+            yield written.read()
+
+
 @contextmanager
 def write_split(rows: DataFrame, condition: Column, near: Folder) -> Iterator[tuple[Written, Written]]:
     """Like ``write_aside``, but as two parts: the rows that meet the condition, and the rest.
@@ -62,31 +77,56 @@ def write_split(rows: DataFrame, condition: Column, near: Folder) -> Iterator[tu
 
 
 class Table:
-    """A catalog table with a declared schema, stored under ``folder`` and sorted by the ``cluster_by`` expressions."""
+    """A catalog table with a declared schema, stored under ``folder`` and sorted by the ``cluster_by`` expressions.
 
-    def __init__(self, name: str, folder: Folder, schema: StructType, cluster_by: Sequence[str] = ()):
+    With ``split_by``, an integer expression, every write makes a subfolder per value, which ``read_beside`` can pick.
+    """
+
+    def __init__(
+        self, name: str, folder: Folder, schema: StructType, cluster_by: Sequence[str] = (), split_by: str | None = None
+    ):
         self.spark = folder.spark
         self.name = name
         self.schema = schema
         self.cluster_by = tuple(cluster_by)
-        self._folder = folder
+        self.folder = folder
+        self._split_by = split_by
         self._own_versions: list[tuple[OwnFolder, set[str]]] = []
         if not folder.names():
             (folder / "v000000").create()
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, self.location.absolute, "parquet", schema, recursiveFileLookup="true")
+        if self.spark.catalog.tableExists(name):
+            _point_catalog(name, folder)
         else:
-            self._point_catalog()
+            self._enter_catalog()
 
     @property
     def location(self) -> Folder:
-        """The folder of the newest version."""
-        return self._folder / max(self._folder.names(), key=_version_number)
+        return newest_version(self.folder)
+
+    @property
+    def version(self) -> int:
+        return _version_number(self.location.name)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the result."""
         return self._read(self.location)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the subfolders that the given rows belong in. No other file is opened."""
+        values = ",".join(str(value) for (value,) in rows.selectExpr(self._split_by).distinct().collect())
+        pattern = f"{without_wildcards(self.location.path)}/*/split={{{values}}}"
+        return self.spark.read.schema(self.schema).parquet(*if_any(self.spark, pattern), recursiveFileLookup=True)
+
+    def arrivals_since(self, version: int) -> str:
+        """A path pattern for the rows of a version and all that are added later, each once despite compactions.
+
+        It starts at the last version that replaced the rows, if that is newer.
+        """
+        replaced = max((_version_number(name) for name in self.folder.names() if _COMPACTED not in name), default=0)
+        first = f"{max(version, replaced):06d}"
+        later = (f"v{first[:place]}[!0-{digit}]*/{{batch,rows}}*" for place, digit in enumerate(first))
+        return f"{without_wildcards(self.folder.path)}/{{v{first}*/*,{','.join(later)}}}"
+
     def is_blank(self) -> bool:
         """Whether nothing was written since the table was created or emptied."""
         location = self.location
@@ -114,6 +154,22 @@ class Table:
         segment = _last_batch(location.names())[1]
         return self._read(location / segment) if segment else self._read(location).limit(0)
 
+    def batches_after(self, batch_id: int) -> DataFrame:
+        """The rows of the later streaming batches, as far as the table was not replaced since."""
+        location = self.location
+        later = ((location / name).path for name in location.names() if _last_batch([name])[0] > batch_id)
+        return self.spark.read.schema(self.schema).parquet(*later, recursiveFileLookup=True)
+
+    def reshape(self, rows: DataFrame, cluster_by: Sequence[str]) -> None:
+        """Swap content, columns and cluster key together. If writing fails, the table stays as it was."""
+        before = self.schema, self.cluster_by
+        self.schema, self.cluster_by = rows.schema, tuple(cluster_by)
+        try:
+            self.replace(rows)
+        except BaseException:
+            self.schema, self.cluster_by = before
+            raise
+
     def replace(self, rows: DataFrame | Written) -> None:
         """Swap the content for the given rows. If writing fails, the table stays as it was."""
         self._new_version(lambda _, new: self._write(rows, new / "rows"))
@@ -130,22 +186,36 @@ class Table:
     def update(self, values: Mapping[str, Column]) -> None:
         """Set columns in every row. If writing fails, the table stays as it was.
 
-        This is for columns outside the cluster key. Nothing is shuffled, so rows that lay together stay together.
+        This is for columns outside the cluster key. Nothing is shuffled, and rows of different files never come into
+        one, however Spark packs them into tasks, so the files keep their key ranges.
         """
 
         def fill(old: Folder, new: Folder) -> None:
-            rows = self._typed(self._read(old).withColumns(values))
-            _save(in_key_order(rows, self.cluster_by), new / "rows")
+            changed = self._read(old).withColumns({**values, "origin": F.xxhash64("_metadata.file_path")})
+            _save(in_key_order(self._typed(changed, "origin"), ["origin", *self.cluster_by]), new / "rows", split_by="origin")
 
         self._new_version(fill)
 
+    def compact(self) -> None:
+        """Gather the rows into few large files, without a shuffle. If writing fails, the table stays as it was.
+
+        The earlier versions are kept for the change feeds that have yet to take some of their rows.
+        """
+
+        def fill(old: Folder, new: Folder) -> None:
+            _save(self._read(old).coalesce(math.ceil(old.size_bytes() / COMPACTED_FILE_BYTES)), new / _COMPACTED)
+
+        if not self.is_blank():
+            self._own_versions.clear()
+            self._new_version(fill, f"-{_COMPACTED}")
+
     def truncate(self) -> None:
         """Empty the table. The stream that feeds it keeps its position, so the rows do not come back."""
         self._new_version(lambda old, new: None)
 
     def superseded_versions(self) -> list[Folder]:
         """Earlier versions that still take up space, oldest first. They may be removed once their readers are done."""
-        return [self._folder / version for version in sorted(self._folder.names(), key=_version_number)[:-1]]
+        return [self.folder / version for version in sorted(self.folder.names(), key=_version_number)[:-1]]
 
     def _is_replay(self, batch_id: int) -> bool:
         last_id = self.last_batch_id()
@@ -158,17 +228,22 @@ class Table:
 
     def _write(self, rows: DataFrame | Written, folder: Folder, rows_per_file: int = ROWS_PER_FILE) -> None:
         if isinstance(rows, Written):
-            if not self.cluster_by and set(column_types(self.schema)) <= set(column_types(rows.schema)):
+            is_plain = not self.cluster_by and not self._split_by
+            if is_plain and set(column_types(self.schema)) <= set(column_types(rows.schema)):
                 rows.folder.move_to(folder)
                 return
             rows = rows.read()
-        _save(clustered(self._typed(rows), self.cluster_by), folder, rows_per_file)
+        if self._split_by:
+            split = self._typed(rows).withColumn("split", F.expr(self._split_by))
+            _save(clustered(split, ["split", *self.cluster_by]), folder, rows_per_file, "split")
+        else:
+            _save(clustered(self._typed(rows), self.cluster_by), folder, rows_per_file)
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in column_types(self.schema)))
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in column_types(self.schema)), *others)
 
     def _add(self, rows: DataFrame | Written, label: str) -> Folder:
-        with OwnFolder(self._folder, "_pending") as pending:
+        with OwnFolder(self.folder, "_pending") as pending:
             self._write(rows, pending)
             segment = OwnFolder(self.location, label)
             pending.move_to(segment)
@@ -177,11 +252,11 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return segment
 
-    def _new_version(self, fill: Callable[[Folder, Folder], None]) -> None:
+    def _new_version(self, fill: Callable[[Folder, Folder], None], kind: str = "") -> None:
         old = self.location
         segments = old.names()
-        version = OwnFolder(self._folder, f"v{_version_number(old.name) + 1:06d}")
-        with OwnFolder(self._folder, "_pending") as pending:
+        version = OwnFolder(self.folder, f"v{_version_number(old.name) + 1:06d}{kind}")
+        with OwnFolder(self.folder, "_pending") as pending:
             pending.create()
             fill(old, pending)
             # An empty folder for the last batch lets the new version recognise a replay of it.
@@ -190,11 +265,15 @@ class Table:
             if self.location.name != old.name or old.names() != segments:
                 raise RuntimeError(f"{self.name} was written to while it was being replaced; it is unchanged")
             pending.move_to(version)
-        self._point_catalog()
+        if column_types(self.spark.table(self.name).schema) == column_types(self.schema):
+            _point_catalog(self.name, self.folder)
+        else:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._enter_catalog()
         self._retire_own_versions(version)
 
-    def _point_catalog(self) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": self.location.absolute})
+    def _enter_catalog(self) -> None:
+        self.spark.catalog.createTable(self.name, self.location.absolute, "parquet", self.schema, recursiveFileLookup="true")
 
     def _retire_own_versions(self, newest: OwnFolder) -> None:
         """Remove superseded versions that this run wrote whole. The one before the newest stays for its readers."""
@@ -205,6 +284,21 @@ class Table:
                 version.remove()
 
 
+def newest_version(folder: Folder) -> Folder:
+    return folder / max(folder.names(), key=_version_number)
+
+
+def start_afresh(name: str, folder: Folder) -> None:
+    """Empty a table of any columns, and make it forget the streaming batches that it has taken."""
+    OwnFolder(folder, f"v{_version_number(newest_version(folder).name) + 1:06d}").create()
+    if folder.spark.catalog.tableExists(name):
+        _point_catalog(name, folder)
+
+
+def _point_catalog(name: str, folder: Folder) -> None:
+    folder.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": newest_version(folder).absolute})
+
+
 def _save(rows: DataFrame, folder: Folder, rows_per_file: int = ROWS_PER_FILE, split_by: str | None = None) -> None:
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path, partitionBy=split_by)
 

@@ -3,18 +3,22 @@
 import re
 from collections.abc import Sequence
 from enum import StrEnum, auto
+from itertools import product
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bankflow.entities import ENTITIES, INSTANT, ROLE_MAPPING_SCHEMA, TEXT, WHOLE, Entity, schema_of
 from bankflow.sources.folders import Folder
 from bankflow.sources.scratch import SCRATCH_WAREHOUSE, scratch_folder
-from bankflow.sources.tables import Table, column_types
+from bankflow.sources.tables import Table, column_types, newest_version, start_afresh
 
 REJECTS_SCHEMA = schema_of(file_name=TEXT, line_no=WHOLE, entity=TEXT, line=TEXT, reason=TEXT, bad_column=TEXT)
-LOADS_SCHEMA = schema_of(file_name=TEXT, loaded_at=INSTANT, rows_loaded=WHOLE, rows_rejected=WHOLE, batch_id=WHOLE)
+LOADS_SCHEMA = schema_of(
+    file_name=TEXT, part=TEXT, loaded_at=INSTANT, rows_loaded=WHOLE, rows_rejected=WHOLE, reason=TEXT, batch_id=WHOLE
+)
 RUNS_SCHEMA = schema_of(entity=TEXT, run_no=WHOLE, scheduled_time=INSTANT, state=TEXT, rows_moved=WHOLE, batch_id=WHOLE)
 
 
@@ -43,6 +47,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, Folder(spark, root).absolute)
         self.name = identifier(name)
+        self.standing_jobs: list[StreamingQuery] = []
         self._databases: dict[Zone, str] = {}
         self._tables: dict[str, Table] = {}
         self._lock = RLock()
@@ -53,14 +58,33 @@ class Warehouse:
         folder = scratch_folder(spark, SCRATCH_WAREHOUSE)
         return cls(spark, folder.path, folder.name.replace("-", "_"))
 
+    @property
+    def positions(self) -> Folder:
+        """Where the jobs save their positions. Each replacement of the warehouse starts a new such folder."""
+        return self.root / max((name for name in self.root.names() if name.startswith("positions")), default="positions")
+
     def create(self, replace: bool = False) -> None:
-        """Create the zones and their typed tables. Existing tables are kept, or emptied with ``replace``."""
+        """Create the zones and their typed tables. Existing tables are kept unless they are to be replaced.
+
+        Replacing stops the standing jobs, empties every table, histories included, and starts every load and feed
+        afresh. So the landed files load again, and an unfinished batch never comes back. If it fails, repeat it.
+        """
         for zone in Zone:
             self.database(zone)
-        tables = [table(entity) for entity in ENTITIES for table in (self.raw, self.rejects, self.staging)]
-        for table in (*tables, self.role_mapping()):
-            if replace:
-                table.truncate()
+        if replace:
+            self._start_afresh()
+        for entity, table in product(ENTITIES, (self.raw, self.rejects, self.staging)):
+            table(entity)
+        self.role_mapping()
+
+    def _start_afresh(self) -> None:
+        while self.standing_jobs:
+            self.standing_jobs.pop().stop()
+        for zone in Zone:
+            for name in (self.root / zone).names():
+                start_afresh(f"{self.database(zone)}.{identifier(name)}", self.root / zone / name)
+        replacements = int(self.positions.name.partition("-")[2] or 0)
+        (self.root / f"positions-{replacements + 1:06d}").create()
 
     def database(self, zone: Zone) -> str:
         with self._lock:
@@ -70,12 +94,14 @@ class Warehouse:
                 self._databases[zone] = database
             return self._databases[zone]
 
-    def table(self, zone: Zone, name: str, schema: StructType, cluster_by: Sequence[str] = ()) -> Table:
-        """The named table, created empty if it does not exist. A table never changes its columns."""
+    def table(
+        self, zone: Zone, name: str, schema: StructType, cluster_by: Sequence[str] = (), split_by: str | None = None
+    ) -> Table:
+        """The named table, created empty if it does not exist. Only ``store`` can give it other columns."""
         with self._lock:
             full_name = f"{self.database(zone)}.{identifier(name)}"
             if full_name not in self._tables:
-                self._tables[full_name] = Table(full_name, self.root / zone / name, schema, cluster_by)
+                self._tables[full_name] = Table(full_name, self.root / zone / name, schema, cluster_by, split_by)
             table = self._tables[full_name]
         if column_types(table.schema) != column_types(schema):
             raise ValueError(f"{full_name} has other columns: {table.schema.simpleString()}")
@@ -90,7 +116,7 @@ class Warehouse:
         return self.table(Zone.RAW, f"{entity.name}_rejects", REJECTS_SCHEMA)
 
     def loads(self, entity: Entity) -> Table:
-        """The load history: what became of the lines of each file, in a row for each block that a task has read."""
+        """The load history: what became of the lines of each file or part, or why it could not be read."""
         return self.table(Zone.RAW, f"{entity.name}_loads", LOADS_SCHEMA)
 
     def staging(self, entity: Entity) -> Table:
@@ -101,6 +127,10 @@ class Warehouse:
         """The run history: one row per promotion run, skipped ones included."""
         return self.table(Zone.STAGING, f"{entity.name}_runs", RUNS_SCHEMA)
 
+    def promoted_files(self, entity: Entity) -> Table:
+        """The files of the change feed that promotion has taken."""
+        return self.table(Zone.STAGING, f"{entity.name}_files", schema_of(path=TEXT))
+
     def role_mapping(self) -> Table:
         """Which role may see which customer."""
         return self.table(Zone.SECURITY, "role_mapping", ROLE_MAPPING_SCHEMA)
@@ -111,11 +141,19 @@ class Warehouse:
         return table(entity).read().select(*entity.columns)
 
     def store(self, zone: Zone, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Table:
-        """Create or replace a table from a query."""
-        table = self.table(zone, name, rows.schema, cluster_by)
-        table.replace(rows)
+        """Create or replace a table from a query, which may read the table itself and have other columns."""
+        table = self.table(zone, name, self._stored_schema(zone, name) or rows.schema)
+        table.reshape(rows, cluster_by)
         return table
 
+    def _stored_schema(self, zone: Zone, name: str) -> StructType | None:
+        full_name, folder = f"{self.database(zone)}.{identifier(name)}", self.root / zone / name
+        if self.spark.catalog.tableExists(full_name):
+            return self.spark.table(full_name).schema
+        if folder.names() and newest_version(folder).size_bytes():
+            return self.spark.read.parquet(newest_version(folder).path, recursiveFileLookup=True).schema
+        return None
+
     def publish_view(self, zone: Zone, name: str, query: str) -> str:
         """Create or replace a view and return its full name."""
         view = f"{self.database(zone)}.{identifier(name)}"

@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from bankflow.entities import ACCOUNTS, MONEY, TEXT, WHOLE, schema_of
 from bankflow.operators.joins import union_all
+from bankflow.operators.layout import KEY_BUCKETS
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.current_table import CurrentTable
 from bankflow.streaming.jobs import ChangeFeed, IncrementalJob
@@ -25,11 +26,13 @@ class AccountBalances(IncrementalJob):
     Each batch takes the versions that it replaces out of the totals and puts the new ones in. Doing that in floating
     point would pile up rounding errors and could never take back a NaN. So usual balances are summed as decimals,
     and the accounts with an outlier (huge, infinite or NaN) are counted apart for each such value.
+
+    The current accounts lie in ``buckets``, of which a batch reads those of its own. Their number must not change.
     """
 
-    def __init__(self, warehouse: Warehouse, accounts: ChangeFeed):
+    def __init__(self, warehouse: Warehouse, accounts: ChangeFeed, buckets: int = KEY_BUCKETS):
         super().__init__(warehouse, "account_balances")
-        self._accounts = CurrentTable(warehouse, "current_accounts", ACCOUNTS.feed_schema, ACCOUNTS.key)
+        self._accounts = CurrentTable(warehouse, "current_accounts", ACCOUNTS.feed_schema, ACCOUNTS.key, buckets)
         self._totals = warehouse.table(Zone.ANALYTICS, "balance_totals", TOTALS_SCHEMA)
         self._feed = accounts
         self._view = warehouse.publish_view(
@@ -43,7 +46,7 @@ class AccountBalances(IncrementalJob):
         )
 
     def stream(self) -> DataFrame:
-        return self._feed.stream()
+        return self._feed.rows(self)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def adjust_totals(before: DataFrame, after: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from bankflow.operators.joins import exists_in
+from bankflow.operators.layout import key_bucket
 from bankflow.operators.versions import current_rows, version_order
 from bankflow.sources.tables import write_aside
 from bankflow.sources.warehouse import Warehouse, Zone
@@ -19,12 +20,13 @@ class CurrentTable:
 
     A merge costs as much as its own rows, plus its part in an occasional fold. Merging the same rows again, or in
     another order, changes nothing, and readers see one row per key after every single write, so a job may fail at any
-    point.
+    point. A table whose merges are watched needs ``buckets``, by which it finds the earlier versions of a few keys.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str):
-        self._base = warehouse.table(Zone.STAGING, f"{name}_base", schema)
-        self._recent = warehouse.table(Zone.STAGING, f"{name}_recent", schema)
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str, buckets: int | None = None):
+        split_by = key_bucket(key, buckets) if buckets else None
+        self._base = warehouse.table(Zone.STAGING, f"{name}_base", schema, split_by=split_by)
+        self._recent = warehouse.table(Zone.STAGING, f"{name}_recent", schema, split_by=split_by)
         self._root = warehouse.root
         self._key = key
 
@@ -65,9 +67,9 @@ class CurrentTable:
             self._recent.truncate()
 
     def _before_and_after(self, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """This scans the table, but does not shuffle it as long as the arriving keys are few enough to broadcast."""
+        """Only the buckets of the arriving keys are read, and not shuffled if the keys are few enough to broadcast."""
         if self.is_blank():
             return latest.limit(0), latest
-        stored = self._base.read().union(self._recent.read())
+        stored = self._base.read_beside(latest).union(self._recent.read_beside(latest))
         before = current_rows(exists_in(stored, latest, self._key), self._key)
         return before, current_rows(before.unionByName(latest), self._key)

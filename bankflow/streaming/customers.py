@@ -1,12 +1,14 @@
 """Tables that follow the customer feed: the current customers, and customers with their accounts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.customers.cleansing import cleansed_values
-from bankflow.entities import CUSTOMERS, TEXT, WHOLE, schema_of
+from bankflow.entities import CUSTOMERS, WHOLE, schema_of
+from bankflow.operators.layout import KEY_BUCKETS, key_bucket
 from bankflow.plans.marts import (
     ACCOUNT_DETAILS,
     CUSTOMER_ACCOUNTS_SCHEMA,
@@ -14,6 +16,7 @@ from bankflow.plans.marts import (
     customer_accounts,
     customer_accounts_table,
 )
+from bankflow.sources.tables import Table
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming.current_table import CurrentTable
 from bankflow.streaming.jobs import ChangeFeed, IncrementalJob
@@ -41,7 +44,7 @@ class CurrentCustomers(IncrementalJob):
         )
 
     def stream(self) -> DataFrame:
-        return self._feed.stream().withColumns(self._cleansed)
+        return self._feed.rows(self).withColumns(self._cleansed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.merge(batch)
@@ -54,29 +57,34 @@ class LiveCustomerAccounts(IncrementalJob):
     """Appends each pair of a customer row and an account row when the later of the two arrives.
 
     Either side may come first by any length of time, so a stream-stream join would keep both tables in executor
-    state, with all rows of a hot customer in one task. Here the rows seen so far are kept in a table instead.
+    state, with all rows of a hot customer in one task. Here each side's rows so far are kept in a table instead, split
+    into ``buckets`` by customer, and a batch reads only the buckets of its own customers. Their number must not change.
     """
 
-    def __init__(self, warehouse: Warehouse, customers: ChangeFeed, accounts: ChangeFeed):
+    def __init__(self, warehouse: Warehouse, customers: ChangeFeed, accounts: ChangeFeed, buckets: int = KEY_BUCKETS):
         super().__init__(warehouse, "live_customer_accounts")
         self._pairs = customer_accounts_table(warehouse, "live_customer_accounts")
-        self._seen = warehouse.table(
-            Zone.STAGING, "customer_account_sides", schema_of(*CUSTOMER_ACCOUNTS_SCHEMA, side=TEXT, batch_id=WHOLE)
-        )
+        self._seen_customers = self._side("seen_customers", CUSTOMER_DETAILS, buckets)
+        self._seen_accounts = self._side("seen_accounts", ACCOUNT_DETAILS, buckets)
         self._customers = customers
         self._accounts = accounts
 
+    def _side(self, name: str, details: Sequence[str], buckets: int) -> Table:
+        schema = schema_of(*(CUSTOMER_ACCOUNTS_SCHEMA[column] for column in ("customer_id", *details)), batch_id=WHOLE)
+        return self.warehouse.table(Zone.STAGING, name, schema, split_by=key_bucket("customer_id", buckets))
+
     def stream(self) -> DataFrame:
-        customers = self._customers.stream().select("customer_id", *CUSTOMER_DETAILS, F.lit("customer").alias("side"))
-        accounts = self._accounts.stream().select("customer_id", *ACCOUNT_DETAILS, F.lit("account").alias("side"))
+        customers = self._customers.rows(self).selectExpr("customer_id", *CUSTOMER_DETAILS, "true AS is_customer")
+        accounts = self._accounts.rows(self).selectExpr("customer_id", *ACCOUNT_DETAILS, "false AS is_customer")
         return customers.unionByName(accounts, allowMissingColumns=True).where(F.col("customer_id").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._seen.append_batch(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        seen, is_customer = self._seen.read(), F.col("side") == "customer"
-        earlier_customers = seen.where(is_customer & (F.col("batch_id") < batch_id))
-        with_new_customer = customer_accounts(arrived.where(is_customer), seen.where(~is_customer))
-        with_new_account = customer_accounts(earlier_customers, arrived.where(~is_customer))
+        arrived = batch.withColumn("batch_id", F.lit(batch_id))
+        customers = self._seen_customers.append_batch(arrived.where("is_customer"), batch_id)
+        accounts = self._seen_accounts.append_batch(arrived.where("NOT is_customer"), batch_id)
+        earlier_customers = self._seen_customers.read_beside(accounts).where(F.col("batch_id") < batch_id)
+        with_new_customer = customer_accounts(customers, self._seen_accounts.read_beside(customers))
+        with_new_account = customer_accounts(earlier_customers, accounts)
         self._pairs.append_batch(with_new_customer.unionByName(with_new_account), batch_id)
 
     def read(self) -> DataFrame:

@@ -1,23 +1,32 @@
 """Loading landed CSV files into the raw zone: each file once, with bad lines set aside."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from datetime import datetime
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.entities import ENTITIES, Entity, with_every_entity
+from bankflow.functions.literals import looked_up, wall_clock
 from bankflow.operators.joins import union_all
 from bankflow.session import side_by_side
-from bankflow.sources.landing import TEXT_OPTIONS, Landing, blocks_of, in_reading_order, numbered_rejects
+from bankflow.sources.damage import damaged_files
+from bankflow.sources.landing import Landing, blocks_of, in_reading_order, numbered_rejects
 from bankflow.sources.landing_format import IS_ACCEPTED, IS_REJECTED, check_lines, data_line_test
 from bankflow.sources.tables import write_aside, write_split
 from bankflow.sources.warehouse import Warehouse
-from bankflow.streaming.jobs import MAX_BATCH_BYTES, IncrementalJob, file_stream
+from bankflow.streaming.jobs import MAX_BATCH_BYTES, IncrementalJob, keep_record, new_files
 
 
 class Ingestion(IncrementalJob):
     """Appends the good lines of an entity's new files to its raw table and the bad ones to its quarantine.
 
-    Each line is read, parsed and written once, and only the rejected ones are ever shuffled. Files are recognised by
-    path: equal content under a new name loads again, and a file that is overwritten does not.
+    A first pass only counts the lines, which numbers them and proves that every file can be read to its end. A file
+    that cannot is recorded with the reason and gives no row at all. The second pass parses and writes each line once,
+    and only the rejected ones are ever shuffled. Files are recognised by path: equal content under a new name loads
+    again, and a file that is overwritten does not.
     """
 
     def __init__(self, warehouse: Warehouse, landing: Landing, entity: Entity, max_batch_bytes: int = MAX_BATCH_BYTES):
@@ -30,40 +39,73 @@ class Ingestion(IncrementalJob):
         self._max_batch_bytes = max_batch_bytes
 
     def stream(self) -> DataFrame:
-        reader = file_stream(self.spark, self._max_batch_bytes).options(**TEXT_OPTIONS)
-        return self._landing.locate(reader.text(self._landing.folder(self._entity).path), self._entity)
+        landed = new_files(self.spark, self._landing.folder(self._entity).path, self._max_batch_bytes)
+        return self._landing.locate(landed, self._entity).withColumn("loaded_at", F.localtimestamp())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = self._landing.check(in_reading_order(batch), self._entity).withColumn("loaded_at", F.localtimestamp())
-        tallies = {
-            "batch_id": F.lit(batch_id).cast("long"),
-            "loaded_at": F.max("loaded_at"),
-            "rows_loaded": F.count_if(F.expr(IS_ACCEPTED)),
-            "rows_rejected": F.count_if(F.expr(IS_REJECTED)),
-        }
-        with (
-            write_split(checked, F.expr(IS_ACCEPTED), self.warehouse.root) as (good, others),
-            write_aside(blocks_of(good.read().union(others.read()), **tallies), self.warehouse.root) as blocks,
-        ):
-            self.rejects.append_batch(numbered_rejects(others.read(), blocks.read(), self._entity), batch_id)
-            self._loads.append_batch(blocks, batch_id)
+        files = batch.collect()
+        names = {file.path: file.file_name for file in files}
+        loaded_at = wall_clock(files[0].loaded_at if files else datetime.now())
+        with ExitStack() as aside:
+            try:
+                damage = {}
+                lines, blocks = self._counted(list(names), aside)
+            except Py4JJavaError as failure:
+                damage = {names[path]: why for path, why in damaged_files(self.spark, list(names), failure).items()}
+                lines, blocks = self._counted([path for path in names if names[path] not in damage], aside)
+            parsed = self._parsed(lines, loaded_at)
+            good, bad = aside.enter_context(write_split(parsed, F.isnull("rejection"), self.warehouse.root))
+            rejected = bad.read().select("file_name", "rejection.*")
+            self.rejects.append_batch(numbered_rejects(rejected, blocks, self._entity), batch_id)
             self.raw.append_batch(good, batch_id)
+            keep_record(self._loads, _outcomes(batch, blocks, rejected, damage, batch_id), batch_id)
+
+    def _counted(self, paths: Sequence[str], aside: ExitStack) -> tuple[DataFrame, DataFrame]:
+        lines = in_reading_order(self._landing.lines(self._entity, paths))
+        blocks = blocks_of(lines, data_lines=F.count_if(F.expr(data_line_test(self._entity))))
+        return lines, aside.enter_context(write_aside(blocks, self.warehouse.root)).read()
+
+    def _parsed(self, lines: DataFrame, loaded_at: Column) -> DataFrame:
+        """The data lines as raw rows. What the quarantine needs is in ``rejection``, which is null for a good line."""
+        rejection = F.when(F.expr(IS_REJECTED), F.struct("part", "block", "place", "line", "reason", "bad_column"))
+        return (
+            self._landing.check(lines, self._entity)
+            .where(f"{IS_ACCEPTED} OR {IS_REJECTED}")
+            .select(*self._entity.columns, loaded_at.alias("loaded_at"), "file_name", rejection.alias("rejection"))
+        )
 
     def read(self) -> DataFrame:
         return self.raw.read().select(*self._entity.columns)
 
     def history(self) -> DataFrame:
-        """Per loaded file and batch, when it was loaded and how many of its lines were taken and rejected."""
-        return (
-            self._loads.read()
-            .where(f"batch_id <= {self.last_finished_batch()}")
-            .groupBy("file_name", "batch_id", "loaded_at")
-            .agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
-        )
+        """Per file or part, when it was met and how many lines were taken and rejected, or the ``reason`` why none."""
+        return self._loads.read()
 
     def waiting_lines(self) -> DataFrame:
-        """The lines of the files that have landed but are not loaded yet."""
-        return self._landing.lines(self._entity, self.waiting_files(self._landing.lines(self._entity)))
+        """The lines of the files that have landed but are not loaded yet, as far as they can be read."""
+        paths = [row.path for row in self.waiting_files().select("path").collect()]
+        return self._landing.lines(self._entity, paths, up_to_damage=True)
+
+    def waiting_files(self) -> DataFrame:
+        return self._landing.files(self._entity).join(self.history(), ["file_name", "part"], "left_anti")
+
+
+def _outcomes(
+    files: DataFrame, blocks: DataFrame, rejected: DataFrame, damage: Mapping[str, str], batch_id: int
+) -> DataFrame:
+    counts = blocks.selectExpr("file_name", "part", "data_lines AS rows_loaded", "0 AS rows_rejected").union(
+        rejected.selectExpr("file_name", "part", "-1", "1")
+    )
+    return (
+        files.unionByName(counts, allowMissingColumns=True)
+        .groupBy("file_name", "part")
+        .agg(F.max("loaded_at").alias("loaded_at"), *_totals("rows_loaded", "rows_rejected"))
+        .withColumns({"reason": looked_up(F.col("file_name"), damage, "string"), "batch_id": F.lit(batch_id)})
+    )
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
 
 
 def refresh_all(warehouse: Warehouse, landing: Landing) -> DataFrame:
@@ -71,7 +113,7 @@ def refresh_all(warehouse: Warehouse, landing: Landing) -> DataFrame:
 
     def refresh(entity: Entity) -> DataFrame:
         load, label = Ingestion(warehouse, landing, entity), f"'{entity.name}' AS entity"
-        earlier_batch = load.last_finished_batch()
+        earlier_batch = warehouse.loads(entity).last_batch_id()
         load.run()
         added = load.history().where(F.col("batch_id") > earlier_batch).selectExpr(label, "rows_loaded")
         return added.unionByName(load.raw.read().selectExpr(label, "true AS is_raw"), allowMissingColumns=True)
@@ -104,26 +146,36 @@ def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     return union_all(warehouse.rejects(entity).read() for entity in ENTITIES)
 
 
+def rejects_by_reason(warehouse: Warehouse) -> DataFrame:
+    """How many lines were rejected for each reason and column, with an example to send to whoever writes the files."""
+    lines = quarantined_lines(warehouse).groupBy("entity", "reason", "bad_column")
+    return lines.agg(F.count("*").alias("rejected_lines"), F.min("line").alias("example"))
+
+
 def load_status(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Per landed file, whether it is pending and how many of its data lines were loaded or rejected.
+    """Per landed file, its ``state`` and how many of its data lines were loaded or rejected.
 
-    Loaded files are looked up in the load history, so only pending files are opened and no raw table is scanned.
+    A file is PENDING, LOADED, or REJECTED whole for a ``reason``. Files that a load has met are looked up in its
+    history, so only pending files are opened and no raw table is scanned.
     """
 
     def findings(entity: Entity) -> DataFrame:
         load, file = Ingestion(warehouse, landing, entity), (f"'{entity.name}' AS entity", "file_name")
-        loaded = load.history().selectExpr(*file, "rows_loaded", "rows_rejected")
-        waiting = load.waiting_lines().selectExpr(*file, f"{data_line_test(entity)} AS waiting_data")
-        return loaded.unionByName(waiting, allowMissingColumns=True)
+        met = load.history().selectExpr(
+            *file, "rows_loaded + rows_rejected AS data_lines", "rows_loaded", "rows_rejected", "reason"
+        )
+        waiting = load.waiting_files().selectExpr(*file, "0 AS data_lines", "true AS waits")
+        their_lines = load.waiting_lines().where(data_line_test(entity)).selectExpr(*file, "1", "true")
+        return met.unionByName(waiting.union(their_lines), allowMissingColumns=True)
 
-    loaded, rejected = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_loaded", "rows_rejected"))
+    pending, reason = F.count("waits") > 0, F.max("reason")
     return (
         union_all(side_by_side(warehouse.spark, findings, ENTITIES))
         .groupBy("entity", "file_name")
         .agg(
-            (F.count("waiting_data") > 0).alias("pending"),
-            (loaded + rejected + F.count_if("waiting_data")).alias("data_lines"),
-            loaded.alias("rows_loaded"),
-            rejected.alias("rows_rejected"),
+            pending.alias("pending"),
+            *_totals("data_lines", "rows_loaded", "rows_rejected"),
+            F.when(reason.isNotNull(), "REJECTED").when(pending, "PENDING").otherwise("LOADED").alias("state"),
+            reason.alias("reason"),
         )
     )

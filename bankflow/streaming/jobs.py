@@ -1,49 +1,81 @@
 """What all incremental jobs share: a saved position, and running on demand or on a schedule."""
 
-import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bankflow.entities import Entity
+from bankflow.sources.folders import LISTING_SCHEMA, Folder, listing, without_wildcards
+from bankflow.sources.tables import Table
 from bankflow.sources.warehouse import Warehouse
 
 EVERY_MINUTE = "1 minute"
 # A backlog is taken in batches of at most this size, which bounds each shuffle and the work that a failure undoes.
 MAX_BATCH_BYTES = 1 << 40
+# Every batch adds a file to a job's records. After this many, a day's worth at one a minute, they are merged.
+BATCHES_BETWEEN_MERGES = 1440
 
 
-def file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
-    """A reader of every file that appears under a folder.
-
-    By default Spark ignores files that look a week older than the newest, which would lose late copies.
-    """
+def _file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """By default Spark ignores files that look a week older than the newest, which would lose late copies."""
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
 
 
+def new_files(spark: SparkSession, pattern: str, max_batch_bytes: int) -> DataFrame:
+    """A stream of the ``path`` of every file that appears. None is opened, so the job decides how to read them."""
+    return _file_stream(spark, max_batch_bytes).load(pattern, "binaryFile", LISTING_SCHEMA).select("path")
+
+
+def keep_record(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a few rows of bookkeeping for a batch, without piling up small files."""
+    table.append_batch(rows, batch_id)
+    if (batch_id + 1) % BATCHES_BETWEEN_MERGES == 0:
+        table.rewrite(lambda records: records.hint("rebalance"))
+
+
 @dataclass(frozen=True)
 class ChangeFeed:
-    """The rows added to an insert-only Parquet table, from its first row on."""
+    """The rows added to an insert-only Parquet folder, from its first row on.
+
+    The feed of a ``table`` follows it when it is compacted or emptied.
+    """
 
     spark: SparkSession
     entity: Entity
     path: str
     max_batch_bytes: int = MAX_BATCH_BYTES
+    table: Table | None = None
 
     @classmethod
     def of_raw(cls, warehouse: Warehouse, entity: Entity, max_batch_bytes: int = MAX_BATCH_BYTES) -> "ChangeFeed":
-        return cls(warehouse.spark, entity, warehouse.raw(entity).location.path, max_batch_bytes)
+        raw = warehouse.raw(entity)
+        return cls(warehouse.spark, entity, raw.folder.path, max_batch_bytes, raw)
 
-    def stream(self) -> DataFrame:
-        return file_stream(self.spark, self.max_batch_bytes).schema(self.entity.feed_schema).parquet(self.path)
+    def rows(self, consumer: "IncrementalJob") -> DataFrame:
+        reader = _file_stream(self.spark, self.max_batch_bytes).schema(self.entity.feed_schema)
+        return reader.parquet(self._pattern(consumer))
+
+    def files(self, consumer: "IncrementalJob") -> DataFrame:
+        """The same stream as a ``path`` per file, to be passed to ``read``."""
+        return new_files(self.spark, self._pattern(consumer), self.max_batch_bytes)
 
-    def pending(self, consumer: "IncrementalJob") -> DataFrame:
-        """The rows that the consumer has yet to take. Only their files are read, and its position does not move."""
-        reader = self.spark.read.schema(self.entity.feed_schema).option("recursiveFileLookup", True)
-        return reader.parquet(*consumer.waiting_files(reader.parquet(self.path)))
+    def files_so_far(self, consumer: "IncrementalJob") -> DataFrame:
+        return listing(self.spark, self._pattern(consumer))
+
+    def read(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.entity.feed_schema).parquet(*map(without_wildcards, paths))
+
+    def _pattern(self, consumer: "IncrementalJob") -> str:
+        """A consumer remembers the version at which it joined: what was compacted later, it gets from the originals."""
+        if not self.table:
+            return self.path
+        joined = consumer.warehouse.positions / f"{consumer.name}.joined" / self.entity.name
+        if not joined.names():
+            (joined / str(self.table.version)).create()
+        return self.table.arrivals_since(int(joined.names()[0]))
 
 
 class IncrementalJob(ABC):
@@ -58,8 +90,7 @@ class IncrementalJob(ABC):
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.query_name = f"{warehouse.name}.{name}"
-        self._position = warehouse.root / "positions" / name
+        self.name = name
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -83,38 +114,17 @@ class IncrementalJob(ABC):
 
     def start(self, every: str = EVERY_MINUTE) -> StreamingQuery:
         """Keep running in the background, looking for new input at the given interval."""
-        return self._start(processingTime=every)
-
-    def last_finished_batch(self) -> int:
-        """The number of the last batch whose position was saved, or -1 before the first."""
-        return max(map(int, (self._position / "commits").names()), default=-1)
-
-    def waiting_files(self, scan: DataFrame) -> list[str]:
-        """The files of a batch scan of the job's source that no finished batch has taken, as paths to read.
-
-        Only paths are gathered here, and no more of them than the stream itself keeps in memory while it runs.
-        """
-        taken, finished = set(), self.last_finished_batch()
-        if finished >= 0:
-            log = self.spark.read.json((self._position / "sources/0").path, "path string, batchId bigint")
-            taken = {_plain_path(row.path) for row in log.where(f"batchId <= {finished}").collect()}
-        return [_without_wildcards(unquote(url)) for url in scan.inputFiles() if _plain_path(url) not in taken]
+        query = self._start(processingTime=every)
+        self.warehouse.standing_jobs.append(query)
+        return query
 
     def _start(self, **trigger) -> StreamingQuery:
         return (
             self.stream()
-            .writeStream.queryName(self.query_name)
+            .writeStream.queryName(f"{self.warehouse.name}.{self.name}")
             .outputMode(self.output_mode)
-            .option("checkpointLocation", self._position.path)
+            .option("checkpointLocation", (self.warehouse.positions / self.name).path)
             .foreachBatch(self.process)
             .trigger(**trigger)
             .start()
         )
-
-
-def _plain_path(url: str) -> str:
-    return unquote(urlsplit(url).path)
-
-
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

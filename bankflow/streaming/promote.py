@@ -2,40 +2,38 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from threading import Lock
+from threading import RLock
 from typing import Self
 from uuid import UUID
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from bankflow.entities import ENTITIES, Entity
-from bankflow.functions.literals import literal_rows
+from bankflow.functions.literals import wall_clock
 from bankflow.operators.joins import union_all
 from bankflow.sources.warehouse import Warehouse
-from bankflow.streaming.jobs import EVERY_MINUTE, ChangeFeed, IncrementalJob
-
-# Every run adds a file to the history. After this many, a day's worth at one a minute, they are merged.
-RUNS_BETWEEN_MERGES = 1440
+from bankflow.streaming.jobs import EVERY_MINUTE, ChangeFeed, IncrementalJob, keep_record
 
 
 class Promotion(IncrementalJob):
     """Appends a change feed to its entity's staging table and keeps a history of its runs.
 
     Rows are not merged: a key that is delivered twice is staged twice. They stay unchanged, except for the columns
-    that ``corrections`` gives new values for. A backlog that needs several batches counts as that many runs.
+    that ``corrections`` gives new values for. A run is recorded when it ends, with all rows that were moved since the
+    last record: those of its batches, however many, and those of an attempt that failed before it.
     """
 
     def __init__(self, warehouse: Warehouse, feed: ChangeFeed, corrections: Mapping[str, Column] | None = None):
         super().__init__(warehouse, f"promote_{feed.entity.name}")
         self.staging = warehouse.staging(feed.entity)
         self._runs = warehouse.promotion_runs(feed.entity)
+        self._taken = warehouse.promoted_files(feed.entity)
         self._feed = feed
         self._corrections = dict(corrections or {})
-        self._scheduled_time: datetime | None = None
-        self._batches = 0
-        self._recording = Lock()
+        self._is_standing = False
+        self._recording = RLock()
 
     @classmethod
     def of_raw(cls, warehouse: Warehouse, entity: Entity, corrections: Mapping[str, Column] | None = None) -> Self:
@@ -43,57 +41,65 @@ class Promotion(IncrementalJob):
         return cls(warehouse, ChangeFeed.of_raw(warehouse, entity), corrections)
 
     def stream(self) -> DataFrame:
-        return self._feed.stream().withColumns(self._corrections)
+        return self._feed.files(self)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scheduled_time = self._scheduled_time or datetime.now()
-        self._record(scheduled_time, self.staging.append_batch(batch, batch_id).count(), batch_id)
-        self._batches += 1
+        with self._recording:
+            self.staging.append_batch(self._rows_of(batch).withColumns(self._corrections), batch_id)
+            keep_record(self._taken, batch.coalesce(1), batch_id)
+            if self._is_standing:
+                self.record_run(datetime.now())
 
     def read(self) -> DataFrame:
         return self.staging.read().select(*self._feed.entity.columns)
 
     def run(self, scheduled_time: datetime | None = None) -> None:
         """Promote what is pending. A scheduler passes the same ``scheduled_time`` when it retries a run."""
-        self._scheduled_time, self._batches = scheduled_time or datetime.now(), 0
+        scheduled_time, self._is_standing = scheduled_time or datetime.now(), False
         super().run()
-        if not self._batches:
-            self.record_skipped(self._scheduled_time)
+        self.record_run(scheduled_time)
 
     def start(self, every: str = EVERY_MINUTE) -> StreamingQuery:
-        self._scheduled_time = None
+        self._is_standing = True
         query = super().start(every)
         self.spark.streams.addListener(_IdleRecorder(self, query))
         return query
 
     def pending(self) -> DataFrame:
-        """The rows that the next run will move."""
-        return self._feed.pending(self).select(*self._feed.entity.columns)
+        """The rows that the next run will move. Only their files are read, and the position does not move."""
+        waiting = self._feed.files_so_far(self).join(self._taken.read(), "path", "left_anti")
+        return self._rows_of(waiting).select(*self._feed.entity.columns)
 
     def has_pending(self) -> bool:
         return not self.pending().isEmpty()
 
-    def record_skipped(self, scheduled_time: datetime) -> None:
-        self._record(scheduled_time, rows_moved=0, batch_id=None)
-
-    def _record(self, scheduled_time: datetime, rows_moved: int, batch_id: int | None) -> None:
-        """Add a run to the history, unless it repeats the last one: a replayed batch or a retry with nothing new."""
+    def record_run(self, scheduled_time: datetime) -> None:
+        """Add a run to the history. The retry of a run that is already there adds its rows to that record."""
         with self._recording:
-            last = self._runs.last_batch().first()
-            if last and (last.scheduled_time == scheduled_time if batch_id is None else last.batch_id == batch_id):
-                return
-            run_no = max(self._runs.last_batch_id(), 0) + 1
-            if run_no % RUNS_BETWEEN_MERGES == 0:
-                self._runs.rewrite(lambda runs: runs.hint("rebalance"))
-            run = {
-                "entity": self._feed.entity.name,
-                "run_no": run_no,
-                "scheduled_time": scheduled_time,
-                "state": "SUCCEEDED" if rows_moved else "SKIPPED",
-                "rows_moved": rows_moved,
-                "batch_id": batch_id,
-            }
-            self._runs.append_batch(literal_rows(self.spark, [run], self._runs.schema), run_no)
+            last = None if self._runs.is_blank() else self._last_run()
+            is_retry = bool(last) and last.scheduled_time == scheduled_time
+            run_no = last.run_no + (not is_retry) if last else 1
+            rows_moved = F.count("*") + (last.rows_moved if is_retry else 0)
+            run = self.staging.batches_after(last.batch_id if last else -1).select(
+                F.lit(self._feed.entity.name).alias("entity"),
+                F.lit(run_no).alias("run_no"),
+                wall_clock(scheduled_time).alias("scheduled_time"),
+                F.when(rows_moved > 0, "SUCCEEDED").otherwise("SKIPPED").alias("state"),
+                rows_moved.alias("rows_moved"),
+                F.lit(self.staging.last_batch_id()).alias("batch_id"),
+            )
+            if not is_retry:
+                keep_record(self._runs, run, run_no)
+            elif self.staging.last_batch_id() != last.batch_id:
+                self._runs.rewrite(lambda runs: runs.where(F.col("run_no") != run_no).union(run))
+
+    def _last_run(self) -> Row:
+        """Its own file is enough to read, unless the history has been merged since."""
+        return self._runs.last_batch().first() or self._runs.read().orderBy(F.desc("run_no")).first()
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        """Only the paths of files that are about to be read are gathered, as Spark must do to plan any scan."""
+        return self._feed.read(row.path for row in files.collect())
 
 
 class _IdleRecorder(StreamingQueryListener):
@@ -122,7 +128,7 @@ class _IdleRecorder(StreamingQueryListener):
 
     def _record_idle_run(self, run_id: UUID) -> None:
         if str(run_id) == self._query.runId and self._query.isActive:
-            self._promotion.record_skipped(datetime.now())
+            self._promotion.record_run(datetime.now())
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:

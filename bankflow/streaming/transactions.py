@@ -29,6 +29,7 @@ ALERTS_SCHEMA = schema_of(
 )
 HOURLY_RISK_SCHEMA = schema_of(hour_start=INSTANT, risk_level=TEXT, transaction_count=WHOLE, flagged_count=WHOLE)
 DISTINCT_SCHEMA = schema_of(*TRANSACTIONS.schema, transaction_day=DAY, digest_1=WHOLE, digest_2=WHOLE)
+_WEEK = "coalesce(unix_date(transaction_day) div 7, 0)"
 
 # Every batch writes files for each partition of the state, so the small hourly state gets few on any cluster.
 HOURLY_STATE_PARTITIONS = 8
@@ -48,7 +49,7 @@ class RiskAlerts(IncrementalJob):
         self._customers = materialize(details, "alert-customers")
 
     def stream(self) -> DataFrame:
-        suspicious = self._feed.stream().where(is_high_risk(F.col("amount")) | F.col("is_flagged"))
+        suspicious = self._feed.rows(self).where(is_high_risk(F.col("amount")) | F.col("is_flagged"))
         return with_risk_level(
             suspicious.select("transaction_id", "customer_id", "transaction_date", "amount", "is_flagged")
         )
@@ -78,7 +79,7 @@ class HourlyRisk(IncrementalJob):
 
     def stream(self) -> DataFrame:
         return (
-            with_risk_level(self._feed.stream().where(F.col("transaction_date").isNotNull()))
+            with_risk_level(self._feed.rows(self).where(F.col("transaction_date").isNotNull()))
             .groupBy(start_of_hour(F.col("transaction_date")).alias("hour_start"), "risk_level")
             .agg(F.count("*").alias("transaction_count"), F.count_if("is_flagged").alias("flagged_count"))
         )
@@ -95,37 +96,34 @@ class DistinctTransactions(IncrementalJob):
 
     A repeat may come after any time, so streaming state would have to hold the whole history on the executors.
     Instead the table is its own memory: a batch is compared with the 128-bit digests stored for the days it touches.
+    Those are found without opening other files, since the table has a folder per week and is sorted by day.
     """
 
     def __init__(self, warehouse: Warehouse, transactions: ChangeFeed):
         super().__init__(warehouse, "distinct_transactions")
-        self._table = warehouse.table(Zone.STAGING, "distinct_transactions", DISTINCT_SCHEMA)
+        self._table = warehouse.table(Zone.STAGING, "distinct_transactions", DISTINCT_SCHEMA, ["transaction_day"], _WEEK)
         self._feed = transactions
 
     def stream(self) -> DataFrame:
-        return self._feed.stream().select(*TRANSACTIONS.columns)
+        return self._feed.rows(self).select(*TRANSACTIONS.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         digests = {f"digest_{seed}": fingerprint(TRANSACTIONS.columns, seed) for seed in (1, 2)}
         labelled = batch.distinct().withColumns({"transaction_day": F.to_date("transaction_date"), **digests})
         if self._table.is_blank():
-            self._append(labelled, batch_id)
+            self._table.append_batch(labelled, batch_id)
             return
         with write_aside(labelled, self.warehouse.root) as written:
             arrived = written.read()
             # Narrowing the stored rows to the batch first means that a small batch never shuffles the table.
             seen = self._stored_on_days_of(arrived).join(arrived, list(digests), "left_semi")
-            self._append(arrived.join(seen, list(digests), "left_anti"), batch_id)
+            self._table.append_batch(arrived.join(seen, list(digests), "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*TRANSACTIONS.columns)
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        """Files in order of day let later batches skip the other days, and need no second shuffle."""
-        self._table.append_batch(rows.sortWithinPartitions("transaction_day"), batch_id)
-
     def _stored_on_days_of(self, arrived: DataFrame) -> DataFrame:
         """The days are listed in the filter so that it reaches the scan. The calendar bounds their number."""
         day = F.col("transaction_day")
         days = {row.transaction_day for row in arrived.select(day).distinct().collect()}
-        return self._table.read().where(day.isin(days - {None}) | (day.isNull() & F.lit(None in days)))
+        return self._table.read_beside(arrived).where(day.isin(days - {None}) | (day.isNull() & F.lit(None in days)))

@@ -105,6 +105,9 @@ def write_odd_extract(folder: Path, scale: int = 1) -> str:
     draw = Random(0)
     tables = {f"raw_{e.name}": (odd_rows(e, ROW_COUNTS[e] * scale), e.feed_schema) for e in ENTITIES}
     tables["customer_updates"] = (odd_rows(CUSTOMERS, 40 * scale, seed=1), CUSTOMERS.feed_schema)
+    sound = tables["raw_transactions"][0]
+    altered = [{**row, draw.choice(["transaction_id", "currency"]): draw.choice([None, "", "x"])} for row in sound[:12]]
+    tables["staged_transactions"] = (sound[16:] + sound[-5:] + altered, TRANSACTIONS.feed_schema)
     grants = [(draw.choice([*ROLES, None]), draw.choice([*VALUES["customer_id"], None])) for _ in range(120 * scale)]
     tables["role_mapping"] = (grants, ROLE_MAPPING_SCHEMA)
     tables["landing_lines"] = (_landing_lines() if scale else [], LANDING_LINES_SCHEMA)

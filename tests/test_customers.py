@@ -5,11 +5,13 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from bankflow.customers.cleansing import cleanse_in_place
+from bankflow.customers.cleansing import cleanse_customers, cleanse_in_place
 from bankflow.customers.duplicates import People
 from bankflow.customers.queries import customer_person_ids, resolve_duplicate_customers
 from bankflow.customers.updates import customer_master, upsert
 from bankflow.entities import CUSTOMERS
+from bankflow.operators.joins import merge_upsert
+from bankflow.sources.scratch import temporary_table
 from bankflow.synthetic.generator import Generator, invented_countries
 from tests.odd_extract import odd_rows
 from tests.support import assert_rows, frame, stored_rows
@@ -33,6 +35,16 @@ def test_cleansing_a_clean_table_writes_nothing(spark, warehouse):
     assert versions[0] != versions[1] == versions[2] and staging.read().count() == 50
 
 
+def test_for_unique_ids_cleansing_in_place_equals_a_merge_from_a_temporary_table(spark, warehouse):
+    staging = warehouse.staging(CUSTOMERS)
+    rows = [{**row, "customer_id": f"c{number}"} for number, row in enumerate(odd_rows(CUSTOMERS, 50))]
+    staging.append(frame(spark, rows, staging.schema))
+    temporary_table(cleanse_customers(staging.read(), TODAY), "cleansed_customers")
+    merged = merge_upsert(staging.read(), spark.table("cleansed_customers"), "customer_id")
+    cleanse_in_place(staging, TODAY)
+    assert_rows(merged.where("action = 'updated'").drop("action"), staging.read())
+
+
 def test_an_ambiguous_delivery_leaves_the_stored_customers_unchanged(spark, warehouse):
     master = customer_master(warehouse)
     upsert(master, frame(spark, [{"customer_id": "c1", "city": "Orlac"}], CUSTOMERS.schema))
@@ -68,6 +80,26 @@ def test_duplicates_are_joined_and_relatives_stay_apart(spark):
     assert_rows(People(frame(spark, rows * 2, CUSTOMERS.feed_schema), TODAY).ids(), expected)
 
 
+def test_one_rule_judges_a_contact_of_20_21_or_10000_sharers(spark):
+    """Each switchboard has one person of a rare name under two ids, and strangers who have common names."""
+    common, rare = ["Ana", "Bo", "Cy", "Dag"], {20: "Quill", 21: "Xanthe", 10_000: "Ysolde"}
+    rows, expected = [], []
+    for sharers, name in rare.items():
+        names = [(name, f"{name}son")] * 2 + [(common[n % 4], f"{common[n // 8 % 4]}son") for n in range(sharers - 2)]
+        rows += [person(f"{sharers}-{n}", *names[n], None, None, phone_number=f"555{sharers}") for n in range(sharers)]
+        expected += [(f"{sharers}-{n}", f"{sharers}-0", 2) for n in (0, 1)]
+    assert_rows(People(frame(spark, rows, CUSTOMERS.feed_schema), TODAY).ids().where("id_count > 1"), expected)
+
+
+def test_a_placeholder_birth_date_still_counts_for_a_match_and_hardly_against_one(spark):
+    new_year = date(1970, 1, 1)
+    rows = [person(f"x{n}", None, None, new_year + timedelta(days=n * (n % 9 > 0)), None) for n in range(900)]
+    rows += [person("a1", "Lia", "Stad", new_year, "1 Elm Lane"), person("a2", "Lia", "Worth", new_year, "1 Elm Lane")]
+    rows += [person("b1", "Nev", "Moor", BORN, "2 Elm Lane"), person("b2", "Nev", "Moor", new_year, "2 Elm Lane", 2)]
+    merged = People(frame(spark, rows, CUSTOMERS.feed_schema), TODAY).records().where("id_count > 1")
+    assert_rows(merged.select("person_id", "date_of_birth"), [("a1", new_year), ("b1", BORN)])
+
+
 def test_a_merged_record_takes_the_latest_usable_values(spark):
     rows = [
         person("c1", "Kel", "Moor", BORN, "1 Elm Lane", email="k@example.org", customer_since=date(2016, 1, 1)),

@@ -6,13 +6,16 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bankflow.cli import build_parser, execute
 from bankflow.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from bankflow.plans.pipelines import Pipeline
+from bankflow.governance.views import publish_governed_view
+from bankflow.plans.pipelines import Pipeline, load_counts
 from bankflow.session import side_by_side
 from bankflow.sources.warehouse import Zone
-from tests.support import assert_rows, land_file
+from bankflow.streaming.ingest import load_status
+from tests.support import add_parquet_file, assert_rows, land_file
 
 TODAY = date(2024, 9, 1)
 CUSTOMER_LINE = "c1,Ana-Lu,de la Gate,null,F,ana@example.org,555,1 Elm Lane,Orlac,Nevarre,Baker,Low,2024-02-29"
@@ -100,13 +103,56 @@ def test_the_short_routes_take_later_files_and_repeat_nothing(spark, warehouse,
     assert_rows(pipeline.customer_accounts().select("first_name", "account_id"), [("Ana-Lu", "a1")] * 2)
 
 
-def test_replacing_the_tables_keeps_loaded_files_loaded(warehouse, landing):
+def test_a_replaced_warehouse_is_empty_says_so_and_loads_every_file_again(warehouse, landing):
     pipeline = Pipeline(warehouse, landing, TODAY)
-    land_file(landing, TRANSACTIONS, "a.csv", [TRANSACTION_LINE])
+    land_file(landing, TRANSACTIONS, "a.csv", [TRANSACTION_LINE, "a bad line"])
     assert_rows(pipeline.scored_transactions().select("transaction_id", "risk_level"), [("t1", "HIGH")])
     warehouse.create(replace=True)
+    assert_rows(load_counts(warehouse).drop("entity"), [(0, 0, 0, 0)] * 5)
+    assert_rows(load_status(warehouse, landing).select("state", "rows_loaded"), [("PENDING", 0)])
     land_file(landing, TRANSACTIONS, "b.csv", [TRANSACTION_LINE.replace("t1", "t2").replace("1000.01", "1000")])
-    assert_rows(pipeline.scored_transactions().select("transaction_id", "risk_level"), [("t2", "MEDIUM")])
+    assert_rows(pipeline.scored_transactions().select("transaction_id", "risk_level"), [("t1", "HIGH"), ("t2", "MEDIUM")])
+
+
+def test_a_second_delivery_of_dirty_customers_leaves_the_first_one_s_files_alone(warehouse, landing):
+    files = []
+    for name in ("a.csv", "b.csv"):
+        land_file(landing, CUSTOMERS, name, [CUSTOMER_LINE])
+        Pipeline(warehouse, landing, TODAY).stage(CUSTOMERS)
+        files.append(set(warehouse.staging(CUSTOMERS).read().inputFiles()))
+    assert files[0] < files[1]
+    assert_rows(warehouse.scan(Zone.STAGING, CUSTOMERS).select("first_name"), [("AnaLu",)] * 2)
+
+
+def test_an_upsert_shows_in_a_governed_view_and_outlasts_later_runs(spark, bankflow, warehouse, landing, tmp_path):
+    house, pipeline = f"--warehouse {warehouse.root.path} --name {warehouse.name}", Pipeline(warehouse, landing, TODAY)
+    land_file(landing, CUSTOMERS, "a.csv", [CUSTOMER_LINE])
+    pipeline.stage(CUSTOMERS)
+    bankflow(f"grant {house} --role audit c1 c2 c3")
+    view = publish_governed_view(warehouse, CUSTOMERS, "audit")
+    updates = [{"customer_id": "c1", "first_name": "Zo-e"}, {"customer_id": "c2", "city": "Eskford"}]
+    add_parquet_file(tmp_path / "updates", updates, CUSTOMERS.feed_schema)
+    bankflow(f"upsert {tmp_path / 'updates'} {house} --today {TODAY}")
+    land_file(landing, CUSTOMERS, "b.csv", [CUSTOMER_LINE.replace("c1", "c3")])
+    pipeline.stage(CUSTOMERS)
+    expected = [("c1", "Zoe", None), ("c2", None, "Eskford"), ("c3", "AnaLu", "Orlac")]
+    assert_rows(spark.table(view).select("customer_id", "first_name", "city"), expected)
+
+
+def test_a_repair_names_each_fault_and_leaves_none(bankflow, warehouse, landing):
+    house = f"--warehouse {warehouse.root.path} --name {warehouse.name}"
+    land_file(landing, ACCOUNTS, "a.csv", [ACCOUNT_LINE.replace("a1", f"a{number}") for number in (1, 2, 3, 4)])
+    Pipeline(warehouse, landing, TODAY).stage(ACCOUNTS)
+    faults = {
+        "currency": F.expr("if(account_id = 'a3', '', currency)"),
+        "account_id": F.expr("if(account_id = 'a1', 'a9', account_id)"),
+    }
+    warehouse.staging(ACCOUNTS).rewrite(lambda rows: rows.withColumns(faults).union(rows.where("account_id = 'a2'")))
+    bankflow(f"compact accounts {house}")
+    found = bankflow(f"repair accounts {house}").select("account_id", "raw_copies", "staged_copies", "finding")
+    lost, surplus = [("a1", 1, 0, "lost"), ("a3", 1, 0, "lost")], [("a3", 0, 1, "changed"), ("a9", 0, 1, "foreign")]
+    assert_rows(found, [*lost, *surplus, ("a2", 1, 2, "doubled")])
+    assert bankflow(f"repair accounts {house}").isEmpty()
 
 
 def test_a_standing_pipeline_stages_and_cleanses_files_as_they_land(warehouse, landing):

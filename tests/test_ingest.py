@@ -1,5 +1,6 @@
 """Loading landed files: each once, whatever fails. The bad lines are made up for the tests."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -79,10 +80,10 @@ def test_refresh_and_status_report_what_was_really_loaded(warehouse, landing):
     land_file(landing, CREDITS, "waiting {1}*.csv", LINES)
     land_file(landing, CREDITS, "waiting header.csv", LINES[:1])
     status = [
-        ("credits", "loaded.csv", False, 4, 2, 2),
-        ("credits", "waiting {1}*.csv", True, 4, 0, 0),
-        ("credits", "waiting header.csv", True, 0, 0, 0),
-        ("watchlists", "only a header.csv", False, 0, 0, 0),
+        ("credits", "loaded.csv", False, 4, 2, 2, "LOADED", None),
+        ("credits", "waiting {1}*.csv", True, 4, 0, 0, "PENDING", None),
+        ("credits", "waiting header.csv", True, 0, 0, 0, "PENDING", None),
+        ("watchlists", "only a header.csv", False, 0, 0, 0, "LOADED", None),
     ]
     assert_rows(load_status(warehouse, landing), status)
     assert warehouse.raw(CREDITS).read().count() == 2
@@ -93,3 +94,33 @@ def test_a_table_of_lines_loads_like_the_files_that_it_holds(spark, warehouse):
     load_numbered_lines(warehouse, frame(spark, lines, "entity string, file_name string, line_no bigint, line string"))
     assert_rows(warehouse.raw(CREDITS).read().drop("loaded_at"), [(*row, "a.csv") for row in ROWS])
     assert_rows(quarantined_lines(warehouse), rejects_of("a.csv"))
+
+
+def test_damaged_files_are_reported_once_and_hold_up_no_others(warehouse, landing):
+    land_file(landing, CREDITS, "good.csv", LINES)
+    folder = Path(landing.folder(CREDITS).path)
+    whole = gzip.compress("".join(f"c{number},700,2,1000,10.5,0,0\n" for number in range(20_000)).encode())
+    (folder / "cut.csv.gz").write_bytes(whole[: len(whole) // 2])
+    (folder / "no gzip.csv.gz").write_text(LINES[1])
+    assert {file.state for file in load_status(warehouse, landing).collect()} == {"PENDING"}
+
+    Ingestion(warehouse, landing, CREDITS).run()
+    assert_rows(warehouse.raw(CREDITS).read().select(*CREDITS.columns), ROWS)
+    (folder / "sent again.csv.gz").write_bytes(whole)
+    Ingestion(warehouse, landing, CREDITS).run()
+    status = [
+        ("good.csv", "LOADED", 2, None),
+        ("cut.csv.gz", "REJECTED", 0, "EOFException: Unexpected end of input stream"),
+        ("no gzip.csv.gz", "REJECTED", 0, "IOException: not a gzip file"),
+        ("sent again.csv.gz", "LOADED", 20_000, None),
+    ]
+    assert_rows(load_status(warehouse, landing).select("file_name", "state", "rows_loaded", "reason"), status)
+    assert warehouse.loads(CREDITS).read().count() == 4 and warehouse.raw(CREDITS).read().count() == 20_002
+
+
+def test_raw_files_hold_nothing_of_the_parser(spark, warehouse, landing):
+    land_file(landing, CREDITS, "a.csv", LINES)
+    load = Ingestion(warehouse, landing, CREDITS)
+    load.run()
+    stored = spark.read.parquet(load.raw.location.path, recursiveFileLookup=True)
+    assert {value for row in stored.drop(*load.raw.schema.names).collect() for value in row} == {None}

@@ -1,13 +1,14 @@
 """Tables kept up by streams end as their batch definitions say, whatever the batching and despite a crash."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from bankflow.definitions import sql_definition
 from bankflow.entities import ACCOUNTS, CUSTOMERS, INSTANT, TEXT, TRANSACTIONS, schema_of
 from bankflow.sources.extract import Extract
+from bankflow.sources.tables import Table
 from bankflow.sources.warehouse import Warehouse, Zone
 from bankflow.streaming import queries
 from bankflow.streaming.balances import TOTALS_SCHEMA, AccountBalances
@@ -69,6 +70,35 @@ def test_three_unordered_batches_with_a_crash_give_the_batch_result(spark, wareh
         assert_matches_sql(job.read(), sql_definition(query), str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.stream_distinct_transactions, queries.stream_customer_accounts, queries.stream_account_balances],
+    ids=lambda query: query.__name__,
+)
+def test_a_batch_of_one_key_and_day_reads_few_of_the_stored_files(spark, warehouse, tmp_path, monkeypatch, query):
+    streamed, build = JOBS[query]
+    shares, read_beside = [], Table.read_beside
+
+    def measured(table, rows):
+        found = read_beside(table, rows)
+        shares.append(len(found.inputFiles()) / max(len(table.read().inputFiles()), 1))
+        return found
+
+    def deliver(count):
+        times = (datetime(2024, 1, 1) + timedelta(days=number) for number in range(count))
+        rows = [{"customer_id": f"c{at}", "account_id": f"a{at}", "transaction_date": at, "loaded_at": at} for at in times]
+        for name in streamed:
+            add_parquet_file(tmp_path / f"{name}.parquet", rows, TABLES[name].feed_schema)
+        job = build(warehouse, None, *(ChangeFeed(spark, TABLES[name], f"{tmp_path}/{name}.parquet") for name in streamed))
+        job.run()
+        return job.read()
+
+    deliver(200)
+    monkeypatch.setattr(Table, "read_beside", measured)
+    assert_matches_sql(deliver(1), sql_definition(query), str(tmp_path))
+    assert 0 < max(shares) < 0.1
+
+
 def test_balances_take_back_outliers_exactly_even_across_a_crash_between_their_tables(spark, warehouse, tmp_path):
     job = AccountBalances(warehouse, ChangeFeed(spark, ACCOUNTS, str(tmp_path)))
 

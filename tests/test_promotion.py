@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bankflow.entities import CREDITS, TRANSACTIONS
 from bankflow.plans.upkeep import audit_staging, recluster, transaction_layout
 from bankflow.risk.reports import indebted_with_scores
+from bankflow.sources.warehouse import Warehouse
 from bankflow.streaming.jobs import ChangeFeed
 from bankflow.streaming.promote import Promotion, run_history
 from bankflow.streaming.transactions import HourlyRisk
@@ -33,6 +34,10 @@ def promotion_of(warehouse):
     return Promotion.of_raw(warehouse, TRANSACTIONS)
 
 
+def another_consumer(warehouse):
+    return Promotion(Warehouse.scratch(warehouse.spark), ChangeFeed.of_raw(warehouse, TRANSACTIONS))
+
+
 def declared(rows):
     return values_of(rows, TRANSACTIONS.columns)
 
@@ -53,11 +58,10 @@ def test_looking_at_pending_rows_does_not_consume_them(warehouse, deliver):
     promotion.run()
     assert not promotion.has_pending()
     assert_rows(promotion.read(), declared(EARLIER + LATER))
-    feed = ChangeFeed.of_raw(warehouse, TRANSACTIONS)
-    assert feed.pending(HourlyRisk(warehouse, feed)).count() == len(EARLIER + LATER)
+    assert_rows(another_consumer(warehouse).pending(), declared(EARLIER + LATER))
 
 
-@pytest.mark.parametrize("moment", ["after the rows", "after the history"])
+@pytest.mark.parametrize("moment", ["after the rows", "after the record of files"])
 def test_a_crashed_run_is_resumed_with_each_row_and_history_entry_once(warehouse, deliver, moment):
     deliver(EARLIER)
     crashing = promotion_of(warehouse)
@@ -66,11 +70,69 @@ def test_a_crashed_run_is_resumed_with_each_row_and_history_entry_once(warehouse
     deliver(LATER[:10])
     promotion_of(warehouse).run()
     assert_rows(crashing.read(), declared(EARLIER + LATER[:10]))
-    assert_rows(run_history(warehouse).select("run_no", "rows_moved"), [(1, 50), (2, 10)])
+    assert_rows(run_history(warehouse).select("run_no", "rows_moved"), [(1, 60)])
+
+
+def test_a_run_of_three_batches_and_its_late_retry_are_one_stored_row(warehouse, deliver):
+    for start in (0, 10, 20):
+        deliver(ROWS[start : start + 1])
+    promotion = Promotion(warehouse, ChangeFeed.of_raw(warehouse, TRANSACTIONS, max_batch_bytes=1))
+    runs = warehouse.promotion_runs(TRANSACTIONS)
+    promotion.run(minute(1))
+    assert_rows(runs.read(), [("transactions", 1, minute(1), "SUCCEEDED", 3, 2)])
+    deliver(ROWS[:1])
+    for number in (1, 2):
+        promotion.run(minute(number))
+    assert_rows(runs.read().select("run_no", "state", "rows_moved"), [(1, "SUCCEEDED", 4), (2, "SKIPPED", 0)])
+
+
+def test_an_unfinished_batch_does_not_outlive_a_replacement(warehouse, deliver):
+    promotion = promotion_of(warehouse)
+    deliver(EARLIER)
+    run_and_crash_after(promotion, promotion, "process")
+    warehouse.create(replace=True)
+    promotion.run()
+    assert promotion.read().isEmpty()
+    deliver(LATER)
+    promotion.run()
+    assert_rows(promotion.read(), declared(LATER))
+
+
+def test_a_feed_goes_on_when_raw_is_emptied(warehouse, deliver):
+    promotion = promotion_of(warehouse)
+    deliver(EARLIER)
+    promotion.run()
+    deliver(ROWS[:5])
+    warehouse.raw(TRANSACTIONS).truncate()
+    assert not promotion.has_pending()
+    deliver(LATER)
+    assert_rows(promotion.pending(), declared(LATER))
+    promotion.run()
+    assert_rows(promotion.read(), declared(EARLIER + LATER))
+
+
+def test_compaction_neither_loses_nor_repeats_a_row_for_any_consumer(warehouse, deliver):
+    raw, promotion = warehouse.raw(TRANSACTIONS), promotion_of(warehouse)
+    hourly = HourlyRisk(warehouse, ChangeFeed.of_raw(warehouse, TRANSACTIONS))
+    deliver(ROWS[:20])
+    hourly.run()
+    run_and_crash_after(promotion, promotion, "process")
+    for start in (20, 40, 60):
+        deliver(ROWS[start : start + 20])
+        raw.compact()
+    assert len(raw.read().inputFiles()) == 1
+    deliver(ROWS[80:])
+    assert_rows(promotion.pending(), declared(ROWS[20:]))
+
+    for consumer in (promotion, another_consumer(warehouse)):
+        consumer.run()
+        assert_rows(consumer.read(), declared(ROWS))
+    hourly.run()
+    assert sum(hour.transaction_count for hour in hourly.read().collect()) == sum(bool(row.get("transaction_date")) for row in ROWS)
 
 
 def test_the_history_has_one_row_per_run_through_retries_and_merges(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr("bankflow.streaming.promote.RUNS_BETWEEN_MERGES", 2)
+    monkeypatch.setattr("bankflow.streaming.jobs.BATCHES_BETWEEN_MERGES", 2)
     deliver(EARLIER)
     for number in (1, 1, 2, 2, 3):
         promotion_of(warehouse).run(minute(number))

@@ -50,11 +50,12 @@ def test_a_table_can_be_rewritten_from_itself(table):
 
 
 def test_an_update_keeps_the_ranges_of_the_files(spark, table):
-    rows = spark.range(100).selectExpr("string(id * 37 % 100) AS key", "id AS value")
-    table.rewrite(lambda _: rows, rows_per_file=25)
+    files = 8 * spark.sparkContext.defaultParallelism
+    rows = spark.range(5 * files).selectExpr("string(id) AS key", "id AS value")
+    table.rewrite(lambda _: rows, rows_per_file=5)
     ranges = file_ranges(table.read(), {"key": "key"}).collect()
     table.update({"value": -F.col("value")})
-    assert len(ranges) == 4
+    assert len(ranges) == files
     assert_rows(file_ranges(table.read(), {"key": "key"}), ranges)
     assert_holds(table, rows.selectExpr("key", "-value"))
 
@@ -132,6 +133,21 @@ def test_a_table_keeps_its_columns_and_needs_a_plain_name(warehouse, table):
         warehouse.table(Zone.STAGING, "../things", SCHEMA)
 
 
+@pytest.mark.parametrize("catalog", ["same", "fresh"])
+def test_a_stored_table_takes_other_columns_unless_the_query_fails(spark, warehouse, catalog):
+    old = warehouse.store(Zone.ANALYTICS, "things", frame(spark, [("a", 1)], SCHEMA)).read()
+    if catalog == "fresh":
+        warehouse = Warehouse(spark, warehouse.root.path, f"{warehouse.name}_again")
+    with pytest.raises(SparkRuntimeException, match="broken row"):
+        warehouse.store(Zone.ANALYTICS, "things", old.selectExpr("string(raise_error('broken row')) AS other"))
+    assert_holds(warehouse.table(Zone.ANALYTICS, "things", SCHEMA), [("a", 1)])
+
+    new = warehouse.store(Zone.ANALYTICS, "things", old.selectExpr("value / 2 AS half", "'x' AS value"), ["half"])
+    new.insert_values([{"half": 2.0}])
+    assert_holds(new, [(0.5, "x"), (2.0, None)])
+    assert spark.table(new.name).dtypes == [("half", "double"), ("value", "string")]
+
+
 def test_folders_list_any_name_and_are_never_overwritten(spark, tmp_path):
     names = ["100% {odd}", "a,b", "ü"]
     for name in (*names, "_hidden", ".hidden"):
