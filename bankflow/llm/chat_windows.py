@@ -74,15 +74,15 @@ def _laid_out(turns: DataFrame, budget: int) -> DataFrame:
     )
 
 
-def _cells(turns: DataFrame, history: int) -> DataFrame:
+def _cells(turns: DataFrame, history: Column) -> DataFrame:
     """A row per cell with its own turns and those just before it. The budget bounds their number."""
     stride = F.greatest(F.col("room") - history, F.lit(1))
     own_cell = F.when(F.col("end") <= F.col("room"), 0).otherwise(F.floor(F.col("start") / stride))
-    is_recent = F.col("is_cut") & (F.col("start") >= (own_cell + 1) * stride - history)
+    last_cell = F.when(F.col("is_cut"), F.floor((F.col("start") + history) / stride)).otherwise(0)
     markup = marked_up(F.col("role"), F.col("text")).alias("markup")
     turn = F.struct("place", "start", "end", (F.col("cell") == own_cell).alias("is_new"), "role", markup)
     return (
-        turns.withColumn("cell", F.explode(F.sequence(own_cell, own_cell + is_recent.cast("int"))))
+        turns.withColumn("cell", F.explode(F.sequence(own_cell, last_cell)))
         .groupBy("conversation", "cell", "system", "room")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
@@ -98,7 +98,7 @@ def _spans(cells: DataFrame) -> DataFrame:
     return cells.withColumn("own", F.filter("turns", lambda turn: turn.is_new)).withColumn("new", F.explode(spans))
 
 
-def _windows(spans: DataFrame, history: int) -> DataFrame:
+def _windows(spans: DataFrame, history: Column) -> DataFrame:
     first, last = F.col("new")[0], F.element_at("new", -1)
     earliest = F.greatest(first.start - history, last.end - F.col("room"))
     recent = F.filter("turns", lambda turn: (turn.place < first.place) & (turn.start >= earliest) & (turn.end > 0))
@@ -130,8 +130,8 @@ def chat_windows(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as windows of at most ``budget`` tokens.
 
     A window has its ``conv_id``, ``text``, ``loss_spans`` and ``n_tokens``. It starts with ``n_repeated`` turns that an
-    earlier window has shown: the system turn, if the conversation opens with one, and at most ``history`` tokens of
-    others. Then come ``n_new`` turns, from ``first_place`` in the conversation on.
+    earlier window has shown: the system turn, if the conversation opens with one, and others of at most ``history``
+    tokens and half the remaining room. Then come ``n_new`` turns, from ``first_place`` in the conversation on.
 
     No turn is ever cut: one that does not fit beside the system turn gets a window that is over the budget. A null
     role or text is empty, null turn numbers come last, and rows with a null ``conv_id`` are one conversation. Equal
@@ -140,7 +140,8 @@ def chat_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
-    return _windows(_spans(_cells(_laid_out(_measured(turns, count_tokens), budget), history)), history)
+    allowed = F.least(F.lit(history), F.greatest(F.floor(F.col("room") / 2), F.lit(0)))
+    return _windows(_spans(_cells(_laid_out(_measured(turns, count_tokens), budget), allowed)), allowed)
 
 
 def read_back(windows: DataFrame) -> DataFrame:

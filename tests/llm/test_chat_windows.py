@@ -29,7 +29,7 @@ def test_a_conversation_cut_by_hand(spark):
     first, second = parsed(windows)
     assert first.text.startswith('<turn role="system">be brief</turn>\n<turn role="user">q1</turn>\n')
     assert (first.turns, first.targets, first.n_tokens) == (said[:4], ["a1"], 13)
-    assert (second.turns, second.targets, second.n_repeated) == ([said[0], *said[2:]], ["a2"], 3)
+    assert (second.turns, second.targets, second.n_repeated) == ([said[0], *said[3:]], ["a2"], 2)
 
 
 def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark):
@@ -79,6 +79,6 @@ def test_odd_rows(spark):
 
 
 def test_one_huge_conversation_is_spread_over_tasks_without_python(spark, large):
-    windows = chat_windows(spark.range(20_000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text"))
+    windows = chat_windows(spark.range(20_000).selectExpr("id div 20000 AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text"))
     assert largest_partition_share(windows) < 0.3
     assert not any(word in physical_plan(read_back(windows)) for word in ("Python", "Arrow", "SinglePartition"))

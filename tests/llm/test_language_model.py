@@ -31,7 +31,7 @@ def unigram_scores(training, rows):
 @pytest.fixture(scope="module")
 def training(spark):
     chance = Random(12)
-    return documents(spark, [(number, prose(chance, 150)) for number in range(400)] + [(None, None)])
+    return documents(spark, [(number, prose(chance, 150) + f" {prose(chance, 12)}" * 2) for number in range(400)] + [(None, None)])
 
 
 @pytest.fixture(scope="module")
