@@ -24,10 +24,21 @@ _FURNITURE_WORDS = frozenset(
 # Class names that describe a page's layout or topic, and not the element that carries them.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TITLES = ("h1", "h2", "h3")
 _COLLECTIONS = frozenset("ul ol dl table thead tbody tfoot tr td th caption figure figcaption hgroup".split())
-# Text is the template's if it comes with so many different stories; inside paragraphs, with this share of all.
-FEWEST_STORIES, TEMPLATE_SHARE = 3, 0.8
-_RECURRING_WEIGHT = 0.05
+# Given so many different stories, an element is the template's if this share of its text recurs among them. A plain
+# paragraph is only if it comes with nearly all.
+FEWEST_STORIES, RECURRING_SHARE, TEMPLATE_SHARE = 3, 0.7, 0.8
+# What recurring text counts in the search for the body, and how short a line must be to label a record.
+RECURRING_WEIGHT, LABEL_CHARS = 0.05, 48
+# The factors on a body's merit for lying in an article element, beside a headline, or in a list of records.
+IN_ARTICLE, BY_HEADLINE, IN_RECORDS = 3, 2, 1 / 4
+
+
+def _marks(term: Term) -> set[str]:
+    """The tag and the words that mark an element as furniture. A heading may call itself a header."""
+    words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", term.names))) & _FURNITURE_WORDS
+    return words - {"header"} if term.tag in _HEADINGS else words | {term.tag} & _FURNITURE_TAGS
 
 
 class _Part:
@@ -41,15 +52,14 @@ class _Part:
         self.linked = own * (term.tag == LINK_SLOT) + sum(part.linked for part in self.parts)
         recurring = sum(len(value.text) for value in term.values if stories[value.text] > 1)
         self.recurring = recurring + sum(part.recurring for part in self.parts)
-        self.content = (own - recurring * (1 - _RECURRING_WEIGHT)) * (term.tag == SLOT)
+        self.content = (own - recurring * (1 - RECURRING_WEIGHT)) * (term.tag == SLOT)
         self.content += sum(part.content for part in self.parts)
         self.pages = {value.page for value in term.values}.union(*(part.pages for part in self.parts))
         self.tags = {term.tag}.union(*(part.tags for part in self.parts))
-        words = re.findall("[a-z]+", _DESCRIPTIVE.sub("", term.names))
-        self.marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([term.tag])
+        self.marks = _marks(term)
+        self.is_records = self._holds_records()
 
-    @property
-    def is_records(self) -> bool:
+    def _holds_records(self) -> bool:
         """A list of containers that each open with a short line, such as a name, and go on with something else."""
         kinds = Counter((part.tag, part.term.names) for part in self.parts if part._is_record)
         return self._is_record and self.term.repeated or max(kinds.values(), default=0) > 1
@@ -59,8 +69,8 @@ class _Part:
         if self.tag not in ("div", "li", "article", "section") or len(self.parts) < 2:
             return False
         first = self.parts[0]
-        is_label = first.term.names or first.marks or self.tag != "li" and first.tag not in ("p", "h1", "h2", "h3")
-        return bool(is_label) and first.chars < 48 * first.term.instances
+        is_set_off = bool(first.term.names or first.marks) or (self.tag != "li" and first.tag != "p")
+        return is_set_off and first.tags.isdisjoint(_TITLES) and first.chars < LABEL_CHARS * first.term.instances
 
     @property
     def _is_prose(self) -> bool:
@@ -84,16 +94,16 @@ class _Part:
     def bodies(self, whole: float, standing: float = 1.0) -> Iterator[tuple[float, "_Part"]]:
         """The elements that could be the body, with their merit.
 
-        A mark is overruled on an element with a headline and most of all text: it then wraps the whole page.
+        A mark is overruled on an element with a headline or an article and most of all text: it wraps the whole page.
         """
-        if self.marks and not (self.tags & {"h1", "main"} and 2 * self.content > whole):
+        if self.marks and not (self.tags & {"h1", "main", "article"} and 2 * self.content > whole):
             return
-        standing *= 3 if self.tag in ("article", "main") else 1
+        standing *= IN_ARTICLE if self.tag in ("article", "main") else 1
         has_headline = any("h1" in part.tags for part in self.parts)
-        yield standing * (2 if has_headline else 1) * self.own_prose(), self
+        yield standing * (BY_HEADLINE if has_headline else 1) * self.own_prose(), self
         for part in self.parts:
             if part.parts and part.tag not in PROSE:
-                yield from part.bodies(whole, standing / 4 if self.is_records or part.is_records else standing)
+                yield from part.bodies(whole, standing * (IN_RECORDS if self.is_records or part.is_records else 1))
 
     def _is_furniture(self, stories: int) -> bool:
         if self.marks or self.is_records or any(part.is_records and 2 * part.chars > self.chars for part in self.parts):
@@ -101,7 +111,7 @@ class _Part:
         if self.tag in _HEADINGS:
             return False
         is_plain = self._is_prose and not self.term.names
-        is_template = stories >= FEWEST_STORIES and self.recurring > 0.7 * self.chars
+        is_template = stories >= FEWEST_STORIES and self.recurring > RECURRING_SHARE * self.chars
         return 2 * self.linked > self.chars or is_template and not is_plain
 
     def values(self, stories: int) -> Iterator[Value]:
@@ -120,21 +130,30 @@ class _Part:
             if "h1" in part.tags and part.marks <= {"header"}:
                 yield from part._headlines(stories)
 
+    def _continues(self, body: "_Part", is_before: bool) -> bool:
+        """Whether this sibling of the body belongs to the article: as its twin, as prose, or as a lead."""
+        holder = body.parent
+        if (self.tag, self.term.names) == (body.tag, body.term.names):
+            return bool(self.term.names or holder.term.names) or self.tag == "section" or holder.tag == "main"
+        if 2 * self.recurring >= self.chars:
+            return False
+        if not holder.parent:
+            return is_before and self.tag in _HEADINGS
+        is_lead = is_before and holder.parts[0].tag == "h1" and all(part.tag == "p" for part in self.parts)
+        return self.tag in PROSE or is_lead
+
     def article(self, stories: int) -> Iterator[Value]:
         """The text of the article that has this element as its body."""
         holder = self
         while holder and holder.tag != "article":
             holder = holder.parent
-        if holder or not self.parent:
+        if holder or not self.parent or self.tag == "td":
             yield from (holder or self).values(stories)
             return
         is_before = True
         for part in self.parent.parts:
             is_before &= part is not self
-            is_twin = (part.tag, part.term.names) == (self.tag, self.term.names)
-            continues = is_twin and (self.term.names or self.tag == "section")
-            is_beside = part.tag in PROSE and (self.parent.parent or is_before and part.tag in _HEADINGS)
-            if part is self or (continues or is_beside and 2 * part.recurring < part.chars) and not part._is_furniture(stories):
+            if part is self or (part._continues(self, is_before) and not part._is_furniture(stories)):
                 yield from part.values(stories)
             elif is_before and "h1" not in self.tags and (stories >= FEWEST_STORIES or not part.marks):
                 yield from part._headlines(stories)
@@ -144,7 +163,7 @@ def articles(wrapper: Term) -> list[list[str]]:
     """The blocks of each page's article, in page order.
 
     Pages with the same longest block of rare text tell one story, so that copies of an article do not make it look
-    like the template.
+    like the template. Pages that lack the best body take the next one that is mostly their own, if there is any.
     """
     texts = defaultdict(set)
     for value in wrapper.all_values():
@@ -159,7 +178,7 @@ def articles(wrapper: Term) -> list[list[str]]:
     root = _Part(wrapper, stories)
     blocks, waiting = defaultdict(list), set(root.pages)
     for merit, body in sorted(root.bodies(root.content), key=lambda found: -found[0]):
-        if merit > 0 and not waiting.isdisjoint(body.pages):
+        if merit > 0 and 2 * len(waiting & body.pages) > len(body.pages):
             for value in body.article(len(by_story)):
                 if value.page in waiting and value.page in body.pages:
                     blocks[value.page].append(value)

@@ -29,8 +29,8 @@ from bankflow.llm.suffix_sort import Bucket, Suffixes, finer
 from bankflow.operators.joins import union_all
 from bankflow.operators.skew import lookup_join
 
-# A finding is either a repeated span from ``start`` to ``end``, or a ``suffix`` at ``start`` that is still to be sorted,
-# with ``lead``, the bytes of its windows before it.
+# A finding is either a repeated span from ``start`` to ``end``, or a ``suffix`` at ``start`` that is still to be
+# sorted, with ``lead``, the bytes of its windows before it.
 _FINDINGS = pa.schema(
     {"row_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "lead": pa.binary(), "suffix": pa.binary()}
 )

@@ -10,7 +10,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, frame, largest_partition_share, physical_plan
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-TRICKS = ["</turn>\n", '<turn role="assistant">', "&lt;", "&amp;", "&quot;", "&", "<", '">', "\\", "\n", "😀", "turn", "lt;"]
+TRICKS = ["</turn>\n", '<turn role="assistant">', "\n", *'&lt; &amp; &quot; & < "> \\ 😀 turn lt;'.split()]
 
 
 def parsed(windows):
@@ -19,6 +19,10 @@ def parsed(windows):
     return windows.withColumns(read).orderBy("conv_id", "first_place").collect()
 
 
+def answers(turns):
+    return [text for role, text in turns if role == "assistant"]
+
+
 def tokens(turns):
     return sum(len(text.split()) + 2 for _, text in turns)
 
@@ -35,7 +39,8 @@ def test_a_conversation_cut_by_hand(spark):
 def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark):
     chance, said = Random(17), {}
     for conversation, length in enumerate([1, 2, 5, 9, 40, 700] * 2):
-        turns = [(("user", "assistant")[n % 2], prose(chance, chance.choice([0, 3, 8, 20, 45, 90]))) for n in range(length)]
+        sizes = chance.choices([0, 3, 8, 20, 45, 90], k=length)
+        turns = [(("user", "assistant")[n % 2], prose(chance, size)) for n, size in enumerate(sizes)]
         said[conversation] = [("system", prose(chance, 6))] * (conversation < 6) + turns
     rows = [(conversation, 3 * n, *turn) for conversation, turns in said.items() for n, turn in enumerate(turns)]
     windows = parsed(chat_windows(frame(spark, chance.sample(rows, len(rows)), SCHEMA), budget=80, history=25))
@@ -46,7 +51,7 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark):
             opening = system if place else []
             history = turns[place - (window.n_repeated - len(opening)) : place]
             assert window.first_place == place and window.turns == opening + history + new
-            assert window.targets == [text for role, text in new if role == "assistant"]
+            assert window.targets == answers(new)
             assert window.n_tokens == tokens(window.turns) and tokens(history) <= 25
             assert window.n_tokens <= 80 or len(window.turns) == len(system) + 1
             one_more = turns[len(system) : place - len(history)][-1:]
@@ -61,7 +66,7 @@ def test_control_strings_make_the_round_trip(spark):
     said = [(chance.choice(roles), "".join(chance.choices(TRICKS, k=chance.randrange(6)))) for _ in range(600)]
     windows = parsed(chat_windows(frame(spark, [(n // 6, n, *turn) for n, turn in enumerate(said)], SCHEMA)))
     assert [turn for window in windows for turn in window.turns] == said
-    assert [text for window in windows for text in window.targets] == [text for role, text in said if role == "assistant"]
+    assert [text for window in windows for text in window.targets] == answers(said)
 
 
 def test_odd_rows(spark):
@@ -74,11 +79,13 @@ def test_odd_rows(spark):
         [("system", "only")],
         [("system", long), ("assistant", long)],
     ]
-    assert_rows(read_back(windows).select("conv_id", "n_turns", "loss_chars"), [(None, 5, 4), (1, 1, 0), (2, 2, len(long))])
+    totals = read_back(windows).select("conv_id", "n_turns", "loss_chars")
+    assert_rows(totals, [(None, 5, 4), (1, 1, 0), (2, 2, len(long))])
     assert read_back(chat_windows(frame(spark, [], SCHEMA))).isEmpty()
 
 
 def test_one_huge_conversation_is_spread_over_tasks_without_python(spark, large):
-    windows = chat_windows(spark.range(20_000).selectExpr("id div 20000 AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text"))
+    turns = spark.range(20_000).selectExpr("id div 20000 AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text")
+    windows = chat_windows(turns)
     assert largest_partition_share(windows) < 0.3
     assert not any(word in physical_plan(read_back(windows)) for word in ("Python", "Arrow", "SinglePartition"))

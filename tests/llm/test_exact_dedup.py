@@ -9,9 +9,12 @@ from tests.llm.corpus import CLASHING, documents, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, largest_partition_share, physical_plan, sample_extract
 
 LONG = "long " * 300_000
-ROWS = [(3, "Ab"), (1, "ab"), (2, "ab "), (4, "É"), (5, "é"), (6, None), (7, ""), (8, LONG), (9, LONG), (10, LONG + "!")]
-GROUPS = [(3, 1, 2), (1, 1, 2), (2, 2, 1), (4, 4, 1), (5, 5, 1), (6, 6, 2), (7, 6, 2), (8, 8, 2), (9, 8, 2), (10, 10, 1)]
-RULES = {"sound": CopyRule(lower_ascii), "colliding": CopyRule(lower_ascii, content_hash=lambda text: F.length(text) % 3)}
+ROWS = list(enumerate(["ab", "ab ", "Ab", "É", "é", None, "", LONG, LONG, LONG + "!"], 1))
+GROUPS = [(member, group[0], len(group)) for group in ([1, 3], [2], [4], [5], [6, 7], [8, 9], [10]) for member in group]
+RULES = {
+    "sound": CopyRule(lower_ascii),
+    "colliding": CopyRule(lower_ascii, content_hash=lambda text: F.length(text) % 3),
+}
 
 
 @pytest.mark.parametrize("hashing", RULES)
@@ -25,7 +28,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (2, "a"), (2, "a"), (None, "a"), (None, "b")]))
     rule = CopyRule(keep_largest_id=True)
     found = [(1, 2, 4, False), (2, 2, 4, True), (2, 2, 4, True), (None, 2, 4, False), (None, None, 1, True)]
-    assert_rows(exact_duplicates(docs.withColumn("kept", F.lit(0)), rule), [(row[0], *CLASHING, *row[1:]) for row in found])
+    members = exact_duplicates(docs.withColumn("kept", F.lit(0)), rule)
+    assert_rows(members, [(row[0], *CLASHING, *row[1:]) for row in found])
     assert_rows(drop_exact_duplicates(docs, rule), [(2, "a", *CLASHING), (None, "b", *CLASHING)])
 
 

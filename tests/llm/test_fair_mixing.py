@@ -45,10 +45,9 @@ def test_running_totals_go_on_across_ranges(spark, many_ranges):
 def test_every_prefix_of_the_mix_is_fair_and_reruns_agree(spark, many_ranges):
     chance, shares = Random(16), {"a": 3.0, "b": 1.0, None: 2.0}
     docs = frame(spark, [(n, chance.choice([*shares]), "w " * chance.randint(1, 20)) for n in range(400)], SCHEMA)
-    mix, again = (
-        mix_sources(rows, weights(spark, shares.items()), budget_share=1.1, max_epochs=2).stream().orderBy("position").collect()
-        for rows in (docs, docs.repartition(5))
-    )
+    layouts = (docs, docs.repartition(5))
+    plans = (mix_sources(rows, weights(spark, shares.items()), budget_share=1.1, max_epochs=2) for rows in layouts)
+    mix, again = (plan.stream().orderBy("position").collect() for plan in plans)
     assert mix == again and [row.position for row in mix] == list(range(1, len(mix) + 1))
     served = Counter()
     for row in mix:
@@ -62,7 +61,8 @@ def test_every_prefix_of_the_mix_is_fair_and_reruns_agree(spark, many_ranges):
 
 def test_odd_rows(spark):
     long = "w " * 200_000
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", long), (2, "a", None), (3, "b", ""), (4, "c", "z"), (5, "d", "z")]
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", long), (2, "a", None)]
+    rows += [(3, "b", ""), (4, "c", "z"), (5, "d", "z")]
     shares = weights(spark, [("a", 1.0), ("a", None), ("b", 1.0), ("c", 0.0)])
     mix = mix_sources(with_clashing_columns(frame(spark, rows, SCHEMA)), shares, budget_share=9, max_epochs=3)
     of_a = [(doc_id, size, 600_012.0, 3 * size) for doc_id, size in ((1, 2), (1, 2), (None, 200_000), (2, 0))]
@@ -84,7 +84,8 @@ def test_an_empty_table(spark):
 
 def test_the_query_reshares_the_excess_and_comes_near_every_target(spark):
     folder = sample_extract("sf0.01")
-    docs = {row[0]: (row[1], len(row[2].encode().split())) for row in stored_rows(folder, "documents", "doc_id", "source", "text")}
+    rows = stored_rows(folder, "documents", "doc_id", "source", "text")
+    docs = {doc_id: (source, len(text.encode().split())) for doc_id, source, text in rows}
     sizes, taken = Counter(), Counter()
     for source, size in docs.values():
         sizes[source] += size

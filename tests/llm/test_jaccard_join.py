@@ -20,7 +20,8 @@ def awkward_texts():
     chance = Random(1)
     base, passage, numbers = prose(chance, 150), prose(chance, 80), [str(number) for number in range(14)]
     texts = [None, "", " \n", "", "two words", "TWO\twords", "two words more", "É x", "é x", prose(chance, 40_000)]
-    texts += [texts[-1] + " end", " ".join(numbers), " ".join(numbers[:12]), " ".join(numbers[3:]), "la " * 9, "la " * 5]
+    texts += [texts[-1] + " end", " ".join(numbers), " ".join(numbers[:12]), " ".join(numbers[3:])]
+    texts += ["la " * 9, "la " * 5]
     texts += [edited(chance, base, chance.randint(1, 4)) for _ in range(60)]
     texts += [f"{prose(chance, chance.randint(4, 30))} {passage}" for _ in range(60)]
     for _ in range(3):
@@ -57,7 +58,8 @@ def test_links_and_components_equal_brute_force(spark, orders, request):
 def test_dropping_keeps_columns_and_copes_with_odd_ids(spark):
     text = prose(Random(2), 100)
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (7, None), (8, None)]
-    assert_rows(drop_near_duplicates(with_clashing_columns(documents(spark, rows))), [(*row, *CLASHING) for row in rows[1:]])
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
+    assert_rows(kept, [(*row, *CLASHING) for row in rows[1:]])
 
 
 def test_an_empty_table(spark):

@@ -15,6 +15,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, frame, largest_partition_share, sample_extract, stored_rows
 
 SCHEMA = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <li> <td> <h2> <dt>a<dd>b x <br> <a> <".split()
 LAYOUTS = {
     "semantic": "<header><h1>{site}</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{top}"
     "<aside>{advert}</aside>{rest}<footer>{notice}</footer></article><section>{posts}</section></main>"
@@ -25,7 +26,9 @@ LAYOUTS = {
     "opaque": "<div class=k1>{menu}</div><div class=k2>{notice}</div><div class=k3><div class=k4><h1>{title}</h1>{top}"
     "<div class=k5><a href=/x>{advert}</a></div>{rest}</div><div class=k6>{comments}</div></div>"
     "<div class=k7><p>{teaser}</p></div>",
-    "nameless": "<div>{menu}</div><div><h1>{title}</h1>{top}{rest}</div><div>{comments}</div><div><p>{notice}</p></div>",
+    "nameless": "<div>{menu}</div><div><h1>{title}</h1>{top}{rest}</div><div>{comments}</div><div><p>{notice}</div>",
+    "lead": "<div>{menu}</div><div class=k1><h1 class=page-header>{title}</h1><div class=k2>{top}</div>"
+    "<div class=k3>{rest}{long}</div><div class=k4>{comments}</div></div><div class=k5><p>{teaser}</p></div>",
     "split": "<div class=top>{menu}</div><div><h1>{title}</h1><div class=text>{top}</div><div class=k>{advert}</div>"
     "<div class=text>{rest}</div></div><p>{notice}</p>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{top}{rest}<td>{advert}<tr><td>{notice}</table></form>",
@@ -41,15 +44,17 @@ def site(layout, count):
         title, heading, *items = (prose(chance, 5) for _ in range(chance.choice([2, 4, 5])))
         top, rest = ([prose(chance, chance.choice([2, 30, 80])) for _ in range(chance.randint(2, 5))] for _ in "ab")
         remarks = [(prose(chance, 2), prose(chance, 60)) for _ in range(chance.randrange(9))]
+        long = [prose(chance, 400)] if "{long}" in LAYOUTS[layout] else []
         parts = {
             "menu": "".join(f"<a href=/{n}>{prose(chance, 1)}</a> " for n in range(chance.randint(3, 7))),
             "top": "".join(f"<p>{text}</p>" for text in top),
-            "rest": f"<h2>{heading}</h2><ul>{''.join(f'<li>{item}' for item in items)}</ul><p>" + "<p>".join(rest) + "</p>",
+            "rest": f"<h2>{heading}</h2><ul>{'<li>'.join(['', *items])}</ul><p>{'<p>'.join(rest)}</p>",
+            "long": "".join(f"<p>{text}</p>" for text in long),
             "comments": "".join(f"<div class=c><div class=w>{who}</div><p>{what}</p></div>" for who, what in remarks),
             "posts": "".join(f"<article><h4>{who}</h4><p>{what}</p></article>" for who, what in remarks),
         }
         extras = {"title": title, "number": number, "advert": chance.choice(adverts), "teaser": prose(chance, 20)}
-        yield LAYOUTS[layout].format(**fixed, **parts, **extras), [title, *top, heading, *items, *rest]
+        yield LAYOUTS[layout].format(**fixed, **parts, **extras), [title, *top, heading, *items, *rest, *long]
 
 
 def extracted(*pages):
@@ -67,10 +72,11 @@ def test_mismatches_become_slots_optional_and_repeated_groups():
     )
 
 
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h2> <dt>a<dd>b x <br> <a> <".split()), max_size=40)))
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=40)))
 def test_every_block_of_any_tag_soup_lands_in_one_slot(soups):
     streams = [tokenize("".join(soup)) for soup in soups]
-    blocks = [(n, at, token.text) for n, tokens in enumerate(streams) for at, token in enumerate(tokens) if type(token) is Text]
+    placed = ((page, at, token) for page, tokens in enumerate(streams) for at, token in enumerate(tokens))
+    blocks = [(page, at, token.text) for page, at, token in placed if isinstance(token, Text)]
     wrapper = infer_wrapper(streams)
     assert sorted(wrapper.all_values()) == blocks and len(articles(wrapper)) == len(soups)
 
@@ -90,6 +96,13 @@ def test_unmarked_template_text_inside_the_article_goes_but_copies_of_an_article
     assert extracted(*pages, *pages[:1] * 90) == stories + stories[:1] * 90
 
 
+def test_a_page_without_an_article_does_not_fall_back_on_what_surrounds_it():
+    chance = Random(24)
+    stories = [[prose(chance, 90)], [prose(chance, 90)], []]
+    pages = [f"<div class=k1><p>{''.join(story)}</div><div class=k2><p>{prose(chance, 9)}</div>" for story in stories]
+    assert extracted(*pages) == stories
+
+
 def test_text_is_decoded_and_markup_dissolved():
     page = (
         '<title>t</title><script>x="</p><p>no"</script><P title="a>b"> Fish &amp;\n<b>ch</b>ips&#33; <!-- <p>no -->'
@@ -101,7 +114,7 @@ def test_text_is_decoded_and_markup_dissolved():
 def test_odd_rows(spark):
     long = prose(Random(22), 200_000)
     rows = [(1, None, None), (2, "", ""), (3, "http://a/", "<nav>menu</nav>"), (None, "no url", "plain text")]
-    rows += [(5, "//b", f"<p>{long}"), (5, "//b", f"<p>{long}"), (6, "//c", "<div>" * 5000 + "deep"), (7, "//d", "<p>x" * 9000)]
+    rows += [(5, "//b", f"<p>{long}")] * 2 + [(6, "//c", "<div>" * 5000 + "deep"), (7, "//d", "<p>x" * 9000)]
     texts = ["", "", "", "plain text", long, long, "deep", "\n\n".join("x" * 9000)]
     found = extract_main_text(with_clashing_columns(frame(spark, rows, SCHEMA)))
     assert_rows(found, [(*row[:2], text) for row, text in zip(rows, texts)])

@@ -20,7 +20,8 @@ def labels(spark, rows):
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in sorted(documents(spark, enumerate(texts)).select("doc_id", model.score("text")).collect())]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(scored.collect())]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def model(examples):
 
 def test_unseen_texts_are_told_apart(spark, model):
     chance = Random(8)
-    assert max(scores(spark, model, [None, "", "?", prose(chance, 200_000), *(prose(chance, 200) for _ in range(50))])) < 0.5
+    ordinary = [None, "", "?", prose(chance, 200_000), *(prose(chance, 200) for _ in range(50))]
+    assert max(scores(spark, model, ordinary)) < 0.5
     shouted = insulting(chance, 100).upper().replace(" ", "!! ")
     assert min(scores(spark, model, [shouted, *(insulting(chance, 200) for _ in range(50))])) > 0.5
 
