@@ -16,7 +16,7 @@ from bankflow.sources.warehouse import Warehouse, Zone
 
 
 def customer_master(warehouse: Warehouse) -> Table:
-    """A table of uncleansed customers to merge deliveries into. ``action`` tells what the last merge did to each row."""
+    """Uncleansed customers to merge deliveries into. ``action`` tells what the last merge did to each row."""
     schema = schema_of(*CUSTOMERS.schema, action=TEXT)
     return warehouse.table(Zone.STAGING, "customer_master", schema, CUSTOMERS.cluster_by)
 

@@ -86,7 +86,8 @@ class FraudModel:
         for category in CATEGORIES:
             by_value = {value: weight for (trait, value), weight in self.weights.items() if trait == category}
             log_odds += F.coalesce(looked_up(traits[category], by_value, "double"), F.lit(0.0))
-        at_home = lookup_join(transactions.withColumn("home_currency", traits["currency"]), self.homes, "home_currency", "left")
+        keyed = transactions.withColumn("home_currency", traits["currency"])
+        at_home = lookup_join(keyed, self.homes, "home_currency", "left")
         return at_home.select(*transactions.columns, (1 / (1 + F.exp(-log_odds))).alias("flag_probability"))
 
 

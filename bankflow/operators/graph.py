@@ -104,7 +104,8 @@ def _best(offers: DataFrame, *tie_breakers: str) -> DataFrame:
 
 def _next_frontier(frontier: DataFrame, arcs: DataFrame, reached: DataFrame) -> DataFrame:
     """The neighbours of the frontier to which it makes a better offer than they have had."""
-    offers = _best(lookup_join(arcs, frontier, "node").selectExpr("target AS node", "distance + length AS distance", "source"))
+    steps = lookup_join(arcs, frontier, "node")
+    offers = _best(steps.selectExpr("target AS node", "distance + length AS distance", "source"))
     earlier = reached.join(offers, "node", "left_semi").withColumn("is_new", F.lit(False))
     return _best(earlier.unionByName(offers.withColumn("is_new", F.lit(True))), "is_new").where("is_new").drop("is_new")
 
@@ -121,7 +122,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     folder, reader = scratch_folder(spark, "frontiers"), spark.read.schema(frontier.schema)
     for step in count(1):
         frontier.write.parquet((folder / str(step)).path)
-        frontier, reached = (reader.parquet(part.path, recursiveFileLookup=True) for part in (folder / str(step), folder))
+        frontier = reader.parquet((folder / str(step)).path)
+        reached = reader.parquet(folder.path, recursiveFileLookup=True)
         nearest = frontier.select(F.min("distance")).first()[0]
         if nearest is None:
             return _best(reached)

@@ -44,7 +44,8 @@ def row_salt(rows: DataFrame) -> Column:
     It does not depend on a row's position within its partition, so a task that is run again after the loss of an
     executor sends every row where it sent it before.
     """
-    return F.expr(f"xxhash64(spark_partition_id(), {_quoted(rows.columns)})")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return F.expr(f"xxhash64(spark_partition_id(), {_quoted(hashable)})")
 
 
 def key_sample(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:

@@ -107,10 +107,11 @@ def row_counts(warehouse: Warehouse, role: str) -> DataFrame:
 
 def load_counts(warehouse: Warehouse) -> DataFrame:
     """Per entity, the files that have loaded, the lines that were rejected and the rows that are raw and staged."""
-    return count_per_entity(
-        files_loaded=lambda entity: warehouse.loads(entity).read().where("reason IS NULL").dropDuplicates(["file_name"]),
-        **_stored_rows(warehouse),
-    )
+
+    def files_loaded(entity: Entity) -> DataFrame:
+        return warehouse.loads(entity).read().where("reason IS NULL").select("file_name").distinct()
+
+    return count_per_entity(files_loaded=files_loaded, **_stored_rows(warehouse))
 
 
 def _stored_rows(warehouse: Warehouse) -> dict[str, Callable[[Entity], DataFrame]]:

@@ -39,9 +39,9 @@ def repair_staging(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> Data
     """Make the staging table hold every raw row exactly as often as ``raw`` does, and return what was wrong.
 
     The findings are also stored, as ``<entity>_findings``. Each is a distinct row with its ``raw_copies`` and
-    ``staged_copies``. It is *lost* or *doubled*; or, if raw never had it, *changed* where a row of the same key and load
-    is lost, and otherwise *foreign*. Only the rows of damaged days are compared, and a sound table is not rewritten.
-    If the repair fails, the table stays as it was.
+    ``staged_copies``. It is *lost* or *doubled*; or, if raw never had it, *changed* where a row of the same key and
+    load is lost, and otherwise *foreign*. Only the rows of damaged days are compared, and a sound table is not
+    rewritten. If the repair fails, the table stays as it was.
     """
     staging = warehouse.staging(entity)
     raw = raw.select(*staging.schema.names)

@@ -56,9 +56,9 @@ def too_quick_journeys(transactions: DataFrame, within: timedelta) -> DataFrame:
     timed = visits.withColumn("at", epoch_micros(F.col("transaction_date")))
     # The greatest and the least country of the latest instant: if any differs from a given one, one of these does.
     sightings = {
-        f"{span.name}_{pick.__name__}": Running(pick, F.struct((sign * F.col("at")).alias("rank"), "at", "country"), span)
+        f"{span.name}_{pick.__name__}": Running(pick, F.struct(rank.alias("rank"), "at", "country"), span)
         for span in (Span.UP_TO, Span.BEFORE)
-        for pick, sign in ((F.max, 1), (F.min, -1))
+        for pick, rank in ((F.max, F.col("at")), (F.min, -F.col("at")))
     }
     elsewhere = F.coalesce(*(F.when(F.col(name).country != F.col("country"), F.col(name)) for name in sightings))
     seconds_apart = ((F.col("at") - elsewhere.at) / MICROS_PER_SECOND).alias("seconds_apart")

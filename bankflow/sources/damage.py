@@ -14,7 +14,8 @@ from bankflow.sources.folders import without_wildcards
 LOTS = 8
 # An exception that a decompressor has thrown. One from the network or a lost executor says nothing about the file.
 _DECODING_ERROR = re.compile(
-    r"Caused by: (?:\w+\.)*(.+)\n\s+at (?:java\.base/)?(?:org\.apache\.hadoop\.io\.compress|java\.util\.zip|com\.github\.luben)"
+    r"Caused by: (?:\w+\.)*(.+)\n\s+at (?:java\.base/)?"
+    r"(?:org\.apache\.hadoop\.io\.compress|java\.util\.zip|com\.github\.luben)"
 )
 
 

@@ -21,7 +21,8 @@ def if_any(spark: SparkSession, pattern: str) -> list[str]:
 
 def listing(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``path`` of every file in or under what the pattern matches. No file is opened."""
-    return spark.read.load(if_any(spark, pattern), "binaryFile", LISTING_SCHEMA, recursiveFileLookup=True).select("path")
+    files = spark.read.load(if_any(spark, pattern), "binaryFile", LISTING_SCHEMA, recursiveFileLookup=True)
+    return files.select("path")
 
 
 class Folder:

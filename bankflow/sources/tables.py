@@ -10,10 +10,11 @@ must have one writer at a time, and the file system must rename folders atomical
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def write_aside(rows: DataFrame, near: Folder) -> Iterator[Written]:
 
 @contextmanager
 def joined_once(rows: DataFrame, largest_input: DataFrame, near: Folder) -> Iterator[DataFrame]:
-    """The result of a join, ready to be clustered. That reads its input twice, so a large join is written down first."""
+    """The result of a join, ready to be clustered. That reads its input twice, so a large join is written first."""
     if is_small(largest_input):
         yield rows
     else:
@@ -115,7 +116,7 @@ class Table:
         """The stored rows of the subfolders that the given rows belong in. No other file is opened."""
         values = ",".join(str(value) for (value,) in rows.selectExpr(self._split_by).distinct().collect())
         pattern = f"{without_wildcards(self.location.path)}/*/split={{{values}}}"
-        return self.spark.read.schema(self.schema).parquet(*if_any(self.spark, pattern), recursiveFileLookup=True)
+        return self._scan(if_any(self.spark, pattern))
 
     def arrivals_since(self, version: int) -> str:
         """A path pattern for the rows of a version and all that are added later, each once despite compactions.
@@ -157,8 +158,7 @@ class Table:
     def batches_after(self, batch_id: int) -> DataFrame:
         """The rows of the later streaming batches, as far as the table was not replaced since."""
         location = self.location
-        later = ((location / name).path for name in location.names() if _last_batch([name])[0] > batch_id)
-        return self.spark.read.schema(self.schema).parquet(*later, recursiveFileLookup=True)
+        return self._scan((location / name).path for name in location.names() if _last_batch([name])[0] > batch_id)
 
     def reshape(self, rows: DataFrame, cluster_by: Sequence[str]) -> None:
         """Swap content, columns and cluster key together. If writing fails, the table stays as it was."""
@@ -192,7 +192,8 @@ class Table:
 
         def fill(old: Folder, new: Folder) -> None:
             changed = self._read(old).withColumns({**values, "origin": F.xxhash64("_metadata.file_path")})
-            _save(in_key_order(self._typed(changed, "origin"), ["origin", *self.cluster_by]), new / "rows", split_by="origin")
+            by_origin = in_key_order(self._typed(changed, "origin"), ["origin", *self.cluster_by])
+            _save(by_origin, new / "rows", split_by="origin")
 
         self._new_version(fill)
 
@@ -224,7 +225,11 @@ class Table:
         return batch_id == last_id
 
     def _read(self, folder: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
+        return self._scan([folder.path])
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        """Spark takes two scans of one folder for the same, whatever was added in between, unless an option differs."""
+        return self.spark.read.schema(self.schema).options(recursiveFileLookup=True, scan=uuid4().hex).parquet(*paths)
 
     def _write(self, rows: DataFrame | Written, folder: Folder, rows_per_file: int = ROWS_PER_FILE) -> None:
         if isinstance(rows, Written):
@@ -273,7 +278,8 @@ class Table:
         self._retire_own_versions(version)
 
     def _enter_catalog(self) -> None:
-        self.spark.catalog.createTable(self.name, self.location.absolute, "parquet", self.schema, recursiveFileLookup="true")
+        folder = self.location.absolute
+        self.spark.catalog.createTable(self.name, folder, "parquet", self.schema, recursiveFileLookup="true")
 
     def _retire_own_versions(self, newest: OwnFolder) -> None:
         """Remove superseded versions that this run wrote whole. The one before the newest stays for its readers."""

@@ -61,7 +61,8 @@ class Warehouse:
     @property
     def positions(self) -> Folder:
         """Where the jobs save their positions. Each replacement of the warehouse starts a new such folder."""
-        return self.root / max((name for name in self.root.names() if name.startswith("positions")), default="positions")
+        names = (name for name in self.root.names() if name.startswith("positions"))
+        return self.root / max(names, default="positions")
 
     def create(self, replace: bool = False) -> None:
         """Create the zones and their typed tables. Existing tables are kept unless they are to be replaced.

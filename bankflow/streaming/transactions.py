@@ -101,7 +101,9 @@ class DistinctTransactions(IncrementalJob):
 
     def __init__(self, warehouse: Warehouse, transactions: ChangeFeed):
         super().__init__(warehouse, "distinct_transactions")
-        self._table = warehouse.table(Zone.STAGING, "distinct_transactions", DISTINCT_SCHEMA, ["transaction_day"], _WEEK)
+        self._table = warehouse.table(
+            Zone.STAGING, "distinct_transactions", DISTINCT_SCHEMA, ["transaction_day"], split_by=_WEEK
+        )
         self._feed = transactions
 
     def stream(self) -> DataFrame:

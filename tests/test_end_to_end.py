@@ -111,7 +111,8 @@ def test_a_replaced_warehouse_is_empty_says_so_and_loads_every_file_again(wareho
     assert_rows(load_counts(warehouse).drop("entity"), [(0, 0, 0, 0)] * 5)
     assert_rows(load_status(warehouse, landing).select("state", "rows_loaded"), [("PENDING", 0)])
     land_file(landing, TRANSACTIONS, "b.csv", [TRANSACTION_LINE.replace("t1", "t2").replace("1000.01", "1000")])
-    assert_rows(pipeline.scored_transactions().select("transaction_id", "risk_level"), [("t1", "HIGH"), ("t2", "MEDIUM")])
+    scored = pipeline.scored_transactions().select("transaction_id", "risk_level")
+    assert_rows(scored, [("t1", "HIGH"), ("t2", "MEDIUM")])
 
 
 def test_a_second_delivery_of_dirty_customers_leaves_the_first_one_s_files_alone(warehouse, landing):

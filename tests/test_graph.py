@@ -56,7 +56,8 @@ def test_a_search_step_writes_only_its_frontier(spark):
     """On a ladder no node has just two neighbours, so there are no shortcuts and each step reaches one rung."""
     rungs = [(2 * rung, 2 * rung + 1, 1) for rung in range(10)]
     rails = [(node, onward, 1) for node in range(18) for onward in (node // 2 * 2 + 2, node // 2 * 2 + 3)]
-    result = nearest_sources(frame(spark, rungs + rails, "a int, b int, length int"), frame(spark, [(0,), (1,)], "node int"))
+    edges = frame(spark, rungs + rails, "a int, b int, length int")
+    result = nearest_sources(edges, frame(spark, [(0,), (1,)], "node int"))
     assert_rows(result, [(node, node // 2, int(node == 1)) for node in range(20)])
     assert spark.read.parquet(*result.inputFiles()).count() == 20
 

@@ -86,10 +86,11 @@ def test_a_batch_of_one_key_and_day_reads_few_of_the_stored_files(spark, warehou
 
     def deliver(count):
         times = (datetime(2024, 1, 1) + timedelta(days=number) for number in range(count))
-        rows = [{"customer_id": f"c{at}", "account_id": f"a{at}", "transaction_date": at, "loaded_at": at} for at in times]
+        rows = [dict(customer_id=f"c{at}", account_id=f"a{at}", transaction_date=at, loaded_at=at) for at in times]
         for name in streamed:
             add_parquet_file(tmp_path / f"{name}.parquet", rows, TABLES[name].feed_schema)
-        job = build(warehouse, None, *(ChangeFeed(spark, TABLES[name], f"{tmp_path}/{name}.parquet") for name in streamed))
+        feeds = (ChangeFeed(spark, TABLES[name], f"{tmp_path}/{name}.parquet") for name in streamed)
+        job = build(warehouse, None, *feeds)
         job.run()
         return job.read()
 

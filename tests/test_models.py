@@ -60,7 +60,8 @@ def test_a_rare_currency_has_a_home_and_a_rare_channel_a_weight(spark):
     model = FraudModel.fit(complete)
     assert_rows(model.homes, [("rare", "tinyland"), ("usual", "ardavia")])
     risky = model.score(complete).where("flag_probability > 0.3").select(*transactions.columns[:3]).distinct()
-    assert_rows(risky, [("RARE", "Elsewhere", "online"), ("USUAL", "Elsewhere", "online"), ("USUAL", "Ardavia", "pigeon")])
+    abroad = [(currency, "Elsewhere", "online") for currency in ("RARE", "USUAL")]
+    assert_rows(risky, [*abroad, ("USUAL", "Ardavia", "pigeon")])
 
 
 @pytest.mark.parametrize("flag", ["false", "amount > 1000"], ids=["one class", "separable"])

@@ -128,7 +128,8 @@ def test_compaction_neither_loses_nor_repeats_a_row_for_any_consumer(warehouse,
         consumer.run()
         assert_rows(consumer.read(), declared(ROWS))
     hourly.run()
-    assert sum(hour.transaction_count for hour in hourly.read().collect()) == sum(bool(row.get("transaction_date")) for row in ROWS)
+    dated = [row for row in ROWS if row.get("transaction_date")]
+    assert sum(hour.transaction_count for hour in hourly.read().collect()) == len(dated)
 
 
 def test_the_history_has_one_row_per_run_through_retries_and_merges(warehouse, deliver, monkeypatch):

@@ -40,6 +40,7 @@ def test_appends_match_columns_by_name_and_keep_repeats(spark, table):
     table.insert_values([{"key": "b"}])
     assert_holds(table, [("a", 1), ("a", 1), ("b", None)])
     assert_rows(before, [("a", 1), ("a", 1)])
+    assert_rows(before.groupBy().count().union(table.read().groupBy().count()), [(2,), (3,)])
 
 
 def test_a_table_can_be_rewritten_from_itself(table):
