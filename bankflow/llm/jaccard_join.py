@@ -13,7 +13,7 @@ empty result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.llm.columns import columns_except
+from bankflow.llm.id_filters import having_id, lacking_id
 from bankflow.llm.shingles import ShingleOrders, shingle_set
 from bankflow.llm.steps import stored
 from bankflow.operators.graph import connected_components
@@ -22,8 +22,8 @@ from bankflow.operators.skew import lookup_join, skew_join
 
 def _with_both(pairs: DataFrame, docs: DataFrame, value: Column) -> DataFrame:
     """Add ``of_a`` and ``of_b``, the value of each end. It is computed only for the documents that are in a pair."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    values = stored(docs.join(ends, "doc_id", "left_semi").select("doc_id", value.alias("value")), "pair-ends")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    values = stored(having_id(docs, ends).select("doc_id", value.alias("value")), "pair-ends")
     return lookup_join(lookup_join(pairs, values.toDF("a", "of_a"), "a"), values.toDF("b", "of_b"), "b")
 
 
@@ -61,7 +61,7 @@ class JaccardJoin:
         A posting's ``rest`` counts its shingle and those after it: two sets whose first common shingle it is cannot
         overlap by more.
         """
-        originals = signatures.join(self._copies, ["doc_id", "fingerprint"], "left_anti")
+        originals = lacking_id(signatures, self._copies, also=["fingerprint"])
         postings = originals.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
         shared = stored(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
         found = lookup_join(postings, shared, "shingle", "left_semi")
@@ -127,9 +127,11 @@ class JaccardJoin:
         crowds = connected_components(first_links)
         grouped = _relabelled(self._postings.withColumn("group", F.col("doc_id")), crowds, "group")
         bridges = self._links_across(stored(grouped, "grouped-postings"))
-        merged = connected_components(_relabelled(_relabelled(bridges, crowds, "a"), crowds, "b"))
         rows = self._signatures.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
-        labelled = _relabelled(_relabelled(rows, crowds, "component_id"), merged, "component_id")
+        labelled = _relabelled(rows, crowds, "component_id")
+        if not bridges.isEmpty():
+            merged = connected_components(_relabelled(_relabelled(bridges, crowds, "a"), crowds, "b"))
+            labelled = _relabelled(labelled, merged, "component_id")
         return labelled.select("doc_id", "n_shingles", "component_id")
 
 
@@ -139,4 +141,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) ->
     Rows that share that id stay or go together, and rows without an id stay.
     """
     losers = JaccardJoin(docs, percent, words).components().where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(losers, "near-copies"), "doc_id", "left_anti").select(*columns_except(docs))
+    return lacking_id(docs, stored(losers, "near-copies"))
