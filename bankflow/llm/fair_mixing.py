@@ -3,7 +3,8 @@
 Each source is a queue of its shuffled documents, repeated for a limited number of epochs. A document's virtual finish
 time is the size of its queue up to and including it, divided by the source's weight. Sorting all documents by that
 time interleaves the sources so that every stretch of the mix has the target proportions, and the mix ends where the
-budget is spent. A source that runs dry leaves its share to the others, by their weights.
+budget is spent. A source that runs dry leaves its share to the others, by their weights. A source that has reached its
+share offers no more, so each ends within one of its own documents of its target.
 """
 
 from collections.abc import Sequence
@@ -69,13 +70,14 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 def _schedule(documents: DataFrame, sources: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
     waiting = documents.where("size > 0").select("row_id", "doc_id", "queue", "size")
     offers = (
-        lookup_join(waiting, sources.where("weight > 0").select("queue", "weight"), "queue")
+        lookup_join(waiting, sources.where("weight > 0").select("queue", "weight", "target"), "queue")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
         .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
     )
     shuffled = ["epoch", "lot", "doc_id", "size", "row_id"]
     queued = with_running_totals(offers, shuffled, {"served": F.col("size")}, within=["queue"])
-    timed = queued.selectExpr("row_id", "epoch", "size", "queue", "served", "served / weight AS finish_time")
+    wanted = queued.where("served - size < target")
+    timed = wanted.selectExpr("row_id", "epoch", "size", "queue", "served", "served / weight AS finish_time")
     merged = with_running_totals(
         stored(timed, "finish-times"),
         ["finish_time", "queue", "served"],
@@ -115,5 +117,5 @@ def mix_sources(
     )
     sources = stored(weighed, "sources")
     budget = budget_share * float(sources.select(F.sum("source_size")).first()[0] or 0)
-    schedule = _schedule(documents, sources, budget, max_epochs, seed)
-    return Mixture(documents, _with_targets(sources, budget, max_epochs), schedule)
+    sources = _with_targets(sources, budget, max_epochs)
+    return Mixture(documents, sources, _schedule(documents, sources, budget, max_epochs, seed))

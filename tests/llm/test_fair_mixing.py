@@ -49,16 +49,23 @@ def test_every_prefix_of_the_mix_is_fair_and_reruns_agree(spark, many_ranges):
     plans = (mix_sources(rows, weights(spark, shares.items()), budget_share=1.1, max_epochs=2) for rows in layouts)
     mix, again = (plan.stream().orderBy("position").collect() for plan in plans)
     assert mix == again and [row.position for row in mix] == list(range(1, len(mix) + 1))
-    served = Counter()
+    served, budget = Counter(), 1.1 * sum(len(row.text.split()) for row in docs.collect())
     for row in mix:
         served[row.source] += row.size
         assert row.finish_time == served[row.source] / shares[row.source]
-        assert all(0 <= row.finish_time * share - served[source] + 1e-9 <= 21 for source, share in shares.items())
-    assert 0 <= 1.1 * sum(len(row.text.split()) for row in docs.collect()) - served.total() < 20
+        now = min(row.finish_time, budget / sum(shares.values()))
+        assert all(abs(now * share - served[source]) < 21 for source, share in shares.items())
+    assert 0 <= budget - served.total() < 20
     first_pass = [row.doc_id for row in mix if row.source == "a" and row.epoch == 1]
     assert first_pass != sorted(first_pass) and len({*first_pass}) == docs.where("source = 'a'").count()
 
 
+def test_a_long_document_of_one_source_does_not_push_another_over_its_target(spark):
+    docs = frame(spark, [(0, "long", "w " * 1000), *((n, "short", "w") for n in range(1, 1001))], SCHEMA)
+    mix = mix_sources(docs, weights(spark, [("long", 1.0), ("short", 1.0)]), budget_share=0.1)
+    assert_rows(mix.usage().groupBy("source", "target").sum("taken"), [("long", 100.0, 0), ("short", 100.0, 100)])
+
+
 def test_odd_rows(spark):
     long = "w " * 200_000
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", long), (2, "a", None)]
