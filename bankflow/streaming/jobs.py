@@ -19,14 +19,15 @@ MAX_BATCH_BYTES = 1 << 40
 BATCHES_BETWEEN_MERGES = 1440
 
 
-def _file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
-    """By default Spark ignores files that look a week older than the newest, which would lose late copies."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
+def _file_stream(spark: SparkSession, max_batch_bytes: int, in_order: bool) -> DataStreamReader:
+    """Spark forgets and ignores files much older than the newest. Unless files come in order, that loses late ones."""
+    remembered = "30d" if in_order else "36500d"
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=remembered, maxBytesPerTrigger=max_batch_bytes)
 
 
-def new_files(spark: SparkSession, pattern: str, max_batch_bytes: int) -> DataFrame:
+def new_files(spark: SparkSession, pattern: str, max_batch_bytes: int, in_order: bool = False) -> DataFrame:
     """A stream of the ``path`` of every file that appears. None is opened, so the job decides how to read them."""
-    return _file_stream(spark, max_batch_bytes).load(pattern, "binaryFile", LISTING_SCHEMA).select("path")
+    return _file_stream(spark, max_batch_bytes, in_order).load(pattern, "binaryFile", LISTING_SCHEMA).select("path")
 
 
 def keep_record(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -55,12 +56,12 @@ class ChangeFeed:
         return cls(warehouse.spark, entity, raw.folder.path, max_batch_bytes, raw)
 
     def rows(self, consumer: "IncrementalJob") -> DataFrame:
-        reader = _file_stream(self.spark, self.max_batch_bytes).schema(self.entity.feed_schema)
-        return reader.parquet(self._pattern(consumer))
+        reader = _file_stream(self.spark, self.max_batch_bytes, in_order=bool(self.table))
+        return reader.schema(self.entity.feed_schema).parquet(self._pattern(consumer))
 
     def files(self, consumer: "IncrementalJob") -> DataFrame:
         """The same stream as a ``path`` per file, to be passed to ``read``."""
-        return new_files(self.spark, self._pattern(consumer), self.max_batch_bytes)
+        return new_files(self.spark, self._pattern(consumer), self.max_batch_bytes, in_order=bool(self.table))
 
     def files_so_far(self, consumer: "IncrementalJob") -> DataFrame:
         return listing(self.spark, self._pattern(consumer))
