@@ -8,7 +8,7 @@ a short article is found where the site's other pages have theirs.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Iterator, Mapping
 
 from bankflow.llm.wrappers import LINK_SLOT, PROSE, SLOT, Term, Value
 
@@ -38,11 +38,14 @@ IN_ARTICLE, BY_HEADLINE, IN_RECORDS = 3, 2, 1 / 4
 def _marks(term: Term) -> set[str]:
     """The tag and the words that mark an element as furniture. A heading may call itself a header."""
     words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", term.names))) & _FURNITURE_WORDS
-    return words - {"header"} if term.tag in _HEADINGS else words | {term.tag} & _FURNITURE_TAGS
+    return words - {"header"} if term.tag in _HEADINGS else words | ({term.tag} & _FURNITURE_TAGS)
 
 
 class _Part:
-    """A term of the wrapper with measures of all the text that was aligned with it."""
+    """A term of the wrapper with measures of all the text that was aligned with it.
+
+    Of its ``chars``, some are ``linked`` and some ``recurring`` in other stories; ``content`` is what remains.
+    """
 
     def __init__(self, term: Term, stories: Mapping[str, int], parent: "_Part | None" = None):
         self.term, self.tag, self.parent = term, term.tag, parent
@@ -62,7 +65,7 @@ class _Part:
     def _holds_records(self) -> bool:
         """A list of containers that each open with a short line, such as a name, and go on with something else."""
         kinds = Counter((part.tag, part.term.names) for part in self.parts if part._is_record)
-        return self._is_record and self.term.repeated or max(kinds.values(), default=0) > 1
+        return (self._is_record and self.term.repeated) or max(kinds.values(), default=0) > 1
 
     @property
     def _is_record(self) -> bool:
@@ -86,7 +89,7 @@ class _Part:
             if part.tag in ("table", "tbody", "tr", "td"):
                 return False
             in_run = part.term.repeated or kinds[part.tag, part.term.names] > 1
-            return part._is_prose or in_run and part.tags <= {part.tag, SLOT} and not part.parts[0].parts
+            return part._is_prose or (in_run and part.tags <= {part.tag, SLOT} and not part.parts[0].parts)
 
         paragraphs = [part for part in self.parts if not part.marks and not part.is_records and is_paragraph(part)]
         return sum(part.content for part in paragraphs) / max(self.term.instances, 1)
@@ -112,14 +115,14 @@ class _Part:
             return False
         is_plain = self._is_prose and not self.term.names
         is_template = stories >= FEWEST_STORIES and self.recurring > RECURRING_SHARE * self.chars
-        return 2 * self.linked > self.chars or is_template and not is_plain
+        return 2 * self.linked > self.chars or (is_template and not is_plain)
 
-    def values(self, stories: int) -> Iterator[Value]:
-        """The text inside, without furniture."""
+    def values(self, stories: int, spared: Container["_Part"] = ()) -> Iterator[Value]:
+        """The text inside, without furniture. The ``spared`` elements are never taken for that."""
         yield from self.term.values
         for part in self.parts:
-            if self.tag in _HEADINGS or not part._is_furniture(stories):
-                yield from part.values(stories)
+            if self.tag in _HEADINGS or part in spared or not part._is_furniture(stories):
+                yield from part.values(stories, spared)
             elif part.marks == {"header"}:
                 yield from part._headlines(stories)
 
@@ -144,11 +147,12 @@ class _Part:
 
     def article(self, stories: int) -> Iterator[Value]:
         """The text of the article that has this element as its body."""
-        holder = self
+        holder, way_down = self, []
         while holder and holder.tag != "article":
+            way_down.append(holder)
             holder = holder.parent
         if holder or not self.parent or self.tag == "td":
-            yield from (holder or self).values(stories)
+            yield from (holder or self).values(stories, way_down)
             return
         is_before = True
         for part in self.parent.parts:

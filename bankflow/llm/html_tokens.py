@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
 _NAME_PART = re.compile(r"[a-z][a-z_-]*(?:\d[a-z_-]*)?")
 
 
@@ -56,7 +57,8 @@ Token = Open | Text | None
 
 def _names(attributes: str) -> str:
     """The words of class, id and role, without serial numbers, and "hidden" if the element is not shown."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    plain = _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(plain)}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     classes, own_id = re.sub(r"[-_]\d+|\d\d+", "", values.get("class", "")), re.sub(r"\d+", "", values.get("id", ""))
     return " ".join(_NAME_PART.findall(f"{classes} {own_id} {values.get('role', '')} {'hidden' if hidden else ''}"))
@@ -114,7 +116,7 @@ class _Reader:
         if self._silenced:
             return name == self._silenced[0]
         may_hide = "hidden" in attributes or "none" in attributes
-        return name in _SILENT or may_hide and "hidden" in _names(attributes).split()
+        return name in _SILENT or (may_hide and "hidden" in _names(attributes).split())
 
     def _line_break(self) -> None:
         """One break is white space, and two in a row end the block."""

@@ -103,6 +103,11 @@ def test_a_page_without_an_article_does_not_fall_back_on_what_surrounds_it():
     assert extracted(*pages) == stories
 
 
+def test_marks_are_read_in_camel_case_but_never_hide_the_body():
+    page = "<article><div class=sidebarLayout><h1>Title</h1><p>The story itself.</p><p class=shareBox>Share</div>"
+    assert extracted(page) == [["Title", "The story itself."]]
+
+
 def test_text_is_decoded_and_markup_dissolved():
     page = (
         '<title>t</title><script>x="</p><p>no"</script><P title="a>b"> Fish &amp;\n<b>ch</b>ips&#33; <!-- <p>no -->'
