@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bankflow.entities import Entity
-from bankflow.sources.folders import LISTING_SCHEMA, Folder, listing, without_wildcards
+from bankflow.sources.folders import LISTING_SCHEMA, listing, without_wildcards
 from bankflow.sources.tables import Table
 from bankflow.sources.warehouse import Warehouse
 
