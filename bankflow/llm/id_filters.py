@@ -23,12 +23,12 @@ def _by_slot(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return rows.alias("rows").join(slots.alias("ids"), _slot(F.col("rows.doc_id")) == F.col("ids.slot"), how)
 
 
-def having_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``ids``."""
-    return _by_slot(rows, ids, "left_semi").join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``doc_id`` is in ``ids``, and some others: those that are worth joining with them."""
+    return _by_slot(rows, ids, "left_semi")
 
 
 def lacking_id(rows: DataFrame, ids: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The rows that no row of ``ids`` equals in ``doc_id`` and ``also`` in some other columns."""
-    doubtful = _by_slot(rows, ids, "left_semi").join(ids, ["doc_id", *also], "left_anti")
+    doubtful = narrowed_to(rows, ids).join(ids, ["doc_id", *also], "left_anti")
     return _by_slot(rows, ids, "left_anti").union(doubtful.select(*columns_except(rows)))

@@ -1,8 +1,8 @@
 """An exact Jaccard join on word shingles, filtered by prefixes under multiple global orders.
 
 After Rong et al., "Efficient and Scalable Processing of String Similarity Join" (2013). The prefixes under the first
-order form an inverted index, in which candidates meet. A candidate pair must also share a shingle of its prefixes under
-each further order, and only then are its whole sets fetched and compared. No filter can lose a similar pair.
+order form an inverted index, in which candidates meet. A candidate pair must also share enough of its prefixes under
+each further order, and only then are its texts fetched and compared. No filter can lose a similar pair.
 
 Texts are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one shingle.
 A null text or one without words has none and is similar to nothing, and so is a row without a ``doc_id``. Rows that
@@ -10,21 +10,23 @@ share an id are one document, linked by any of their texts. Other columns play n
 empty result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankflow.llm.id_filters import having_id, lacking_id
-from bankflow.llm.shingles import ShingleOrders, shingle_set
+from bankflow.llm.id_filters import lacking_id, narrowed_to
+from bankflow.llm.shingles import ShingleOrders, compared_sets
 from bankflow.llm.steps import stored
 from bankflow.operators.graph import connected_components
 from bankflow.operators.skew import lookup_join, skew_join
 
 
-def _with_both(pairs: DataFrame, docs: DataFrame, value: Column) -> DataFrame:
-    """Add ``of_a`` and ``of_b``, the value of each end. It is computed only for the documents that are in a pair."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    values = stored(having_id(docs, ends).select("doc_id", value.alias("value")), "pair-ends")
-    return lookup_join(lookup_join(pairs, values.toDF("a", "of_a"), "a"), values.toDF("b", "of_b"), "b")
+def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
+    """Add ``of_a`` and ``of_b``, a column of the document at each end."""
+    joined = pairs
+    for end in ("a", "b"):
+        values = narrowed_to(docs.select("doc_id", column), pairs.select(F.col(end).alias("doc_id")))
+        joined = lookup_join(joined, values.toDF(end, f"of_{end}"), end)
+    return joined
 
 
 def _relabelled(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
@@ -70,23 +72,34 @@ class JaccardJoin:
     def _reaches(self, overlap: Column, sizes: Column) -> Column:
         return 100 * overlap >= self._percent * (sizes - overlap)
 
+    def _passes_every_order(self, one: Column, other: Column) -> Column:
+        """Two sets overlap by no more than their prefixes do, plus what follows the prefix in one of them."""
+
+        def passes(ours: Column, theirs: Column) -> Column:
+            shared = F.size(ours) - F.size(F.array_except(ours, theirs))
+            following = F.greatest(one.size - F.size(ours), other.size - F.size(theirs))
+            return self._reaches(shared + following, one.size + other.size)
+
+        return F.forall(F.zip_with(one.further, other.further, passes), lambda passed: passed)
+
     def _links(self, meetings: DataFrame) -> DataFrame:
         """The similar pairs among postings that have met an ``other``: by position, further orders and whole sets."""
         other = F.col("other")
         candidates = (
             meetings.where(F.col("doc_id") != other.doc_id)
             .where(self._reaches(F.least("rest", other.rest), F.col("size") + other.size))
-            .select(F.least("doc_id", other.doc_id).alias("a"), F.greatest("doc_id", other.doc_id).alias("b"))
+            .selectExpr("doc_id AS a", "other.doc_id AS b")
         )
-        with_prefixes = _with_both(stored(candidates.distinct(), "candidates"), self._signatures, F.col("further"))
-        in_every_order = F.forall(F.zip_with("of_a", "of_b", F.arrays_overlap), lambda shares: shares)
-        survivors = stored(with_prefixes.where(in_every_order).select("a", "b"), "survivors")
-        sizes = F.size("of_a").cast("long") + F.size("of_b")
-        compared = _with_both(survivors, self._texts, shingle_set("text", self._words)).select(
-            "a", "b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("overlap"), sizes.alias("sizes")
+        outlines = self._signatures.withColumn("outline", F.struct("size", "further"))
+        outlined = _with_both(stored(candidates.distinct(), "candidates"), outlines, "outline")
+        passing = outlined.where(self._passes_every_order(F.col("of_a"), F.col("of_b")))
+        texts = _with_both(stored(passing.select("a", "b"), "survivors"), self._texts, "text")
+        compared = texts.select("a", "b", compared_sets("of_a", "of_b", self._words).alias("counts"))
+        return (
+            stored(compared.select("a", "b", "counts.*"), "overlaps")
+            .where(self._reaches(F.col("overlap"), F.col("sizes")))
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "overlap / (sizes - overlap) AS similarity")
         )
-        similar = stored(compared, "overlaps").where(self._reaches(F.col("overlap"), F.col("sizes")))
-        return similar.selectExpr("a", "b", "overlap / (sizes - overlap) AS similarity")
 
     def _links_to_hubs(self) -> DataFrame:
         """Compare each posting with just one other of its shingle: that of the set with the fewest rarer shingles."""
@@ -95,7 +108,10 @@ class JaccardJoin:
         return self._links(lookup_join(self._postings, self._postings.groupBy("shingle").agg(hub), "shingle"))
 
     def _links_across(self, postings: DataFrame) -> DataFrame:
-        """Compare the postings of each shingle that differ in ``group``. Its largest group never meets itself."""
+        """Compare the postings of each shingle that differ in ``group``. Its largest group never meets itself.
+
+        Two postings that follow the same ``previous`` shingle have met there already, so near copies meet about once.
+        """
         contested = (
             postings.groupBy("shingle", "group")
             .count()
@@ -103,10 +119,14 @@ class JaccardJoin:
             .agg(F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("groups"))
             .where("groups > 1")
         )
-        rivals = stored(lookup_join(postings, contested, "shingle"), "rivals")
-        others = rivals.select("shingle", F.struct("doc_id", "size", "rest", "group").alias("other"))
-        meetings = skew_join(rivals.where("group <> largest"), others, "shingle")
-        return self._links(meetings.where("other.group = largest OR other.group < group"))
+        previous = F.lag("shingle").over(Window.partitionBy("doc_id", "size").orderBy(F.desc("rest"), "shingle"))
+        rivals = stored(lookup_join(postings, contested, "shingle").withColumn("previous", previous), "rivals")
+        others = rivals.select("shingle", F.struct("doc_id", "size", "rest", "group", "previous").alias("other"))
+        return self._links(
+            skew_join(rivals.where("group <> largest"), others, "shingle")
+            .where("other.group = largest OR other.group < group")
+            .where("(previous = other.previous) IS NOT TRUE")
+        )
 
     def copies(self) -> DataFrame:
         """Each ``doc_id`` that has the very same set as a smaller one, with the smallest as ``original_id``."""

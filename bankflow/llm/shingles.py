@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.llm.batches import GOLDEN, chunks, hashed_words, list_array, per_text, run_hashes
+from bankflow.llm.batches import CHUNK_BYTES, GOLDEN, chunks, hashed_words, list_array, per_text, run_hashes, slices
 from bankflow.llm.columns import or_empty
 
 # The most shingles whose commonness every task is told: 9 MB. All others count as rare, which costs only time.
@@ -29,12 +30,18 @@ def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield np.delete(shingles, np.flatnonzero(shingles[1:] == shingles[:-1]))
 
 
-def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
-    return list_array(np.concatenate(parts).astype(kind), np.array([len(part) for part in parts]))
+def compared_sets(text: str, other: str, words: int) -> Column:
+    """The ``overlap`` of the shingle sets of two columns without nulls, and the sum of their ``sizes``."""
 
+    def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
+        counts = [
+            (len(np.intersect1d(ours, theirs, assume_unique=True)), len(ours) + len(theirs))
+            for rows in slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+            for ours, theirs in zip(_shingle_sets(texts[rows], words), _shingle_sets(others[rows], words))
+        ]
+        return pa.array(counts, pa.struct({"overlap": pa.int64(), "sizes": pa.int64()}))
 
-def shingle_set(text: Column | str, words: int) -> Column:
-    return per_text(lambda texts: _lists(list(_shingle_sets(texts, words)), np.int64), "array<long>", text)
+    return F.arrow_udf(compare, "struct<overlap:long,sizes:long>")(F.make_valid_utf8(text), F.make_valid_utf8(other))
 
 
 @dataclass(frozen=True)
@@ -90,7 +97,7 @@ class ShingleOrders:
         columns = {
             "size": pa.array(sizes, pa.int64()),
             "fingerprint": pa.array(fingerprints, pa.binary()),
-            "prefix": _lists([prefix[0] for prefix in prefixes], np.int64),
+            "prefix": list_array(np.concatenate([prefix[0] for prefix in prefixes]).view(np.int64), lengths),
             "further": list_array(list_array(further, np.repeat(lengths, orders - 1)), np.full(len(texts), orders - 1)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
