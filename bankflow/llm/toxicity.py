@@ -5,8 +5,9 @@ turns the number and density of a text's hot windows into a probability. Thresho
 that the dictionaries measuring them have not seen. Scoring reads every window of every text and shuffles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -78,13 +79,30 @@ class ToxicityModel:
         return per_text(self._scores, "double", text)
 
 
+def _fit(batches: Iterator[pa.RecordBatch], totals: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
+    """The model of a sample as one row. Examples are weighted so that the classes have the shares of their totals."""
+    texts, labels = [], []
+    for chunk in chunks(batches):
+        texts += word_codes(chunk["text"])
+        labels += chunk["toxic"].to_pylist()
+    weights = {label: totals[label] / labels.count(label) * len(labels) / sum(totals.values()) for label in {*labels}}
+    # An empty ordinary text in every fold keeps the fit defined when there are no examples.
+    model = ToxicityModel.fitted(
+        texts + [np.empty(0, np.uint64)] * FOLDS,
+        np.array(labels + [0] * FOLDS) == 1,
+        np.array([weights[label] for label in labels] + [1.0] * FOLDS),
+    )
+    fields = (model.dictionaries.ordinary, model.dictionaries.toxic, model.min_gain, model.coefficients)
+    yield pa.record_batch([[field] for field in fields], ["ordinary", "toxic", "min_gain", "coefficients"])
+
+
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, sample_bytes: int = 16 << 20
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    The model is fitted on a sample, drawn by a hash of the id, of at most ``sample_rows`` ids and ``sample_bytes`` of
-    whole texts per class. Null ids and labels teach nothing, and an id with both labels is toxic. Without any toxic
+    One task fits the model on a sample, drawn by a hash of the id, of at most ``sample_rows`` ids and ``sample_bytes``
+    of whole texts per class. Null ids and labels teach nothing, and an id with both labels is toxic. Without any toxic
     example, no text scores 0.5 or more. Other columns of either table play no part.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -99,16 +117,15 @@ def train_toxicity_model(
         .where(F.octet_length("text") <= sample_bytes // 64)
         .withColumns({"bytes": F.sum(F.octet_length("text")).over(so_far), "place": F.row_number().over(so_far)})
         .where(F.col("bytes") <= sample_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("place", "ascending")])
+        .repartition(1)
+        .sortWithinPartitions("toxic", "place")
     )
-    is_toxic = sample["toxic"].to_numpy() == 1
-    rows_per_example = [totals.get(label, 0) / max(np.sum(is_toxic == label), 1) for label in (0, 1)]
-    weights = np.where(is_toxic, *rows_per_example[::-1]) * len(sample) / max(sum(totals.values()), 1)
-    texts = [words for chunk in chunks(sample.to_batches()) for words in word_codes(chunk["text"])]
-    # An empty ordinary text in every fold keeps the fit defined when there are no examples.
-    blanks = [np.empty(0, np.uint64)] * FOLDS
-    return ToxicityModel.fitted(texts + blanks, np.append(is_toxic, [False] * FOLDS), np.append(weights, [1] * FOLDS))
+    fit = partial(_fit, totals=totals)
+    fitted = sample.mapInArrow(fit, "ordinary binary, toxic binary, min_gain long, coefficients array<double>")
+    # Spark starts no task for an empty sample.
+    (model,) = fitted.toArrow().to_pylist() or next(fit(iter(()))).to_pylist()
+    dictionaries = Dictionaries(model["ordinary"], model["toxic"])
+    return ToxicityModel(dictionaries, model["min_gain"], np.array(model["coefficients"]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
