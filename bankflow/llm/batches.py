@@ -40,11 +40,13 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch[rows]
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+def per_text(
+    function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, limit: int = CHUNK_BYTES
+) -> Column:
     """A column computed from chunks of whole texts. Null is passed as empty, and broken UTF-8 is mended."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _text_slices(texts, CHUNK_BYTES)])
+        return pa.concat_arrays([function(texts[rows]) for rows in _text_slices(texts, limit)])
 
     return F.arrow_udf(in_chunks, result_type)(F.make_valid_utf8(or_empty(text)))
 
@@ -55,10 +57,13 @@ def list_array(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArr
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, with A to Z in lower case, and how many each text has."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(parts.flatten(), "")
-    owners = pc.list_parent_indices(parts).filter(is_word).to_numpy()
-    return parts.flatten().filter(is_word), np.bincount(owners, minlength=len(texts))
+    parts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    words, counts = parts.flatten(), parts.value_lengths().to_numpy().astype(np.int64)
+    is_word = pc.not_equal(words, "")
+    if not is_word.false_count:
+        return words, counts
+    owners = np.searchsorted(np.cumsum(counts), pc.indices_nonzero(pc.invert(is_word)), side="right")
+    return words.filter(is_word), counts - np.bincount(owners, minlength=len(texts))
 
 
 def hashed_words(texts: pa.Array, simplify: Callable[[pa.Array], pa.Array] | None = None) -> list[np.ndarray]:

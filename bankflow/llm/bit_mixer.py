@@ -55,8 +55,10 @@ class _Stretch(NamedTuple):
         return np.einsum("ij,ij->j", _per_bit(weights, self.widths), self.opinions)
 
     def chances(self, logits: np.ndarray) -> np.ndarray:
-        """The probability given to each bit that came."""
-        return 1 / (1 + np.exp(-self.signs * logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)))
+        """The probability given to each bit that came. It takes the place of the log-odds."""
+        logits *= self.signs
+        odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        return np.divide(odds, odds + 1, out=odds)
 
 
 def _per_bit(of_bytes: np.ndarray, widths: list[int]) -> np.ndarray:
@@ -79,23 +81,29 @@ class BitMixer:
         return cls(code, logits.astype(np.int8), confidence, np.full((GATES, PREDICTORS), 1 / PREDICTORS, np.float32))
 
     def _stretches(self, block: Block) -> Iterator[_Stretch]:
+        """Sorted by their rank in ``by_length``, equal bytes lie together, so their steps are repeats of a table's."""
         word, phrase = (self.confidence[predictor].take(block.slots[predictor]) for predictor in (WORD, PHRASE))
         gates = (word * (len(CONFIDENT_COUNTS) + 1) + phrase) * (len(REPEAT_LENGTHS) + 1) + block.repeat
-        depths = self.code.lengths.astype(np.int8).take(block.symbols)
+        by_length = np.argsort(-self.code.lengths, kind="stable")
+        ranks = np.argsort(by_length).astype(np.uint8).take(block.symbols)
+        reaches = np.arange(self.code.lengths.max())[:, None] < self.code.lengths[by_length]
+        steps, rank_of_step = self.code.steps[by_length].T[reaches], reaches.nonzero()[1]
+        step_nodes, step_signs = steps >> 1, (2 * (steps & 1) - 1).astype(np.float32)
         starts, done = np.cumsum(block.sizes) - block.sizes, 0
-        while done < block.sizes.max():
+        while done < block.sizes[0]:
             length = min(max(done, FIRST_STRETCH), LONGEST_STRETCH)
             counts = np.minimum(block.sizes[block.sizes > done] - done, length)
             places = ranges(starts[: len(counts)] + done, counts)
-            order = np.argsort(-depths.take(places), kind="stable")
+            order = np.argsort(own_ranks := ranks.take(places), kind="stable")
             places, pieces = places.take(order), np.repeat(np.arange(len(counts)), counts).take(order)
-            widths = np.searchsorted(-depths.take(places), -np.arange(depths[places[0]], dtype=np.int8)).tolist()
-            symbols = block.symbols.take(places).astype(np.intp)
-            steps = np.concatenate([level.take(symbols[:width]) for level, width in zip(self.code.steps.T, widths)])
-            nodes, signs = steps >> 1, (steps.astype(np.int8) & 1) * np.float32(2) - 1
-            opinions = np.empty((PREDICTORS, len(steps)), np.float32)
+            times = np.bincount(own_ranks, minlength=len(by_length))
+            widths = list(filter(None, (reaches @ times).tolist()))
+            nodes, signs = (np.repeat(of_steps, times[rank_of_step]) for of_steps in (step_nodes, step_signs))
+            opinions = np.empty((PREDICTORS, len(nodes)), np.float32)
             for opinion, table, slots in zip(opinions, self.logits, block.slots):
-                np.multiply(table.take(nodes + _per_bit(slots.take(places), widths)), _LOGIT_UNIT, out=opinion)
+                wanted = _per_bit(slots.take(places).astype(np.intp), widths)
+                wanted += nodes
+                np.multiply(table.take(wanted, mode="wrap"), _LOGIT_UNIT, out=opinion)
             yield _Stretch(pieces, gates.take(places), widths, nodes, signs, opinions)
             done += length
 
@@ -107,12 +115,15 @@ class BitMixer:
         bits = np.zeros(count)
         for stretch in self._stretches(block):
             sets = stretch.pieces * GATES + stretch.gates
-            cells = _per_bit(stretch.pieces * NODES, stretch.widths) + stretch.nodes
-            chances = stretch.chances(stretch.mixed(weights.take(sets, axis=1)) + offsets.take(cells))
+            cells = _per_bit(stretch.pieces * NODES, stretch.widths)
+            cells += stretch.nodes
+            mixed = stretch.mixed(weights.take(sets, axis=1, mode="wrap"))
+            chances = stretch.chances(mixed + offsets.take(cells, mode="wrap"))
             bits -= np.bincount(stretch.pieces, stretch.per_byte(np.log(chances)), count) / np.log(2)
             errors = (1 - chances) * stretch.signs
-            _learn(weights, weight_uses, sets, WEIGHT_RATE * stretch.per_byte(stretch.opinions * errors))
-            _learn(offsets[None], offset_uses, cells, OFFSET_RATE * errors[None])
+            slopes = stretch.per_byte(np.multiply(stretch.opinions, errors, out=stretch.opinions))
+            _learn(weights, weight_uses, sets, slopes, WEIGHT_RATE)
+            _learn(offsets[None], offset_uses, cells, errors[None], OFFSET_RATE)
         return bits
 
     def derivatives(self, block: Block) -> np.ndarray:
@@ -126,10 +137,11 @@ class BitMixer:
         return totals
 
 
-def _learn(parameters: np.ndarray, uses: np.ndarray, used: np.ndarray, slopes: np.ndarray) -> None:
+def _learn(parameters: np.ndarray, uses: np.ndarray, used: np.ndarray, slopes: np.ndarray, rate: float) -> None:
     """A gradient step for each row of parameters, the smaller the more often a parameter has been used."""
-    new_uses = np.bincount(used)
-    uses = uses[: len(new_uses)]
-    uses += new_uses
-    for row, slope in zip(parameters, slopes):
-        row[: len(uses)] += np.bincount(used, slope) / uses
+    uses += np.bincount(used, minlength=len(uses))
+    # Not zeros_like: with the dtype of an array that was unpickled, add.at takes a far slower path.
+    sums = np.zeros(parameters.shape, np.float32)
+    for row, slope in zip(sums, slopes):
+        np.add.at(row, used, slope)
+    parameters += sums * (rate / uses.astype(np.float32))

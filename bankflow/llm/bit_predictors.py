@@ -8,6 +8,7 @@ one context to a place in its table, where the slots from there on count the zer
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ import pyarrow as pa
 
 from bankflow.llm.batches import GOLDEN, octets, ranges, slices
 
-# The last three bytes; the word so far; that and the end of the word before; and what followed here earlier in the text.
+# The contexts: the last three bytes; the word so far; that and the end of the word before, a phrase; and the byte that
+# followed the last eight when they came earlier in the same text.
 PREDICTORS = 4
 WORD, PHRASE = 1, 2
 NODES = 255
@@ -23,8 +25,9 @@ NODES = 255
 REPEAT_LENGTHS = (1, 4, 12)
 # A longer text is read in pieces that each adapt afresh, which bounds a task's memory.
 PIECE_BYTES = 1 << 19
-_BLOCK_BYTES, _SPELLED_AT_ONCE = 1 << 17, 1 << 14
+_BLOCK_BYTES, _SPELLED_AT_ONCE = 1 << 18, 1 << 14
 _PADDING = b" " * 8
+_FOLDING = bytes.maketrans(b"\t\n\v\f\r" + ascii_uppercase.encode(), b" " * 5 + ascii_lowercase.encode())
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class ByteCode:
 
 
 class Block(NamedTuple):
-    """The bytes of some pieces of text: each piece's ``texts`` and ``sizes``, and each byte's ``slots`` and ``repeat``."""
+    """Some pieces of text: each piece's ``texts`` and ``sizes``, and each byte's ``slots`` and ``repeat``."""
 
     texts: np.ndarray
     sizes: np.ndarray
@@ -65,13 +68,16 @@ class Block(NamedTuple):
 
 
 def byte_streams(texts: pa.Array) -> list[bytes]:
-    return [b" ".join(text.lower().split()) + b"\n" for text in texts.cast(pa.binary()).to_pylist()]
+    folded = (text.translate(_FOLDING) for text in texts.cast(pa.binary()).to_pylist())
+    return [(b" ".join(text.split()) if b"  " in text else text.strip()) + b"\n" for text in folded]
 
 
 def _run_lengths(goes_on: np.ndarray) -> np.ndarray:
-    """For each place, how many places in a row up to it are true."""
-    places = np.arange(1, len(goes_on) + 1, dtype=np.int32)
-    return places - np.maximum.accumulate(places * ~goes_on)
+    """For each place, how many places in a row up to it are true, counted up to 32 by doubling."""
+    lengths = goes_on.astype(np.uint8)
+    for reach in (1, 2, 4, 8, 16):
+        lengths[reach:] += lengths[:-reach] * (lengths[reach:] == reach).view(np.uint8)
+    return lengths
 
 
 def _repeats(history: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,23 +96,26 @@ def _block(texts: Sequence[int], pieces: Sequence[bytes], table_bits: int) -> Bl
     sizes = np.array([len(piece) for piece in pieces])
     symbols = np.frombuffer(b"".join(pieces), np.uint8)
     history = np.concatenate([octets(_PADDING + piece)[:-1] for piece in pieces])
-    in_word = np.minimum(_run_lengths(history >> 56 != ord(" ")), 31).astype(np.uint8)
+    in_word = _run_lengths(history >> 56 != ord(" "))
     expected, repeat = _repeats(history, symbols, sizes)
     word, phrase = (history >> 8 * (8 - np.minimum(in_word + more, 8)) for more in (1, 4))
-    contexts = (history >> 40, word * GOLDEN + in_word, phrase * GOLDEN + in_word, expected * 4 + repeat)
-    slots = np.stack([((context * GOLDEN) >> 64 - table_bits).astype(np.uint32) for context in contexts])
+    slots = np.empty((PREDICTORS, len(symbols)), np.uint32)
+    for hashed, context in zip(slots, (history >> 40, word ^ in_word, phrase ^ in_word, expected * 4 + repeat)):
+        context *= GOLDEN
+        hashed[:] = np.right_shift(context, 64 - table_bits, out=context)
     return Block(np.array(texts), sizes, symbols, slots, repeat)
 
 
 def blocks(texts: pa.Array, table_bits: int) -> Iterator[Block]:
-    """The texts' pieces, the longest first, in blocks small enough to stay in the processor's cache."""
+    """The texts' pieces, the longest first, in blocks that fit the processor's cache yet hold several long ones."""
     pieces = [
         (number, stream[start : start + PIECE_BYTES])
         for number, stream in enumerate(byte_streams(texts))
         for start in range(0, len(stream), PIECE_BYTES)
     ]
     pieces.sort(key=lambda numbered: -len(numbered[1]))
-    for part in slices(np.array([len(piece) for _, piece in pieces]), _BLOCK_BYTES):
+    sizes = np.array([len(piece) for _, piece in pieces])
+    for part in slices(np.minimum(sizes, _BLOCK_BYTES // 32) + sizes // 4, _BLOCK_BYTES):
         yield _block(*zip(*pieces[part]), table_bits)
 
 

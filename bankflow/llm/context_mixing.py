@@ -2,8 +2,9 @@
 
 Training counts every bit of the corpus under several hashed contexts (``bit_predictors``). Each task fills tables of
 its own, which are added up shard by shard. One text in 32 is kept out of those counts and tunes the mixer's starting
-weights instead, since the weights must learn how far to trust the counts on text that these have not seen. Scoring
-(``bit_mixer``) needs no shuffle. The size of the model depends on ``table_bits`` alone: 8 MB by default.
+weights instead, since the weights must learn how far to trust the counts on text that these have not seen. The same
+texts shape the code that spells bytes as bits. Scoring (``bit_mixer``) needs no shuffle. The size of the model depends
+on ``table_bits`` alone: 8 MB by default.
 """
 
 import math
@@ -15,13 +16,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.llm.batches import chunks, per_text
 from bankflow.llm.bit_mixer import GATES, BitMixer
 from bankflow.llm.bit_predictors import PREDICTORS, ByteCode, blocks, byte_streams, count_bits, empty_counts
-from bankflow.llm.columns import or_empty, packed
+from bankflow.llm.columns import or_empty
 from bankflow.llm.steps import stored
 
 TUNING_SHARE = 32
@@ -30,7 +31,7 @@ TUNING_STEPS = 3
 _RIDGE = 3.0
 # So many numbers of a table travel together, and so many tasks' tables are added up before all of them are.
 _SHARD_SIZE, _FAN_IN = 1 << 17, 256
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -51,7 +52,9 @@ def _add_shards(batches: Batches) -> Batches:
         yield pa.record_batch({"shard": [shard], "values": [_pack(values)]})
 
 
-def _summed(texts: DataFrame, empty: Callable[[], np.ndarray], add: Callable[[np.ndarray, pa.Array], None]) -> np.ndarray:
+def _summed(
+    texts: DataFrame, empty: Callable[[], np.ndarray], add: Callable[[np.ndarray, pa.Array], None]
+) -> np.ndarray:
     """A table of integers that ``add`` fills from all texts. It is the same however they are partitioned."""
 
     def fill(batches: Batches) -> Batches:
@@ -101,14 +104,13 @@ class ContextMixingModel:
             np.add.at(sizes, block.texts, block.sizes)
         return pa.StructArray.from_arrays([-bits * math.log10(2), bits / sizes], ["score", "bits_per_byte"])
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the log10 probability of the words of ``text`` and its end, and ``bits_per_byte``.
+    def measure(self, text: Column | str) -> Column:
+        """A struct of ``score``, the log10 probability of a text's words and its end, and ``bits_per_byte``.
 
-        A null or empty text is just its end. Each row is scored alone, so equal texts get equal scores. Columns that
-        are named like a result column are replaced.
+        A null or empty text is just its end. Each row is scored alone, so equal texts get equal scores, and no other
+        column plays a part.
         """
-        measured = per_text(self._measure, "struct<score:double,bits_per_byte:double>", "text").alias("measured")
-        return docs.select(packed(docs, "score", "bits_per_byte"), measured).select("row.*", "measured.*")
+        return per_text(self._measure, "struct<score:double,bits_per_byte:double>", text)
 
 
 def train_language_model(docs: DataFrame, table_bits: int = 20) -> ContextMixingModel:

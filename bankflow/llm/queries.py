@@ -18,14 +18,16 @@ from bankflow.llm.suffix_dedup import remove_repeats
 from bankflow.llm.word_counts import UnigramModel
 
 
+def _documents_in_folds(spark: SparkSession, folder: str, folds: int) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", is_held_out(folds).alias("held_out"), "text")
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability by context mixing and by word counts, both learned without the held-out tenth."""
-    docs = read_table(spark, folder, "documents").select("doc_id", is_held_out(LANGUAGE_FOLDS).alias("held_out"), "text")
+    docs = _documents_in_folds(spark, folder, LANGUAGE_FOLDS)
     training = docs.where("NOT held_out")
-    scored = UnigramModel(training).score(train_language_model(training).score(docs))
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
-    )
+    scored = UnigramModel(training).score(docs.withColumn("mixed", train_language_model(training).measure("text")))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "mixed.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +52,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned without the labels of the held-out fifth."""
     score = toxicity_model(spark, folder).score("text").alias("score")
-    scored = read_table(spark, folder, "documents").select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), score)
+    scored = _documents_in_folds(spark, folder, TOXICITY_FOLDS).select("doc_id", "held_out", score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.llm.batches import chunks, list_array, split_words
+from bankflow.llm.batches import chunks, list_array, per_text, split_words
 from bankflow.llm.columns import or_empty, packed
 from bankflow.llm.steps import stored
 from bankflow.operators.skew import lookup_join
 
 SMOOTHING = 0.1
 _CHUNK_BYTES = 8 << 20
+_LOOKED_UP = "struct<words:long,log_sum:double,rare:array<string>>"
 _RESULT_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -25,6 +27,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
+def _look_up(common: pa.Table, texts: pa.Array) -> pa.StructArray:
+    """Each text's number of ``words``, the ``log_sum`` of the counts of its common ones, and its ``rare`` ones."""
+    words, counts = split_words(texts)
+    places = pc.index_in(words, common["word"]).fill_null(-1).to_numpy()
+    log_counts = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    log_sums = np.bincount(owners, log_counts[places], len(texts)).astype(float)
+    rare = list_array(words.filter(places < 0), np.bincount(owners[places < 0], minlength=len(texts)))
+    return pa.StructArray.from_arrays([counts, log_sums, rare], ["words", "log_sum", "rare"])
+
+
 class UnigramModel:
     """How often each token occurs in some texts. Tokens are words with A to Z in lower case, and an end per text.
 
@@ -33,7 +46,8 @@ class UnigramModel:
     """
 
     def __init__(self, training: DataFrame, common_words: int = 1 << 18):
-        counted = training.select(or_empty("text").alias("text")).mapInArrow(_count_words, "word string, count long")
+        texts = training.select(F.make_valid_utf8(or_empty("text")).alias("text"))
+        counted = texts.mapInArrow(_count_words, "word string, count long")
         self.vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
         distinct, words = self.vocabulary.select(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         self.texts = training.count()
@@ -42,24 +56,6 @@ class UnigramModel:
         short = self.vocabulary.where(F.octet_length("word") <= 64)
         self._common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow().combine_chunks()
 
-    def _looked_up(self, docs: DataFrame) -> DataFrame:
-        """Each row with the sums over its common words, and its ``rare`` words."""
-        common = self._common
-        rows = docs.select(packed(docs, "text", *_RESULT_COLUMNS), or_empty("text").alias("text"))
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            log_counts = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0)
-            for chunk in chunks(batches, _CHUNK_BYTES):
-                words, counts = split_words(chunk["text"])
-                places = pc.index_in(words, common["word"]).fill_null(-1).to_numpy()
-                owners = np.repeat(np.arange(len(chunk)), counts)
-                log_sums = np.bincount(owners, log_counts[places], len(chunk)).astype(float)
-                rare = list_array(words.filter(places < 0), np.bincount(owners[places < 0], minlength=len(chunk)))
-                yield pa.record_batch({"row": chunk["row"], "words": counts, "log_sum": log_sums, "rare": rare})
-
-        schema = rows.select("row").schema.toDDL() + ", words long, log_sum double, rare array<string>"
-        return stored(rows.mapInArrow(look_up, schema).withColumn("row_id", F.monotonically_increasing_id()), "words")
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with, in place of its ``text``, the log10 probability of its tokens as ``base_score``.
 
@@ -67,7 +63,9 @@ class UnigramModel:
         smoothed by adding 0.1, with one share for all unknown words. A null or empty text is just its end. Each row
         is scored alone, whatever its id, and columns named like a result column are replaced.
         """
-        rows = self._looked_up(docs)
+        found = per_text(partial(_look_up, self._common), _LOOKED_UP, "text", _CHUNK_BYTES).alias("found")
+        looked_up = docs.select(packed(docs, "text", *_RESULT_COLUMNS), found)
+        rows = stored(looked_up.select("row", "found.*", F.monotonically_increasing_id().alias("row_id")), "words")
         rare_sums = (
             lookup_join(rows.select("row_id", F.explode("rare").alias("word")), self.vocabulary, "word")
             .groupBy("row_id")

@@ -19,6 +19,10 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), None]
 
 
+def measured(model, docs):
+    return docs.select("doc_id", model.measure("text").alias("measured")).select("doc_id", "measured.*")
+
+
 def unigram_scores(training, rows):
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total()
@@ -31,7 +35,8 @@ def unigram_scores(training, rows):
 @pytest.fixture(scope="module")
 def training(spark):
     chance = Random(12)
-    return documents(spark, [(number, prose(chance, 150) + f" {prose(chance, 12)}" * 2) for number in range(400)] + [(None, None)])
+    texts = [prose(chance, 150) + f" {prose(chance, 12)}" * 2 for _ in range(400)]
+    return with_clashing_columns(documents(spark, [*enumerate(texts), (None, None)]))
 
 
 @pytest.fixture(scope="module")
@@ -65,16 +70,16 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
 
 def test_familiar_and_repeated_text_costs_less(spark, model):
     text = prose(Random(14), 300)
-    found = by_id(model.score(documents(spark, enumerate([f"{text} " * 5, text, text[::-1]]))))
+    found = by_id(measured(model, documents(spark, enumerate([f"{text} " * 5, text, text[::-1]]))))
     assert found[0].bits_per_byte < 0.6 * found[1].bits_per_byte < 0.6 * 2.2 < 0.6 * found[2].bits_per_byte
 
 
 def test_odd_rows_are_scored_alone_and_whole(spark, model):
     long = prose(Random(15), PIECE_BYTES // 4)
     rows = [(0, None), (1, ""), (2, "Ka  LO\n"), (3, long), (4, long + " ka"), (None, "ka lo"), (None, "ka lo")]
-    scored = model.score(with_clashing_columns(documents(spark, rows)))
+    scored = measured(model, with_clashing_columns(documents(spark, rows)))
     found = by_id(scored)
-    assert scored.count() == len(rows) and scored.columns.count("score") == 1
+    assert scored.count() == len(rows)
     assert found[4].score < found[3].score < found[2].score == found[None].score < 0 > found[0].score == found[1].score
 
 
@@ -86,8 +91,8 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     untrained = train_language_model(nothing, table_bits=10)
-    assert untrained.score(documents(spark, [(1, "abc")])).first().bits_per_byte == pytest.approx(8)
-    assert UnigramModel(nothing).score(untrained.score(nothing)).isEmpty()
+    assert measured(untrained, documents(spark, [(1, "abc")])).first().bits_per_byte == pytest.approx(8)
+    assert UnigramModel(nothing).score(nothing).isEmpty() and measured(untrained, nothing).isEmpty()
     assert_rows(UnigramModel(nothing).score(documents(spark, [(1, "a")])), unigram_scores([], [(1, "a")]))
 
 
@@ -96,6 +101,6 @@ def test_the_query_counts_exactly_and_beats_its_baseline_on_held_out_text(spark)
     rows = stored_rows(folder, "documents", "doc_id", "text")
     training = [text for doc_id, text in rows if crc32(b"%d" % doc_id) % 10]
     scored = language_model_scores(spark, folder)
-    assert_rows(scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score"), unigram_scores(training, rows))
+    assert_rows(scored.drop("held_out", "score", "bits_per_byte"), unigram_scores(training, rows))
     score, base_score = scored.where("held_out").groupBy().sum("score", "base_score").first()
     assert base_score < score < 0
