@@ -102,8 +102,9 @@ def train_toxicity_model(
     """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     One task fits the model on a sample, drawn by a hash of the id, of at most ``sample_rows`` ids and ``sample_bytes``
-    of whole texts per class. Null ids and labels teach nothing, and an id with both labels is toxic. Without any toxic
-    example, no text scores 0.5 or more. Other columns of either table play no part.
+    of whole texts per class. A text of over a 64th of those bytes is not drawn, so that a few cannot fill the sample.
+    Null ids and labels teach nothing, and an id with both labels is toxic. Without any toxic example, no text scores
+    0.5 or more. Other columns of either table play no part.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = dict(known.groupBy("toxic").count().collect())
