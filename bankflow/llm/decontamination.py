@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bankflow.llm.batches import per_text
 from bankflow.llm.columns import packed
 from bankflow.llm.prefix_sums import with_running_totals
-from bankflow.llm.qgram_search import PassageIndex, Q
+from bankflow.llm.qgram_search import Match, PassageIndex, Q
 from bankflow.llm.steps import stored
 from bankflow.sources.scratch import Iteration
 
@@ -26,13 +26,14 @@ _LEAKS = "array<struct<{}>>".format(",".join(f"{name}:long" for name in _LEAK_FI
 class LeakRule:
     """A text leaks an item if it holds one of the item's passages with at most ``edit_share`` of it edited.
 
-    Characters are counted in lower case, with each gap between letters or digits as one space. An item of up to
-    ``passage_chars`` is one passage. One of under ``min_chars`` would occur by chance, and is not searched for.
+    Characters are counted in lower case, with each gap between letters or digits as one space. A passage is any
+    stretch of at least ``passage_chars``, wherever in the item it starts, or the whole of a shorter item. An item of
+    under ``min_chars`` would occur by chance, and is not searched for.
     ``block_chars`` bounds how much of the benchmark a task holds, and does not affect the result.
     """
 
     edit_share: float = 0.1
-    passage_chars: int = 160
+    passage_chars: int = 80
     min_chars: int = 24
     block_chars: int = 1 << 20
 
@@ -61,7 +62,7 @@ def _leaks_of(items: pa.Table, rule: LeakRule, text: Column) -> Column:
     def search(texts: pa.Array) -> pa.Array:
         best = [{} for _ in texts]
         for match in index.search(texts.to_pylist()):
-            best[match.text][match.item] = min(match, best[match.text].get(match.item, match))
+            best[match.text][match.item] = min(match, best[match.text].get(match.item, match), key=Match.rank)
         leaks = [[(item_ids[item], *match[2:]) for item, match in found.items()] for found in best]
         return pa.array(leaks, pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS])))
 
@@ -81,9 +82,10 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """Add ``leaks``: the closest occurrence in ``text`` of each item of a benchmark of ``item_id`` and ``text``.
 
     A leak has the ``item_id``, the ``edits`` made to a passage of ``passage_chars``, and its ``start`` and ``end`` in
-    code points. Of equally close occurrences the first is given. Null and empty texts leak nothing, null and empty
-    items are never found, and a repeated item counts once. Each row is judged alone, whatever its id. A column that
-    is already named ``leaks`` is replaced. Either table may be empty.
+    code points. Of equally close occurrences the longest is given, and of those the first; a long quote is shown by a
+    passage of under twice the least length. Null and empty texts leak nothing, null and empty items are never found,
+    and a repeated item counts once. Each row is judged alone, whatever its id. A column that is already named
+    ``leaks`` is replaced. Either table may be empty.
     """
     return _searched(docs, benchmark, rule, "leaks").select("row.*", F.sort_array("leaks").alias("leaks"))
 

@@ -4,7 +4,10 @@ After Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsi
 A passage of m characters that occurs with k edits keeps at least m - q + 1 - kq of its q-grams, and these lie on k + 1
 neighbouring diagonals, a diagonal being a q-gram's place in the text less its place in the passage. Diagonals are cut
 into stripes at least that wide, and any two neighbouring stripes form a band. Only bands with enough shared q-grams
-are aligned, and no occurrence within the budget is missed.
+are aligned, from each offset that meets the same bound for shorter grams. No occurrence within the budget is missed.
+
+A passage is any stretch of an item from a least length on. One of twice that length has a half with no larger share of
+edits, so only those below are looked for. Long items are held as tiles that overlap by more than such a passage.
 """
 
 import sys
@@ -12,14 +15,15 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from bankflow.llm.batches import ranges, slices
 
-Q = 8
+Q, _SHORT_Q = 8, 4
 # Short passages get a smaller edit budget, so that the lemma still asks for so many q-grams.
 FEWEST_SHARED = 8
 _SPACE = ord(" ")
-_HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 20, 1 << 12
+_HITS_AT_ONCE, _BANDS_AT_ONCE, _OFFSETS_AT_ONCE = 1 << 20, 1 << 9, 1 << 12
 
 
 def folding_table() -> np.ndarray:
@@ -48,15 +52,31 @@ def fold(texts: Sequence[str], table: np.ndarray) -> Folded:
     return Folded(characters[1:][kept], bounds, kept - np.repeat(starts[:-1], np.diff(bounds)))
 
 
-def _gram_hashes(characters: np.ndarray) -> np.ndarray:
+def _gram_hashes(characters: np.ndarray, q: int = Q) -> np.ndarray:
     """A hash of the q-gram at each place along the last axis. Collisions can only add to the counts."""
     hashes = characters
-    for power in range(Q.bit_length() - 1):
+    for power in range(q.bit_length() - 1):
         width = 1 << power
         hashes = hashes[..., :-width] * np.uint32(pow(0x9E3779B1, width, 1 << 32)) + hashes[..., width:]
     return hashes * np.uint32(0x9E3779B1)
 
 
+def _short_hashes(characters: np.ndarray) -> np.ndarray:
+    return (_gram_hashes(characters, _SHORT_Q) >> 16).astype(np.uint16)
+
+
+def _least_from(values: np.ndarray) -> np.ndarray:
+    """The minimum from each place to the end of the last axis."""
+    return np.minimum.accumulate(values[..., ::-1], axis=-1)[..., ::-1]
+
+
+def _regions(texts: Folded, owners: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A row of characters from each start in its text, with zeros outside that text."""
+    lows, highs = texts.bounds[owners, None], texts.bounds[owners + 1, None] - 1
+    places = lows + starts[:, None] + np.arange(length)
+    return texts.characters.take(places, mode="clip") * ((places >= lows) & (places < highs))
+
+
 class Match(NamedTuple):
     text: int
     item: int
@@ -65,43 +85,52 @@ class Match(NamedTuple):
     start: int
     end: int
 
+    def rank(self) -> tuple[int, ...]:
+        """The best match has the fewest edits, then the longest passage, then the first place."""
+        return self.edits, -self.length, self.start, self.end
+
 
 class PassageIndex:
-    """The q-grams of some items. An item longer than ``passage_chars`` is cut into passages that overlap by half."""
+    """The q-grams of some items. A passage has ``passage_chars`` or more at any offset, or is a whole shorter item."""
 
     def __init__(self, items: Sequence[str], edit_share: float, passage_chars: int, min_chars: int):
         self._table = folding_table()
-        folded = fold(items, self._table)
+        folded, stride = fold(items, self._table), 2 * passage_chars
+        self._edit_share, self._longest, self._tile = edit_share, stride - 1, 2 * stride
         cuts = [
-            (item, start + offset, min(size, passage_chars))
+            (item, start + offset, min(size - offset, self._tile))
             for item, (start, size) in enumerate(zip(folded.bounds, np.diff(folded.bounds) - 1))
             if size >= min_chars
-            for offset in (*range(0, size - passage_chars, passage_chars // 2), max(size - passage_chars, 0))
+            for offset in range(0, max(size - stride, 1), stride)
         ]
-        self._items, starts, self._lengths = np.array(cuts, np.int64).reshape(-1, 3).T
-        self._passages = np.pad(folded.characters, (0, passage_chars))[starts[:, None] + np.arange(passage_chars)]
-        grams = self._lengths - Q + 1
-        self._budgets = np.clip((grams - FEWEST_SHARED) // Q, 0, (self._lengths * edit_share).astype(int))
-        self._needed = grams - Q * self._budgets
-        self._stripe, self._longest = int(passage_chars * edit_share) + 1, passage_chars
-
-        passages, offsets = np.nonzero(np.arange(passage_chars - Q + 1) < grams[:, None])
-        hashes = _gram_hashes(self._passages)[passages, offsets]
+        self._items, self._starts, self._lengths = np.array(cuts, np.int64).reshape(-1, 3).T
+        self._characters = np.pad(folded.characters, (0, self._tile))
+        self._shortest = np.minimum(self._lengths, passage_chars)
+        lengths = np.arange(self._longest + 1)
+        grams = lengths - Q + 1
+        self._budgets = np.clip((grams - FEWEST_SHARED) // Q, 0, (lengths * edit_share).astype(int))
+        self._needed = _least_from(grams - Q * self._budgets)[self._shortest]
+        self._stripe = int(self._budgets[-1]) + 1
+
+        characters = sliding_window_view(self._characters, self._tile)[self._starts]
+        self._short_hashes = _short_hashes(characters)
+        tiles, offsets = np.nonzero(np.arange(self._tile) <= self._lengths[:, None] - Q)
+        hashes = _gram_hashes(characters)[tiles, offsets]
         order = np.argsort(hashes)
-        self._hashes, self._owners, self._offsets = hashes[order], passages[order], offsets[order]
+        self._hashes, self._owners, self._offsets = hashes[order], tiles[order], offsets[order]
         slot_bits = min(len(hashes).bit_length() + 4, 22)
         self._shift = 32 - slot_bits
         self._slots = np.searchsorted(self._hashes >> self._shift, np.arange((1 << slot_bits) + 1)).astype(np.int32)
         self._is_taken = np.diff(self._slots) > 0
 
     def _stripe_counts(self, texts: Folded, first_stripes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shared q-grams per passage and stripe, under ascending keys that hold both."""
+        """The shared q-grams per tile and stripe, under ascending keys that hold both."""
         hashes = _gram_hashes(texts.characters)
         places = np.flatnonzero(self._is_taken[hashes >> self._shift])
         hashes = hashes[places]
         slots = hashes >> self._shift
         firsts, counts = self._slots[slots], self._slots[slots + 1] - self._slots[slots]
-        shifts = first_stripes[:-1] * self._stripe + self._longest + self._stripe - texts.bounds[:-1]
+        shifts = first_stripes[:-1] * self._stripe + self._tile + self._stripe - texts.bounds[:-1]
         places += np.repeat(shifts, np.diff(np.searchsorted(places, texts.bounds)))
         found = [np.empty((2, 0), np.int64)]
         for lot in slices(counts, _HITS_AT_ONCE):
@@ -116,39 +145,69 @@ class PassageIndex:
         return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
     def _dense_bands(self, texts: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passage, text and first diagonal of every band that meets the lemma's bound."""
-        first_stripes = np.append(0, np.cumsum((np.diff(texts.bounds) + self._longest) // self._stripe + 3))
+        """The tile, text and first diagonal of every band that meets the lemma's bound."""
+        first_stripes = np.append(0, np.cumsum((np.diff(texts.bounds) + self._tile) // self._stripe + 3))
         keys, counts = self._stripe_counts(texts, first_stripes)
         needed = self._needed[keys // first_stripes[-1]]
         with_next = counts + np.roll(counts, -1) * (np.roll(keys, -1) == keys + 1)
         bands = np.union1d(keys[with_next >= needed], keys[counts >= needed] - 1)
-        passages, stripes = np.divmod(bands, first_stripes[-1])
+        tiles, stripes = np.divmod(bands, first_stripes[-1])
         owners = np.searchsorted(first_stripes, stripes, side="right") - 1
-        return passages, owners, (stripes - first_stripes[owners] - 1) * self._stripe - self._longest
-
-    def _align(self, regions: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """For each region and diagonal of its band, the fewest edits with which its passage ends there."""
-        width, lengths = 2 * self._stripe, self._lengths[passages]
-        slope = np.arange(width, dtype=np.int32)
-        costs = np.zeros((len(passages), width), np.int32)
-        for row, characters in enumerate(self._passages[passages].T[: lengths.max()]):
-            step = costs + (regions[:, row : row + width] != characters[:, None])
-            np.minimum(step[:, :-1], costs[:, 1:] + 1, out=step[:, :-1])
-            with_insertions = np.minimum.accumulate(step - slope, axis=1) + slope
-            np.copyto(costs, with_insertions, where=(row < lengths)[:, None])
-        return costs
+        return tiles, owners, (stripes - first_stripes[owners] - 1) * self._stripe - self._tile
+
+    def _openings(self, texts: Folded, bands: np.ndarray) -> np.ndarray:
+        """For each band and offset of its tile, whether a passage from there keeps enough of its short grams."""
+        tiles, owners, diagonals = bands
+        width, wanted = 2 * self._stripe, self._short_hashes[tiles]
+        present = _short_hashes(_regions(texts, owners, diagonals, self._tile + width))
+        is_lost = np.ones(wanted.shape, bool)
+        for shift in range(width):
+            is_lost &= present[:, shift : shift + wanted.shape[1]] != wanted
+        allowance, offsets = _SHORT_Q * self._edit_share, np.arange(wanted.shape[1] + 1)
+        excess = np.cumulative_sum(is_lost, axis=1, dtype=np.int32, include_initial=True)
+        excess -= (offsets * allowance).astype(np.int32)
+        ends = offsets + self._shortest[tiles, None]
+        least = np.take_along_axis(_least_from(excess), np.minimum(ends - _SHORT_Q + 1, offsets[-1]), axis=1)
+        return (least - excess <= (_SHORT_Q - 1) * allowance + 1) & (ends <= self._lengths[tiles, None])
+
+    def _candidates(self, texts: Folded) -> Iterator[np.ndarray]:
+        """The tile, text, first diagonal and offset of everything to align, a bounded number at a time."""
+        bands, waiting = np.stack(self._dense_bands(texts)), np.empty((4, 0), np.int64)
+        for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
+            lot = bands[:, first : first + _BANDS_AT_ONCE]
+            chosen, offsets = np.nonzero(self._openings(texts, lot))
+            waiting = np.hstack([waiting, np.vstack([lot[:, chosen], offsets])])
+            while waiting.shape[1] > _OFFSETS_AT_ONCE:
+                yield waiting[:, :_OFFSETS_AT_ONCE]
+                waiting = waiting[:, _OFFSETS_AT_ONCE:]
+        if waiting.size:
+            yield waiting
+
+    def _align(self, regions: np.ndarray, tiles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The edits, length and last diagonal of the best passage from each offset. Without any, the length is 0."""
+        width, shortest, room = 2 * self._stripe, self._shortest[tiles], self._lengths[tiles] - offsets
+        regions, starts = np.ascontiguousarray(regions.T), self._starts[tiles] + offsets
+        costs = np.zeros((width, len(tiles)), np.min_scalar_type(self._longest + width))
+        best = np.repeat([[self._longest], [0], [0]], len(tiles), axis=1)
+        for row in range(min(room.max(), self._longest)):
+            above, costs = costs, costs + (regions[row : row + width] != self._characters[starts + row])
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for insertions in (1 << power for power in range((width - 1).bit_length())):
+                np.minimum(costs[insertions:], costs[:-insertions] + insertions, out=costs[insertions:])
+            edits, length = costs.min(axis=0), row + 1
+            is_passage = (shortest <= length) & (length <= room)
+            better = np.flatnonzero(is_passage & (edits <= np.minimum(best[0], self._budgets[length])))
+            best[0, better], best[1, better], best[2, better] = edits[better], length, costs[:, better].argmin(axis=0)
+        return best
 
     def search(self, texts: Sequence[str]) -> Iterator[Match]:
-        """The best occurrence in every band that has one. Its start is exact to within its number of edits."""
+        """Occurrences that include each item's best in each text. A start is exact to within its number of edits."""
         folded = fold(texts, self._table)
-        bands = np.stack(self._dense_bands(folded))
-        for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-            passages, owners, diagonals = bands[:, first : first + _BANDS_AT_ONCE]
-            lows, highs, lengths = folded.bounds[owners], folded.bounds[owners + 1] - 1, self._lengths[passages]
-            places = (lows + diagonals)[:, None] + np.arange(self._longest + 2 * self._stripe)
-            inside = (places >= lows[:, None]) & (places < highs[:, None])
-            costs = self._align(folded.characters.take(places, mode="clip") * inside, passages)
-            edits, starts = costs.min(axis=1), lows + diagonals + costs.argmin(axis=1)
+        for tiles, owners, diagonals, offsets in self._candidates(folded):
+            regions = _regions(folded, owners, diagonals + offsets, self._longest + 2 * self._stripe)
+            edits, lengths, shifts = self._align(regions, tiles, offsets)
+            lows, highs = folded.bounds[owners], folded.bounds[owners + 1] - 1
+            starts = lows + diagonals + offsets + shifts
             span = folded.sources[np.clip([starts, starts + lengths - 1], lows, highs - 1)]
-            found = np.stack([owners, self._items[passages], edits, lengths, span[0], span[1] + 1], axis=1)
-            yield from map(Match._make, found[edits <= self._budgets[passages]].tolist())
+            found = np.stack([owners, self._items[tiles], edits, lengths, span[0], span[1] + 1], axis=1)
+            yield from map(Match._make, found[lengths > 0].tolist())

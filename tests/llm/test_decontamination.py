@@ -1,9 +1,10 @@
 from random import Random
 
+import numpy as np
 import pytest
 
 from bankflow.llm.decontamination import LeakRule, drop_contaminated, with_leaks
-from bankflow.llm.qgram_search import PassageIndex
+from bankflow.llm.qgram_search import Match, PassageIndex
 from bankflow.llm.queries import benchmark_leaks
 from tests.llm.corpus import CLASHING, by_id, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan, sample_extract, stored_rows
@@ -46,6 +47,47 @@ def test_the_filter_and_the_bands_lose_nothing():
     assert found == {pair: edits for pair, edits in distances.items() if edits <= 8}
 
 
+def closest_passage(item, text):
+    """The edits and length of the best stretch of 80 to 159 characters, by a full table from every offset."""
+    found, slope = [], np.arange(len(text) + 1)
+    differs = np.array([*item])[:, None] != np.array([*text])
+    costs = np.zeros((len(item) + 1, len(slope)), int)
+    for length in range(1, min(len(item), 159) + 1):
+        above, costs = costs[:-1], costs[:-1] + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + differs[length - 1 :])
+        costs = np.minimum.accumulate(costs - slope, axis=1) + slope
+        if length >= 80 and costs.min() <= length // 10:
+            found.append((costs.min(), length))
+    return min(found, key=lambda passage: (passage[0], -passage[1]), default=None)
+
+
+@pytest.mark.parametrize("size", [100, 240, 520])
+def test_edited_excerpts_equal_brute_force(size):
+    # The item is made up, and its excerpts are damaged on purpose.
+    chance, rule, texts = Random(size), LeakRule(), []
+    item = "".join(chance.choices("abcdeé", k=size))
+    for offset in range(0, size - 79, size // 100):
+        text = item[offset : offset + chance.randint(78, 170)]
+        for _ in range(chance.randint(0, 22)):
+            place, (removed, added) = chance.randrange(len(text)), chance.choice([(0, 1), (1, 0), (1, 1)])
+            text = text[:place] + "x" * added + text[place + removed :]
+        texts.append("y" * chance.choice([0, 9]) + text + "z" * chance.choice([0, 9]))
+    texts.append(item[:45] + "x" * 10 + item[55:100])
+    matches = PassageIndex([item], rule.edit_share, rule.passage_chars, rule.min_chars).search(texts)
+    found = {match.text: (match.edits, match.length) for match in sorted(matches, key=Match.rank, reverse=True)}
+    expected = [closest_passage(item, text) for text in texts]
+    assert None in expected and expected[-1] == (10, 100)
+    assert [found.get(number) for number in range(len(texts))] == expected
+
+
+def test_a_quote_is_found_at_every_offset(spark):
+    item = "".join(Random(7).choices("abcdefgh", k=500))
+    quotes = [item[start : start + size] for size in (71, 80, 160) for start in range(len(item) - size + 1)]
+    found = with_leaks(documents(spark, enumerate(quotes)), benchmark(spark, [(1, item)]))
+    expected = [(number, [0] * (len(quote) >= 80)) for number, quote in enumerate(quotes)]
+    assert_rows(found.select("doc_id", "leaks.edits"), expected)
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 700])
 def test_leaks_are_found_and_placed(spark, block_chars):
     chance = Random(6)
