@@ -14,20 +14,26 @@ from typing import NamedTuple
 import numpy as np
 
 from bankflow.llm.batches import ranges
-from bankflow.llm.bit_predictors import NODES, PHRASE, PREDICTORS, REPEAT_LENGTHS, WORD, Block, ByteCode
+from bankflow.llm.bit_predictors import (
+    CONFIDENT_COUNTS,
+    LOGIT_UNIT,
+    NODES,
+    PHRASE,
+    PREDICTORS,
+    REPEAT_LENGTHS,
+    WORD,
+    Block,
+    ByteCode,
+    Opinions,
+)
 
-# A context's confidence is the number of these counts that it reaches.
-CONFIDENT_COUNTS = (1, 8, 64, 512)
 GATES = (len(CONFIDENT_COUNTS) + 1) ** 2 * (len(REPEAT_LENGTHS) + 1)
-COUNT_PRIOR = 0.3
 # Learning steps come after stretches that start at the first size and double up to the second.
 FIRST_STRETCH, LONGEST_STRETCH = 64, 4096
 # Steps shrink with the number of uses, and the starting values count as so many.
 WEIGHT_INERTIA, OFFSET_INERTIA = 300, 60
 WEIGHT_RATE, OFFSET_RATE = 1.0, 4.0
 _LOGIT_LIMIT = 14
-# Log-odds are stored as one byte each, in this unit, so that the tables stay in the processor's cache.
-_LOGIT_UNIT = np.float32(1 / 12)
 
 
 class _Stretch(NamedTuple):
@@ -68,21 +74,15 @@ def _per_bit(of_bytes: np.ndarray, widths: list[int]) -> np.ndarray:
 @dataclass(frozen=True)
 class BitMixer:
     code: ByteCode
-    logits: np.ndarray
-    confidence: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def from_counts(cls, code: ByteCode, counts: np.ndarray) -> "BitMixer":
-        """Every byte passes node 0, so a context's first slot counts how often it was seen."""
-        zeros, ones = counts[:, 0::2].astype(np.float32), counts[:, 1::2].astype(np.float32)
-        confidence = sum((zeros + ones >= count).view(np.uint8) for count in CONFIDENT_COUNTS)
-        logits = np.rint(np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)) / _LOGIT_UNIT).clip(-127, 127)
-        return cls(code, logits.astype(np.int8), confidence, np.full((GATES, PREDICTORS), 1 / PREDICTORS, np.float32))
-
-    def _stretches(self, block: Block) -> Iterator[_Stretch]:
+    def even(cls, code: ByteCode) -> "BitMixer":
+        return cls(code, np.full((GATES, PREDICTORS), 1 / PREDICTORS, np.float32))
+
+    def _stretches(self, block: Block, known: Opinions) -> Iterator[_Stretch]:
         """Sorted by their rank in ``by_length``, equal bytes lie together, so their steps are repeats of a table's."""
-        word, phrase = (self.confidence[predictor].take(block.slots[predictor]) for predictor in (WORD, PHRASE))
+        word, phrase = (known.values.take(known.slots[predictor]) for predictor in (WORD, PHRASE))
         gates = (word * (len(CONFIDENT_COUNTS) + 1) + phrase) * (len(REPEAT_LENGTHS) + 1) + block.repeat
         by_length = np.argsort(-self.code.lengths, kind="stable")
         ranks = np.argsort(by_length).astype(np.uint8).take(block.symbols)
@@ -100,20 +100,21 @@ class BitMixer:
             widths = list(filter(None, (reaches @ times).tolist()))
             nodes, signs = (np.repeat(of_steps, times[rank_of_step]) for of_steps in (step_nodes, step_signs))
             opinions = np.empty((PREDICTORS, len(nodes)), np.float32)
-            for opinion, table, slots in zip(opinions, self.logits, block.slots):
+            depths = np.repeat(np.arange(1, len(widths) + 1), widths)
+            for opinion, slots in zip(opinions, known.slots):
                 wanted = _per_bit(slots.take(places).astype(np.intp), widths)
-                wanted += nodes
-                np.multiply(table.take(wanted, mode="wrap"), _LOGIT_UNIT, out=opinion)
+                wanted += depths
+                np.multiply(known.values.take(wanted, mode="wrap"), LOGIT_UNIT, out=opinion)
             yield _Stretch(pieces, gates.take(places), widths, nodes, signs, opinions)
             done += length
 
-    def information(self, block: Block) -> np.ndarray:
+    def information(self, block: Block, known: Opinions) -> np.ndarray:
         """The bits that each piece takes. Those that go on are always the first, since the longest come first."""
         count = len(block.sizes)
         weights, weight_uses = np.tile(self.weights.T, count), np.full(count * GATES, WEIGHT_INERTIA)
         offsets, offset_uses = np.zeros(count * NODES, np.float32), np.full(count * NODES, OFFSET_INERTIA)
         bits = np.zeros(count)
-        for stretch in self._stretches(block):
+        for stretch in self._stretches(block, known):
             sets = stretch.pieces * GATES + stretch.gates
             cells = _per_bit(stretch.pieces * NODES, stretch.widths)
             cells += stretch.nodes
@@ -126,10 +127,10 @@ class BitMixer:
             _learn(offsets[None], offset_uses, cells, errors[None], OFFSET_RATE)
         return bits
 
-    def derivatives(self, block: Block) -> np.ndarray:
+    def derivatives(self, block: Block, known: Opinions) -> np.ndarray:
         """For each gate, the slope of the log-likelihood in its starting weights, then the rows of its curvature."""
         totals = np.zeros((GATES, 1 + PREDICTORS, PREDICTORS))
-        for stretch in self._stretches(block):
+        for stretch in self._stretches(block, known):
             chances = stretch.chances(stretch.mixed(self.weights.T.take(stretch.gates, axis=1)))
             for row, factor in enumerate(np.vstack([stretch.signs, stretch.opinions * chances]) * (1 - chances)):
                 for column, sums in enumerate(stretch.per_byte(stretch.opinions * factor)):

@@ -1,8 +1,9 @@
 """Predicting a text's bits from hashed contexts.
 
 A text is read as its words, with A to Z in lower case, joined by spaces and ended by a line feed. Each byte is spelled
-as the bits of its Huffman code, which takes about half as many predictions as its eight plain bits. A predictor hashes
-one context to a place in its table, where the slots from there on count the zeros and ones at each node of the code.
+as the bits of its Huffman code, which takes about half as many predictions as its eight plain bits. A predictor has one
+context for each byte. An *event* is a number that holds a context's 54-bit hash, its predictor and the byte that came.
+The counts of a context's events give the zeros and ones at each node of the code.
 """
 
 import heapq
@@ -21,6 +22,11 @@ from bankflow.llm.batches import GOLDEN, octets, ranges, slices
 PREDICTORS = 4
 WORD, PHRASE = 1, 2
 NODES = 255
+# A context's confidence is the number of these counts that it reaches.
+CONFIDENT_COUNTS = (1, 8, 64, 512)
+COUNT_PRIOR = 0.3
+# Log-odds travel as one byte each, in this unit.
+LOGIT_UNIT = np.float32(1 / 12)
 # A repeat within a text is trusted by how many bytes it has lasted.
 REPEAT_LENGTHS = (1, 4, 12)
 # A longer text is read in pieces that each adapt afresh, which bounds a task's memory.
@@ -32,24 +38,33 @@ _FOLDING = bytes.maketrans(b"\t\n\v\f\r" + ascii_uppercase.encode(), b" " * 5 +
 
 @dataclass(frozen=True)
 class ByteCode:
-    """For each byte the ``lengths`` of its code, and its ``steps``: twice the node, plus the bit taken there."""
+    """For each byte the ``lengths`` of its code, and its ``steps``: twice the node, plus the bit taken there.
+
+    ``ranks`` order the bytes by their codes. A node's ``splits`` are the ranks at which its zeros start, its ones
+    start, and those end.
+    """
 
     lengths: np.ndarray
     steps: np.ndarray
+    ranks: np.ndarray
+    splits: np.ndarray
 
     @classmethod
     def for_counts(cls, counts: np.ndarray) -> "ByteCode":
         """A Huffman code for all 256 bytes. A floor under the counts keeps the codes of unseen bytes short."""
         trees = sorted((int(count + 1 + counts.sum() // 2**14), [byte]) for byte, count in enumerate(counts))
-        paths = [[] for _ in counts]
+        paths, edges = [[] for _ in counts], np.empty((NODES, 3), int)
         for node in reversed(range(NODES)):
             branches = heapq.heappop(trees), heapq.heappop(trees)
             for bit, (_, members) in enumerate(branches):
                 for byte in members:
                     paths[byte].insert(0, 2 * node + bit)
+            edges[node] = branches[0][1][0], branches[1][1][0], branches[1][1][-1]
             heapq.heappush(trees, (branches[0][0] + branches[1][0], branches[0][1] + branches[1][1]))
         lengths = np.array([len(path) for path in paths])
-        return cls(lengths, np.array([path + [0] * (lengths.max() - len(path)) for path in paths]))
+        steps = np.array([path + [0] * (lengths.max() - len(path)) for path in paths])
+        ranks = np.argsort(trees[0][1])
+        return cls(lengths, steps, ranks, ranks[edges] + [0, 0, 1])
 
     def spell(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many steps each byte takes, and all their steps in a row."""
@@ -58,14 +73,24 @@ class ByteCode:
 
 
 class Block(NamedTuple):
-    """Some pieces of text: each piece's ``texts`` and ``sizes``, and each byte's ``slots`` and ``repeat``."""
+    """Some pieces of text: each piece's ``texts`` and ``sizes``, and each byte's ``contexts`` and ``repeat``."""
 
     texts: np.ndarray
     sizes: np.ndarray
     symbols: np.ndarray
-    slots: np.ndarray
+    contexts: np.ndarray
     repeat: np.ndarray
 
+    def events(self) -> np.ndarray:
+        return self.contexts | self.symbols
+
+
+class Opinions(NamedTuple):
+    """The ``values`` of ``opinions_on``, and for each predictor and byte of a block the slot where its own start."""
+
+    values: np.ndarray
+    slots: np.ndarray
+
 
 def byte_streams(texts: pa.Array) -> list[bytes]:
     folded = (text.translate(_FOLDING) for text in texts.cast(pa.binary()).to_pylist())
@@ -92,21 +117,21 @@ def _repeats(history: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> tup
     return expected, sum((lasted >= length).view(np.uint8) for length in REPEAT_LENGTHS)
 
 
-def _block(texts: Sequence[int], pieces: Sequence[bytes], table_bits: int) -> Block:
+def _block(texts: Sequence[int], pieces: Sequence[bytes]) -> Block:
     sizes = np.array([len(piece) for piece in pieces])
     symbols = np.frombuffer(b"".join(pieces), np.uint8)
     history = np.concatenate([octets(_PADDING + piece)[:-1] for piece in pieces])
     in_word = _run_lengths(history >> 56 != ord(" "))
     expected, repeat = _repeats(history, symbols, sizes)
     word, phrase = (history >> 8 * (8 - np.minimum(in_word + more, 8)) for more in (1, 4))
-    slots = np.empty((PREDICTORS, len(symbols)), np.uint32)
-    for hashed, context in zip(slots, (history >> 40, word ^ in_word, phrase ^ in_word, expected * 4 + repeat)):
-        context *= GOLDEN
-        hashed[:] = np.right_shift(context, 64 - table_bits, out=context)
-    return Block(np.array(texts), sizes, symbols, slots, repeat)
+    contexts = np.stack([history >> 40, word ^ in_word, phrase ^ in_word, expected * 4 + repeat])
+    contexts *= GOLDEN
+    contexts &= ~np.uint64((PREDICTORS << 8) - 1)
+    contexts |= np.arange(PREDICTORS, dtype=np.uint64)[:, None] << 8
+    return Block(np.array(texts), sizes, symbols, contexts, repeat)
 
 
-def blocks(texts: pa.Array, table_bits: int) -> Iterator[Block]:
+def blocks(texts: pa.Array) -> Iterator[Block]:
     """The texts' pieces, the longest first, in blocks that fit the processor's cache yet hold several long ones."""
     pieces = [
         (number, stream[start : start + PIECE_BYTES])
@@ -116,20 +141,39 @@ def blocks(texts: pa.Array, table_bits: int) -> Iterator[Block]:
     pieces.sort(key=lambda numbered: -len(numbered[1]))
     sizes = np.array([len(piece) for _, piece in pieces])
     for part in slices(np.minimum(sizes, _BLOCK_BYTES // 32) + sizes // 4, _BLOCK_BYTES):
-        yield _block(*zip(*pieces[part]), table_bits)
-
-
-def empty_counts(table_bits: int) -> np.ndarray:
-    """For each predictor, the zeros and ones of each slot side by side."""
-    return np.zeros((PREDICTORS, 2 * (2**table_bits + NODES + 1)), np.int64)
-
-
-def count_bits(counts: np.ndarray, texts: pa.Array, code: ByteCode, table_bits: int) -> None:
-    """Add some texts to the counts. Each distinct pair of context and byte is spelled out once."""
-    events = [block.slots << 8 | block.symbols for block in blocks(texts, table_bits)]
-    for table, of_blocks in zip(counts, zip(*events)):
-        pairs, times = np.unique(np.concatenate(of_blocks), return_counts=True)
-        for start in range(0, len(pairs), _SPELLED_AT_ONCE):
-            part = slice(start, start + _SPELLED_AT_ONCE)
-            lengths, steps = code.spell(pairs[part] & 255)
-            np.add.at(table, np.repeat(2 * (pairs[part] >> 8), lengths) + steps, np.repeat(times[part], lengths))
+        yield _block(*zip(*pieces[part]))
+
+
+def count_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of some texts in ascending order, and how often each occurs."""
+    events = np.concatenate([block.events().ravel() for block in blocks(texts)])
+    events.sort()
+    firsts = np.flatnonzero(np.append(True, events[1:] != events[:-1]))
+    return events[firsts], np.diff(firsts, append=len(events))
+
+
+def opinion_sizes(events: np.ndarray, code: ByteCode) -> np.ndarray:
+    return (code.lengths + 1).take(events.astype(np.uint8))
+
+
+def opinions_on(wanted: np.ndarray, events: np.ndarray, times: np.ndarray, code: ByteCode) -> np.ndarray:
+    """For each wanted event in turn, its context's confidence and then the log-odds at each node on its byte's way.
+
+    They follow from the ``times`` that the ``events`` were seen. An unseen context has no confidence and even odds.
+    """
+    keys = events.view(np.int64) & ~255 | code.ranks.take(events.astype(np.uint8))
+    order = np.argsort(keys)
+    keys, totals = keys[order], np.append(0, np.cumsum(times[order]))
+    found = [np.empty(0, np.int8)]
+    for start in range(0, len(wanted), _SPELLED_AT_ONCE):
+        part = wanted[start : start + _SPELLED_AT_ONCE].view(np.int64)
+        lengths, steps = code.spell(part & 255)
+        below = np.repeat(part & ~255, lengths) + code.splits[steps >> 1].T
+        below[2] -= 1
+        places = [np.searchsorted(keys, row, side) for row, side in zip(below, ("left", "left", "right"))]
+        zeros, ones = np.diff(totals[np.stack(places)], axis=0)
+        logits = np.rint(np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)) / LOGIT_UNIT).clip(-127, 127)
+        roots = np.cumsum(lengths) - lengths
+        confidence = np.searchsorted(CONFIDENT_COUNTS, zeros[roots] + ones[roots], "right")
+        found.append(np.insert(logits.astype(np.int8), roots, confidence))
+    return np.concatenate(found)

@@ -1,128 +1,101 @@
 """A byte-level language model by online logistic context mixing, trained and applied as Spark jobs.
 
-Training counts every bit of the corpus under several hashed contexts (``bit_predictors``). Each task fills tables of
-its own, which are added up shard by shard. One text in 32 is kept out of those counts and tunes the mixer's starting
-weights instead, since the weights must learn how far to trust the counts on text that these have not seen. The same
-texts shape the code that spells bytes as bits. Scoring (``bit_mixer``) needs no shuffle. The size of the model depends
-on ``table_bits`` alone: 8 MB by default.
+Training counts every byte of the corpus under several contexts (``bit_predictors``). The counts stay a table that grows
+with the corpus (``context_counts``), and scoring (``bit_mixer``) joins the texts with it. One text in 32 is kept out of
+those counts and tunes the mixer's starting weights instead, since the weights must learn how far to trust the counts on
+text that these have not seen. The same texts shape the code that spells bytes as bits.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bankflow.llm.batches import chunks, per_text
+from bankflow.llm.batches import chunks
 from bankflow.llm.bit_mixer import GATES, BitMixer
-from bankflow.llm.bit_predictors import PREDICTORS, ByteCode, blocks, byte_streams, count_bits, empty_counts
+from bankflow.llm.bit_predictors import PREDICTORS, ByteCode, byte_streams
 from bankflow.llm.columns import or_empty
+from bankflow.llm.context_counts import LOT_BYTES, ContextCounts, Informed, Lots
 from bankflow.llm.steps import stored
 
 TUNING_SHARE = 32
 TUNING_STEPS = 3
 # How strongly the weights of a rarely used gate are held to an even mix.
 _RIDGE = 3.0
-# So many numbers of a table travel together, and so many tasks' tables are added up before all of them are.
-_SHARD_SIZE, _FAN_IN = 1 << 17, 256
-_CHUNK_BYTES = 2 << 20
-Batches = Iterator[pa.RecordBatch]
+_TERMS = "terms array<long>"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
-
-
-def _unpack(values: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(values), np.int64)
-
-
-def _add_shards(batches: Batches) -> Batches:
-    sums = defaultdict(int)
-    for batch in batches:
-        for shard, values in zip(batch["shard"].to_pylist(), batch["values"]):
-            sums[shard] += _unpack(values.as_py())
-    for shard, values in sums.items():
-        yield pa.record_batch({"shard": [shard], "values": [_pack(values)]})
-
-
-def _summed(
-    texts: DataFrame, empty: Callable[[], np.ndarray], add: Callable[[np.ndarray, pa.Array], None]
-) -> np.ndarray:
-    """A table of integers that ``add`` fills from all texts. It is the same however they are partitioned."""
-
-    def fill(batches: Batches) -> Batches:
-        table = empty()
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            add(table, chunk["text"])
-        for start in range(0, table.size, _SHARD_SIZE):
-            if (values := table.ravel()[start : start + _SHARD_SIZE]).any():
-                yield pa.record_batch({"shard": [start], "values": [_pack(values)]})
-
-    schema = "shard long, values binary"
-    shards = texts.mapInArrow(fill, schema).withColumn("team", F.floor(F.spark_partition_id() / _FAN_IN))
-    by_team = shards.repartition("shard", "team").mapInArrow(_add_shards, schema)
-    total = empty()
-    for start, values in by_team.repartition("shard").mapInArrow(_add_shards, schema).collect():
-        total.ravel()[start : start + _SHARD_SIZE] = _unpack(values)
+def _summed(rows: DataFrame, *shape: int) -> np.ndarray:
+    """The sum of all rows' ``terms``, place by place."""
+    total = np.zeros(shape, np.int64)
+    for place, value in rows.select(F.posexplode("terms")).groupBy("pos").sum("col").collect():
+        total.flat[place] = value
     return total
 
 
-def _count_bytes(counts: np.ndarray, texts: pa.Array) -> None:
-    counts += np.bincount(np.frombuffer(b"".join(byte_streams(texts)), np.uint8), minlength=len(counts))
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(256, np.int64)
+    for chunk in chunks(batches):
+        counts += np.bincount(np.frombuffer(b"".join(byte_streams(chunk["text"])), np.uint8), minlength=len(counts))
+    yield pa.record_batch({"terms": [counts]})
 
 
-def _tuned(mixer: BitMixer, texts: DataFrame, table_bits: int) -> BitMixer:
+def _tuned(mixer: BitMixer, lots: Lots) -> BitMixer:
     """One Newton step on the starting weights of every gate. Derivatives are summed in thousandths."""
 
-    def add(totals: np.ndarray, chunk: pa.Array) -> None:
-        for block in blocks(chunk, table_bits):
-            totals += np.rint(1000 * mixer.derivatives(block)).astype(np.int64)
+    def derive(_: pa.Table, informed: Informed) -> pa.Table:
+        totals = sum(mixer.derivatives(block, known) for block, known in informed)
+        return pa.table({"terms": [np.rint(1000 * totals).astype(np.int64).ravel()]})
 
-    totals = _summed(texts, partial(np.zeros, (GATES, 1 + PREDICTORS, PREDICTORS), np.int64), add) / 1000
+    totals = _summed(lots.apply(derive, _TERMS), GATES, 1 + PREDICTORS, PREDICTORS) / 1000
     slopes = totals[:, 0] - _RIDGE * (mixer.weights - 1 / PREDICTORS)
     steps = np.linalg.solve(totals[:, 1:] + _RIDGE * np.eye(PREDICTORS), slopes[..., None])[..., 0]
     damped = steps / np.maximum(2 * np.abs(steps).max(axis=1, keepdims=True), 1)
     return replace(mixer, weights=(mixer.weights + damped).astype(np.float32))
 
 
+def _measure(mixer: BitMixer, lot: pa.Table, informed: Informed) -> pa.Table:
+    bits, sizes = np.zeros(len(lot)), np.zeros(len(lot))
+    for block, known in informed:
+        np.add.at(bits, block.texts, mixer.information(block, known))
+        np.add.at(sizes, block.texts, block.sizes)
+    return pa.table({"row": lot["row"], "score": -bits * math.log10(2), "bits_per_byte": bits / sizes})
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     mixer: BitMixer
-    table_bits: int
-
-    def _measure(self, texts: pa.Array) -> pa.Array:
-        bits, sizes = np.zeros(len(texts)), np.zeros(len(texts))
-        for block in blocks(texts, self.table_bits):
-            np.add.at(bits, block.texts, self.mixer.information(block))
-            np.add.at(sizes, block.texts, block.sizes)
-        return pa.StructArray.from_arrays([-bits * math.log10(2), bits / sizes], ["score", "bits_per_byte"])
+    counts: ContextCounts
 
-    def measure(self, text: Column | str) -> Column:
-        """A struct of ``score``, the log10 probability of a text's words and its end, and ``bits_per_byte``.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Add ``score``, the log10 probability of the words of ``text`` and its end, and ``bits_per_byte``.
 
         A null or empty text is just its end. Each row is scored alone, so equal texts get equal scores, and no other
-        column plays a part.
+        column plays a part. Columns named like a result column are replaced.
         """
-        return per_text(self._measure, "struct<score:double,bits_per_byte:double>", text)
+        lots = self.counts.look_up(docs, self.mixer.code, "score", "bits_per_byte")
+        schema = StructType([lots.rows.schema["row"]]).add("score", "double").add("bits_per_byte", "double")
+        return lots.apply(partial(_measure, self.mixer), schema).select("row.*", "score", "bits_per_byte")
+
 
+def train_language_model(docs: DataFrame, lot_bytes: int = LOT_BYTES) -> ContextMixingModel:
+    """Learn from the ``text`` of all rows. Repeated rows count again; without rows, every bit is a coin toss.
 
-def train_language_model(docs: DataFrame, table_bits: int = 20) -> ContextMixingModel:
-    """Learn from the ``text`` of all rows. Repeated rows count again; without rows, every bit is a coin toss."""
-    if not 10 <= table_bits <= 24:
-        raise ValueError("table_bits must be from 10 to 24")
+    ``lot_bytes`` is about how much text a task works on at a time. It does not limit what the model holds.
+    """
     texts = docs.select(or_empty("text").alias("text"))
     is_tuning = F.xxhash64("text") % TUNING_SHARE == 0
     tuning = stored(texts.where(is_tuning), "tuning")
-    code = ByteCode.for_counts(_summed(tuning, partial(np.zeros, 256, np.int64), _count_bytes))
-    count = partial(count_bits, code=code, table_bits=table_bits)
-    mixer = BitMixer.from_counts(code, _summed(texts.where(~is_tuning), partial(empty_counts, table_bits), count))
+    code = ByteCode.for_counts(_summed(tuning.mapInArrow(_count_bytes, _TERMS), 256))
+    mixer, counts = BitMixer.even(code), ContextCounts.of(texts.where(~is_tuning), lot_bytes)
+    lots = counts.look_up(tuning, code)
+    lots = replace(lots, answers=stored(lots.answers, "answers"))
     for _ in range(TUNING_STEPS):
-        mixer = _tuned(mixer, tuning, table_bits)
-    return ContextMixingModel(mixer, table_bits)
+        mixer = _tuned(mixer, lots)
+    return ContextMixingModel(mixer, counts)

@@ -26,8 +26,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability by context mixing and by word counts, both learned without the held-out tenth."""
     docs = _documents_in_folds(spark, folder, LANGUAGE_FOLDS)
     training = docs.where("NOT held_out")
-    scored = UnigramModel(training).score(docs.withColumn("mixed", train_language_model(training).measure("text")))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "mixed.*")
+    scored = UnigramModel(training).score(train_language_model(training).score(docs))
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
-from bankflow.llm.bit_predictors import PIECE_BYTES, ByteCode, blocks
+from bankflow.llm.bit_predictors import PIECE_BYTES, ByteCode, Opinions, blocks, opinion_sizes, opinions_on
+from bankflow.llm.context_counts import ContextCounts
 from bankflow.llm.context_mixing import train_language_model
 from bankflow.llm.queries import language_model_scores
 from bankflow.llm.word_counts import UnigramModel
@@ -20,7 +22,13 @@ def tokens(text):
 
 
 def measured(model, docs):
-    return docs.select("doc_id", model.measure("text").alias("measured")).select("doc_id", "measured.*")
+    return model.score(docs).select("doc_id", "score", "bits_per_byte")
+
+
+def all_counts(counts):
+    rows = sorted(counts.table.collect())
+    events, times = b"".join(row.events for row in rows), b"".join(zstandard.decompress(row.times) for row in rows)
+    return np.frombuffer(events, np.uint64), np.frombuffer(times, np.int64)
 
 
 def unigram_scores(training, rows):
@@ -41,7 +49,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return train_language_model(training, table_bits=16)
+    return train_language_model(training)
 
 
 @pytest.mark.parametrize("common_words", [0, 2, 1000])
@@ -60,12 +68,54 @@ def test_the_byte_code_is_complete():
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     """No prediction may see its own byte, although weights and offsets have adapted to the earlier ones."""
     text = prose(Random(13), 50)
-    (block,) = blocks(pa.array([f"{text} {text}"]), model.table_bits)
-    before = model.mixer.information(block._replace(sizes=block.sizes - 1))[0]
+    counts, code = all_counts(model.counts), model.mixer.code
+
+    def information(block):
+        events = block.events()
+        sizes = opinion_sizes(events, code)
+        known = Opinions(opinions_on(events.ravel(), *counts, code), np.cumsum(sizes).reshape(sizes.shape) - sizes)
+        return model.mixer.information(block, known)[0]
+
+    (block,) = blocks(pa.array([f"{text} {text}"]))
+    before = information(block._replace(sizes=block.sizes - 1))
     endings = (block._replace(symbols=np.append(block.symbols[:-1], np.uint8(byte))) for byte in range(256))
-    assert sum(2 ** (before - model.mixer.information(ending)[0]) for ending in endings) == pytest.approx(1, abs=1e-3)
-    (other,) = blocks(pa.array([f"{text} {text}?"]), model.table_bits)
-    assert (other.slots[:, :-1] == block.slots).all() and (other.repeat[:-1] == block.repeat).all()
+    assert sum(2 ** (before - information(ending)) for ending in endings) == pytest.approx(1, abs=1e-3)
+    (other,) = blocks(pa.array([f"{text} {text}?"]))
+    assert (other.contexts[:, :-1] == block.contexts).all() and (other.repeat[:-1] == block.repeat).all()
+
+
+def test_every_context_has_counts_of_its_own(spark):
+    """The odds after any three bytes, seen or not, equal those counted by hand, over several shards and teams."""
+    chance, code = Random(16), ByteCode.for_counts(np.arange(256) ** 4)
+    texts = ["".join(chance.choices("abcdefghijkl", k=300)) for _ in range(40)]
+
+    def bits(text):
+        stream = f"   {text}\n".encode()
+        for place, byte in enumerate(stream[3:]):
+            yield stream[place : place + 3], code.steps[byte, : code.lengths[byte]].tolist()
+
+    seen = Counter((context, step) for text in texts[:10] for context, steps in bits(text) for step in steps)
+
+    def by_hand(text):
+        for context, steps in bits(text):
+            yield sum(seen[context, 0] + seen[context, 1] >= count for count in (1, 8, 64, 512))
+            for step in steps:
+                yield round(12 * math.log((seen[context, step | 1] + 0.3) / (seen[context, step & ~1] + 0.3)))
+
+    def received(lot, informed):
+        rows = []
+        for block, known in informed:
+            ends = known.slots[0] + code.lengths[block.symbols] + 1
+            spans = np.split(np.stack([known.slots[0], ends], axis=1), np.cumsum(block.sizes))
+            for number, own in zip(block.texts, spans):
+                values = [int(value) for start, end in own for value in known.values[start:end]]
+                rows.append({"doc_id": lot["row"][number]["doc_id"].as_py(), "values": values})
+        return pa.Table.from_pylist(rows)
+
+    counts = ContextCounts.of(documents(spark, enumerate(texts[:10])), lot_bytes=500)
+    found = counts.look_up(documents(spark, enumerate(texts)), code).apply(received, "doc_id long, values array<long>")
+    assert counts.shards == 4
+    assert dict(found.collect()) == {number: [*by_hand(text)] for number, text in enumerate(texts)}
 
 
 def test_familiar_and_repeated_text_costs_less(spark, model):
@@ -84,13 +134,15 @@ def test_odd_rows_are_scored_alone_and_whole(spark, model):
 
 
 def test_the_model_does_not_depend_on_partitioning(training, model):
-    again = train_language_model(training.repartition(5), table_bits=16).mixer
-    assert (again.logits == model.mixer.logits).all() and np.allclose(again.weights, model.mixer.weights, atol=1e-2)
+    again = train_language_model(training.repartition(5), lot_bytes=30_000)
+    assert again.counts.shards > model.counts.shards
+    assert all(map(np.array_equal, all_counts(again.counts), all_counts(model.counts)))
+    assert np.allclose(again.mixer.weights, model.mixer.weights, atol=1e-2)
 
 
 def test_empty_tables(spark):
     nothing = documents(spark, [])
-    untrained = train_language_model(nothing, table_bits=10)
+    untrained = train_language_model(nothing)
     assert measured(untrained, documents(spark, [(1, "abc")])).first().bits_per_byte == pytest.approx(8)
     assert UnigramModel(nothing).score(nothing).isEmpty() and measured(untrained, nothing).isEmpty()
     assert_rows(UnigramModel(nothing).score(documents(spark, [(1, "a")])), unigram_scores([], [(1, "a")]))
