@@ -8,7 +8,8 @@ a short article is found where the site's other pages have theirs.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
+from functools import cached_property
 
 from bankflow.llm.wrappers import LINK_SLOT, PROSE, SLOT, Term, Value
 
@@ -33,6 +34,8 @@ FEWEST_STORIES, RECURRING_SHARE, TEMPLATE_SHARE = 3, 0.7, 0.8
 RECURRING_WEIGHT, LABEL_CHARS = 0.05, 48
 # The factors on a body's merit for lying in an article element, beside a headline, or in a list of records.
 IN_ARTICLE, BY_HEADLINE, IN_RECORDS = 3, 2, 1 / 4
+# An element that lies beside other pages' articles is a page's body only with this many times their text in it.
+OUTWEIGHS = 3
 
 
 def _marks(term: Term) -> set[str]:
@@ -81,8 +84,8 @@ class _Part:
             return "h1" not in self.tags and all(part._is_prose for part in self.parts if not part.marks)
         return self.tag in PROSE or not self.parts
 
-    def own_prose(self) -> float:
-        """The changing text per instance in the paragraphs directly inside. Runs of bare containers are paragraphs."""
+    def _paragraphs(self) -> list["_Part"]:
+        """The paragraphs directly inside. Runs of bare containers are paragraphs."""
         kinds = Counter((part.tag, part.term.names) for part in self.parts)
 
         def is_paragraph(part: _Part) -> bool:
@@ -91,8 +94,28 @@ class _Part:
             in_run = part.term.repeated or kinds[part.tag, part.term.names] > 1
             return part._is_prose or (in_run and part.tags <= {part.tag, SLOT} and not part.parts[0].parts)
 
-        paragraphs = [part for part in self.parts if not part.marks and not part.is_records and is_paragraph(part)]
-        return sum(part.content for part in paragraphs) / max(self.term.instances, 1)
+        return [part for part in self.parts if not part.marks and not part.is_records and is_paragraph(part)]
+
+    def own_prose(self) -> float:
+        """The changing text per instance in the paragraphs directly inside."""
+        return sum(part.content for part in self._paragraphs()) / max(self.term.instances, 1)
+
+    def _unlinked(self) -> Iterator[Value]:
+        yield from self.term.values if self.tag == SLOT else ()
+        for part in self.parts:
+            yield from part._unlinked()
+
+    @cached_property
+    def own_values(self) -> list[Value]:
+        """The blocks that ``own_prose`` measures."""
+        return [value for part in self._paragraphs() for value in part._unlinked()]
+
+    def way_to_article(self) -> list["_Part"]:
+        """This element and those around it up to an article element. Outside any article there are none."""
+        way = [self]
+        while way[-1] and way[-1].tag != "article":
+            way.append(way[-1].parent)
+        return way if way[-1] else []
 
     def bodies(self, whole: float, standing: float = 1.0) -> Iterator[tuple[float, "_Part"]]:
         """The elements that could be the body, with their merit.
@@ -163,11 +186,46 @@ class _Part:
                 yield from part._headlines(stories)
 
 
+def _article_values(root: _Part, stories: Mapping[str, int], story_count: int) -> Mapping[int, set[Value]]:
+    """The best body takes its pages, and the bodies are ranked again over the other pages, until none takes any."""
+    merits = {body: merit for merit, body in root.bodies(root.content) if merit > 0}
+    blocks, waiting, in_articles = defaultdict(set), set(root.pages), set()
+
+    def content(values: Iterable[Value]) -> Counter:
+        by_page = Counter()
+        for value in values:
+            by_page[value.page] += len(value.text) * (RECURRING_WEIGHT if stories[value.text] > 1 else 1)
+        return by_page
+
+    def merit_for_waiting(body: _Part) -> float:
+        if body.pages <= waiting:
+            return merits[body]
+        pages, own = waiting & body.pages, content(body.own_values)
+        return merits[body] * (sum(own[page] for page in pages) / len(pages)) / (own.total() / len(body.pages))
+
+    def takers(body: _Part) -> set[int]:
+        pages, served = waiting & body.pages, body.pages - waiting
+        if len(pages) > len(served):
+            return pages
+        unused = content(value for value in body.own_values if value not in blocks[value.page])
+        beside = 0 if body in in_articles else sum(unused[page] for page in served) / len(served)
+        return {page for page in pages if unused[page] > OUTWEIGHS * beside}
+
+    while offers := {body: pages for body in merits if waiting & body.pages and (pages := takers(body))}:
+        best = max(offers, key=merit_for_waiting)
+        for value in best.article(story_count):
+            if value.page in offers[best]:
+                blocks[value.page].add(value)
+        waiting -= offers[best]
+        in_articles.update(best.way_to_article())
+    return blocks
+
+
 def articles(wrapper: Term) -> list[list[str]]:
     """The blocks of each page's article, in page order.
 
     Pages with the same longest block of rare text tell one story, so that copies of an article do not make it look
-    like the template. Pages that lack the best body take the next one that is mostly their own, if there is any.
+    like the template. Pages that lack the best body take the one that holds their own prose, if there is any.
     """
     texts = defaultdict(set)
     for value in wrapper.all_values():
@@ -179,16 +237,9 @@ def articles(wrapper: Term) -> list[list[str]]:
     stories = Counter(text for found in by_story.values() for text in found)
     everywhere = max(TEMPLATE_SHARE * len(by_story), 2 * FEWEST_STORIES)
 
-    root = _Part(wrapper, stories)
-    blocks, waiting = defaultdict(list), set(root.pages)
-    for merit, body in sorted(root.bodies(root.content), key=lambda found: -found[0]):
-        if merit > 0 and 2 * len(waiting & body.pages) > len(body.pages):
-            for value in body.article(len(by_story)):
-                if value.page in waiting and value.page in body.pages:
-                    blocks[value.page].append(value)
-            waiting -= body.pages
+    blocks = _article_values(_Part(wrapper, stories), stories, len(by_story))
 
-    def without_template(values: list[Value]) -> list[str]:
+    def without_template(values: set[Value]) -> list[str]:
         found = [value.text for value in sorted(values)]
         own = [text for text in found if stories[text] < everywhere]
         return own if 2 * sum(map(len, own)) > sum(map(len, found)) else found

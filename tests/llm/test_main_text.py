@@ -103,6 +103,21 @@ def test_a_page_without_an_article_does_not_fall_back_on_what_surrounds_it():
     assert extracted(*pages) == stories
 
 
+@pytest.mark.parametrize("plain_pages", [1, 3, 5, 9])
+@pytest.mark.parametrize("holder", ["<article>{}</article>", "<main>{}</main>", "<div class=post>{}</div>"])
+def test_both_variants_of_a_layout_on_one_host_keep_their_articles(holder, plain_pages):
+    chance, pages = Random(25), []
+    for number in range(10):
+        title, *story = (prose(chance, words) for words in (5, 60, 60, 60))
+        body = "".join(f"<p>{text}</p>" for text in story)
+        inside = f"<h1>{title}</h1>" + (body if number < plain_pages else f"<div class=body>{body}</div>")
+        pages.append((f"{holder.format(inside)}<div class=k><p>{prose(chance, 15)}</div>", [title, *story]))
+    pages.append((f"<div class=k><p>{prose(chance, 15)}</div>", []))
+    for _ in range(5):
+        chance.shuffle(pages)
+        assert extracted(*(page for page, _ in pages)) == [blocks for _, blocks in pages]
+
+
 def test_marks_are_read_in_camel_case_but_never_hide_the_body():
     page = "<article><div class=sidebarLayout><h1>Title</h1><p>The story itself.</p><p class=shareBox>Share</div>"
     assert extracted(page) == [["Title", "The story itself."]]
