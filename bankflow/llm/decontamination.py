@@ -28,7 +28,7 @@ class LeakRule:
 
     Characters are counted in lower case, with each gap between letters or digits as one space. A passage is any
     stretch of at least ``passage_chars``, wherever in the item it starts, or the whole of a shorter item. An item of
-    under ``min_chars`` would occur by chance, and is not searched for.
+    under ``min_chars`` must occur as whole words and without edits. One without a letter or digit is empty.
     ``block_chars`` bounds how much of the benchmark a task holds, and does not affect the result.
     """
 

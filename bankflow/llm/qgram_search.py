@@ -8,10 +8,13 @@ are aligned, from each offset that meets the same bound for shorter grams. No oc
 
 A passage is any stretch of an item from a least length on. One of twice that length has a half with no larger share of
 edits, so only those below are looked for. Long items are held as tiles that overlap by more than such a passage.
+Items too short for the lemma are compared exactly with every run of whole words of their length.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -90,6 +93,36 @@ class Match(NamedTuple):
         return self.edits, -self.length, self.start, self.end
 
 
+class _ShortItems:
+    """The items of under ``min_chars``, which count only without edits and from one word boundary to another."""
+
+    def __init__(self, items: Folded, min_chars: int):
+        self._items, sizes = defaultdict(list), np.diff(items.bounds) - 1
+        for item in np.flatnonzero((sizes > 0) & (sizes < min_chars)).tolist():
+            self._items["".join(map(chr, items.characters[items.bounds[item] :][: sizes[item]]))].append(item)
+        by_size = groupby(sorted(self._items, key=len), len)
+        self._spellings = {size: np.sort([*spellings]) for size, spellings in by_size}
+
+    def search(self, texts: Folded) -> Iterator[Match]:
+        """The first occurrence of each item in each text."""
+        if not self._items:
+            return
+        is_gap = texts.characters == _SPACE
+        words = np.flatnonzero(np.roll(is_gap, 1))
+        owners = np.searchsorted(texts.bounds, words, side="right") - 1
+        room = texts.bounds[owners + 1] - words
+        for size, spellings in self._spellings.items():
+            fitting = np.flatnonzero((size < room) & is_gap.take(words + size, mode="clip"))
+            runs = texts.characters[words[fitting, None] + np.arange(size)].view(spellings.dtype).ravel()
+            nearest = np.searchsorted(spellings, runs) % len(spellings)
+            is_equal = spellings[nearest] == runs
+            hits, nearest = fitting[is_equal], nearest[is_equal]
+            _, firsts = np.unique(owners[hits] * len(spellings) + nearest, return_index=True)
+            for hit, spelling in zip(hits[firsts], spellings[nearest[firsts]]):
+                start, last = texts.sources[[words[hit], words[hit] + size - 1]].tolist()
+                yield from (Match(int(owners[hit]), item, 0, size, start, last + 1) for item in self._items[spelling])
+
+
 class PassageIndex:
     """The q-grams of some items. A passage has ``passage_chars`` or more at any offset, or is a whole shorter item."""
 
@@ -97,6 +130,7 @@ class PassageIndex:
         self._table = folding_table()
         folded, stride = fold(items, self._table), 2 * passage_chars
         self._edit_share, self._longest, self._tile = edit_share, stride - 1, 2 * stride
+        self._short_items = _ShortItems(folded, min_chars)
         cuts = [
             (item, start + offset, min(size - offset, self._tile))
             for item, (start, size) in enumerate(zip(folded.bounds, np.diff(folded.bounds) - 1))
@@ -203,6 +237,7 @@ class PassageIndex:
     def search(self, texts: Sequence[str]) -> Iterator[Match]:
         """Occurrences that include each item's best in each text. A start is exact to within its number of edits."""
         folded = fold(texts, self._table)
+        yield from self._short_items.search(folded)
         for tiles, owners, diagonals, offsets in self._candidates(folded):
             regions = _regions(folded, owners, diagonals + offsets, self._longest + 2 * self._stripe)
             edits, lengths, shifts = self._align(regions, tiles, offsets)

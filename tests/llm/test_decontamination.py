@@ -88,6 +88,20 @@ def test_a_quote_is_found_at_every_offset(spark):
     assert_rows(found.select("doc_id", "leaks.edits"), expected)
 
 
+def test_short_items_are_found_exactly_on_word_boundaries():
+    index = PassageIndex(["Ka lo?", "é", "ka-lo", "mi ne", "?!"], 0.1, 80, 24)
+    texts = ["ka lo", "su, KA -- lo! ka lo", "ska lo", "ka lot", "ka", "lo", "ka la", "", "?!", "dé É mi ne"]
+    assert sorted(index.search(texts)) == [
+        (0, 0, 0, 5, 0, 5),
+        (0, 2, 0, 5, 0, 5),
+        (1, 0, 0, 5, 4, 12),
+        (1, 2, 0, 5, 4, 12),
+        (9, 1, 0, 1, 3, 4),
+        (9, 3, 0, 5, 5, 10),
+    ]
+    assert not [*index.search(["", "?"])]
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 700])
 def test_leaks_are_found_and_placed(spark, block_chars):
     chance = Random(6)
@@ -103,7 +117,9 @@ def test_leaks_are_found_and_placed(spark, block_chars):
         "ka lo",
     ]
     found = by_id(with_leaks(documents(spark, enumerate(texts)), items, LeakRule(block_chars=block_chars)))
-    assert [[leak.item_id for leak in found[number].leaks] for number in range(7)] == [[1], [1], [None], [], [], [], []]
+    assert " ka lo " in filler
+    expected = [[1], [1], [None, 5], [], [], [], [5]]
+    assert [[leak.item_id for leak in found[number].leaks] for number in range(7)] == expected
     assert tuple(found[0].leaks[0]) == (1, 0, len(short), 5, 5 + len(short))
     assert found[2].leaks[0].start >= len(filler) - 16
 
