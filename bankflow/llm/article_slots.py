@@ -6,25 +6,13 @@ links, the same on many pages, or a list of records such as comments. All measur
 a short article is found where the site's other pages have theirs.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Container, Iterable, Iterator, Mapping
 from functools import cached_property
 
+from bankflow.llm.html_tokens import HEADINGS, furniture_marks
 from bankflow.llm.wrappers import LINK_SLOT, PROSE, SLOT, Term, Value
 
-# Tags, and words of a class, id or role, by which pages commonly mark what surrounds their content.
-_FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr header hidden "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
-# Class names that describe a page's layout or topic, and not the element that carries them.
-_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TITLES = ("h1", "h2", "h3")
 _COLLECTIONS = frozenset("ul ol dl table thead tbody tfoot tr td th caption figure figcaption hgroup".split())
 # Given so many different stories, an element is the template's if this share of its text recurs among them. A plain
@@ -38,12 +26,6 @@ IN_ARTICLE, BY_HEADLINE, IN_RECORDS = 3, 2, 1 / 4
 OUTWEIGHS = 3
 
 
-def _marks(term: Term) -> set[str]:
-    """The tag and the words that mark an element as furniture. A heading may call itself a header."""
-    words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", term.names))) & _FURNITURE_WORDS
-    return words - {"header"} if term.tag in _HEADINGS else words | ({term.tag} & _FURNITURE_TAGS)
-
-
 class _Part:
     """A term of the wrapper with measures of all the text that was aligned with it.
 
@@ -62,7 +44,7 @@ class _Part:
         self.content += sum(part.content for part in self.parts)
         self.pages = {value.page for value in term.values}.union(*(part.pages for part in self.parts))
         self.tags = {term.tag}.union(*(part.tags for part in self.parts))
-        self.marks = _marks(term)
+        self.marks = furniture_marks(term.tag, term.names)
         self.is_records = self._holds_records()
 
     def _holds_records(self) -> bool:
@@ -134,7 +116,7 @@ class _Part:
     def _is_furniture(self, stories: int) -> bool:
         if self.marks or self.is_records or any(part.is_records and 2 * part.chars > self.chars for part in self.parts):
             return True
-        if self.tag in _HEADINGS:
+        if self.tag in HEADINGS:
             return False
         is_plain = self._is_prose and not self.term.names
         is_template = stories >= FEWEST_STORIES and self.recurring > RECURRING_SHARE * self.chars
@@ -144,7 +126,7 @@ class _Part:
         """The text inside, without furniture. The ``spared`` elements are never taken for that."""
         yield from self.term.values
         for part in self.parts:
-            if self.tag in _HEADINGS or part in spared or not part._is_furniture(stories):
+            if self.tag in HEADINGS or part in spared or not part._is_furniture(stories):
                 yield from part.values(stories, spared)
             elif part.marks == {"header"}:
                 yield from part._headlines(stories)
@@ -164,7 +146,7 @@ class _Part:
         if 2 * self.recurring >= self.chars:
             return False
         if not holder.parent:
-            return is_before and self.tag in _HEADINGS
+            return is_before and self.tag in HEADINGS
         is_lead = is_before and holder.parts[0].tag == "h1" and all(part.tag == "p" for part in self.parts)
         return self.tag in PROSE or is_lead
 

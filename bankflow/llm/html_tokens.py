@@ -6,6 +6,7 @@ token. A tag's label holds what templates keep constant: its name and the words
 
 import html
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 # Elements that start a new block of text.
@@ -24,7 +25,20 @@ _ENDS = {
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
     "tr": ({"tr"}, {"table"}),
 }
-# Deeper elements still separate blocks of text, but leave no tags in the stream.
+# Tags, and words of a class, id or role, by which pages commonly mark what surrounds their content.
+_FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
+_FURNITURE_WORDS = frozenset(
+    "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr header hidden "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
+)
+# Class names that describe a page's layout or topic, and not the element that carries them.
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLE_TAGS = HEADINGS | {"article", "main", "p"}
+# Deeper elements still separate blocks of text, but leave tags only if these mark furniture or an article.
 MAX_DEPTH = 60
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
@@ -64,10 +78,19 @@ def _names(attributes: str) -> str:
     return " ".join(_NAME_PART.findall(f"{classes} {own_id} {values.get('role', '')} {'hidden' if hidden else ''}"))
 
 
+def furniture_marks(tag: str, names: str) -> set[str]:
+    """The tag and the words that mark an element as furniture. A heading may call itself a header."""
+    words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", names))) & _FURNITURE_WORDS
+    return words - {"header"} if tag in HEADINGS else words | ({tag} & _FURNITURE_TAGS)
+
+
 class _Reader:
     def __init__(self):
         self.tokens: list[Token] = []
         self._open: list[str] = []
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
+        # The open elements beyond MAX_DEPTH that left a tag: their depth, and their marks with those around them.
+        self._deep: list[tuple[int, set[str]]] = []
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._silenced: list[str] = []
@@ -84,27 +107,39 @@ class _Reader:
 
     def close_to(self, depth: int) -> None:
         self._end_text()
-        self.tokens += [None] * (min(len(self._open), MAX_DEPTH) - depth)
         self._in_link &= depth == len(self._open)
-        del self._open[depth:]
+        while len(self._open) > depth:
+            closed = self._depths[self._open.pop()].pop()
+            if self._deep and self._deep[-1][0] == closed:
+                self._deep.pop()
+            elif closed >= MAX_DEPTH:
+                continue
+            self.tokens.append(None)
 
     def _depth_of(self, wanted: set[str], limits: set[str]) -> int:
         """Where the innermost wanted element is open; the present depth if there is none."""
-        for depth in reversed(range(max(len(self._open) - MAX_DEPTH, 0), len(self._open))):
-            if self._open[depth] in wanted:
-                return depth
-            if self._open[depth] in limits:
-                break
-        return len(self._open)
+        depth = max([self._depths[name][-1] for name in wanted | limits])
+        return depth if depth >= 0 and self._open[depth] in wanted else len(self._open)
+
+    def _enter(self, element: Open) -> None:
+        """Among very many marked elements inside each other, only a new mark leaves a tag, which bounds the nesting."""
+        depth = len(self._open)
+        self._open.append(element.tag)
+        self._depths[element.tag].append(depth)
+        if depth >= MAX_DEPTH:
+            marks = furniture_marks(*element) | ({element.tag} & _ARTICLE_TAGS)
+            around = self._deep[-1][1] if self._deep else set()
+            if not marks or (len(self._deep) >= MAX_DEPTH and marks <= around):
+                return
+            self._deep.append((depth, marks | around))
+        self.tokens.append(element)
 
     def start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS or name == "hr":
             depth = self._depth_of(*_ENDS[name]) if name in _ENDS else len(self._open)
             self.close_to(depth - (self._open[depth - 1 : depth] == ["p"]))
             if name != "hr":
-                self._open.append(name)
-                if len(self._open) <= MAX_DEPTH:
-                    self.tokens.append(Open(name, attributes and _names(attributes)))
+                self._enter(Open(name, attributes and _names(attributes)))
         elif name == "br":
             self._line_break()
         elif name not in _VOID and not attributes.endswith("/") and self._silences(name, attributes):

@@ -123,6 +123,18 @@ def test_marks_are_read_in_camel_case_but_never_hide_the_body():
     assert extracted(page) == [["Title", "The story itself."]]
 
 
+@pytest.mark.parametrize("depth", [0, 59, 61, 5000])
+@pytest.mark.parametrize("container", ["<div>", "<main>"])
+def test_furniture_is_told_from_the_article_at_any_depth(container, depth):
+    story = [prose(Random(26), words) for words in (4, 50, 60)]
+    page = (
+        f"{container * depth}<nav>{'<div>' * depth}Home</nav><article><header><h1>{story[0]}</h1>Today</header>"
+        f"<p>{story[1]}<div class=advert><p>Buy now</div><p>{story[2]}</article>"
+        "<div id=comments><p>Well said</div><footer>Imprint</footer>"
+    )
+    assert extracted(page) == [story] and extracted(page, page) == [story, story]
+
+
 def test_text_is_decoded_and_markup_dissolved():
     page = (
         '<title>t</title><script>x="</p><p>no"</script><P title="a>b"> Fish &amp;\n<b>ch</b>ips&#33; <!-- <p>no -->'
