@@ -7,7 +7,7 @@ shards and lots follow the amount of text, so no process ever holds the whole mo
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -156,6 +156,10 @@ class ContextCounts:
         shards = _parts(texts, 2 * lot_bytes)
         return cls(_added_up(_counted(texts, shards, lot_bytes)), shards, lot_bytes)
 
+    def including(self, texts: DataFrame) -> "ContextCounts":
+        """The counts with those of a few more texts, in the same shards."""
+        return replace(self, table=_added_up(self.table.unionByName(_counted(texts, self.shards, self.lot_bytes))))
+
     def look_up(self, docs: DataFrame, code: ByteCode, *without: str) -> Lots:
         """Join rows with the counts. Lots that far outnumber the shards ask in teams, each its own copy of a shard."""
         numbered = stored(docs.select(packed(docs, *without), F.monotonically_increasing_id().alias("row_id")), "lots")

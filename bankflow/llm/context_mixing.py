@@ -1,9 +1,9 @@
 """A byte-level language model by online logistic context mixing, trained and applied as Spark jobs.
 
 Training counts every byte of the corpus under several contexts (``bit_predictors``). The counts stay a table that grows
-with the corpus (``context_counts``), and scoring (``bit_mixer``) joins the texts with it. One text in 32 is kept out of
-those counts and tunes the mixer's starting weights instead, since the weights must learn how far to trust the counts on
-text that these have not seen. The same texts shape the code that spells bytes as bits.
+with the corpus (``context_counts``), and scoring (``bit_mixer``) joins the texts with it. One text in 32 first tunes the
+mixer's starting weights, which must learn how far to trust the counts on text that these have not seen, and is counted
+afterwards. So the final counts, like the code that spells bytes as bits, come from every text.
 """
 
 import math
@@ -92,10 +92,10 @@ def train_language_model(docs: DataFrame, lot_bytes: int = LOT_BYTES) -> Context
     texts = docs.select(or_empty("text").alias("text"))
     is_tuning = F.xxhash64("text") % TUNING_SHARE == 0
     tuning = stored(texts.where(is_tuning), "tuning")
-    code = ByteCode.for_counts(_summed(tuning.mapInArrow(_count_bytes, _TERMS), 256))
+    code = ByteCode.for_counts(_summed(texts.mapInArrow(_count_bytes, _TERMS), 256))
     mixer, counts = BitMixer.even(code), ContextCounts.of(texts.where(~is_tuning), lot_bytes)
     lots = counts.look_up(tuning, code)
     lots = replace(lots, answers=stored(lots.answers, "answers"))
     for _ in range(TUNING_STEPS):
         mixer = _tuned(mixer, lots)
-    return ContextMixingModel(mixer, counts)
+    return ContextMixingModel(mixer, counts.including(tuning))

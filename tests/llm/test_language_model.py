@@ -10,7 +10,7 @@ import zstandard
 
 from bankflow.llm.bit_predictors import PIECE_BYTES, ByteCode, Opinions, blocks, opinion_sizes, opinions_on
 from bankflow.llm.context_counts import ContextCounts
-from bankflow.llm.context_mixing import train_language_model
+from bankflow.llm.context_mixing import TUNING_SHARE, train_language_model
 from bankflow.llm.queries import language_model_scores
 from bankflow.llm.word_counts import UnigramModel
 from tests.llm.corpus import CLASHING, by_id, documents, prose, with_clashing_columns
@@ -118,6 +118,15 @@ def test_every_context_has_counts_of_its_own(spark):
     assert dict(found.collect()) == {number: [*by_hand(text)] for number, text in enumerate(texts)}
 
 
+def test_the_counts_and_the_code_cover_the_tuning_texts_too(training, model):
+    assert not training.where(f"xxhash64(text) % {TUNING_SHARE} = 0").isEmpty()
+    read = [*blocks(pa.array([row.text or "" for row in training.collect()]))]
+    events = np.concatenate([block.events().ravel() for block in read])
+    assert all(map(np.array_equal, all_counts(model.counts), np.unique(events, return_counts=True)))
+    code = ByteCode.for_counts(sum(np.bincount(block.symbols, minlength=256) for block in read))
+    assert np.array_equal(model.mixer.code.steps, code.steps)
+
+
 def test_familiar_and_repeated_text_costs_less(spark, model):
     text = prose(Random(14), 300)
     found = by_id(measured(model, documents(spark, enumerate([f"{text} " * 5, text, text[::-1]]))))
