@@ -65,6 +65,13 @@ def test_the_byte_code_is_complete():
     assert sum(0.5 ** ByteCode.for_counts(np.arange(256) ** 4).lengths) == 1
 
 
+def test_one_read_fetches_eight_values_from_any_slot():
+    values = np.arange(-20, 17, dtype=np.int8)
+    heads = Opinions(values, np.arange(len(values))[None]).heads(0).view(np.int8).reshape(-1, 8)
+    for slot, head in enumerate(heads):
+        assert np.array_equal(head[: len(values) - slot], values[slot : slot + 8])
+
+
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     """No prediction may see its own byte, although weights and offsets have adapted to the earlier ones."""
     text = prose(Random(13), 50)
