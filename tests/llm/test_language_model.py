@@ -1,6 +1,11 @@
 import math
+import os
 from collections import Counter
+from contextlib import suppress
+from dataclasses import replace
+from pathlib import Path
 from random import Random
+from urllib.parse import unquote, urlparse
 from zlib import crc32
 
 import numpy as np
@@ -9,6 +14,7 @@ import pytest
 import zstandard
 
 from bankflow.llm.bit_predictors import PIECE_BYTES, ByteCode, Opinions, blocks, opinion_sizes, opinions_on
+from bankflow.llm.common_events import CommonEvents
 from bankflow.llm.context_counts import ContextCounts
 from bankflow.llm.context_mixing import TUNING_SHARE, train_language_model
 from bankflow.llm.queries import language_model_scores
@@ -125,6 +131,64 @@ def test_every_context_has_counts_of_its_own(spark):
     assert dict(found.collect()) == {number: [*by_hand(text)] for number, text in enumerate(texts)}
 
 
+def test_a_common_event_is_found_by_all_its_bits():
+    code, events, times = ByteCode.for_counts(np.arange(256)), np.array([12345 << 40 | 7], np.uint64), np.array([9])
+    values = opinions_on(events, events, times, code)
+    common = CommonEvents.of(events, times, values, code)
+    others = np.append(events ^ 1 << np.arange(64, dtype=np.uint64), np.uint64(0))
+    starts, missing = common.find(np.append(events, others))
+    assert missing.tolist() == [*range(1, 66)]
+    assert np.array_equal(common.values[starts[0] :][: len(values)], values)
+
+
+def test_frequent_events_are_not_asked_for(spark):
+    code, text = ByteCode.for_counts(np.arange(256)), prose(Random(17), 10)
+    docs = documents(spark, [(number, text) for number in range(2000)])
+    counts = ContextCounts.of(docs)
+    (wave,) = counts.look_up(docs, code).waves
+    answered = sum(len(row.opinions) for row in wave.answers.collect())
+    assert answered < opinion_sizes(all_counts(counts)[0], code).sum() / 2
+
+
+def test_scores_in_waves_equal_those_from_the_whole_counts(training, model):
+    """Common, rare and unseen events, with short and long codes, against each text scored alone without Spark."""
+    docs = training.selectExpr("doc_id", "concat(text, ' Q~', doc_id) AS text")
+    counts, code = all_counts(model.counts), model.mixer.code
+    found = by_id(measured(replace(model, counts=replace(model.counts, lot_bytes=10_000)), docs))
+    assert len(found) == docs.count()
+    for row in docs.collect()[::10]:
+        (block,) = blocks(pa.array([row.text or ""]))
+        sizes = opinion_sizes(block.events(), code)
+        slots = np.cumsum(sizes).reshape(sizes.shape) - sizes
+        (bits,) = model.mixer.information(block, Opinions(opinions_on(block.events().ravel(), *counts, code), slots))
+        assert found[row.doc_id].score == pytest.approx(-bits * math.log10(2), rel=1e-7)
+
+
+def test_the_shuffle_files_of_all_texts_are_never_on_disk_at_once(spark, training, model):
+    def shuffle_files():
+        files = []
+        for folder in os.environ["SPARK_LOCAL_DIRS"].split(","):
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    files.append((path.name, path.stat().st_size))
+        return pa.table({"files": pa.array([files], pa.map_(pa.string(), pa.int64()))})
+
+    schema = "files map<string,long>"
+    earlier = spark.range(1).mapInArrow(lambda _: iter(shuffle_files().to_batches()), schema).first().files
+    lots = replace(model.counts, lot_bytes=10_000).look_up(training, model.mixer.code)
+    moments = [row.files for row in lots.apply(lambda *_: shuffle_files(), schema).collect()]
+    written = {name: size for files in moments for name, size in files.items() if name not in earlier}
+    assert max(sum(written.get(name, 0) for name in files) for files in moments) < sum(written.values()) / 2
+
+
+def test_training_in_waves_leaves_one_table_with_all_counts(training, model):
+    scratch = Path(unquote(urlparse(model.counts.table.inputFiles()[0]).path)).parents[1]
+    earlier = set(scratch.glob("contexts-*"))
+    again = train_language_model(training, lot_bytes=15_000)
+    assert all(map(np.array_equal, all_counts(again.counts), all_counts(model.counts)))
+    assert len(set(scratch.glob("contexts-*")) - earlier) == 1
+
+
 def test_the_counts_and_the_code_cover_the_tuning_texts_too(training, model):
     assert not training.where(f"xxhash64(text) % {TUNING_SHARE} = 0").isEmpty()
     read = [*blocks(pa.array([row.text or "" for row in training.collect()]))]
