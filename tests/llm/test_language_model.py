@@ -5,6 +5,7 @@ from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 from zlib import crc32
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from bankflow.llm.bit_predictors import PIECE_BYTES, ByteCode, Opinions, blocks, opinion_sizes, opinions_on
+from bankflow.llm.bit_predictors import PIECE_BYTES, ByteCode, Opinions, blocks, opinion_sizes, opinions_on, sort_events
 from bankflow.llm.common_events import CommonEvents
 from bankflow.llm.context_counts import ContextCounts
 from bankflow.llm.context_mixing import TUNING_SHARE, train_language_model
@@ -131,6 +132,33 @@ def test_every_context_has_counts_of_its_own(spark):
     assert dict(found.collect()) == {number: [*by_hand(text)] for number, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 1024, 5000])
+def test_events_that_differ_in_any_one_bit_are_sorted(size):
+    chance = np.random.default_rng(size)
+    alike = chance.integers(0, 2**64, (4, 1), np.uint64) ^ 1 << np.arange(64, dtype=np.uint64)
+    events = chance.choice(alike.ravel(), size)
+    ascending, places = sort_events(events)
+    assert ascending.tolist() == events[places].tolist() == sorted(events.tolist())
+    assert sorted(places) == [*range(size)]
+
+
+def test_the_odds_at_all_nodes_of_a_byte_take_one_search():
+    """Contexts that have seen no, one, some and all bytes, each asked about every byte."""
+    chance, code = Random(18), ByteCode.for_counts(np.arange(256) ** 4)
+    seen = [{byte: chance.randint(1, 30) for byte in chance.sample(range(256), size)} for size in (0, 1, 40, 256, 0)]
+    paths, expected = [code.steps[byte, : code.lengths[byte]].tolist() for byte in range(256)], []
+    for counts in seen:
+        steps = Counter(step for byte in Counter(counts).elements() for step in paths[byte])
+        for path in paths:
+            expected.append(sum(sum(counts.values()) >= count for count in (1, 8, 64, 512)))
+            expected += [round(12 * math.log((steps[step | 1] + 0.3) / (steps[step & ~1] + 0.3))) for step in path]
+    rows = np.array([(context << 8 | byte, own[byte]) for context, own in enumerate(seen) for byte in sorted(own)])
+    wanted = np.arange(len(seen) << 8, dtype=np.uint64)
+    with patch("numpy.searchsorted", wraps=np.searchsorted) as search:
+        assert opinions_on(wanted, rows[:, 0].astype(np.uint64), rows[:, 1], code).tolist() == expected
+    assert sum(len(call.args[1]) for call in search.call_args_list) <= len(wanted)
+
+
 def test_a_common_event_is_found_by_all_its_bits():
     code, events, times = ByteCode.for_counts(np.arange(256)), np.array([12345 << 40 | 7], np.uint64), np.array([9])
     values = opinions_on(events, events, times, code)
