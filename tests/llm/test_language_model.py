@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 from collections import Counter
 from contextlib import suppress
 from dataclasses import replace
@@ -14,7 +15,16 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from bankflow.llm.bit_predictors import PIECE_BYTES, ByteCode, Opinions, blocks, opinion_sizes, opinions_on, sort_events
+from bankflow.llm.bit_predictors import (
+    PIECE_BYTES,
+    ByteCode,
+    Opinions,
+    blocks,
+    count_events,
+    opinion_sizes,
+    opinions_on,
+    sort_events,
+)
 from bankflow.llm.common_events import CommonEvents
 from bankflow.llm.context_counts import ContextCounts
 from bankflow.llm.context_mixing import TUNING_SHARE, train_language_model
@@ -142,6 +152,27 @@ def test_events_that_differ_in_any_one_bit_are_sorted(size):
     assert sorted(places) == [*range(size)]
 
 
+def test_counting_takes_less_room_than_all_events_of_the_texts():
+    chance = Random(19)
+    texts = pa.array([prose(chance, 400) for _ in range(50)] * 50)
+    tracemalloc.start()
+    try:
+        list(count_events(texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sum(block.events().nbytes for block in blocks(texts))
+
+
+def test_counts_around_the_size_of_a_byte_stay_exact(spark):
+    sizes = {"a": 1, "b": 254, "c": 255, "d": 256, "e": 257, "f": 511, "é": 70_000}
+    texts = [*(f"{word} " * times + "end" for word, times in sizes.items()), "", "\0\0\0"]
+    events = np.concatenate([block.events().ravel() for block in blocks(pa.array(texts))])
+    found = all_counts(ContextCounts.of(documents(spark, enumerate(texts)), lot_bytes=10_000))
+    assert all(map(np.array_equal, found, np.unique(events, return_counts=True)))
+    assert set(sizes.values()) <= set(found[1].tolist())
+
+
 def test_the_odds_at_all_nodes_of_a_byte_take_one_search():
     """Contexts that have seen no, one, some and all bytes, each asked about every byte."""
     chance, code = Random(18), ByteCode.for_counts(np.arange(256) ** 4)
